@@ -1,0 +1,10 @@
+"""Naming columns."""
+
+from pyspark.sql import Column
+
+ColumnOrName = Column | str
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe inside SQL text, whatever a file's header called it."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,0 +1,75 @@
+"""The shared folder where jobs keep intermediate results that must outlive an executor."""
+
+import re
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether every task runs inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    A single-process session without that setting gets a temporary folder. On a cluster the
+    setting is required, because executors could not see one machine's disk.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not is_single_process(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="staylens-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from there."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def measured_checkpoint(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``df`` and evaluate the named SQL aggregates over it in the same pass."""
+    observed, observation = _observe(df, metrics)
+    return checkpoint(observed), observation.get
+
+
+class LoopState:
+    """Holds the state of an iterative job from one step to the next.
+
+    Steps are written as Parquet to two folders in turn, so storage does not grow with their
+    number. A checkpoint would not do: it inherits the size estimate of the plan behind it, and
+    across repeated joins that estimate grows until planning takes longer than the work.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = fresh_folder(spark, purpose)
+        self._steps = 0
+
+    def save(self, df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next state, which may read the last one, and measure it on the way."""
+        path = f"{self._folder}/{self._steps % 2}"
+        self._steps += 1
+        observed, observation = _observe(df, metrics)
+        observed.write.parquet(path, mode="overwrite")
+        return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
+def _observe(df: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
+    return df.observe(observation, *columns), observation
