@@ -100,4 +100,4 @@ def booking_probability_model(
 ) -> DataFrame:
     """The chance that each later night is booked, learned from the first calendar months."""
     tables = Tables(spark, data_dir)
-    return forecast_bookings(tables.raw("listings"), tables.calendar, start)
+    return forecast_bookings(tables.raw_listings, tables.calendar, start)

@@ -165,4 +165,4 @@ def _read_shelves(memberships: DataFrame, shelves: DataFrame, k: int) -> DataFra
 def guest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new listings for each returning guest, from what they and similar guests liked."""
     tables = Tables(spark, data_dir)
-    return recommend(guest_stays(tables.reviews, tables.lexicon), tables.raw("listings"))
+    return recommend(guest_stays(tables.reviews, tables.lexicon), tables.raw_listings)

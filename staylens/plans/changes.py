@@ -149,14 +149,14 @@ def infer_bookings(calendar: DataFrame, calendar_updates: DataFrame) -> DataFram
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price, responsiveness and delisting as versions with validity periods."""
     tables = Tables(spark, data_dir)
-    return listing_versions(tables.raw("listings"), tables.raw("listing_updates"))
+    return listing_versions(tables.raw_listings, tables.raw("listing_updates"))
 
 
 def street_winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets on which newer scrapes change the best budget or luxury listing."""
     tables = Tables(spark, data_dir)
     return compare_winners(
-        tables.raw("listings"),
+        tables.raw_listings,
         tables.raw("listing_updates"),
         count_booked_days(tables.calendar),
         rate_reviews(tables.reviews),

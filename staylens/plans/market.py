@@ -132,10 +132,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nightly_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of nightly asking prices per city and month."""
     tables = Tables(spark, data_dir)
-    return asking_price_percentiles(tables.raw("listings"), tables.calendar)
+    return asking_price_percentiles(tables.raw_listings, tables.calendar)
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different guests reviewed in each city, per month and to date."""
     tables = Tables(spark, data_dir)
-    return guests_by_month(tables.raw("listings"), tables.reviews)
+    return guests_by_month(tables.raw_listings, tables.reviews)

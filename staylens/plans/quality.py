@@ -186,13 +186,13 @@ def group_homes(raw_listings: DataFrame) -> DataFrame:
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated keys, orphans and malformed values in the three inputs."""
     tables = Tables(spark, data_dir)
-    return check_inputs(tables.raw("listings"), tables.raw("calendar"), tables.reviews)
+    return check_inputs(tables.raw_listings, tables.raw("calendar"), tables.reviews)
 
 
 def ranking_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listings vanish from the street rankings, why, and how many rows go with them."""
     tables = Tables(spark, data_dir)
-    return explain_exclusions(tables.raw("listings"), tables.calendar, tables.reviews)
+    return explain_exclusions(tables.raw_listings, tables.calendar, tables.reviews)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +202,9 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets behind their spellings, showing where the rankings split one street."""
-    return group_spellings(Tables(spark, data_dir).raw("listings"))
+    return group_spellings(Tables(spark, data_dir).raw_listings)
 
 
 def relisted_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that are one home listed anew, which need not fill several places on a street."""
-    return group_homes(Tables(spark, data_dir).raw("listings"))
+    return group_homes(Tables(spark, data_dir).raw_listings)

@@ -172,5 +172,5 @@ def sentiment_by_response_at_review(spark: SparkSession, data_dir: str) -> DataF
     """Review sentiment by the response time that held when each review was written."""
     tables = Tables(spark, data_dir)
     return sentiment_by_grade_at_review(
-        tables.raw("listings"), tables.raw("listing_updates"), tables.reviews, tables.lexicon
+        tables.raw_listings, tables.raw("listing_updates"), tables.reviews, tables.lexicon
     )

@@ -25,9 +25,13 @@ class Tables:
         """A table as it was scraped."""
         return self.spark.read.schema(ddl(name)).parquet(f"{self.folder}/{name}.parquet")
 
+    @cached_property
+    def raw_listings(self) -> DataFrame:
+        return self.raw("listings")
+
     @cached_property
     def listings(self) -> DataFrame:
-        return parse_listings(self.raw("listings"))
+        return parse_listings(self.raw_listings)
 
     @cached_property
     def calendar(self) -> DataFrame:
