@@ -67,7 +67,8 @@ def _refresh(args: argparse.Namespace) -> None:
     if args.databases:
         stores = load_databases(spark, args.databases)
     else:
-        stores = {name: ParquetStore(spark, f"{args.output}/{name}") for name in ("staging", "results")}
+        layers = ("staging", "results")
+        stores = {layer: ParquetStore(spark, f"{args.output}/{layer}") for layer in layers}
     figures = refresh(
         spark,
         args.raw,

@@ -1,4 +1,6 @@
-"""Naming columns."""
+"""Names and values as SQL text."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 
@@ -8,3 +10,14 @@ ColumnOrName = Column | str
 def quoted(name: str) -> str:
     """A column name that is safe inside SQL text, whatever a file's header called it."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def listed(texts: Iterable[str]) -> str:
+    """String literals in parentheses, to follow ``IN`` or ``array``."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return "(" + ", ".join(f"'{text}'" for text in escaped) + ")"
+
+
+def double(number: float) -> str:
+    """A double literal that loses no digit."""
+    return f"({float(number)!r}D)"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.names import ColumnOrName
+from staylens.functions.names import ColumnOrName, listed
 
 # Words that turn the opinion after them into its opposite, as does any word ending in "n't".
 NEGATORS = ("not", "no", "never")
@@ -22,9 +22,9 @@ def tokenize(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z']+"), 0)
 
 
-def is_negator(token: Column) -> Column:
-    """Whether a lower-case token negates what follows it."""
-    return token.isin(*NEGATORS) | token.endswith("n't")
+def is_negator(token: str) -> str:
+    """SQL for whether a lower-case token negates what follows it."""
+    return rf"({token} IN {listed(NEGATORS)} OR endswith({token}, 'n\'t'))"
 
 
 def split_sentences(text: ColumnOrName) -> Column:

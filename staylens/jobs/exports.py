@@ -1,10 +1,12 @@
 """Checking and loading further deliveries of the three feeds, whose files may be malformed."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.names import listed
 from staylens.functions.parsing import parse_day, parse_key
 from staylens.jobs.concurrency import run_together
 from staylens.operators.rows import compute_once, last_per_group
@@ -27,6 +29,14 @@ KEY_COLUMNS = ("id", "listing_id")
 DATE_COLUMNS = ("stay_date", "review_date")
 VERDICTS = ("repeated_header", "wrong_width", "bad_key", "bad_date", "accepted")
 
+# Column types from narrow to wide, with the kinds of value that each can hold.
+_TYPE_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "date": ["date"],
+}
+
 _PARSERS = {"bigint": parse_key, "date": parse_day}
 _IS_DATA = "fields <> header AND size(fields) = size(header)"
 
@@ -42,20 +52,17 @@ def _typed_columns(feed: str) -> list[Column]:
 
 def check_records(export_files: DataFrame) -> DataFrame:
     """Every record after a header, with the first of the :data:`VERDICTS` that applies to it."""
-    cells = F.arrays_zip("header", "fields")
-
-    def is_bad_key(cell: Column) -> Column:
-        return cell["header"].isin(*KEY_COLUMNS) & F.isnull(parse_key(cell["fields"]))
-
-    def is_bad_date(cell: Column) -> Column:
-        text = cell["fields"]
-        return cell["header"].isin(*DATE_COLUMNS) & F.isnotnull(text) & F.isnull(parse_day(text))
-
+    bad_keys = [
+        F.array_contains("header", name) & F.isnull(parse_key(field(name))) for name in KEY_COLUMNS
+    ]
+    bad_dates = [
+        F.isnotnull(field(name)) & F.isnull(parse_day(field(name))) for name in DATE_COLUMNS
+    ]
     verdict = (
         F.when(F.expr("fields = header"), "repeated_header")
         .when(F.expr("size(fields) <> size(header)"), "wrong_width")
-        .when(F.exists(cells, is_bad_key), "bad_key")
-        .when(F.exists(cells, is_bad_date), "bad_date")
+        .when(reduce(or_, bad_keys), "bad_key")
+        .when(reduce(or_, bad_dates), "bad_date")
         .otherwise("accepted")
     )
     return compute_once(split_records(export_files).where("record_number > 0"), "verdict", verdict)
@@ -115,27 +122,32 @@ def infer_column_types(export_files: DataFrame) -> DataFrame:
 
     In each file a column gets the narrowest type that fits all its values.
     """
-    whole = r"value RLIKE r'\A[+-]?[0-9]+\z'"
-    fits = {
-        "int": F.expr(f"{whole} AND try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647"),
-        "bigint": F.expr(f"{whole} AND try_cast(value AS bigint) IS NOT NULL"),
-        "double": F.expr(r"value RLIKE r'\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z'"),
-        "date": F.isnotnull(parse_day("value")),
-    }
-    narrowest = " ".join(f"WHEN fits_{kind} THEN '{kind}'" for kind in fits)
+    number = r"'\\A[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\\z'"
+    kind_of_number = r"""CASE
+        WHEN value RLIKE '[.eE]' OR try_cast(value AS bigint) IS NULL THEN 'double'
+        WHEN try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647 THEN 'int'
+        ELSE 'bigint' END"""
+    kind = (
+        F.when(F.expr(f"value RLIKE {number}"), F.expr(kind_of_number))
+        .when(F.isnotnull(parse_day("value")), "date")
+        .otherwise("string")
+    )
+    narrowest = " ".join(
+        f"WHEN count_if(kind IN {listed(held)}) THEN '{name}'" for name, held in _TYPE_HOLDS.items()
+    )
     # The header takes part with no values, so that a file without records still has columns.
-    return (
+    cells = (
         split_records(export_files)
         .where(f"record_number = 0 OR {_IS_DATA}")
         .selectExpr("*", "posexplode(header) AS (place, column_name)")
         .selectExpr("*", "CASE WHEN record_number > 0 THEN fields[place] END AS value")
+    )
+    return (
+        compute_once(cells, "kind", kind)
         .groupBy("feed", "file_id", "place", "column_name")
         .agg(
             F.expr("count(value) AS value_count"),
-            *(F.count_if(fit).alias(f"fits_{kind}") for kind, fit in fits.items()),
-        )
-        .selectExpr(
-            "*", f"CASE value_count WHEN 0 THEN 'string' {narrowest} ELSE 'string' END AS kind"
+            F.expr(f"CASE count(value) WHEN 0 THEN 'string' {narrowest} ELSE 'string' END AS kind"),
         )
         .groupBy("feed", "column_name", F.expr("kind AS inferred_type"))
         .agg(

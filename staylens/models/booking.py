@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.names import double
 from staylens.operators.joins import HotKeys
 from staylens.operators.nights import nights_by_listing
 from staylens.plans.tables import Tables
@@ -48,14 +49,14 @@ def forecast_bookings(
     prior = DEFAULT_PRIOR_NIGHTS
     if fit["lasting"] and fit["lasting"] > 0:
         prior = max(1.0, fit["noise"] / fit["lasting"])
-    market = _blend("market_booked", "market_nights", f"double({overall!r})", OVERALL_PRIOR_NIGHTS)
+    market = _blend("market_booked", "market_nights", double(overall), OVERALL_PRIOR_NIGHTS)
     levels = (
         HotKeys.find(history, ["city", "room_type"], fit["rows"])
         .with_totals(history, market_nights="sum(nights)", market_booked="sum(booked)")
         .selectExpr("listing_id", f"{_blend('booked', 'nights', market, prior)} AS level")
     )
-    shift = f"array({', '.join(f'double({shift!r})' for shift in shifts)})[weekday(stay_date)]"
-    chance = f"coalesce(level, double({overall!r})) + {shift}"
+    shift = f"array({', '.join(map(double, shifts))})[weekday(stay_date)]"
+    chance = f"coalesce(level, {double(overall)}) + {shift}"
     return (
         nights_by_listing(calendar.where(f"NOT {is_past}"))
         .join(levels, "listing_id", "left")

@@ -9,6 +9,7 @@ gradients. All vectors stay in Spark, and each step is one job that returns a fe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.names import double
 from staylens.operators.joins import HotKeys
 from staylens.operators.sentiment import score_distinct_reviews
 from staylens.plans.tables import Tables
@@ -33,7 +34,7 @@ def adjust_for_guests(
         rows="count(*)",
         mean="coalesce(sum(total) / sum(n), 0D)",
     )
-    mean = f"double({measured['mean']!r})"
+    mean = double(measured["mean"])
     busy_listings = HotKeys.find(visits, ["listing_id"], measured["rows"])
     busy_guests = HotKeys.find(visits, ["reviewer_id"], measured["rows"])
     visits = checkpoint(
@@ -79,12 +80,12 @@ def _solve(
         stride = sums["rr"] / sums["curvature"]
         # The size of the next residual follows from this step's sums, which saves a second pass.
         momentum = max(0.0, 1 - (2 * stride * sums["rp"] - stride**2 * sums["pp"]) / sums["rr"])
-        residual = f"(residual - double({stride!r}) * product)"
+        residual = f"(residual - {double(stride)} * product)"
         state = state.selectExpr(
             "* EXCEPT (effect, residual, direction, product)",
-            f"effect + double({stride!r}) * direction AS effect",
+            f"effect + {double(stride)} * direction AS effect",
             f"{residual} AS residual",
-            f"{residual} / diagonal + double({momentum!r}) * direction AS direction",
+            f"{residual} / diagonal + {double(momentum)} * direction AS direction",
         )
     raise RuntimeError(f"listing effects did not settle within {MAX_STEPS} steps")
 

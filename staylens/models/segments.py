@@ -76,12 +76,11 @@ def _cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     training = with_vectors(
         distinct.repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES)
     )
+    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=500)
     for attempt in range(_MAX_ATTEMPTS):
-        model = KMeans(
-            k=k, weightCol="count", initSteps=2 + attempt, maxIter=500, seed=seed + attempt
-        ).fit(training)
+        model = kmeans.setParams(initSteps=2 + attempt, seed=seed + attempt).fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.setPredictionCol("cluster").transform(with_vectors(points)).drop("features")
+            return model.transform(with_vectors(points)).drop("features")
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")
 
 

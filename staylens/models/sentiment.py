@@ -4,13 +4,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.text import NEGATORS, is_negator, tokenize
+from staylens.functions.names import double, listed
+from staylens.functions.text import NEGATORS, tokenize
 from staylens.models.holdout import IS_HELD_OUT, split_label
-from staylens.operators.rows import cached, compute_once
-from staylens.operators.sentiment import SENTIMENTS
+from staylens.operators.rows import cached, compute_once, fill_cores
+from staylens.operators.sentiment import SENTIMENTS, token_sign
+from staylens.plans.reviews import labelled_reviews
 from staylens.plans.tables import Tables
 from staylens.sources.stores import ParquetStore, TableStore
 from staylens.sources.workspace import checkpoint, fresh_folder, measured_checkpoint
@@ -20,31 +22,26 @@ MIN_REVIEWS_PER_WORD = 5
 # A learned weight is shrunk as if the word also occurred in this many reviews that say nothing.
 WEIGHT_SHRINKAGE = 10
 
-_LABELS = "array(" + ", ".join(f"'{label}'" for label in SENTIMENTS) + ")"
+_LABELS = f"array{listed(SENTIMENTS)}"
 
-# Words in any script, single characters of scripts without spaces, emoticons and emoji.
-_TERM = r"\p{IsHan}|[\p{L}&&\P{IsHan}]++(?:\x27\p{L}++)?|[:;]-?[()]|\p{So}"
-_NEGATED_SPAN = rf"(?:\b(?:{'|'.join(NEGATORS)})|n\x27t)((?:\h++\p{{L}}++){{1,3}})"
+# Words, single Chinese and Japanese characters, emoji and emoticons.
+_TERM = r"[\p{L}&&[^\x{3040}-\x{9fff}]]++(?:\x27\p{L}++)?|[\p{L}\p{So}]|[:;]-?[()]"
 
-# Up to three words after a negator become terms of their own. Every text has the empty term.
+# Group 1 is the up to three words after a negator, which become terms of their own.
+_NEGATED = rf"(?=n)(?:\b(?:{'|'.join(NEGATORS)})|n\x27t)((?:\h++\p{{L}}++){{1,3}})"
+
+# Every text has the empty term, so that even an empty text has a vocabulary to be counted in.
 _TERMS_STATEMENT = f"""
-    SELECT * EXCEPT (plain), concat(
+    SELECT * EXCEPT (plain, negated), concat(
         array(''),
-        regexp_extract_all(regexp_replace(plain, r'{_NEGATED_SPAN}', ' not '), r'{_TERM}', 0),
-        transform(
-            regexp_extract_all(
-                array_join(regexp_extract_all(plain, r'{_NEGATED_SPAN}', 1), ' '), r'{_TERM}', 0),
-            term -> concat('not ', term))) AS terms
-    FROM (SELECT *, replace(lower(comments), '’', char(39)) AS plain FROM __THIS__)
+        regexp_extract_all(
+            if(negated = '', plain, regexp_replace(plain, r'{_NEGATED}', ' not ')), r'{_TERM}', 0),
+        transform(regexp_extract_all(negated, r'{_TERM}', 0), term -> 'not ' || term)) AS terms
+    FROM (SELECT *, array_join(regexp_extract_all(plain, r'{_NEGATED}', 1), ' ') AS negated
+          FROM (SELECT *, lower(replace(comments, '’', char(39))) AS plain FROM __THIS__))
 """
 
 
-def labelled_reviews(reviews: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """The ``id``, ``comments`` and ``hand_label`` of each distinct review with a comment."""
-    texts = reviews.where("comments IS NOT NULL").select("id", "comments").dropDuplicates(["id"])
-    return texts.join(labels.selectExpr("review_id AS id", "sentiment AS hand_label"), "id", how)
-
-
 def fit_classifier(training: DataFrame) -> PipelineModel:
     """A naive Bayes model from ``comments`` to ``hand_label``, text preparation included.
 
@@ -68,10 +65,12 @@ def fit_classifier(training: DataFrame) -> PipelineModel:
 
 def classify(texts: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted`` label of non-null ``comments`` and its probability, ``confidence``."""
-    return (
-        model.transform(texts)
-        .withColumn("confidence", F.array_max(vector_to_array("probability")))
-        .selectExpr(*texts.columns, f"{_LABELS}[int(prediction)] AS predicted", "confidence")
+    likeliest = "int(array_position(chances, array_max(chances)))"
+    scored = compute_once(model.transform(texts), "chances", vector_to_array("probability"))
+    return scored.selectExpr(
+        *texts.columns,
+        f"element_at({_LABELS}, {likeliest}) AS predicted",
+        "array_max(chances) AS confidence",
     )
 
 
@@ -83,19 +82,17 @@ def learn_lexicon(training: DataFrame, min_reviews: int = MIN_REVIEWS_PER_WORD)
     the lexicon scores a text. Labels weigh the same however rare they are; otherwise every
     everyday word would count as praise, since most reviews are positive.
     """
-
-    def signed(token: Column, position: Column) -> Column:
-        sign = F.when(is_negator(F.get("tokens", position - 1)), -1).otherwise(1)
-        return F.struct(token.alias("word"), sign.alias("sign"))
-
     training, sizes = measured_checkpoint(
         training, **{label: f"count_if(hand_label = '{label}')" for label in SENTIMENTS}
     )
     even_size = sum(sizes.values()) / len(SENTIMENTS)
-    balance = " ".join(f"WHEN '{label}' THEN {even_size / max(n, 1)}D" for label, n in sizes.items())
+    balance = " ".join(
+        f"WHEN '{label}' THEN {double(even_size / max(size, 1))}" for label, size in sizes.items()
+    )
+    signed = f"named_struct('word', token, 'sign', {token_sign('i')})"
     return (
         compute_once(training, "tokens", tokenize("comments"))
-        .select("id", "hand_label", F.inline(F.transform("tokens", signed)))
+        .selectExpr("id", "hand_label", f"inline(transform(tokens, (token, i) -> {signed}))")
         .groupBy("word", "id", "hand_label")
         .agg(F.expr("sign(sum(sign)) AS stance"))
         .groupBy("word", "hand_label")
@@ -125,14 +122,17 @@ def sentiment_classifier(
     ``PipelineModel.load(model_path)`` and :func:`classify` label later reviews without training.
     """
     tables = Tables(spark, data_dir)
-    reviews = checkpoint(
-        labelled_reviews(tables.reviews, tables.raw("review_labels"), "left").selectExpr(
-            "*", split_label(f"array_contains({_LABELS}, hand_label)", otherwise="unlabelled")
-        )
-    )
-    model = fit_classifier(reviews.where("split = 'train'"))
+    labels = tables.raw("review_labels").where(f"sentiment IN {listed(SENTIMENTS)}")
+    model = fit_classifier(labelled_reviews(tables.reviews, labels).where(f"NOT {IS_HELD_OUT}"))
     model.save(model_path or fresh_folder(spark, "sentiment-model"))
-    return classify(reviews, model).select("id", "split", "predicted", "confidence")
+    texts = fill_cores(tables.reviews.where("comments IS NOT NULL").select("id", "comments"))
+    split = split_label("review_id IS NOT NULL", otherwise="unlabelled")
+    return (
+        classify(texts, model)
+        .dropDuplicates(["id"])
+        .join(labels, F.expr("id = review_id"), "left")
+        .selectExpr("id", split, "predicted", "confidence")
+    )
 
 
 def learned_lexicon(

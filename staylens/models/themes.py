@@ -6,12 +6,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.names import double
+from staylens.functions.text import NEGATORS
+from staylens.operators.graded_sentiment import DEGREE_WORDS
 from staylens.operators.rows import no_rows
-from staylens.operators.sentiment import Lexicon, score_reviews
+from staylens.operators.sentiment import Lexicon, score_texts
 from staylens.plans.tables import Tables
 from staylens.sources.workspace import checkpoint, measured_checkpoint
 
-THEMES = 10
+THEMES = 16
 TERMS_PER_THEME = 8
 
 # The model is this many numbers per theme, whatever the number of reviews.
@@ -22,6 +25,9 @@ MIN_REVIEWS_PER_TERM = 5
 FIT_STEPS = 20
 SHARE_PER_STEP = 0.1
 
+# Three or more letters of any script, but not the first part of a word such as "wasn't".
+_SUBJECT_WORD = r"\p{L}{3,}+(?!['’]t)"
+
 _SCHEMA = (
     "theme int, top_terms string, review_count bigint, review_share double, "
     "mean_polarity double, positive_rate double, negative_rate double, polarity_lift double"
@@ -71,7 +77,7 @@ def discover_themes(
             F.expr("avg(polarity) AS mean_polarity"),
             F.expr("avg(int(polarity > 0)) AS positive_rate"),
             F.expr("avg(int(polarity < 0)) AS negative_rate"),
-            F.expr(f"avg(polarity) - double({overall['polarity']!r}) AS polarity_lift"),
+            F.expr(f"avg(polarity) - {double(overall['polarity'])} AS polarity_lift"),
         )
         .withColumn("top_terms", F.element_at(F.lit(names), F.col("theme")))
         .selectExpr("theme", "top_terms", "* EXCEPT (theme, top_terms)")
@@ -79,16 +85,19 @@ def discover_themes(
 
 
 def _subject_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each distinct review's polarity, and its words other than opinions, filler and fragments."""
-    opinions = "transform(hits, hit -> tokens[hit.position])"
-    words = f"filter(array_except(tokens, {opinions}), word -> word RLIKE '^[a-z]{{3,}}$')"
-    scored = score_reviews(reviews.where("comments IS NOT NULL"), lexicon)
-    return (
-        StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US")
-        .transform(scored.selectExpr("id", "polarity", f"{words} AS words"))
-        .select("id", "polarity", "terms")
-        .dropDuplicates(["id"])
+    """Each distinct review's polarity, and its distinct words other than opinions and filler."""
+    texts = reviews.where("comments IS NOT NULL").select("id", "comments").distinct()
+    tokens = F.regexp_extract_all(F.lower("comments"), F.lit(_SUBJECT_WORD), 0)
+    other_than_opinions = "array_except(tokens, transform(hits, hit -> tokens[hit.position]))"
+    words = lexicon.evaluate(
+        score_texts(texts, "comments", lexicon), "words", tokens, other_than_opinions
+    )
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"
     )
+    filler = [word for words in DEGREE_WORDS.values() for word in words] + list(NEGATORS)
+    remover.setStopWords(remover.getStopWords() + filler)
+    return remover.transform(words).select("polarity", "terms")
 
 
 def review_themes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -32,9 +32,15 @@ def parse_listings(raw: DataFrame) -> DataFrame:
     return raw.where(COMPLETE_LISTING).withColumns(parsed)
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Listings as they are stored: parsed, without unused columns and without commas."""
-    return strip_commas(parse_listings(raw).drop(*UNUSED_LISTING_COLUMNS))
+def clean_listings(raw: DataFrame, all_text: bool = False) -> DataFrame:
+    """Listings as they are stored: parsed, without unused columns and without commas.
+
+    ``all_text`` turns every column into text afterwards, for consumers that expect no other type.
+    """
+    parsed = parse_listings(raw).drop(*UNUSED_LISTING_COLUMNS)
+    if all_text:
+        parsed = parsed.selectExpr(*(f"string({c}) AS {c}" for c in map(quoted, parsed.columns)))
+    return strip_commas(parsed)
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ the length of the text.
 """
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.text import NEGATORS
-from staylens.operators.rows import compute_once
+from staylens.functions.names import listed
+from staylens.functions.text import is_negator
 from staylens.operators.sentiment import Lexicon, sentiment_label
 
 # Words of degree, by the factor that they apply to the opinion word after them.
@@ -62,20 +61,19 @@ def grade_texts(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     earlier in the same clause, and strengthened if its sentence ends in an exclamation mark.
     Under negation degree works the other way: "not very good" is milder than "not good".
     """
-    plain = F.replace(F.lower(text), F.lit("’"), F.lit("'"))
+    plain = F.lower(F.replace(text, F.lit("’"), F.lit("'")))
     tokens = F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
-    matched = lexicon.match(compute_once(df, "tokens", tokens), "tokens", "hits")
     words = f"filter(hits, hit -> NOT {_starts_neutral_phrase('hit.position')})"
-    faces = f"filter(tokens, token -> token IN {_listed(_FACES)})"
-    opinions = F.expr(
+    faces = f"filter(tokens, token -> token IN {listed(_FACES)})"
+    opinions = (
         f"concat(transform({words}, hit -> {_word_opinion('hit.position', 'hit.value')}), "
         f"transform({faces}, face -> {_look_up('face', EMOTICONS, 0)}))"
     )
     mean = "aggregate(opinions, 0D, (total, x) -> total + x) / greatest(size(opinions), 1)"
     return (
-        compute_once(matched, "opinions", opinions)
+        lexicon.evaluate(df, "opinions", tokens, opinions)
         .selectExpr(
-            "* EXCEPT (tokens, hits, opinions)",
+            "* EXCEPT (opinions)",
             f"round({mean}, 9) AS polarity",
             "array_size(opinions) AS opinion_count",
         )
@@ -96,26 +94,22 @@ def _is_negated(position: str) -> str:
     steps = []
     for step in range(1, NEGATION_REACH + 1):
         token = f"get(tokens, {position} - {step})"
-        negator = f"{token} IN {_listed(NEGATORS + FURTHER_NEGATORS)} OR {token} LIKE '%n\\'t'"
-        steps.append(f"WHEN {token} IN {_listed([*CLAUSE_ENDS, *_FACES])} THEN false")
+        negator = f"{is_negator(token)} OR {token} IN {listed(FURTHER_NEGATORS)}"
+        steps.append(f"WHEN {token} IN {listed([*CLAUSE_ENDS, *_FACES])} THEN false")
         steps.append(f"WHEN {negator} THEN NOT {_starts_neutral_phrase(f'{position} - {step}')}")
     return f"CASE {' '.join(steps)} ELSE false END"
 
 
 def _is_exclaimed(position: str) -> str:
     ahead = f"slice(tokens, {position} + 2, {EXCLAMATION_REACH})"
-    return f"get(filter({ahead}, mark -> mark IN {_listed(SENTENCE_ENDS)}), 0) <=> '!'"
+    return f"get(filter({ahead}, mark -> mark IN {listed(SENTENCE_ENDS)}), 0) <=> '!'"
 
 
 def _starts_neutral_phrase(position: str) -> str:
     pair = f"concat_ws(' ', get(tokens, {position}), get(tokens, {position} + 1))"
-    return f"({pair} IN {_listed(NEUTRAL_PHRASES)})"
+    return f"({pair} IN {listed(NEUTRAL_PHRASES)})"
 
 
 def _look_up(token: str, table: dict[float, tuple[str, ...]], default: float) -> str:
-    cases = (f"WHEN {token} IN {_listed(words)} THEN {value}D" for value, words in table.items())
+    cases = (f"WHEN {token} IN {listed(words)} THEN {value}D" for value, words in table.items())
     return f"CASE {' '.join(cases)} ELSE {default}D END"
-
-
-def _listed(words: Iterable[str]) -> str:
-    return "(" + ", ".join("'" + word.replace("'", "\\'") + "'" for word in words) + ")"

@@ -35,18 +35,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], rows: int | None = None) -> "HotKeys":
-        """The keys that fill more than half a shuffle partition; ``rows`` saves a count.
+        """The keys that fill more than half a shuffle partition. Pass ``rows`` if it is known.
 
         There cannot be more of them than twice the number of partitions, which bounds both this
         list and everything that is broadcast for it.
         """
-        rows = df.count() if rows is None else rows
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(rows // (2 * partitions), MIN_HOT_ROWS)
-        if rows <= limit:
+        if rows is not None and rows <= MIN_HOT_ROWS:
             return cls(keys)
-        counts = df.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
-        return cls(keys, [key_hash for key_hash, _ in counts.collect()])
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = df.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS key_hash")).count()
+        total = counts.selectExpr("sum(count)").scalar() if rows is None else F.lit(rows)
+        hot = counts.withColumn("total", total).where(
+            f"count > greatest(total / {2 * partitions}, {MIN_HOT_ROWS})"
+        )
+        return cls(keys, [row.key_hash for row in hot.collect()])
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join to a ``lookup`` that has one row per key."""

@@ -13,6 +13,9 @@ NIGHT = ("listing_id", "stay_date")
 IS_NIGHT = "listing_id IS NOT NULL AND stay_date IS NOT NULL"
 NIGHTS_PER_BLOCK = 16
 
+_SLOT = f"pmod(unix_date(stay_date), {NIGHTS_PER_BLOCK})"
+_PLACE_IN_BLOCK = (f"{_SLOT} AS slot", f"date_sub(stay_date, {_SLOT}) AS block_start")
+
 
 def pack_states(calendar: DataFrame, *extras: str) -> DataFrame:
     """A cleaned calendar as one row per listing and block, without rows that lack a key.
@@ -22,8 +25,8 @@ def pack_states(calendar: DataFrame, *extras: str) -> DataFrame:
     """
     return (
         calendar.where(IS_NIGHT)
-        .selectExpr("*", f"pmod(unix_date(stay_date), {NIGHTS_PER_BLOCK}) AS slot")
-        .groupBy("listing_id", F.expr("date_sub(stay_date, slot) AS block_start"))
+        .selectExpr("*", *_PLACE_IN_BLOCK)
+        .groupBy("listing_id", "block_start")
         .agg(
             F.expr("bit_or(shiftleft(int(available), slot)) AS open_slots"),
             F.expr("bit_or(shiftleft(int(NOT available), slot)) AS booked_slots"),
@@ -32,13 +35,14 @@ def pack_states(calendar: DataFrame, *extras: str) -> DataFrame:
     )
 
 
-def count_nights(blocks: DataFrame, newer_blocks: DataFrame) -> DataFrame:
+def count_nights(blocks: DataFrame, newer_blocks: DataFrame | None = None) -> DataFrame:
     """Per listing, ``night_count`` and ``booked_nights``, where newer nights replace older ones."""
-    newer = newer_blocks.selectExpr("*", "open_slots & ~booked_slots AS freed_slots")
+    blocks = blocks.selectExpr("*", "0 AS freed_slots")
+    if newer_blocks is not None:
+        newer = newer_blocks.selectExpr("*", "open_slots & ~booked_slots AS freed_slots")
+        blocks = blocks.unionByName(newer)
     return (
-        blocks.selectExpr("*", "0 AS freed_slots")
-        .unionByName(newer)
-        .groupBy("listing_id", "block_start")
+        blocks.groupBy("listing_id", "block_start")
         .agg(
             F.expr("bit_count(bit_or(open_slots | booked_slots)) AS nights"),
             F.expr("bit_count(bit_or(booked_slots) & ~bit_or(freed_slots)) AS booked"),
@@ -48,6 +52,19 @@ def count_nights(blocks: DataFrame, newer_blocks: DataFrame) -> DataFrame:
     )
 
 
+def with_calendar_state(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add whether each row's night is ``booked`` in the calendar; null if it is not in there."""
+    return (
+        df.selectExpr("*", *_PLACE_IN_BLOCK)
+        .join(pack_states(calendar), ["listing_id", "block_start"], "left")
+        .selectExpr(
+            *df.columns,
+            "CASE WHEN getbit(booked_slots, slot) = 1 THEN true "
+            "WHEN getbit(open_slots, slot) = 1 THEN false END AS booked",
+        )
+    )
+
+
 def calendar_nights(calendar: DataFrame) -> DataFrame:
     """One row per night of a cleaned calendar.
 

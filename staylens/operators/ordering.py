@@ -147,15 +147,21 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], k:
     return df.selectExpr("*", f"row_number() OVER ({window}) AS position").where(f"position <= {k}")
 
 
+def cumulative_counts(
+    df: DataFrame, group: Sequence[str], column: str, weight: str = "1"
+) -> DataFrame:
+    """Per group and distinct value: its ``count``, the count ``below`` it and the ``total``."""
+    counts = df.groupBy(*group, column).agg(F.expr(f"sum({weight}) AS count"))
+    return scan_in_order(counts, group, [column], below=sum_before("count"), total=sum_all("count"))
+
+
 def with_places(df: DataFrame, column: str, prefix: str, rows: int | None = None) -> DataFrame:
     """Add how many rows of the whole table are below, level with and above each row.
 
     The new columns are ``<prefix>_below``, ``<prefix>_level`` (the row itself included) and
     ``<prefix>_above``, from which every kind of rank follows. ``df`` is read several times.
     """
-    places = scan_in_order(
-        df.groupBy(column).count(), [], [column], below=sum_before("count"), total=sum_all("count")
-    ).selectExpr(
+    places = cumulative_counts(df, [], column).selectExpr(
         column,
         f"below AS {prefix}_below",
         f"count AS {prefix}_level",

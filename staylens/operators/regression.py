@@ -18,7 +18,7 @@ def least_squares(df: DataFrame, factors: Sequence[str], target: str) -> DataFra
     estimates are null; MLlib would return one of the many solutions without saying so.
     """
     columns = [*factors, target]
-    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in columns for b in columns)
+    covariances = ", ".join(f"covar_pop({a}, {b})" for a in columns for b in columns)
     moments = (
         df.dropna(subset=columns)
         .selectExpr(

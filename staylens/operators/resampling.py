@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.names import double
 from staylens.operators.joins import join_null_safe
 from staylens.operators.ordering import top_per_group
 from staylens.sources.workspace import checkpoint, measured_checkpoint
@@ -46,13 +47,13 @@ def bootstrap_correlations(
     rows, means = measured_checkpoint(
         df.select(key, *columns).dropna(), **{c: f"coalesce(avg({c}), 0D)" for c in columns}
     )
-    stacked = ", ".join(f"'{name}', {y} - double({means[y]!r})" for name, y in series.items())
+    stacked = ", ".join(f"'{name}', {y} - {double(means[y])}" for name, y in series.items())
     sums = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
     extremes = [(extreme, axis) for extreme in ("min", "max") for axis in "xy"]
     blocks = (
         rows.selectExpr(
             f"pmod(xxhash64({key}, {seed}), {BOOTSTRAP_BLOCKS}) AS block",
-            f"{x} - double({means[x]!r}) AS x",
+            f"{x} - {double(means[x])} AS x",
             f"stack({len(series)}, {stacked}) AS (series, y)",
         )
         .groupBy("series", "block")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_negator, tokenize
-from staylens.operators.rows import compute_once, fill_cores
+from staylens.operators.rows import fill_cores
 from staylens.operators.words import MAX_INLINE_WORDS, WordTable
 
 SENTIMENTS = ("positive", "neutral", "negative")
@@ -17,11 +17,21 @@ class Lexicon(WordTable):
         super().__init__(table, "word", "weight", max_inline_words)
 
 
+def token_sign(position: str) -> str:
+    """SQL for -1 if the token at a position of ``tokens`` directly follows a negator, else 1."""
+    return f"if({is_negator(f'get(tokens, {position} - 1)')}, -1, 1)"
+
+
+def score_formula(weight: str = "hit.value") -> str:
+    """A formula for :meth:`WordTable.evaluate` that sums the signed weights of the hits."""
+    return f"aggregate(hits, 0L, (total, hit) -> total + {token_sign('hit.position')} * {weight})"
+
+
 def sentiment_label(score: str) -> Column:
     """``positive``, ``neutral`` or ``negative`` by the sign of a column; null for null."""
     return F.expr(
-        f"CASE sign({score}) WHEN 1 THEN 'positive' WHEN 0 THEN 'neutral' "
-        "WHEN -1 THEN 'negative' END"
+        f"CASE WHEN {score} > 0 THEN 'positive' WHEN {score} = 0 THEN 'neutral' "
+        f"WHEN {score} < 0 THEN 'negative' END"
     )
 
 
@@ -30,25 +40,17 @@ def score_texts(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
 
     The score sums the weights of the lexicon words in the text, each with its sign turned if it
     directly follows a negator. Weights are whole numbers, so "exactly neutral" is exact. Polarity
-    is the mean weight on a scale of -1 to 1, and 0 without any lexicon word. The text's
-    ``tokens`` and its lexicon ``hits`` are added too.
+    is the mean weight on a scale of -1 to 1, and 0 without any lexicon word.
     """
-
-    def add_weight(total: Column, hit: Column) -> Column:
-        negated = is_negator(F.get("tokens", hit["position"] - 1))
-        return total + F.when(negated, -1).otherwise(1) * hit["value"]
-
-    matched = lexicon.match(compute_once(df, "tokens", tokenize(text)), "tokens", "_hits")
+    totals = f"named_struct('score', {score_formula()}, 'hits', array_size(hits))"
     return (
-        compute_once(matched, "hits", F.expr("_hits"))
-        .withColumn("score", F.aggregate("hits", F.expr("0L"), add_weight))
-        .withColumns(
-            {
-                "polarity": F.expr("score / (100L * greatest(size(hits), 1))"),
-                "sentiment": sentiment_label("score"),
-            }
+        lexicon.evaluate(df, "_totals", tokenize(text), totals)
+        .selectExpr(
+            "* EXCEPT (_totals)",
+            "_totals.score",
+            "_totals.score / (100L * greatest(_totals.hits, 1)) AS polarity",
         )
-        .drop("_hits")
+        .withColumn("sentiment", sentiment_label("score"))
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.ordering import scan_in_order, sum_all, sum_before
+from staylens.operators.ordering import cumulative_counts
 
 
 def with_overall(df: DataFrame, **aggregates: str) -> DataFrame:
@@ -82,10 +82,7 @@ def exact_quantiles(
     Unlike ``percentile``, this never holds a group's values in one task: it counts each distinct
     value and finds the wanted places in the running total of those counts.
     """
-    counts = df.where(f"{column} IS NOT NULL").groupBy(*group, column).count()
-    placed = scan_in_order(
-        counts, group, [column], below=sum_before("count"), total=sum_all("count")
-    )
+    placed = cumulative_counts(df.where(f"{column} IS NOT NULL"), group, column)
     quantiles = []
     for name, fraction in fractions.items():
         place = f"(total - 1) * {fraction}D"

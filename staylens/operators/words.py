@@ -1,4 +1,4 @@
-"""Looking up the words of a text in a table of words."""
+"""Computing a value from the words of a text and what a table says about them."""
 
 import json
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
+from staylens.operators.rows import compute_once
 from staylens.sources.workspace import checkpoint
 
 MAX_INLINE_WORDS = 20_000
@@ -22,42 +23,44 @@ class WordTable:
         self, table: DataFrame, word: str, value: str, max_inline_words: int = MAX_INLINE_WORDS
     ):
         self._table = table.selectExpr(f"{word} AS word", f"{value} AS value")
-        entries = self._table.selectExpr("*", "hash(word)").take(max_inline_words + 1)
-        self._entries = entries if len(entries) <= max_inline_words else None
+        entries = self._table.selectExpr("*", "hash(word) AS hash").take(max_inline_words + 1)
+        self._buckets = None
+        if len(entries) <= max_inline_words:
+            # Spark searches a map from end to end, so the words are dealt into many tiny maps.
+            self._buckets = [{} for _ in range(2 << len(entries).bit_length())]
+            for entry in entries:
+                bucket = self._buckets[entry.hash % len(self._buckets)]
+                bucket[entry.word] = entry.asDict(recursive=True)["value"]
 
-    def match(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
-        """Add ``output``: the ``position``, from 0, and ``value`` of every known token, in order.
+    def evaluate(self, df: DataFrame, output: str, tokens: Column, formula: str) -> DataFrame:
+        """Add ``output``, the value of a SQL formula over the arrays ``tokens`` and ``hits``.
 
-        It is null where ``tokens`` is null.
+        ``hits`` holds the ``position``, from 0, and the ``value`` of every token that this table
+        has, in order. It is null where ``tokens`` is.
         """
-        if self._entries is None:
-            return self._match_by_join(df, tokens, output)
-        return df.withColumn(output, self._match_inline(tokens))
-
-    def _match_inline(self, tokens: str) -> Column:
-        # Spark searches a map from end to end, so the words are dealt into many tiny maps.
-        buckets = [{} for _ in range(len(self._entries) + 1)]
-        for word, value, word_hash in self._entries:
-            buckets[word_hash % len(buckets)][word] = value
-        value_type = self._table.schema["value"].dataType.simpleString()
-        maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
-
-        def look_up(token: Column, position: Column) -> Column:
-            value = F.try_element_at(F.get(maps, F.pmod(F.hash(token), len(buckets))), token)
-            return F.named_struct(F.lit("position"), position, F.lit("value"), value)
+        df = df.withColumn("_tokens", tokens)
+        df, hits = self._hits_by_join(df) if self._buckets is None else self._hits_inline(df)
+        # Bound as lambda arguments, the two arrays are built once and never copied into a row.
+        with_hits = f"transform(array({hits}), hits -> {formula})[0]"
+        df = df.withColumn("_value", F.expr(f"transform(array(_tokens), tokens -> {with_hits})[0]"))
+        return compute_once(df, output, F.expr("_value")).drop("_tokens", "_words", "_value")
 
-        return F.filter(F.transform(tokens, look_up), lambda hit: F.isnotnull(hit["value"]))
+    def _hits_inline(self, df: DataFrame) -> tuple[DataFrame, str]:
+        value_type = self._table.schema["value"].dataType.simpleString()
+        maps = F.from_json(F.lit(json.dumps(self._buckets)), f"array<map<string, {value_type}>>")
+        value_of = f"get(_words, hash({{0}}) & {len(self._buckets) - 1})[{{0}}]".format
+        places = f"transform(tokens, (token, i) -> if({value_of('token')} IS NULL, -1, i))"
+        hit = f"named_struct('position', i, 'value', {value_of('tokens[i]')})"
+        return df.withColumn("_words", maps), f"transform(array_remove({places}, -1), i -> {hit})"
 
-    def _match_by_join(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
+    def _hits_by_join(self, df: DataFrame) -> tuple[DataFrame, str]:
         texts = checkpoint(df.withColumn("_text", F.monotonically_increasing_id()))
-        words = texts.selectExpr("_text", f"posexplode({tokens}) AS (position, word)")
-        hits = (
+        words = texts.selectExpr("_text", "posexplode(_tokens) AS (position, word)")
+        found = (
             HotKeys.find(words, ["word"])
             .join(words, self._table)
             .groupBy("_text")
-            .agg(F.expr("sort_array(collect_list(struct(position, value))) AS _hits"))
-        )
-        return texts.join(hits, "_text", "left").selectExpr(
-            "* EXCEPT (_text, _hits)",
-            f"CASE WHEN {tokens} IS NOT NULL THEN coalesce(_hits, array()) END AS {output}",
+            .agg(F.expr("sort_array(collect_list(struct(position, value))) AS _words"))
         )
+        hits = "CASE WHEN tokens IS NOT NULL THEN coalesce(_words, array()) END"
+        return texts.join(found, "_text", "left").drop("_text"), hits

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import clean_calendar, parse_listings
 from staylens.operators.joins import join_null_safe
-from staylens.operators.nights import IS_NIGHT, NIGHT, calendar_nights
+from staylens.operators.nights import IS_NIGHT, NIGHT, with_calendar_state
 from staylens.operators.ordering import following, previous, scan_in_order, sum_before
 from staylens.operators.rows import last_per_group
 from staylens.plans.rankings import ranking_candidates, street_winners
@@ -129,12 +129,13 @@ def infer_bookings(calendar: DataFrame, calendar_updates: DataFrame) -> DataFram
         .distinct()
     )
     lead_days = "datediff(stay_date, to_date(scraped_at))"
-    nights = (
+    moves = (
         scan_in_order(sightings, NIGHT, SCRAPE_ORDER, was_open=previous("available"))
         .groupBy(*NIGHT, "was_open", "available")
         .agg(F.expr("count(*) AS sightings"), F.expr(f"sum({lead_days}) AS lead_days"))
-        .join(calendar_nights(calendar), list(NIGHT), "left")
-        .withColumn("was_open", F.expr("coalesce(was_open, NOT booked)"))
+    )
+    nights = with_calendar_state(moves, calendar).withColumn(
+        "was_open", F.expr("coalesce(was_open, NOT booked)")
     )
     bookings = "FILTER (WHERE was_open AND NOT available)"
     cancellations = "FILTER (WHERE available AND NOT was_open)"

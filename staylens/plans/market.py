@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import strip_commas
 from staylens.operators.joins import HotKeys, join_null_safe
+from staylens.operators.nights import IS_NIGHT
+from staylens.operators.ordering import cumulative_counts
 from staylens.operators.statistics import exact_quantiles
 from staylens.plans.signals import count_booked_days, join_signal
 from staylens.plans.tables import Tables
@@ -15,9 +17,6 @@ GRAINS = ("all", *PLACES)
 OUTLIER_FENCE = 1.5
 PRICE_PERCENTILES = (10, 50, 90, 99)
 
-# A percentile's place is off by at most one part in this many of the group.
-PERCENTILE_ACCURACY = 2000
-
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -74,22 +73,27 @@ def find_price_outliers(listings: DataFrame, fence: float = OUTLIER_FENCE) -> Da
 
 
 def asking_price_percentiles(raw_listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Estimated percentiles of the prices of open calendar rows, per city and month."""
-    open_rows = calendar.where("available AND listing_id IS NOT NULL AND stay_date IS NOT NULL")
-    fractions = ", ".join(str(percent / 100) for percent in PRICE_PERCENTILES)
+    """Percentiles of the prices of open calendar rows, per city and month.
+
+    A listing asks only a few different prices a month. Counting them before the join shrinks the
+    calendar more than a sketch after it would, takes the skew out, and gives exact answers.
+    """
+    asked = (
+        calendar.where(f"available AND {IS_NIGHT}")
+        .groupBy("listing_id", F.expr("trunc(stay_date, 'month') AS stay_month"), "price")
+        .agg(F.expr("count(price) AS times"))
+        .where("times > 0")
+        .join(listing_cities(raw_listings), "listing_id")
+    )
+    group = ["city", "stay_month"]
+    percentiles = (
+        F.expr(f"max(price) FILTER (WHERE 100 * below < {percent} * total) AS p{percent}")
+        for percent in PRICE_PERCENTILES
+    )
     return (
-        HotKeys.find(open_rows, ["listing_id"])
-        .join(open_rows, listing_cities(raw_listings))
-        .groupBy("city", F.expr("trunc(stay_date, 'month') AS stay_month"))
-        .agg(
-            F.expr("count(price) AS price_count"),
-            F.expr(f"percentile_approx(price, array({fractions}), {PERCENTILE_ACCURACY}) AS at"),
-        )
-        .where("price_count > 0")
-        .selectExpr(
-            "* EXCEPT (at)",
-            *(f"at[{place}] AS p{percent}" for place, percent in enumerate(PRICE_PERCENTILES)),
-        )
+        cumulative_counts(asked, group, "price", weight="times")
+        .groupBy(*group)
+        .agg(F.expr("max(total) AS price_count"), *percentiles)
     )
 
 

@@ -63,15 +63,17 @@ CALENDAR_COVERAGE = """
           FROM calendar WHERE listing_id IS NOT NULL GROUP BY listing_id, stay_date)
     GROUP BY listing_id"""
 
-STREET_SPELLINGS = r"""
+STREET_KEY = r"""
+    array_to_string([CASE word WHEN 'st' THEN 'street' WHEN 'ave' THEN 'avenue'
+                               WHEN 'rd' THEN 'road' ELSE word END
+                     FOR word IN regexp_split_to_array(lower(street), '[ \t\r\n,.]')
+                     IF word <> ''], ' ')"""
+
+STREET_SPELLINGS = f"""
     SELECT street_key, (sum(count(*)) OVER same)::BIGINT AS listing_count,
            count(*) OVER same AS spelling_count, spelling AS usual_spelling,
            count(*) AS usual_count
-    FROM (SELECT DISTINCT id, replace(street, ',', '') AS spelling,
-                 array_to_string([CASE word WHEN 'st' THEN 'street' WHEN 'ave' THEN 'avenue'
-                                            WHEN 'rd' THEN 'road' ELSE word END
-                                  FOR word IN regexp_split_to_array(lower(street), '[ \t\r\n,.]')
-                                  IF word <> ''], ' ') AS street_key
+    FROM (SELECT DISTINCT id, replace(street, ',', '') AS spelling, {STREET_KEY} AS street_key
           FROM listings)
     WHERE street_key <> '' GROUP BY street_key, spelling
     WINDOW same AS (PARTITION BY street_key)

@@ -1,6 +1,6 @@
 """Plain SQL definitions of the street rankings."""
 
-from staylens.plans.signals_sql import BOOKING_SCORES
+from staylens.plans.signals_sql import BOOKING_SCORES, PRICE_SCORES
 from staylens.plans.tables_sql import PRICE, define, scaled
 
 BUDGET = "10 * (1 - scaled_price)"
@@ -37,6 +37,13 @@ BEST_LISTING_PER_STREET = f"""
     SELECT audience, street, id, name, price, Overal_score
     FROM ({both_rankings()}) WHERE position = 1"""
 
+RANKING_SCORE_BREAKDOWN = define(f"""
+    SELECT DISTINCT id, street, price, lux_price, bud_price, Review_rate, booked_days, booked_score,
+           10 * bud_price + Review_rate + booked_score AS budget_score,
+           lux_price + Review_rate + booked_score AS luxury_score
+    FROM ({PRICE_SCORES}) JOIN commented_rates AS r ON r.listing_id = id
+    JOIN ({BOOKING_SCORES}) AS b ON b.listing_id = id""")
+
 _BY_WEIGHT = " UNION ALL ".join(
     f"SELECT {weight} AS price_weight, * FROM ({ranking(f'{weight} * (1 - scaled_price)')})"
     for weight in (1, 2, 5, 10, 20, 50)

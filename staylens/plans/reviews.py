@@ -3,37 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.text import split_sentences
+from staylens.functions.text import split_sentences, tokenize
 from staylens.operators.graded_sentiment import grade_texts
 from staylens.operators.rows import fill_cores
 from staylens.operators.sentiment import (
     Lexicon,
     score_distinct_reviews,
+    score_formula,
     score_reviews,
     score_texts,
-    sentiment_label,
 )
-from staylens.operators.statistics import with_overall
-from staylens.operators.words import WordTable
+from staylens.operators.words import MAX_INLINE_WORDS, WordTable
 from staylens.plans.tables import Tables
+from staylens.sources.workspace import measured_checkpoint
 
 MIN_PHRASE_SHARE = 0.0015
 
 
-def sentiment_by_topic(reviews: DataFrame, lexicon: Lexicon, topics: WordTable) -> DataFrame:
+def opinion_and_topic_words(
+    lexicon: DataFrame, topic_terms: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
+) -> WordTable:
+    """Both word lists as one table, so that each token is looked up once."""
+    words = lexicon.join(topic_terms.withColumnRenamed("term", "word"), "word", "full")
+    meaning = "struct(coalesce(weight, 0) AS weight, topic)"
+    return WordTable(words, "word", meaning, max_inline_words)
+
+
+def sentiment_by_topic(reviews: DataFrame, words: WordTable) -> DataFrame:
     """Per listing and topic, how many sentences mention it, praise it and fault it.
 
     Each sentence is scored on its own and counts once for every topic that it has a term of.
+    ``words`` comes from :func:`opinion_and_topic_words`.
     """
     sentences = fill_cores(reviews.where("listing_id IS NOT NULL")).select(
         "id", "listing_id", F.posexplode(split_sentences("comments")).alias("number", "sentence")
     )
-    scored = topics.match(score_texts(sentences, "sentence", lexicon), "tokens", "terms")
-    mentions = scored.selectExpr(
-        "id", "listing_id", "number", "score", "explode(array_distinct(terms.value)) AS topic"
-    )
+    topics = "array_distinct(array_compact(hits.value.topic))"
+    reading = f"named_struct('score', {score_formula('hit.value.weight')}, 'topics', {topics})"
     return (
-        mentions.distinct()
+        words.evaluate(sentences, "said", tokenize("sentence"), reading)
+        .selectExpr("id", "listing_id", "number", "said.score", "explode(said.topics) AS topic")
+        .distinct()
         .groupBy("listing_id", "topic")
         .agg(
             F.expr("count(*) AS mention_count"),
@@ -68,13 +78,18 @@ def sentiment_trend(reviews: DataFrame, lexicon: Lexicon, months: int = 12) -> D
     )
 
 
+def labelled_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``id``, ``comments`` and ``hand_label`` of each distinct review with a comment."""
+    hand_labels = labels.selectExpr("review_id AS id", "sentiment AS hand_label")
+    texts = reviews.where("comments IS NOT NULL").select("id", "comments")
+    return texts.dropDuplicates(["id"]).join(hand_labels, "id")
+
+
 def label_agreement(reviews: DataFrame, labels: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The confusion table of hand labels against the lexicon's, with row and column shares."""
-    hand_labels = labels.selectExpr("review_id AS id", "sentiment AS hand_label")
     return (
-        score_distinct_reviews(reviews.where("comments IS NOT NULL"), lexicon, "score")
-        .join(hand_labels, "id")
-        .groupBy("hand_label", sentiment_label("score").alias("lexicon_label"))
+        score_texts(labelled_reviews(reviews, labels), "comments", lexicon)
+        .groupBy("hand_label", F.expr("sentiment AS lexicon_label"))
         .agg(F.expr("count(*) AS review_count"))
         .selectExpr(
             "*",
@@ -98,20 +113,17 @@ def complaint_phrases(
     starts = "array_distinct(flatten(transform(hits.position, p -> array(p - 2, p - 1, p))))"
     inside = f"filter({starts}, start -> start BETWEEN 0 AND size(tokens) - 3)"
     phrase = "concat_ws(' ', tokens[start], tokens[start + 1], tokens[start + 2])"
-    counts = (
-        score_reviews(reviews, lexicon)
-        .where("score < 0")
-        .selectExpr("id", f"transform({inside}, start -> {phrase}) AS phrases")
-        .dropDuplicates(["id"])
-        .selectExpr("explode(phrases) AS phrase")
+    phrases = f"CASE WHEN {score_formula()} < 0 THEN transform({inside}, start -> {phrase}) END"
+    counts, measured = measured_checkpoint(
+        lexicon.evaluate(fill_cores(reviews), "phrases", tokenize("comments"), phrases)
+        .selectExpr("id", "posexplode(phrases) AS (number, phrase)")
+        .distinct()
         .groupBy("phrase")
-        .agg(F.expr("count(*) AS phrase_count"))
-    )
-    return (
-        with_overall(counts, phrases="sum(phrase_count)")
-        .selectExpr("phrase", "phrase_count", "overall.phrases AS total_phrases")
-        .where(f"phrase_count >= {min_share}D * total_phrases")
+        .agg(F.expr("count(*) AS phrase_count")),
+        total="coalesce(sum(phrase_count), 0)",
     )
+    frequent = counts.where(F.col("phrase_count") >= min_share * measured["total"])
+    return frequent.selectExpr("*", f"{measured['total']}L AS total_phrases")
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +143,8 @@ def review_polarity_graded(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What guests praise or fault at each listing, by topic."""
     tables = Tables(spark, data_dir)
-    topics = WordTable(tables.raw("topic_terms"), "term", "topic")
-    return sentiment_by_topic(tables.reviews, tables.lexicon, topics)
+    words = opinion_and_topic_words(tables.raw("lexicon"), tables.raw("topic_terms"))
+    return sentiment_by_topic(tables.reviews, words)
 
 
 def listing_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:

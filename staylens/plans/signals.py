@@ -19,7 +19,7 @@ def join_signal(listings: DataFrame, signal: DataFrame, how: str = "inner") -> D
 
 
 def count_reviews(reviews: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
-    """Per listing: ``review_count``, ``commented_count`` and, with a lexicon, ``positive_count``."""
+    """Per listing: ``review_count``, ``commented_count`` and with a lexicon ``positive_count``."""
     reviews = reviews.where("listing_id IS NOT NULL")
     counts = ["count(*) AS review_count", "count(comments) AS commented_count"]
     if lexicon is not None:

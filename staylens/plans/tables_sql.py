@@ -46,11 +46,12 @@ _TERMS = {
                     FROM reviews))""",
     "scored_reviews": f"""
         SELECT reviews.*, CASE WHEN comments IS NOT NULL THEN coalesce(total, 0) END AS score,
-               CASE WHEN comments IS NOT NULL THEN coalesce(total / (100 * hits), 0) END AS polarity,
+               score / (100 * coalesce(hits, 1)) AS polarity,
                CASE WHEN score > 0 THEN 'positive' WHEN score = 0 THEN 'neutral'
                     WHEN score < 0 THEN 'negative' END AS label
-        FROM reviews LEFT JOIN (SELECT id, sum({SIGNED_WEIGHT})::BIGINT AS total, count(*) AS hits
-                                FROM review_words JOIN lexicon USING (word) GROUP BY id) USING (id)""",
+        FROM reviews
+        LEFT JOIN (SELECT id, sum({SIGNED_WEIGHT})::BIGINT AS total, count(*) AS hits
+                   FROM review_words JOIN lexicon USING (word) GROUP BY id) USING (id)""",
     "unique_reviews": "SELECT DISTINCT * FROM scored_reviews",
     "commented_rates": """
         SELECT listing_id, count(comments) / count(*) AS Review_rate

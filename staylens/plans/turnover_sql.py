@@ -47,7 +47,8 @@ _SCORED_HOSTS = f"({HOST_TURNOVER}) WHERE mean_response_score IS NOT NULL"
 HOST_TURNOVER_DECILES = f"""
     SELECT (10 * place // hosts + 1)::INTEGER AS decile, count(*) AS host_count,
            min(total_turnover) AS min_turnover, max(total_turnover) AS max_turnover,
-           avg(mean_response_score) AS mean_response, median(mean_response_score) AS median_response,
+           avg(mean_response_score) AS mean_response,
+           median(mean_response_score) AS median_response,
            stddev_pop(mean_response_score) AS stddev_response
     FROM (SELECT *, row_number() OVER (ORDER BY total_turnover DESC, host_id) - 1 AS place,
                  count(*) OVER () AS hosts

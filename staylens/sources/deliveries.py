@@ -7,6 +7,7 @@ files each bring their own header and may be ragged, so they are split with regu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.names import listed
 from staylens.operators.rows import compute_once, fill_cores
 
 # All repetition is possessive, so a long field needs neither backtracking nor stack.
@@ -37,7 +38,7 @@ def split_records(export_files: DataFrame) -> DataFrame:
 
 def field(name: str) -> Column:
     """A record's value under a header name; null if its file has no such column."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+    return F.expr(f"get(fields, int(array_position(header, {listed([name])})) - 1)")
 
 
 def _fields(record: Column) -> Column:

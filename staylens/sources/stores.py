@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from staylens.sources.workspace import fresh_folder
+from staylens.sources.workspace import fresh_folder, is_single_process
+
+_LOAD_ATTEMPTS = 3
 
 
 class TableStore(Protocol):
@@ -74,13 +76,24 @@ class Database:
         No other process can open it, so it is of no use on a cluster. It gets one writer per
         table because concurrent inserts only slow it down.
         """
+        if not is_single_process(spark):
+            raise RuntimeError("executors cannot reach an embedded database; pass a real one")
         path = urlparse(fresh_folder(spark, "database")).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
         return cls(spark, f"jdbc:derby:{path};create=true", writers=1)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        writer = df.write.options(numPartitions=self.writers, batchsize=5000)
-        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
+        """Load the table, and load it anew if its row count is wrong.
+
+        An executor that is lost just after its commit has its rows inserted a second time.
+        """
+        expected = df.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._write(name, df)
+            (stored,) = self._read(f"(SELECT COUNT(*) AS total FROM {name}) counted").first()
+            if stored == expected:
+                return
+        raise RuntimeError(f"{name} never held {expected} rows after {_LOAD_ATTEMPTS} loads")
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """Read over several connections, by ranges of a date or remainders of an integer.
@@ -106,6 +119,10 @@ class Database:
         }
         return self._read(name, **ranges)
 
+    def _write(self, name: str, df: DataFrame) -> None:
+        writer = df.write.options(numPartitions=self.writers, batchsize=5000)
+        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
+
     def _read(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "5000"}
         properties |= {**self.properties, **options}

@@ -125,7 +125,7 @@ class StreetLeadersStream(StreamJob):
         add_counts(self._counts, count_reviews(batch, self._lexicon), batch_id)
         reviewed = join_signal(self._bookable, batch.select("listing_id").distinct())
         rivals = self._long_streets.join(self._bookable, reviewed.select("street").distinct())
-        rates = with_both_rates(self._counts.read()).withColumnRenamed("positive_rate", "Review_rate")
+        rates = self._counts.read().selectExpr("*", "positive_count / review_count AS Review_rate")
         self._leaders.upsert(street_leaders(join_signal(rivals, rates), LEADERS_PER_STREET))
 
     def current(self) -> DataFrame:

@@ -63,7 +63,7 @@ _WORDS = [
     *("bad", "dirty", "GREAT", "not", "no", "never", "wasn't", "wasn’t", "'good'", "égood"),
     *("the", "very", "😊", "房间"),
 ]
-_GAPS = [" ", " ", " ", " ", ". ", "! ", ", ", "\n", "\r\n", "\t", " ", '"', "\\", "?"]
+_GAPS = [" ", " ", " ", " ", ". ", "! ", ", ", "\n", "\r\n", "\t", "\xa0", '"', "\\", "?"]
 
 
 def _arrow(types: dict[str, str], rows: list[dict]) -> pa.Table:
@@ -108,7 +108,7 @@ def lexicon_rows() -> list[dict]:
 
 
 def odd_rows(seed: int) -> dict[str, list[dict]]:
-    """Tables full of nulls, ties, copies and malformed text, with one listing in a third of rows."""
+    """Tables full of nulls, ties, copies and malformed text. One listing has a third of rows."""
     rng = random.Random(seed)
     pick = rng.choice
     ids = [HOT_LISTING, 0, -4, *range(1, 60)]

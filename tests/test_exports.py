@@ -17,9 +17,9 @@ _HEADER = "id\tlisting_id\treview_date\treviewer_id\tcomments"
 DAMAGED_FILES = [
     ("reviews", None),
     ("reviews", ""),
-    ("reviews", "﻿\r\n\n"),
+    ("reviews", "\ufeff\r\n\n"),
     ("reviews", _HEADER),
-    ("reviews", f'﻿{_HEADER}\r\n1\t2\t2024-02-29\t3\t"a\t""b""\r\nc\\"\r\n\r\n{_HEADER}\r\n'),
+    ("reviews", f'\ufeff{_HEADER}\r\n1\t2\t2024-02-29\t3\t"a\t""b""\r\nc\\"\r\n\r\n{_HEADER}\r\n'),
     ("reviews", f'{_HEADER}\n2\t2\t\t\told\n2\tx\t2023-02-29\t-3\tsay "hi"\n3\t1\t2024-1-1\t1\t""'),
     ("reviews", f'{_HEADER}\n4\t2\n4\t2\t\t\t\t\n{2**63}\t1\t\t\t\n\t\t\t\t\n5\t5\t\t\t"open\n6\t'),
     ("reviews", "\ncomments\tversion\tid\n moved \t1.5e3\t1\nsecond\t-2\t007\n"),
@@ -31,7 +31,7 @@ DAMAGED_FILES = [
 
 
 def read_records(text):
-    text, records, fields, place = (text or "").removeprefix("﻿"), [], [], 0
+    text, records, fields, place = (text or "").removeprefix("\ufeff"), [], [], 0
     while place <= len(text):
         start, value = place, []
         if text.startswith('"', place):
@@ -82,13 +82,15 @@ def narrowest_type(values):
 
     number = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?").fullmatch
     tests = {"int": whole(31), "bigint": whole(63), "double": number, "date": as_day}
-    return next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
+    fitting = (kind for kind, fits in tests.items() if values and all(map(fits, values)))
+    return next(fitting, "string")
 
 
 @pytest.fixture(params=["damaged", "sample", "none"])
 def data_dir(request, tmp_path, medium_dir, empty_dir):
+    arrivals = [datetime(2024, 7, 9)] * 6 + [datetime(2024, 7, 8)] * 6
     rows = [
-        {"file_id": n, "feed": feed, "received_at": datetime(2024, 7, 9 - n // 6), "file_text": text}
+        {"file_id": n, "feed": feed, "received_at": arrivals[n], "file_text": text}
         for n, (feed, text) in enumerate(DAMAGED_FILES)
     ]
     damaged = write_tables(tmp_path / "in", export_files=rows)
@@ -104,7 +106,7 @@ def delivered(data_dir):
 
 def test_random_texts_are_split_like_the_plain_reader_splits_them(spark):
     rng = random.Random(0)
-    pieces = ['"', '"', '""', "\t", "\t", "\n", "\r\n", "\r", "a", " ", "\\", "﻿", "😊"]
+    pieces = ['"', '"', '""', "\t", "\t", "\n", "\r\n", "\r", "a", " ", "\\", "\ufeff", "😊"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(5000)]
     records = split_records(frame(spark, "file_id bigint, file_text string", enumerate(texts)))
     assert_same_rows(

@@ -98,5 +98,6 @@ def test_values(spark, function, ansi):
 
 def test_response_score_is_null_without_a_rate_or_beyond_32_bits(spark):
     rows = [("within an hour", 90), ("N/A", 90), ("N/A", None), ("within an hour", 10**9)]
-    scores = frame(spark, "time string, rate int", rows).select(hosts.response_score("time", "rate"))
+    df = frame(spark, "host_response_time string, host_response_rate int", rows)
+    scores = df.select(hosts.response_score())
     assert [score for (score,) in scores.collect()] == [360, 0, None, None]

@@ -36,7 +36,8 @@ def test_nights_end_up_the_same_in_any_order(spark, as_if_large, tmp_path):
     table = CalendarTable(spark, str(tmp_path))
     table.fill(frame(spark, ddl("calendar"), ROWS["calendar"]))
     merge_in_disorder(spark, table, "calendar_updates")
-    assert_same_rows(table.read(), by_hand.current_nights(ROWS["calendar"], ROWS["calendar_updates"]))
+    expected = by_hand.current_nights(ROWS["calendar"], ROWS["calendar_updates"])
+    assert_same_rows(table.read(), expected)
 
 
 def test_only_a_newer_scrape_revives_a_delisted_listing(spark, tmp_path):

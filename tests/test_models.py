@@ -40,7 +40,7 @@ def mean_recall(pairs, labels):
 
 
 def test_satisfaction_regression_matches_numpy(spark, medium_dir):
-    data = np.array([row[1:] for row in sql_rows(medium_dir, LISTING_FACTORS) if None not in row[1:]])
+    data = np.array([row for _, *row in sql_rows(medium_dir, LISTING_FACTORS) if None not in row])
     solution, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(data)), data[:, :4]]), data[:, 4])
     fit = satisfaction.satisfaction_regression(spark, medium_dir)
     assert_same_rows(
@@ -122,7 +122,8 @@ class TestClassifier:
         shouted = Tables(spark, medium_dir).reviews.selectExpr(
             "id", "translate(comments, 'aeiont', 'AEIONT') AS comments"
         )
-        again = sentiment.classify(shouted.dropna().distinct(), PipelineModel.load(f"{tmp_path}/model"))
+        saved = PipelineModel.load(f"{tmp_path}/model")
+        again = sentiment.classify(shouted.dropna().distinct(), saved)
         assert_same_rows(again.drop("comments"), [(row.id, *row[2:]) for row in rows])
 
     def test_negation_and_other_scripts_are_learned(self, spark):
@@ -147,7 +148,8 @@ class TestLearnedLexicon:
             for word in set(re.findall("[a-z']+", text.lower()))
         )
         rows = sentiment.learned_lexicon(spark, any_dir).collect()
-        assert_same_rows([row[:2] for row in rows], [item for item in counts.items() if item[1] > 4])
+        frequent = [(word, count) for word, count in counts.items() if count >= 5]
+        assert_same_rows([row[:2] for row in rows], frequent)
         assert all(-100 <= row.weight <= 100 for row in rows)
 
     def test_the_stored_table_works_as_a_lexicon(self, spark, medium_dir, tmp_path):
@@ -201,8 +203,8 @@ class TestBookingForecast:
         assert all(0 <= row.probability <= 1 for row in rows)
 
     def test_it_beats_the_overall_share_without_seeing_the_future(self, spark, medium_dir):
-        query = define("SELECT avg((NOT is_open)::INT) FROM all_nights WHERE stay_date < '2024-03-01'")
-        ((share,),) = sql_rows(medium_dir, query)
+        query = "SELECT 1 - avg(is_open::INT) FROM all_nights WHERE stay_date < '2024-03-01'"
+        ((share,),) = sql_rows(medium_dir, define(query))
         rows = booking.booking_probability_model(spark, medium_dir).collect()
         booked, chances = np.array([row[2:] for row in rows], dtype=float).T
         assert np.mean((chances - booked) ** 2) <= 0.9 * np.mean((share - booked) ** 2)
@@ -237,13 +239,15 @@ class TestRecommendations:
             scores = Counter()
             for circle, tie in ties[guest].items():
                 total = sum(votes[circle][key] for key in markets) + recommendations.PRIOR_VOTES
-                scores |= {key: float(np.float32(tie * votes[circle][key] / total)) for key in markets}
+                offers = np.float32([tie * votes[circle][key] / total for key in markets])
+                scores |= dict(zip(markets, offers.tolist()))
             unseen = scores.keys() - {stay.listing_id for stay in journey}
             best = sorted(unseen, key=lambda key: (-scores[key], key))[:10]
             if sum(stay.reviews for stay in journey) > 1:
                 expected += [(guest, place, key, scores[key]) for place, key in enumerate(best, 1)]
         assert len(expected) > 500
-        assert_same_rows(recommendations.guest_recommendations(spark, odd_dir).drop("reason"), expected)
+        found = recommendations.guest_recommendations(spark, odd_dir)
+        assert_same_rows(found.drop("reason"), expected)
 
     def test_they_foresee_held_out_stays_far_better_than_popularity(self, spark, medium_dir):
         tables = Tables(spark, medium_dir)
@@ -285,7 +289,7 @@ class TestThemes:
         rows = [{"id": n, "comments": text} for n, text in enumerate([*texts, None, "", "the"])]
         lexicon = Lexicon(frame(spark, ddl("lexicon"), lexicon_rows()))
         reviews = frame(spark, ddl("reviews"), rows + rows[:50])
-        found = themes.discover_themes(reviews, lexicon, themes=2).orderBy("mean_polarity").collect()
+        found = themes.discover_themes(reviews, lexicon, themes=2).sort("mean_polarity").collect()
         assert [set(row.top_terms.split(", ")) for row in found] == list(map(set, planted.values()))
         assert [(row.review_count, row.positive_rate) for row in found] == [(300, 0.0), (300, 1.0)]
         assert [row.polarity_lift for row in found] == pytest.approx([-0.75, 0.75])

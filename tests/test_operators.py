@@ -174,9 +174,9 @@ def test_least_squares_gives_no_estimates_unless_they_are_unique(spark, rows):
 
 @pytest.mark.parametrize("tallies", [[0], range(6), [*range(0, 300, 7), 2**40]])
 def test_unbeaten_rows_match_comparing_all_pairs(spark, as_if_large, tallies):
-    rng = random.Random(2)
+    rng, streets = random.Random(2), ["long", "long", "short", None]
     rows = [
-        (rng.choice(["long", "long", "short", None]), cost, rng.randint(0, cost), rng.choice(tallies))
+        (rng.choice(streets), cost, rng.randint(0, cost), rng.choice(tallies))
         for cost in rng.choices(range(25), k=500)
     ]
 

@@ -7,11 +7,12 @@ import pytest
 from staylens.jobs import results, results_sql
 from staylens.jobs.ingest import ingest
 from staylens.jobs.refresh import refresh
+from staylens.operators.cleaning import clean_listings
 from staylens.plans.tables import Tables
-from staylens.sources.schemas import FEEDS
+from staylens.sources.schemas import FEEDS, ddl
 from staylens.sources.stores import Database, ParquetStore
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.tables import odd_rows, write_raw_files, write_tables
+from tests.support.tables import frame, odd_rows, write_raw_files, write_tables
 
 RESULT_DEFINITIONS = {
     results.BUDGET_TABLE: results_sql.BUDGET_RANKING,
@@ -41,6 +42,15 @@ def test_listings_are_cleaned_and_unknown_columns_pass_through(spark, tmp_path,
     )
 
 
+def test_cleaned_listings_can_be_all_text(spark):
+    row = {"id": 7, "space": "a, b", "property_type": "Flat", "price": "$1,250.00"}
+    cleaned = clean_listings(frame(spark, ddl("listings"), [row]), all_text=True)
+    assert_same_rows(
+        cleaned.select("id", "space", "host_is_superhost", "price", "host_id"),
+        [("7", "a b", "false", "125000", None)],
+    )
+
+
 def test_a_refresh_replaces_everything_that_an_earlier_one_stored(spark, tmp_path):
     staging, published = Database.embedded(spark), Database.embedded(spark)
     for seed in (2, 3):
@@ -60,7 +70,7 @@ def test_a_refresh_replaces_everything_that_an_earlier_one_stored(spark, tmp_pat
     for name in ("listing", "calendar", "reviews"):
         assert by_table["cleaned", name] == by_table["staging", name]
     assert by_table["cleaned", "calendar"][0] == len(rows["calendar"])
-    assert by_table["cleaned", "reviews"][2] == sum(bool(row["comments"]) for row in rows["reviews"])
+    assert by_table["cleaned", "reviews"][2] == sum(bool(r["comments"]) for r in rows["reviews"])
 
 
 def test_a_restart_repairs_a_run_that_stopped_inside_a_write(spark, odd_dir, tmp_path):

@@ -4,7 +4,6 @@ import pytest
 
 from staylens.operators.graded_sentiment import grade_texts
 from staylens.operators.sentiment import Lexicon, score_reviews, score_texts
-from staylens.operators.words import WordTable
 from staylens.plans import reviews, reviews_sql
 from staylens.plans.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -36,7 +35,8 @@ def test_scores_polarities_and_labels(spark, lexicon):
         ("No. Bad", 60, 0.6, "positive"),
         ("knot good", 60, 0.6, "positive"),
     ]
-    scored = score_texts(frame(spark, "text string", [row[:1] for row in expected]), "text", lexicon)
+    texts = frame(spark, "text string", [row[:1] for row in expected])
+    scored = score_texts(texts, "text", lexicon)
     assert_same_rows(scored.select("text", "score", "polarity", "sentiment"), expected)
 
 
@@ -51,10 +51,11 @@ def test_a_very_long_text_is_read_to_its_end_even_under_a_filter(spark, lexicon)
 def test_word_tables_too_large_for_the_plan_give_the_same_results(spark, odd_dir, as_if_large):
     tables = Tables(spark, odd_dir)
     joined = Lexicon(tables.raw("lexicon"), max_inline_words=2)
-    topics = WordTable(tables.raw("topic_terms"), "term", "topic", max_inline_words=2)
-    scored = score_reviews(tables.reviews, joined).select("id", "listing_id", "polarity", "sentiment")
-    assert_matches_sql(scored, odd_dir, reviews_sql.REVIEW_SENTIMENT)
-    by_topic = reviews.sentiment_by_topic(tables.reviews, joined, topics)
+    words = reviews.opinion_and_topic_words(tables.raw("lexicon"), tables.raw("topic_terms"), 2)
+    scored = score_reviews(tables.reviews, joined)
+    labelled = scored.select("id", "listing_id", "polarity", "sentiment")
+    assert_matches_sql(labelled, odd_dir, reviews_sql.REVIEW_SENTIMENT)
+    by_topic = reviews.sentiment_by_topic(tables.reviews, words)
     assert_matches_sql(by_topic, odd_dir, reviews_sql.TOPIC_SENTIMENT)
     assert_same_rows(
         grade_texts(tables.reviews, "comments", joined),
@@ -88,6 +89,7 @@ def test_grading_agrees_with_hand_labels_better_than_plain_scoring(spark, medium
     hand = dict(sql_rows(medium_dir, "SELECT review_id, sentiment FROM review_labels"))
 
     def agreements(report):
-        return sum(hand.get(row.id, "") == row.sentiment for row in report(spark, medium_dir).collect())
+        rows = report(spark, medium_dir).collect()
+        return sum(hand.get(row.id, "") == row.sentiment for row in rows)
 
     assert agreements(reviews.review_polarity_graded) > agreements(reviews.review_sentiment)

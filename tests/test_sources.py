@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.sources import files
+from staylens.sources import files, tsv
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.settings import load_databases
 from staylens.sources.stores import Database, write_parquet
@@ -14,11 +14,12 @@ from staylens.sources.tsv import read_tsv, write_tsv
 from staylens.sources.workspace import shared_folder
 from staylens.streaming.job import add_counts
 from tests.support.compare import assert_same_rows
+from tests.support.session import session_settings
 from tests.support.tables import frame
 
 AWKWARD_TEXTS = [
     *(None, "", " ", "  a ", "a\r\nb", "a\rb", "\r", "\n", "a\n\nb", "\t", '"', '""', '"a"'),
-    *(' "a" ', '"\n"', "\\", 'a\\"', "#x", "﻿a", "a\x00b", "null", "😊", "long, " * 9000),
+    *(' "a" ', '"\n"', "\\", 'a\\"', "#x", "\ufeffa", "a\x00b", "null", "😊", "long, " * 9000),
 ]
 
 
@@ -34,13 +35,35 @@ def test_any_text_survives_tab_separated_files(spark, tmp_path):
 
 def test_columns_are_typed_by_name_and_junk_becomes_null(spark, tmp_path):
     path = tmp_path / "feed.tsv"
-    path.write_bytes("﻿new.column\tid\r\n1\t17\r\n2\tjunk\r\n".encode())
+    path.write_bytes("\ufeffnew.column\tid\r\n1\t17\r\n2\tjunk\r\n".encode())
     declared = read_tsv(spark, str(path), {"id": "bigint", "absent": "date"})
     assert declared.dtypes == [("new.column", "string"), ("id", "bigint")]
     assert_same_rows(declared, [("1", 17), ("2", None)])
     assert read_tsv(spark, str(path)).dtypes == [("new.column", "int"), ("id", "string")]
 
 
+def test_line_breaks_inside_a_crlf_file_are_kept(spark, tmp_path):
+    (tmp_path / "feed.tsv").write_bytes(b'a\tb\r\n"x\r\ny"\t"x\ny"\r\nlast\t\r\n')
+    assert_same_rows(read_tsv(spark, str(tmp_path), {}), [("x\r\ny", "x\ny"), ("last", None)])
+
+
+@pytest.mark.parametrize(
+    "line, row, is_split",
+    [
+        ('"say\t""hi"""\t5" nail', ('say\t"hi"', '5" nail'), True),
+        ('"two\nlines"\tx', ("two\nlines", "x"), False),
+        ("\t", (None, None), False),
+    ],
+)
+def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, monkeypatch, line, row, is_split):
+    monkeypatch.setattr(tsv, "LARGE_FILE_BYTES", 1000)
+    (tmp_path / "feed.tsv").write_text("a\tb\n" + "plain\trow\n" * 999 + line + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        df = read_tsv(spark, str(tmp_path), {})
+        assert_same_rows(df, [("plain", "row")] * 999 + [row])
+        assert (df.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.tsv").write_text("a\tb\n1\t2\n")
     (tmp_path / "two.tsv").write_text("b\ta\n2\t1\n")
@@ -74,6 +97,18 @@ def test_database_tables_come_back_whole_and_typed(spark, as_if_large, split_by)
     assert readers == (database.readers if split_by else 1)
 
 
+def test_rows_inserted_twice_by_a_retried_task_are_loaded_anew(spark, monkeypatch):
+    write, copies = Database._write, iter([2, 1])
+
+    def write_with_copies(database, name, df):
+        write(database, name, df.selectExpr(f"explode(array_repeat(id, {next(copies)})) AS id"))
+
+    monkeypatch.setattr(Database, "_write", write_with_copies)
+    database = Database.embedded(spark)
+    database.replace("things", spark.range(3))
+    assert_same_rows(database.read("things"), [(0,), (1,), (2,)])
+
+
 def test_credentials_come_from_settings_and_stay_out_of_logs(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("RESULTS_PASSWORD", "made-up-secret")
     path = tmp_path / "databases.yaml"

@@ -74,7 +74,8 @@ def test_review_rates(tables, interrupted):
 
 
 def test_weekly_sentiment(tables, interrupted):
-    job = interrupted(WeeklySentimentStream, raw_listings=tables.raw_listings, lexicon=tables.lexicon)
+    static = {"raw_listings": tables.raw_listings, "lexicon": tables.lexicon}
+    job = interrupted(WeeklySentimentStream, **static)
     cities, weeks = {row["id"]: row["city"] for row in ROWS["listings"]}, defaultdict(list)
     for row in ROWS["reviews"]:
         if (day := row["review_date"]) and row["listing_id"] in cities:
@@ -120,7 +121,8 @@ def test_turnover(tables, interrupted):
 def test_street_leaders(tables, interrupted):
     static = {"listings": tables.listings, "calendar": tables.calendar, "lexicon": tables.lexicon}
     ranked = rankings_sql.both_rankings("positive_rates", "(SELECT DISTINCT * FROM listings)")
-    leaders = f"SELECT audience, street, position, id, Overal_score FROM ({ranked}) WHERE position < 4"
+    leaders = f"""SELECT audience, street, position, id, Overal_score
+                  FROM ({ranked}) WHERE position <= 3"""
     assert_matches_sql(interrupted(StreetLeadersStream, **static).current(), tables.folder, leaders)
 
 
