@@ -25,7 +25,7 @@ FEATURES = {
 SEGMENTS = 5
 
 _POINTS_PER_PARTITION = 100_000
-_MIN_PARTITIONS = 4
+_MIN_PARTITIONS = 8
 _MAX_ATTEMPTS = 20
 
 

@@ -8,7 +8,7 @@ window inside each slice, and corrects the few groups that cross a cut from per-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
@@ -137,6 +137,12 @@ def _group_struct(group: Sequence[str]) -> str:
     return f"struct({', '.join(group) or '_slice IS NULL AS whole'})"
 
 
+def sort_with_copies(stored: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort a stored table without sending all copies of a row to one task, as a plain sort does."""
+    by_split = stored.withColumn("_split", F.spark_partition_id())
+    return by_split.orderBy(*order, "_split").drop("_split")
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
 

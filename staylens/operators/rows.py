@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.names import quoted
 
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK = 1_000
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 

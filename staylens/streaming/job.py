@@ -25,6 +25,22 @@ def read_inbox(spark: SparkSession, table: str, inbox: str, **options: str | int
     return reader.parquet(inbox)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, in the batch in which it first arrives. The rows are kept as state.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
+    flood of one row overloads no task. ``now()`` is the batch's own time, also when it is rerun.
+    """
+    values = [F.expr(f"first({name}) AS {name}") for name in stream.columns if name != key]
+    return (
+        stream.selectExpr("*", "now() AS batch_time")
+        .groupBy(key)
+        .agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def add_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
     """Add one batch's counts to the stored ones, exactly once."""
 

@@ -1,5 +1,8 @@
 """Review rates, weekly sentiment, street leaders and complaint alerts, as reviews arrive."""
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from staylens.plans.rankings import bookable_listings, street_leaders
 from staylens.plans.signals import count_booked_days, count_reviews, join_signal, with_both_rates
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
 from staylens.sources.workspace import checkpoint
-from staylens.streaming.job import StreamJob, add_counts
+from staylens.streaming.job import StreamJob, add_counts, first_arrivals
 
 LEADERS_PER_STREET = 3
 BURST_GAP_DAYS = 14
@@ -21,24 +24,57 @@ _REVIEW_COUNTS = (
 )
 
 
-class ReviewRatesStream(StreamJob):
-    """Each listing's review counts and rates. A review counts once, however often it arrives."""
+class _DistinctReviewsJob(StreamJob):
+    """A job that sees each review once, however far apart its copies arrive.
+
+    Reviews are scored as they are read, so that no text is shuffled. Only a lexicon too large for
+    that has to wait for the batch, where it can be joined.
+    """
 
     source = "reviews"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int = DEFAULT_BUCKETS
-    ):
+    # Which scored reviews the job uses, and so has to remember.
+    wanted: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int):
         super().__init__(spark, folder, buckets)
         self._lexicon = lexicon
-        self._counts = self._table("counts", _REVIEW_COUNTS, ["listing_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        keyed = stream.where("listing_id IS NOT NULL")
-        return keyed.select("id", "listing_id", "comments").dropDuplicates(["id"])
+        if self._lexicon.is_inline:
+            return first_arrivals(self._score(stream), "id")
+        return stream.dropDuplicates(["id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        add_counts(self._counts, count_reviews(batch, self._lexicon), batch_id)
+        self._add(batch if self._lexicon.is_inline else self._score(batch), batch_id)
+
+    @abstractmethod
+    def _add(self, scored: DataFrame, batch_id: int) -> None:
+        """Store one batch of new, scored reviews."""
+
+    def _score(self, reviews: DataFrame) -> DataFrame:
+        scored = score_texts(reviews, "comments", self._lexicon).where(self.wanted)
+        return scored.select("id", "listing_id", "review_date", "score")
+
+
+class ReviewRatesStream(_DistinctReviewsJob):
+    """Each listing's review counts and rates. A review counts once, however often it arrives."""
+
+    wanted = "listing_id IS NOT NULL"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, folder, lexicon, buckets)
+        self._counts = self._table("counts", _REVIEW_COUNTS, ["listing_id"])
+
+    def _add(self, scored: DataFrame, batch_id: int) -> None:
+        counts = scored.groupBy("listing_id").agg(
+            F.expr("count(*) AS review_count"),
+            F.expr("count(score) AS commented_count"),
+            F.expr("count_if(score > 0) AS positive_count"),
+        )
+        add_counts(self._counts, counts, batch_id)
 
     def current(self) -> DataFrame:
         return with_both_rates(self._counts.read())
@@ -132,19 +168,18 @@ class StreetLeadersStream(StreamJob):
         return self._leaders.read()
 
 
-class ComplaintBurstsStream(StreamJob):
+class ComplaintBurstsStream(_DistinctReviewsJob):
     """Runs of negative reviews at a listing, each within two weeks of the one before.
 
     Runs too short for an alert are stored as well, since a late review may extend or join them.
     """
 
-    source = "reviews"
+    wanted = "listing_id IS NOT NULL AND review_date IS NOT NULL AND score < 0"
 
     def __init__(
         self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int = DEFAULT_BUCKETS
     ):
-        super().__init__(spark, folder, buckets)
-        self._lexicon = lexicon
+        super().__init__(spark, folder, lexicon, buckets)
         self._runs = self._table(
             "runs",
             "listing_id bigint, first_date date, last_date date, "
@@ -152,15 +187,9 @@ class ComplaintBurstsStream(StreamJob):
             ["listing_id"],
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        complete = stream.select("id", "listing_id", "review_date", "comments").dropna()
-        return complete.dropDuplicates(["id"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _add(self, scored: DataFrame, batch_id: int) -> None:
         one_day_runs = (
-            score_texts(batch, "comments", self._lexicon)
-            .where("score < 0")
-            .groupBy("listing_id", F.expr("review_date AS first_date"))
+            scored.groupBy("listing_id", F.expr("review_date AS first_date"))
             .agg(F.expr("count(*) AS review_count"), F.expr("min(score) AS worst_score"))
             .selectExpr("*", "first_date AS last_date")
         )

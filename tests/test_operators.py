@@ -69,6 +69,13 @@ def test_a_whole_table_is_numbered_without_meeting_in_one_task(spark, as_if_larg
     assert largest_task(numbered) <= 600 / 6
 
 
+def test_sorting_spreads_the_copies_of_a_row(spark, as_if_large):
+    df = spark.range(800, numPartitions=8).selectExpr("if(id % 100 = 0, id, 350) AS value")
+    in_order = ordering.sort_with_copies(df, [F.desc("value")])
+    assert in_order.collect() == sorted(df.collect(), reverse=True)
+    assert largest_task(in_order) < 250
+
+
 def test_places_share_ties(spark, as_if_large, skewed):
     values = [value for *_, value in skewed if value is not None]
     placed = ordering.with_places(frame(spark, "value bigint", zip(values)), "value", "value")

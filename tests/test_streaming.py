@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylens.functions.hosts import RESPONSE_GRADES
+from staylens.operators.sentiment import Lexicon
 from staylens.plans import rankings_sql, signals_sql
 from staylens.plans.tables import Tables
 from staylens.streaming.bookings import BookedDaysStream, TurnoverStream
@@ -22,6 +23,7 @@ from staylens.streaming.reviews import (
 )
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.session import session_settings
 from tests.support.tables import lexicon_rows, odd_rows, write_table, write_tables
 
 ROWS = odd_rows(seed=5)
@@ -68,11 +70,28 @@ def test_booked_days(spark, tables, interrupted):
     assert_same_rows(spark.read.parquet(job.cleaned_folder), tables.calendar.collect())
 
 
-def test_review_rates(tables, interrupted):
-    job = interrupted(ReviewRatesStream, lexicon=tables.lexicon)
+@pytest.mark.parametrize("max_inline_words", [100, 2])
+def test_review_rates(tables, interrupted, max_inline_words):
+    job = interrupted(ReviewRatesStream, lexicon=Lexicon(tables.raw("lexicon"), max_inline_words))
     assert_matches_sql(job.current(), tables.folder, signals_sql.review_rates_of("unique_reviews"))
 
 
+def test_a_batch_that_was_read_but_not_stored_counts_after_the_restart(spark, tables, tmp_path):
+    def read_and_fail(batch, batch_id):
+        batch.collect()
+        raise ConnectionError("stopped before the batch was stored")
+
+    rocks = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    job, resumed = (ReviewRatesStream(spark, f"{tmp_path}/job", tables.lexicon) for _ in range(2))
+    job.apply = read_and_fail
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": rocks}):
+        with pytest.raises(StreamingQueryException, match="stored"):
+            deliver(job, tmp_path / "inbox", ROWS["reviews"][:400])
+        deliver(resumed, tmp_path / "inbox", ROWS["reviews"][300:])
+    expected = signals_sql.review_rates_of("unique_reviews")
+    assert_matches_sql(resumed.current(), tables.folder, expected)
+
+
 def test_weekly_sentiment(tables, interrupted):
     static = {"raw_listings": tables.raw_listings, "lexicon": tables.lexicon}
     job = interrupted(WeeklySentimentStream, **static)
