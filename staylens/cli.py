@@ -27,10 +27,10 @@ from staylens.streaming.reviews import (
     WeeklySentimentStream,
 )
 
-# Each stored table's class and the table of updates that is merged into it.
+# Each stored table's class, the table that it starts from and the updates that it takes.
 MERGES = {
-    "listings": (ListingsTable, "listing_updates"),
-    "calendar": (CalendarTable, "calendar_updates"),
+    "listings": (ListingsTable, "raw_listings", "listing_updates"),
+    "calendar": (CalendarTable, "calendar", "calendar_updates"),
 }
 
 # Each stream's class and the static tables that it is made with.
@@ -96,10 +96,10 @@ def _report(args: argparse.Namespace) -> None:
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge a delivery of scrapes into the stored listings or calendar."""
-    spark, (table_class, updates) = _session(), MERGES[args.feed]
+    spark, (table_class, start, updates) = _session(), MERGES[args.feed]
     stored = table_class(spark, args.table)
-    if args.start and not stored.table.exists():
-        stored.fill(spark.read.schema(ddl(args.feed)).parquet(args.start))
+    if args.data:
+        stored.fill(getattr(Tables(spark, args.data), start))
     stored.merge(spark.read.schema(ddl(updates)).parquet(args.delivery))
 
 
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     add("feed", choices=MERGES)
     add("table", help="folder of the stored table")
     add("delivery", help="Parquet file or folder of updates")
-    add("--start", help="Parquet file or folder that a new table is filled from")
+    add("--data", help="folder with the table to start from, for the first merge")
 
     add = command("archive", _archive).add_argument
     add("archive", help="folder of the archive")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.names import ColumnOrName
+from staylens.functions.sql_text import ColumnOrName
 from staylens.functions.text import remove_commas
 
 # The response times that the site shows, and their grades.

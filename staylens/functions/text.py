@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.names import ColumnOrName, listed
+from staylens.functions.sql_text import ColumnOrName, listed
 
 # Words that turn the opinion after them into its opposite, as does any word ending in "n't".
 NEGATORS = ("not", "no", "never")

@@ -6,15 +6,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import listed
 from staylens.functions.parsing import parse_day, parse_key
+from staylens.functions.sql_text import listed
 from staylens.jobs.concurrency import run_together
 from staylens.operators.rows import compute_once, last_per_group
 from staylens.plans.tables import Tables
 from staylens.sources.deliveries import field, split_records
 from staylens.sources.schemas import SCHEMAS
 from staylens.sources.stores import ParquetStore, TableStore, publish
-from staylens.sources.workspace import checkpoint
+from staylens.workspace import checkpoint
 
 # The columns that each feed's files are expected to carry.
 DELIVERED_COLUMNS = {

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import clean_calendar
-from staylens.operators.nights import IS_NIGHT, NIGHT, calendar_nights
-from staylens.operators.rows import last_per_group
+from staylens.operators.nights import (
+    IS_NIGHT,
+    NIGHT,
+    count_nights,
+    pack_nights,
+    pack_states,
+    unpack_nights,
+    without_nights,
+)
+from staylens.operators.rows import last_per_group, no_rows
 from staylens.plans.changes import (
     NEVER_SCRAPED,
     SCRAPE_ORDER,
@@ -18,11 +26,13 @@ from staylens.plans.changes import (
     scraped_states,
     still_listed,
 )
+from staylens.sources import files
 from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from staylens.sources.schemas import SCHEMAS
+from staylens.sources.stores import write_parquet
 
 
-def merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
+def _merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
     """Store the latest scrape of each key, unless the table has that one or a later one."""
     version = f"struct({', '.join(SCRAPE_ORDER)})"
     stored = (
@@ -35,12 +45,6 @@ def merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
     table.upsert(latest.join(stored, F.expr(" AND ".join(superseded)), "left_anti"))
 
 
-def _fill(table: KeyedTable, rows: DataFrame) -> None:
-    if table.exists():
-        raise FileExistsError(f"{table.path} is already filled")
-    table.upsert(rows)
-
-
 class ListingsTable:
     """The raw listings. A delisted one keeps a hidden row, so that no late scrape revives it."""
 
@@ -48,23 +52,29 @@ class ListingsTable:
         types = SCHEMAS["listing_updates"]
         columns = [f"{name} {types[name]}" for name in (*SCRAPED_VALUES, *SCRAPE_ORDER, "delisted")]
         schema = ", ".join(["id bigint", *columns])
-        self.table = KeyedTable(spark, path, schema, ["id"], hash_buckets("id", buckets))
+        self._states = KeyedTable(spark, path, schema, ["id"], hash_buckets("id", buckets))
 
     def fill(self, raw_listings: DataFrame) -> None:
-        """Store the starting listings in a new table."""
-        _fill(self.table, initial_states(raw_listings).dropDuplicates(["id"]))
+        """Store the starting listings. A listing that the table already knows stays as it is."""
+        starting = initial_states(raw_listings).dropDuplicates(["id"])
+        self._states.upsert(starting.join(self._states.read(), "id", "left_anti"))
 
     def merge(self, listing_updates: DataFrame) -> None:
         """Apply one delivery of scrapes: insert, update and delist."""
-        merge_latest(self.table, scraped_states(listing_updates))
+        _merge_latest(self._states, scraped_states(listing_updates))
 
     def read(self) -> DataFrame:
         """The current listings, each with the ``update_id`` that last set it."""
-        return still_listed(self.table.read())
+        return still_listed(self._states.read())
 
 
 class CalendarTable:
-    """One row per listing and night, stored by month so that a merge leaves other months alone."""
+    """One current row per listing and night.
+
+    A delivery changes few nights, but in every month, so rewriting what it touches would mean
+    rewriting everything. The starting nights are therefore stored once, in blocks, and never
+    change. Scraped nights are stored beside them by month, and hide them on reading.
+    """
 
     _SCHEMA = (
         "listing_id bigint, stay_date date, available boolean, price int, "
@@ -73,18 +83,39 @@ class CalendarTable:
 
     def __init__(self, spark: SparkSession, path: str):
         month = "100 * year(stay_date) + month(stay_date)"
-        self.table = KeyedTable(spark, path, self._SCHEMA, NIGHT, month)
+        self._spark = spark
+        self._starting_path = f"{path}/starting"
+        self._scraped = KeyedTable(spark, f"{path}/scraped", self._SCHEMA, NIGHT, month)
 
-    def fill(self, raw_calendar: DataFrame) -> None:
-        """Store the nights of the starting calendar in a new table."""
-        nights = calendar_nights(clean_calendar(raw_calendar))
-        columns = [*NIGHT, "NOT booked AS available", "price", *NEVER_SCRAPED]
-        _fill(self.table, nights.selectExpr(*columns))
+    def fill(self, calendar: DataFrame) -> None:
+        """Store the nights of the cleaned starting calendar, unless that was done before."""
+        if not self._is_filled():
+            write_parquet(pack_nights(calendar), self._starting_path)
+            files.write_text(self._spark, f"{self._starting_path}.done", "")
 
     def merge(self, calendar_updates: DataFrame) -> None:
         """Apply one delivery of scraped nights."""
-        merge_latest(self.table, clean_calendar(calendar_updates).where(IS_NIGHT))
+        _merge_latest(self._scraped, clean_calendar(calendar_updates).where(IS_NIGHT))
 
     def read(self) -> DataFrame:
         """The current nights, each with the ``update_id`` that last set it."""
-        return self.table.read().drop("scraped_at")
+        scraped = self._scraped.read()
+        unchanged = unpack_nights(without_nights(self._starting_blocks(), pack_states(scraped)))
+        return scraped.unionByName(
+            unchanged.selectExpr(*NIGHT, "NOT booked AS available", "price", *NEVER_SCRAPED)
+        ).drop("scraped_at")
+
+    def count_nights(self, listing_ids: DataFrame) -> DataFrame:
+        """The current ``night_count`` and ``booked_nights`` of each given ``listing_id``."""
+        starting = self._starting_blocks().join(listing_ids, "listing_id", "left_semi")
+        scraped = pack_states(self._scraped.read().join(listing_ids, "listing_id", "left_semi"))
+        unchanged = without_nights(starting.select(scraped.columns), scraped)
+        return count_nights(unchanged.unionByName(scraped))
+
+    def _is_filled(self) -> bool:
+        return files.exists(self._spark, f"{self._starting_path}.done")
+
+    def _starting_blocks(self) -> DataFrame:
+        if self._is_filled():
+            return self._spark.read.parquet(self._starting_path)
+        return pack_nights(no_rows(self._spark, self._SCHEMA))

@@ -11,11 +11,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import double
+from staylens.functions.sql_text import double
 from staylens.operators.joins import HotKeys
 from staylens.operators.nights import nights_by_listing
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 FORECAST_FROM = datetime.date(2024, 3, 1)
 

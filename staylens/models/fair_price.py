@@ -13,7 +13,7 @@ from staylens.functions.text import amenity_list
 from staylens.models.holdout import split_label
 from staylens.operators.rows import cached
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 # The ridge penalty, as a number of listings that show no effect of any trait.
 RIDGE_LISTINGS = 10

@@ -9,11 +9,11 @@ gradients. All vectors stay in Spark, and each step is one job that returns a fe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import double
+from staylens.functions.sql_text import double
 from staylens.operators.joins import HotKeys
 from staylens.operators.sentiment import score_distinct_reviews
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import LoopState, checkpoint, measured_checkpoint
+from staylens.workspace import LoopState, checkpoint, measured_checkpoint
 
 PENALTY = 5.0
 TOLERANCE = 2e-7

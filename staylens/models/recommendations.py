@@ -23,7 +23,7 @@ from staylens.operators.ordering import (
 )
 from staylens.operators.sentiment import Lexicon, score_distinct_reviews
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint
 
 RECOMMENDATIONS_PER_GUEST = 10
 
@@ -57,18 +57,25 @@ def guest_stays(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 def recommend(
     stays: DataFrame, raw_listings: DataFrame, k: int = RECOMMENDATIONS_PER_GUEST
 ) -> DataFrame:
-    """The ``k`` best unseen, listed listings for each guest with at least two reviews."""
+    """The ``k`` best unseen listings for each guest with at least two reviews.
+
+    One row per ``reviewer_id`` and ``position``, with the ``listing_id``, its ``score`` and the
+    circle that it comes from as ``reason``. Only listings that are still listed, and that their
+    guests did not dislike on balance, are offered.
+    """
     markets = raw_listings.selectExpr(
         "id AS listing_id", "xxhash64(lower(city), '/', room_type) AS market"
     ).distinct()
     stays, measured = measured_checkpoint(stays, rows="count(*)")
-    placed = HotKeys.find(stays, ["listing_id"], measured["rows"]).join(stays, markets, "left")
+    liked = stays.groupBy("listing_id").agg(F.expr("round(avg(liking), 9) >= 1 AS on_offer"))
+    busy_listings = HotKeys.find(stays, ["listing_id"], measured["rows"])
+    placed = busy_listings.join(stays, markets.join(liked, "listing_id"), "left")
     journeys = checkpoint(
         scan_in_order(
             placed,
             ["reviewer_id"],
             ["first_date", "listing_id"],
-            before=previous("struct(listing_id, market, liking)"),
+            before=previous("struct(listing_id, on_offer, liking)"),
             seen=sum_all("1"),
             guest_reviews=sum_all("reviews"),
         )
@@ -97,13 +104,13 @@ def _shelves(journeys: DataFrame) -> DataFrame:
     votes = (
         journeys.selectExpr(
             f"""stack(4,
-                {_LISTING}, before.listing_id, listing_id, market, before.liking * liking,
-                {_LISTING}, listing_id, before.listing_id, before.market, before.liking * liking,
-                {_MARKET}, market, listing_id, market, liking,
-                {_EVERYONE}, 0L, listing_id, market, liking
-            ) AS (kind, circle, listing_id, market, vote)"""
+                {_LISTING}, before.listing_id, listing_id, on_offer, before.liking * liking,
+                {_LISTING}, listing_id, before.listing_id, before.on_offer, before.liking * liking,
+                {_MARKET}, market, listing_id, on_offer, liking,
+                {_EVERYONE}, 0L, listing_id, on_offer, liking
+            ) AS (kind, circle, listing_id, on_offer, vote)"""
         )
-        .where("market IS NOT NULL AND vote > 0")
+        .where("on_offer AND vote > 0")
         .groupBy(*_CIRCLE, "listing_id")
         .agg(F.expr("round(sum(vote), 9) AS votes"))
         .selectExpr("*", "-votes AS most_first")
@@ -153,6 +160,7 @@ def _read_shelves(memberships: DataFrame, shelves: DataFrame, k: int) -> DataFra
         .selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {_PAGE_SIZE})) AS page")
     )
     wanted, measured = measured_checkpoint(wanted, rows="count(*)")
+    # Scores keep single precision, so that the order in which votes were summed breaks no tie.
     return (
         HotKeys.find(wanted, [*_CIRCLE, "page"], measured["rows"])
         .join(wanted, shelves)

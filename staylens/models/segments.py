@@ -13,7 +13,7 @@ from staylens.operators.statistics import min_max_scale
 from staylens.plans.signals import count_booked_days, join_signal, rate_reviews
 from staylens.plans.tables import Tables
 from staylens.sources.stores import TableStore, publish
-from staylens.sources.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint
 
 # The elements of a feature vector, in order, and the columns that they are scaled from.
 FEATURES = {

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import double, listed
+from staylens.functions.sql_text import double, listed
 from staylens.functions.text import NEGATORS, tokenize
 from staylens.models.holdout import IS_HELD_OUT, split_label
 from staylens.operators.rows import cached, compute_once, fill_cores
@@ -15,7 +15,7 @@ from staylens.operators.sentiment import SENTIMENTS, token_sign
 from staylens.plans.reviews import labelled_reviews
 from staylens.plans.tables import Tables
 from staylens.sources.stores import ParquetStore, TableStore
-from staylens.sources.workspace import checkpoint, fresh_folder, measured_checkpoint
+from staylens.workspace import checkpoint, fresh_folder, measured_checkpoint
 
 MIN_REVIEWS_PER_WORD = 5
 
@@ -64,7 +64,10 @@ def fit_classifier(training: DataFrame) -> PipelineModel:
 
 
 def classify(texts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``predicted`` label of non-null ``comments`` and its probability, ``confidence``."""
+    """Add the ``predicted`` label of non-null ``comments`` and its probability, ``confidence``.
+
+    As usual for naive Bayes, the probability runs high: rank by it, but do not take it as is.
+    """
     likeliest = "int(array_position(chances, array_max(chances)))"
     scored = compute_once(model.transform(texts), "chances", vector_to_array("probability"))
     return scored.selectExpr(

@@ -6,13 +6,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import double
+from staylens.functions.sql_text import double
 from staylens.functions.text import NEGATORS
 from staylens.operators.graded_sentiment import DEGREE_WORDS
 from staylens.operators.rows import no_rows
 from staylens.operators.sentiment import Lexicon, score_texts
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint
 
 THEMES = 16
 TERMS_PER_THEME = 8
@@ -21,9 +21,10 @@ TERMS_PER_THEME = 8
 VOCABULARY_SIZE = 20_000
 MIN_REVIEWS_PER_TERM = 5
 
-# Each step of the fit learns from a random tenth of the reviews; all of them are then assigned.
+# The fit learns from random batches that add up to one pass, or more if the table is small.
+# Every review is then assigned to a theme.
 FIT_STEPS = 20
-SHARE_PER_STEP = 0.1
+MIN_REVIEWS_PER_STEP = 1000
 
 # Three or more letters of any script, but not the first part of a word such as "wasn't".
 _SUBJECT_WORD = r"\p{L}{3,}+(?!['’]t)"
@@ -59,9 +60,9 @@ def discover_themes(
         reviews="count(*)",
         polarity="avg(polarity)",
     )
-    model = LDA(
-        k=themes, maxIter=FIT_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0, seed=seed
-    ).fit(documents)
+    share = min(1.0, max(1 / FIT_STEPS, MIN_REVIEWS_PER_STEP / overall["reviews"]))
+    lda = LDA(k=themes, maxIter=FIT_STEPS, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    model = lda.fit(documents)
     vocabulary = counter.vocabulary
     names = [
         ", ".join(vocabulary[index] for index in topic.termIndices)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from staylens.functions.names import quoted
 from staylens.functions.parsing import parse_flag, parse_percent, price_digits
+from staylens.functions.sql_text import quoted
 from staylens.functions.text import remove_commas
 
 # Listing columns that no analysis reads.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
-from staylens.sources.workspace import LoopState
+from staylens.workspace import LoopState
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

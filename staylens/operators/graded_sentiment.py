@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.names import listed
+from staylens.functions.sql_text import listed
 from staylens.functions.text import is_negator
 from staylens.operators.sentiment import Lexicon, sentiment_label
 

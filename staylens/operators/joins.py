@@ -52,6 +52,8 @@ class HotKeys:
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join to a ``lookup`` that has one row per key."""
+        if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in self.keys):
+            raise TypeError(f"{self.keys} must have the same types on both sides, to hash alike")
         if not self.hashes:
             return join_null_safe(facts, lookup, self.keys, how)
         hot_lookup = F.broadcast(lookup.where(self._is_hot))

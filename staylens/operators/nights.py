@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NIGHT = ("listing_id", "stay_date")
+BLOCK = ("listing_id", "block_start")
 IS_NIGHT = "listing_id IS NOT NULL AND stay_date IS NOT NULL"
 NIGHTS_PER_BLOCK = 16
 
@@ -26,7 +27,7 @@ def pack_states(calendar: DataFrame, *extras: str) -> DataFrame:
     return (
         calendar.where(IS_NIGHT)
         .selectExpr("*", *_PLACE_IN_BLOCK)
-        .groupBy("listing_id", "block_start")
+        .groupBy(*BLOCK)
         .agg(
             F.expr("bit_or(shiftleft(int(available), slot)) AS open_slots"),
             F.expr("bit_or(shiftleft(int(NOT available), slot)) AS booked_slots"),
@@ -35,73 +36,71 @@ def pack_states(calendar: DataFrame, *extras: str) -> DataFrame:
     )
 
 
-def count_nights(blocks: DataFrame, newer_blocks: DataFrame | None = None) -> DataFrame:
-    """Per listing, ``night_count`` and ``booked_nights``, where newer nights replace older ones."""
-    blocks = blocks.selectExpr("*", "0 AS freed_slots")
-    if newer_blocks is not None:
-        newer = newer_blocks.selectExpr("*", "open_slots & ~booked_slots AS freed_slots")
-        blocks = blocks.unionByName(newer)
-    return (
-        blocks.groupBy("listing_id", "block_start")
-        .agg(
-            F.expr("bit_count(bit_or(open_slots | booked_slots)) AS nights"),
-            F.expr("bit_count(bit_or(booked_slots) & ~bit_or(freed_slots)) AS booked"),
-        )
-        .groupBy("listing_id")
-        .agg(F.expr("sum(nights) AS night_count"), F.expr("sum(booked) AS booked_nights"))
-    )
+def pack_nights(calendar: DataFrame) -> DataFrame:
+    """:func:`pack_states`, with each night's lowest price and number of rows."""
 
+    def per_slot(aggregate: str) -> str:
+        slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(NIGHTS_PER_BLOCK))
+        return f"array({', '.join(slots)})"
 
-def with_calendar_state(df: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add whether each row's night is ``booked`` in the calendar; null if it is not in there."""
-    return (
-        df.selectExpr("*", *_PLACE_IN_BLOCK)
-        .join(pack_states(calendar), ["listing_id", "block_start"], "left")
-        .selectExpr(
-            *df.columns,
-            "CASE WHEN getbit(booked_slots, slot) = 1 THEN true "
-            "WHEN getbit(open_slots, slot) = 1 THEN false END AS booked",
-        )
+    return pack_states(
+        calendar, f"{per_slot('min(price)')} AS slot_prices", f"{per_slot('count(*)')} AS slot_rows"
     )
 
 
-def calendar_nights(calendar: DataFrame) -> DataFrame:
-    """One row per night of a cleaned calendar.
+def unpack_nights(blocks: DataFrame) -> DataFrame:
+    """One row per night of the blocks from :func:`pack_nights`.
 
     A night is ``booked`` if any of its rows says so, and ``seen_open`` if any says it is open.
     ``price`` is the lowest in its rows and ``row_count`` their number.
     """
-    return _unpack(_pack(calendar))
+    return (
+        blocks.selectExpr("*", f"explode(sequence(0, {NIGHTS_PER_BLOCK - 1})) AS slot")
+        .where("getbit(open_slots | booked_slots, slot) = 1")
+        .selectExpr(
+            "listing_id",
+            "date_add(block_start, slot) AS stay_date",
+            "getbit(booked_slots, slot) = 1 AS booked",
+            "getbit(open_slots, slot) = 1 AS seen_open",
+            "slot_prices[slot] AS price",
+            "slot_rows[slot] AS row_count",
+        )
+    )
 
 
 def nights_by_listing(calendar: DataFrame) -> DataFrame:
-    """The nights, placed so that windows and totals per listing need no further shuffle.
+    """A calendar's nights, placed so that windows and totals per listing need no further shuffle.
 
     However many rows a listing sends, it has at most one night per date, so its group is small.
     """
-    return _unpack(_pack(calendar).repartition("listing_id"))
+    return unpack_nights(pack_nights(calendar).repartition("listing_id"))
 
 
-def _pack(calendar: DataFrame) -> DataFrame:
-    def per_slot(aggregate: str) -> str:
-        slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(NIGHTS_PER_BLOCK))
-        return f"array({', '.join(slots)})"
+def without_nights(blocks: DataFrame, other_blocks: DataFrame) -> DataFrame:
+    """The blocks, less every night that the other blocks have."""
+    taken = other_blocks.selectExpr(*BLOCK, "open_slots | booked_slots AS taken")
+    cleared = {
+        slots: F.expr(f"{slots} & ~coalesce(taken, 0)") for slots in ("open_slots", "booked_slots")
+    }
+    return blocks.join(taken, list(BLOCK), "left").withColumns(cleared).drop("taken")
 
-    return pack_states(
-        calendar, f"{per_slot('min(price)')} AS slot_prices", f"{per_slot('count(*)')} AS slot_rows"
+
+def count_nights(blocks: DataFrame) -> DataFrame:
+    """Per listing, ``night_count`` and ``booked_nights``, counted without unpacking."""
+    return blocks.groupBy("listing_id").agg(
+        F.expr("sum(bit_count(open_slots | booked_slots)) AS night_count"),
+        F.expr("sum(bit_count(booked_slots)) AS booked_nights"),
     )
 
 
-def _unpack(blocks: DataFrame) -> DataFrame:
+def with_calendar_state(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add whether each row's night is ``booked`` in the calendar; null if it is not in there."""
     return (
-        blocks.selectExpr("*", f"explode(sequence(0, {NIGHTS_PER_BLOCK - 1})) AS slot")
-        .where("getbit(open_slots | booked_slots, slot) = 1")
+        df.selectExpr("*", *_PLACE_IN_BLOCK)
+        .join(pack_states(calendar), list(BLOCK), "left")
         .selectExpr(
-            "listing_id",
-            "date_add(block_start, slot) AS stay_date",
-            "getbit(booked_slots, slot) = 1 AS booked",
-            "getbit(open_slots, slot) = 1 AS seen_open",
-            "slot_prices[slot] AS price",
-            "slot_rows[slot] AS row_count",
+            *df.columns,
+            "CASE WHEN getbit(booked_slots, slot) = 1 THEN true "
+            "WHEN getbit(open_slots, slot) = 1 THEN false END AS booked",
         )
     )

@@ -11,10 +11,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.names import double
+from staylens.functions.sql_text import double
 from staylens.operators.joins import join_null_safe
 from staylens.operators.ordering import top_per_group
-from staylens.sources.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint
 
 BOOTSTRAP_BLOCKS = 2048
 

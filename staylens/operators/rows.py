@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.names import quoted
+from staylens.functions.sql_text import quoted
 
 COPIES_PER_CHUNK = 1_000
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20

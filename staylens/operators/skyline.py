@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
 from staylens.operators.ordering import max_before, scan_in_order
-from staylens.sources.workspace import measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 
 def unbeaten(df: DataFrame, group: Sequence[str], cost: str, merit: str, tally: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
 from staylens.operators.rows import compute_once
-from staylens.sources.workspace import checkpoint
+from staylens.workspace import checkpoint
 
 MAX_INLINE_WORDS = 20_000
 

@@ -10,7 +10,7 @@ from staylens.operators.ordering import cumulative_counts
 from staylens.operators.statistics import exact_quantiles
 from staylens.plans.signals import count_booked_days, join_signal
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint
 
 PLACES = ("city", "neighbourhood", "street")
 GRAINS = ("all", *PLACES)

@@ -9,7 +9,7 @@ from staylens.operators.components import connected_components
 from staylens.operators.joins import HotKeys
 from staylens.operators.nights import nights_by_listing
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 _ODD_PRICES = r"count_if(price NOT RLIKE r'\A[$][0-9][0-9,]*[.][0-9]{2}\z')"
 

@@ -15,7 +15,7 @@ from staylens.operators.sentiment import (
 )
 from staylens.operators.words import MAX_INLINE_WORDS, WordTable
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 MIN_PHRASE_SHARE = 0.0015
 

@@ -10,7 +10,7 @@ from staylens.operators.sentiment import Lexicon, score_distinct_reviews
 from staylens.operators.statistics import pearson, with_overall
 from staylens.plans.signals import join_signal, rate_reviews
 from staylens.plans.tables import Tables
-from staylens.sources.workspace import checkpoint
+from staylens.workspace import checkpoint
 
 FACTORS = ("response", "cleanliness", "price", "amenities")
 

@@ -7,7 +7,7 @@ files each bring their own header and may be ragged, so they are split with regu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.names import listed
+from staylens.functions.sql_text import listed
 from staylens.operators.rows import compute_once, fill_cores
 
 # All repetition is possessive, so a long field needs neither backtracking nor stack.

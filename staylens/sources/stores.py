@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from staylens.sources.workspace import fresh_folder, is_single_process
+from staylens.workspace import fresh_folder, is_single_process
 
 _LOAD_ATTEMPTS = 3
 

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.jobs.upserts import merge_latest
+from staylens.jobs.upserts import CalendarTable
 from staylens.operators.cleaning import clean_calendar
-from staylens.operators.nights import IS_NIGHT, NIGHT, count_nights, pack_states
-from staylens.plans.changes import SCRAPE_ORDER
-from staylens.plans.signals import join_signal, score_bookings
+from staylens.operators.nights import IS_NIGHT
+from staylens.plans.signals import score_bookings
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
-from staylens.sources.stores import ParquetStore
 from staylens.streaming.job import StreamJob
 
 
@@ -52,9 +50,9 @@ class BookedDaysStream(StreamJob):
 class TurnoverStream(StreamJob):
     """Each listing's nights, booked nights and turnover, as nights are booked and freed.
 
-    The starting calendar is packed into a compact baseline when the folder is first used, and is
-    not read again. Only nights that have been scraped since are stored one by one. A batch
-    recounts the listings that it names, so applying it twice does no harm.
+    The calendar and the prices are stored when the folder is first used, and are not read again.
+    A batch merges its nights and recounts the listings that it names, so applying it twice does
+    no harm.
     """
 
     source = "calendar_updates"
@@ -68,40 +66,30 @@ class TurnoverStream(StreamJob):
         buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, folder, buckets)
-        self._nights = self._table(
-            "nights",
-            "listing_id bigint, stay_date date, available boolean, "
-            "scraped_at timestamp_ntz, update_id bigint",
-            NIGHT,
-        )
+        self._nights = CalendarTable(spark, f"{folder}/nights")
+        self._prices = self._table("prices", "listing_id bigint, price int", ["listing_id"])
         self._totals = self._table(
             "totals",
             "id bigint, night_count bigint, booked_nights bigint, total_turnover bigint",
             ["id"],
         )
-        baseline = ParquetStore(spark, f"{folder}/baseline")
-        is_new = not self._totals.exists()
-        if is_new:
-            baseline.replace("blocks", pack_states(calendar))
-            baseline.replace("prices", listings.select("id", "price").distinct())
-        self._blocks, self._prices = baseline.read("blocks"), baseline.read("prices")
-        if is_new:
-            self._store_totals(self._blocks, self._nights.read())
+        if not self._totals.exists():
+            self._nights.fill(calendar)
+            self._prices.upsert(listings.selectExpr("id AS listing_id", "price").distinct())
+            self._recount(self._prices.read())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_calendar(stream).where(IS_NIGHT).select(*NIGHT, "available", *SCRAPE_ORDER)
+        return stream.where(IS_NIGHT).drop("received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_latest(self._nights, batch)
-        named = batch.select("listing_id").distinct()
-        self._store_totals(
-            self._blocks.join(named, "listing_id", "left_semi"),
-            self._nights.read(near=named).join(named, "listing_id", "left_semi"),
-        )
+        self._nights.merge(batch)
+        self._recount(self._prices.read().join(batch.select("listing_id").distinct(), "listing_id"))
 
     def current(self) -> DataFrame:
         return self._totals.read()
 
-    def _store_totals(self, blocks: DataFrame, scraped_nights: DataFrame) -> None:
-        totals = join_signal(self._prices, count_nights(blocks, pack_states(scraped_nights)))
-        self._totals.upsert(totals.selectExpr("*", "price * booked_nights AS total_turnover"))
+    def _recount(self, prices: DataFrame) -> None:
+        totals = prices.join(self._nights.count_nights(prices), "listing_id")
+        self._totals.upsert(
+            totals.selectExpr("*", "listing_id AS id", "price * booked_nights AS total_turnover")
+        )

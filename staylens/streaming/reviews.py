@@ -12,8 +12,8 @@ from staylens.plans.market import listing_cities
 from staylens.plans.rankings import bookable_listings, street_leaders
 from staylens.plans.signals import count_booked_days, count_reviews, join_signal, with_both_rates
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
-from staylens.sources.workspace import checkpoint
 from staylens.streaming.job import StreamJob, add_counts, first_arrivals
+from staylens.workspace import checkpoint
 
 LEADERS_PER_STREET = 3
 BURST_GAP_DAYS = 14

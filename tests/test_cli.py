@@ -34,10 +34,10 @@ def test_refresh_runs_without_a_database(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out/results/luxury_results").count() > 0
 
 
-def test_merge_fills_a_new_table_only_once(spark, odd_dir, tmp_path):
-    start, updates = f"{odd_dir}/listings.parquet", f"{odd_dir}/listing_updates.parquet"
+def test_merge_can_be_run_twice(spark, odd_dir, tmp_path):
+    updates = f"{odd_dir}/listing_updates.parquet"
     for _ in range(2):
-        main(["merge", "listings", str(tmp_path), updates, "--start", start])
+        main(["merge", "listings", str(tmp_path), updates, "--data", odd_dir])
     assert_matches_sql(ListingsTable(spark, str(tmp_path)).read(), odd_dir, UPDATED_LISTINGS)
 
 

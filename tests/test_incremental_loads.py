@@ -2,10 +2,9 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from staylens.jobs.archive import ReviewArchive
 from staylens.jobs.upserts import CalendarTable, ListingsTable
+from staylens.operators.cleaning import clean_calendar
 from staylens.plans.changes_sql import UPDATED_LISTINGS
 from staylens.sources.schemas import ddl
 from tests.support import by_hand
@@ -34,8 +33,11 @@ def test_listings_end_up_the_same_in_any_order(spark, as_if_large, tmp_path):
 
 def test_nights_end_up_the_same_in_any_order(spark, as_if_large, tmp_path):
     table = CalendarTable(spark, str(tmp_path))
-    table.fill(frame(spark, ddl("calendar"), ROWS["calendar"]))
+    calendar = clean_calendar(frame(spark, ddl("calendar"), ROWS["calendar"]))
+    assert table.read().count() == 0
+    table.fill(calendar)
     merge_in_disorder(spark, table, "calendar_updates")
+    table.fill(calendar.limit(1))
     expected = by_hand.current_nights(ROWS["calendar"], ROWS["calendar_updates"])
     assert_same_rows(table.read(), expected)
 
@@ -54,9 +56,8 @@ def test_only_a_newer_scrape_revives_a_delisted_listing(spark, tmp_path):
     merge(5, delisted=True)
     assert table.read().count() == 0 and stored_files(tmp_path) == before
     merge(7, delisted=False)
-    assert_same_rows(table.read().select("id", "update_id"), [(1, 7)])
-    with pytest.raises(FileExistsError):
-        table.fill(frame(spark, ddl("listings"), [{"id": 1}]))
+    table.fill(frame(spark, ddl("listings"), [{"id": 1}, {"id": 2}]))
+    assert_same_rows(table.read().select("id", "update_id"), [(1, 7), (2, None)])
 
 
 def test_the_archive_holds_each_review_once_under_its_own_month(spark, as_if_large, tmp_path):

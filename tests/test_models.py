@@ -223,8 +223,11 @@ class TestRecommendations:
         markets = {key: tuple(market) for key, *market in sql_rows(odd_dir, query)}
         journeys, votes, ties = defaultdict(list), defaultdict(Counter), defaultdict(Counter)
         stays = recommendations.guest_stays(tables.reviews, tables.lexicon)
+        balance = Counter()
         for stay in stays.orderBy("first_date", "listing_id").collect():
             journeys[stay.reviewer_id].append(stay)
+            balance[stay.listing_id] += stay.liking - 1
+        on_offer = [key for key in markets if balance[key] > -1e-9]
         for guest, journey in journeys.items():
             for one, other in [*zip(journey, journey[1:]), *zip(journey[1:], journey)]:
                 votes[one.listing_id][other.listing_id] += one.liking * other.liking
@@ -238,9 +241,9 @@ class TestRecommendations:
         for guest, journey in journeys.items():
             scores = Counter()
             for circle, tie in ties[guest].items():
-                total = sum(votes[circle][key] for key in markets) + recommendations.PRIOR_VOTES
-                offers = np.float32([tie * votes[circle][key] / total for key in markets])
-                scores |= dict(zip(markets, offers.tolist()))
+                total = sum(votes[circle][key] for key in on_offer) + recommendations.PRIOR_VOTES
+                offers = np.float32([tie * votes[circle][key] / total for key in on_offer])
+                scores |= dict(zip(on_offer, offers.tolist()))
             unseen = scores.keys() - {stay.listing_id for stay in journey}
             best = sorted(unseen, key=lambda key: (-scores[key], key))[:10]
             if sum(stay.reviews for stay in journey) > 1:

@@ -95,6 +95,8 @@ def test_hot_keys_are_found_and_never_gathered(spark, as_if_large, skewed):
     for sized in (hot.join(df, lookup), hot.with_totals(df, size="count(*)")):
         assert_same_rows(sized, [(*row, sizes[row[0]]) for row in skewed])
         assert largest_task(sized.where("size > 0")) < sizes["long"] / 3
+    with pytest.raises(TypeError, match="same types"):
+        hot.join(df, spark.range(1).toDF("street"))
 
 
 def test_copies_collapse_and_come_back_spread_over_tasks(spark, as_if_large):

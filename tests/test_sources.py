@@ -11,8 +11,8 @@ from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.settings import load_databases
 from staylens.sources.stores import Database, write_parquet
 from staylens.sources.tsv import read_tsv, write_tsv
-from staylens.sources.workspace import shared_folder
 from staylens.streaming.job import add_counts
+from staylens.workspace import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.session import session_settings
 from tests.support.tables import frame
