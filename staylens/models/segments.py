@@ -1,7 +1,5 @@
 """Listings as points of price, bookings, reviews and host response, and segments among them."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -9,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.hosts import response_score
+from staylens.operators.rows import fixed_layout
 from staylens.operators.statistics import min_max_scale
 from staylens.plans.signals import count_booked_days, join_signal, rate_reviews
 from staylens.plans.tables import Tables
@@ -24,8 +23,6 @@ FEATURES = {
 }
 SEGMENTS = 5
 
-_POINTS_PER_PARTITION = 100_000
-_MIN_PARTITIONS = 8
 _MAX_ATTEMPTS = 20
 
 
@@ -71,11 +68,7 @@ def _cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     distinct, measured = measured_checkpoint(points.groupBy(*FEATURES).count(), rows="count(*)")
     if measured["rows"] <= k:
         return points.withColumn("cluster", F.struct(*FEATURES))
-    # The starting centres are drawn per partition, so the layout must follow from the data alone.
-    partitions = max(_MIN_PARTITIONS, math.ceil(measured["rows"] / _POINTS_PER_PARTITION))
-    training = with_vectors(
-        distinct.repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES)
-    )
+    training = with_vectors(fixed_layout(distinct, list(FEATURES), measured["rows"]))
     kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=500)
     for attempt in range(_MAX_ATTEMPTS):
         model = kmeans.setParams(initSteps=2 + attempt, seed=seed + attempt).fit(training)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from staylens.functions.sql_text import double
 from staylens.functions.text import NEGATORS
 from staylens.operators.graded_sentiment import DEGREE_WORDS
-from staylens.operators.rows import no_rows
+from staylens.operators.rows import fixed_layout, no_rows
 from staylens.operators.sentiment import Lexicon, score_texts
 from staylens.plans.tables import Tables
-from staylens.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import measured_checkpoint
 
 THEMES = 16
 TERMS_PER_THEME = 8
@@ -22,7 +22,7 @@ VOCABULARY_SIZE = 20_000
 MIN_REVIEWS_PER_TERM = 5
 
 # The fit learns from random batches that add up to one pass, or more if the table is small.
-# Every review is then assigned to a theme.
+# Every review with a word of the vocabulary is then assigned to a theme.
 FIT_STEPS = 20
 MIN_REVIEWS_PER_STEP = 1000
 
@@ -44,7 +44,7 @@ def discover_themes(
     words are left out of it, or themes would merely restate the sentiment that they are compared
     with. ``polarity_lift`` is a theme's mean polarity less that of all reviews with a theme.
     """
-    subjects = checkpoint(_subject_words(reviews, lexicon))
+    subjects, measured = measured_checkpoint(_subject_words(reviews, lexicon), rows="count(*)")
     counter = CountVectorizer(
         inputCol="terms",
         outputCol="features",
@@ -54,7 +54,7 @@ def discover_themes(
     if not counter.vocabulary:
         return no_rows(reviews.sparkSession, _SCHEMA)
     documents, overall = measured_checkpoint(
-        counter.transform(subjects)
+        counter.transform(fixed_layout(subjects, ["id"], measured["rows"]))
         .where(F.size(F.unwrap_udt("features")["indices"]) > 0)
         .select("features", "polarity"),
         reviews="count(*)",
@@ -98,7 +98,7 @@ def _subject_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
     filler = [word for words in DEGREE_WORDS.values() for word in words] + list(NEGATORS)
     remover.setStopWords(remover.getStopWords() + filler)
-    return remover.transform(words).select("polarity", "terms")
+    return remover.transform(words).select("id", "polarity", "terms")
 
 
 def review_themes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -38,9 +38,10 @@ CLAUSE_ENDS = (*SENTENCE_ENDS, ",", ";", ":", "and", "but", "although", "however
 # An opinion word loses its meaning in these phrases, and so does a negator.
 NEUTRAL_PHRASES = ("kind of", "not only", "not just")
 
+# Reaches are counted in tokens.
 NEGATION_REACH = 4
 NEGATION_FACTOR = -0.75
-EXCLAMATION_REACH = 12
+EXCLAMATION_REACH = 30
 EXCLAMATION_FACTOR = 1.25
 
 _FACES = [face for faces in EMOTICONS.values() for face in faces]
@@ -58,7 +59,7 @@ def grade_texts(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
 
     Polarity is the mean of the text's opinions, which are its lexicon words and its emoticons.
     A word is scaled by up to two degree words before it, reversed by a negator a few words
-    earlier in the same clause, and strengthened if its sentence ends in an exclamation mark.
+    earlier in the same clause, and strengthened if its sentence soon ends in an exclamation mark.
     Under negation degree works the other way: "not very good" is milder than "not good".
     """
     plain = F.lower(F.replace(text, F.lit("’"), F.lit("'")))
@@ -102,7 +103,8 @@ def _is_negated(position: str) -> str:
 
 def _is_exclaimed(position: str) -> str:
     ahead = f"slice(tokens, {position} + 2, {EXCLAMATION_REACH})"
-    return f"get(filter({ahead}, mark -> mark IN {listed(SENTENCE_ENDS)}), 0) <=> '!'"
+    next_mark = f"get(filter({ahead}, mark -> mark IN {listed(SENTENCE_ENDS)}), 0)"
+    return f"array_contains({ahead}, '!') AND {next_mark} = '!'"
 
 
 def _starts_neutral_phrase(position: str) -> str:

@@ -83,7 +83,9 @@ def scan_in_order(
         slices="coalesce(max(_slice), 0) + 1",
     )
     in_slice = f"PARTITION BY {', '.join(['_slice', *group])} ORDER BY {', '.join(order)}"
-    rows = sliced.repartitionById(measured["slices"], "_slice").selectExpr(
+    is_cut = measured["slices"] > 1
+    rows = sliced.repartitionById(measured["slices"], "_slice") if is_cut else sliced
+    rows = rows.selectExpr(
         "*",
         f"{_group_struct(group)} AS _group",
         *(
@@ -92,7 +94,7 @@ def scan_in_order(
         ),
     )
     across = dict.fromkeys(scans, "NULL")
-    if measured["slices"] > 1:
+    if is_cut:
         corrections = F.broadcast(_across_slices(sliced, group, order, scans))
         rows = rows.join(corrections, ["_slice", "_group"], "left")
         across = {name: f"_across_{name}" for name in scans}

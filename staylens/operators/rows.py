@@ -10,6 +10,8 @@ from staylens.functions.sql_text import quoted
 
 COPIES_PER_CHUNK = 1_000
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+ROWS_PER_TRAINING_PARTITION = 500_000
+MIN_TRAINING_PARTITIONS = 8
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -75,6 +77,15 @@ def fill_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if estimate < cores * SMALL_INPUT_BYTES_PER_CORE else df
 
 
+def fixed_layout(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition and sort by unique keys, in a way that follows from the data alone.
+
+    MLlib draws its random numbers per partition, so a seed fixes a model only on such a layout.
+    """
+    partitions = max(MIN_TRAINING_PARTITIONS, rows // ROWS_PER_TRAINING_PARTITION)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a ``with`` block."""

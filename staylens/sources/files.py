@@ -14,6 +14,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark output, so that a mistyped one loses nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    output = file_system.globStatus(location.suffix("/{part-*,_*,.*}"))
+    if len(output) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not a table, so it is not replaced")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

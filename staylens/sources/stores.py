@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from staylens.sources.files import require_replaceable
 from staylens.workspace import fresh_folder, is_single_process
 
 _LOAD_ATTEMPTS = 3
@@ -31,6 +32,7 @@ def write_parquet(df: DataFrame, path: str, max_files: int | None = None) -> Non
     the parsing before the write at full parallelism, and unlike ``repartition`` it keeps
     neighbouring rows together, which the compression depends on.
     """
+    require_replaceable(df.sparkSession, path)
     if max_files is not None:
         df = df.repartitionById(max_files, F.spark_partition_id())
     df.write.parquet(path, mode="overwrite", compression="snappy")

@@ -297,6 +297,14 @@ class TestThemes:
         assert [(row.review_count, row.positive_rate) for row in found] == [(300, 0.0), (300, 1.0)]
         assert [row.polarity_lift for row in found] == pytest.approx([-0.75, 0.75])
 
+    def test_themes_do_not_depend_on_row_order(self, spark, odd_dir):
+        tables = Tables(spark, odd_dir)
+        one, other = tables.reviews.repartition(2), tables.reviews.sort(F.desc("id"))
+        assert_same_rows(
+            themes.discover_themes(one, tables.lexicon, themes=3),
+            themes.discover_themes(other, tables.lexicon, themes=3).collect(),
+        )
+
     def test_figures_are_consistent(self, spark, any_dir):
         rows = themes.review_themes(spark, any_dir).collect()
         assert bool(rows) == bool(sql_rows(any_dir, "SELECT 1 FROM reviews LIMIT 1"))

@@ -79,6 +79,16 @@ def test_parquet_folders_are_replaced_within_their_file_limit(spark, tmp_path, l
     assert spark.read.parquet(f"{tmp_path}/out").count() == 90
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_tsv])
+def test_only_tables_are_ever_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(path))
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("split_by", [None, "id", "day"])
 def test_database_tables_come_back_whole_and_typed(spark, as_if_large, split_by):
     moment = datetime(2024, 9, 29, 2, 30, 0, 123456)
