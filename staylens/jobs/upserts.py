@@ -105,12 +105,15 @@ class CalendarTable:
             unchanged.selectExpr(*NIGHT, "NOT booked AS available", "price", *NEVER_SCRAPED)
         ).drop("scraped_at")
 
-    def count_nights(self, listing_ids: DataFrame) -> DataFrame:
-        """The current ``night_count`` and ``booked_nights`` of each given ``listing_id``."""
-        starting = self._starting_blocks().join(listing_ids, "listing_id", "left_semi")
-        scraped = pack_states(self._scraped.read().join(listing_ids, "listing_id", "left_semi"))
-        unchanged = without_nights(starting.select(scraped.columns), scraped)
-        return count_nights(unchanged.unionByName(scraped))
+    def count_nights(self, listing_ids: DataFrame | None = None) -> DataFrame:
+        """The current ``night_count`` and ``booked_nights`` of all listings, or the given ones."""
+        starting, scraped = self._starting_blocks(), self._scraped.read()
+        if listing_ids is not None:
+            starting = starting.join(listing_ids, "listing_id", "left_semi")
+            scraped = scraped.join(listing_ids, "listing_id", "left_semi")
+        newer = pack_states(scraped)
+        unchanged = without_nights(starting.select(newer.columns), newer)
+        return count_nights(unchanged.unionByName(newer))
 
     def _is_filled(self) -> bool:
         return files.exists(self._spark, f"{self._starting_path}.done")

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylens.jobs.upserts import CalendarTable
 from staylens.operators.cleaning import clean_calendar
 from staylens.operators.nights import IS_NIGHT
-from staylens.plans.signals import score_bookings
+from staylens.plans.signals import join_signal, score_bookings
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
+from staylens.sources.stores import ParquetStore
 from staylens.streaming.job import StreamJob
 
 
@@ -67,29 +68,29 @@ class TurnoverStream(StreamJob):
     ):
         super().__init__(spark, folder, buckets)
         self._nights = CalendarTable(spark, f"{folder}/nights")
-        self._prices = self._table("prices", "listing_id bigint, price int", ["listing_id"])
         self._totals = self._table(
             "totals",
             "id bigint, night_count bigint, booked_nights bigint, total_turnover bigint",
             ["id"],
         )
-        if not self._totals.exists():
+        static, is_new = ParquetStore(spark, folder), not self._totals.exists()
+        if is_new:
+            static.replace("prices", listings.select("id", "price").distinct())
+        self._prices = static.read("prices")
+        if is_new:
             self._nights.fill(calendar)
-            self._prices.upsert(listings.selectExpr("id AS listing_id", "price").distinct())
-            self._recount(self._prices.read())
+            self._store(self._nights.count_nights())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_NIGHT).drop("received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._nights.merge(batch)
-        self._recount(self._prices.read().join(batch.select("listing_id").distinct(), "listing_id"))
+        self._store(self._nights.count_nights(batch.select("listing_id").distinct()))
 
     def current(self) -> DataFrame:
         return self._totals.read()
 
-    def _recount(self, prices: DataFrame) -> None:
-        totals = prices.join(self._nights.count_nights(prices), "listing_id")
-        self._totals.upsert(
-            totals.selectExpr("*", "listing_id AS id", "price * booked_nights AS total_turnover")
-        )
+    def _store(self, counts: DataFrame) -> None:
+        totals = join_signal(self._prices, counts)
+        self._totals.upsert(totals.selectExpr("*", "price * booked_nights AS total_turnover"))
