@@ -92,14 +92,16 @@ def learn_lexicon(training: DataFrame, min_reviews: int = MIN_REVIEWS_PER_WORD)
     balance = " ".join(
         f"WHEN '{label}' THEN {double(even_size / max(size, 1))}" for label, size in sizes.items()
     )
-    signed = f"named_struct('word', token, 'sign', {token_sign('i')})"
+    # A review counts a word once under sign 0, and once more under each sign that it gives it.
+    plain, negated = (
+        f"filter(tokens, (token, i) -> {token_sign('i')} = {sign})" for sign in (1, -1)
+    )
     return (
         compute_once(training, "tokens", tokenize("comments"))
-        .selectExpr("id", "hand_label", f"inline(transform(tokens, (token, i) -> {signed}))")
-        .groupBy("word", "id", "hand_label")
-        .agg(F.expr("sign(sum(sign)) AS stance"))
+        .selectExpr("hand_label", f"stack(3, 0, tokens, 1, {plain}, -1, {negated}) AS (sign, uses)")
+        .selectExpr("hand_label", "sign", "explode(array_distinct(uses)) AS word")
         .groupBy("word", "hand_label")
-        .agg(F.expr("count(*) AS reviews"), F.expr("sum(stance) AS stance"))
+        .agg(F.expr("count_if(sign = 0) AS reviews"), F.expr("sum(sign) AS stance"))
         .selectExpr(
             "*",
             f"CASE hand_label {balance} ELSE 0D END AS balance",

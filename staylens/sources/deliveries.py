@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import listed
-from staylens.operators.rows import compute_once, fill_cores
+from staylens.operators.rows import compute_once
+
+RECORDS_PER_CHUNK = 1000
 
 # All repetition is possessive, so a long field needs neither backtracking nor stack.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -27,11 +29,16 @@ def split_records(export_files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("file_text", "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    # Reading fields costs far more than moving them, so a long file is dealt out in chunks first.
+    chunk = f"named_struct('start', i, 'chunk', slice(records, i + 1, {RECORDS_PER_CHUNK}))"
+    chunks = f"transform(sequence(0, array_size(records), {RECORDS_PER_CHUNK}), i -> {chunk})"
     exploded = (
-        compute_once(fill_cores(export_files), "records", records)
+        compute_once(export_files, "records", records)
         .withColumn("header", _fields(F.get("records", 0)))
-        .selectExpr("*", "posexplode(records) AS (record_number, record)")
-        .drop("file_text", "records")
+        .selectExpr("* EXCEPT (file_text, records)", f"inline({chunks})")
+        .repartition(export_files.sparkSession.sparkContext.defaultParallelism, "file_id", "start")
+        .selectExpr("* EXCEPT (chunk)", "posexplode(chunk) AS (offset, record)")
+        .selectExpr("* EXCEPT (start, offset)", "start + offset AS record_number")
     )
     return compute_once(exploded, "fields", _fields(F.col("record")))
 

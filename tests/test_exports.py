@@ -115,6 +115,14 @@ def test_random_texts_are_split_like_the_plain_reader_splits_them(spark):
     )
 
 
+def test_a_long_file_is_spread_over_tasks_and_keeps_its_numbering(spark):
+    text = "\n".join(map(str, range(20_000)))
+    records = split_records(frame(spark, "file_id bigint, file_text string", [(1, text)]))
+    rows = records.selectExpr("record_number", "fields", "spark_partition_id()").collect()
+    assert_same_rows([row[:2] for row in rows], [(n, [str(n)]) for n in range(20_000)])
+    assert len({row[2] for row in rows}) > 1
+
+
 def test_every_record_is_loaded_or_quarantined_once(spark, data_dir, tmp_path):
     store = ParquetStore(spark, f"{tmp_path}/out")
     exports.export_validation(spark, data_dir, store)
