@@ -89,6 +89,8 @@ def _report(args: argparse.Namespace) -> None:
         "store": ParquetStore(spark, f"{args.output}/tables"),
         "model_path": f"{args.output}/models/{args.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}",
     }
+    if args.databases:
+        offered["database"] = load_databases(spark, args.databases)["staging"]
     wanted = offered.keys() & inspect.signature(report).parameters.keys()
     store.replace(args.name, report(spark, args.data, **{key: offered[key] for key in wanted}))
     store.read(args.name).show()
@@ -144,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=sorted(find_reports()), metavar="name", help="see 'staylens list'")
     add("data", help="folder with the input tables as <name>.parquet")
     add("output", help="folder for the result")
+    add("--databases", help="YAML file with 'staging', for stage_database")
 
     add = command("merge", _merge).add_argument
     add("feed", choices=MERGES)

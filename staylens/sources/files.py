@@ -19,7 +19,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    output = file_system.globStatus(location.suffix("/{part-*,_*,.*}"))
+    output = file_system.globStatus(location.suffix("/{part-*,_*,.*.crc,.spark-*}"))
     if len(output) < len(file_system.listStatus(location)):
         raise FileExistsError(f"{path} holds files that are not a table, so it is not replaced")
 

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     setting is required, because executors could not see one machine's disk.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not is_single_process(spark):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named:
+        if f"{urlparse(named).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="staylens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
     return context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ from staylens.jobs import results_sql
 from staylens.jobs.archive import ReviewArchive
 from staylens.jobs.upserts import ListingsTable
 from staylens.plans.changes_sql import UPDATED_LISTINGS
+from staylens.sources.stores import Database
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import odd_rows, write_raw_files, write_table
 
@@ -27,6 +28,13 @@ def test_report_stores_its_result_and_its_table(spark, odd_dir, tmp_path):
         assert_matches_sql(stored, odd_dir, results_sql.BUDGET_RANKING)
 
 
+def test_staging_goes_to_the_configured_database(spark, odd_dir, tmp_path):
+    database, settings = Database.embedded(spark), tmp_path / "databases.yaml"
+    settings.write_text(f"staging: {{url: '{database.url}'}}")
+    main(["report", "stage_database", odd_dir, f"{tmp_path}/out", "--databases", str(settings)])
+    assert database.read("reviews").count() == len(odd_rows(seed=1)["reviews"])
+
+
 def test_refresh_runs_without_a_database(spark, tmp_path, capsys):
     raw_dir = write_raw_files(tmp_path / "raw", odd_rows(seed=6))
     main(["refresh", raw_dir, f"{tmp_path}/out", "--max-files", "0", "--infer-types"])

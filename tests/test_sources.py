@@ -139,6 +139,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_folder_that_the_session_names_is_the_one_used(spark, tmp_path):
+    session = SimpleNamespace(
+        sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": f"file://{tmp_path}/"}
+    )
+    shared_folder(spark)
+    folder = shared_folder(session)
+    assert folder.startswith(f"file:{tmp_path}/") and shared_folder(session) == folder
+
+
 class TestKeyedTable:
     SCHEMA = "key bigint, total bigint"
 
