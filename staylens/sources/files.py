@@ -37,12 +37,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small UTF-8 file in one step."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Replace a small file by way of a draft, so that nobody ever reads half of it."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -52,6 +52,20 @@ def measured_checkpoint(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[
     return checkpoint(observed), observation.get
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and continue from there.
+
+    Unlike a checkpoint, the result has a known size and its readers can skip columns.
+    """
+    return _write_and_reread(df, fresh_folder(df.sparkSession, purpose))
+
+
+def measured_store(df: DataFrame, purpose: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``df`` and evaluate the named SQL aggregates over it in the same pass."""
+    observed, observation = _observe(df, metrics)
+    return stored(observed, purpose), observation.get
+
+
 class LoopState:
     """Holds the state of an iterative job from one step to the next.
 
@@ -69,8 +83,12 @@ class LoopState:
         path = f"{self._folder}/{self._steps % 2}"
         self._steps += 1
         observed, observation = _observe(df, metrics)
-        observed.write.parquet(path, mode="overwrite")
-        return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+        return _write_and_reread(observed, path), observation.get
+
+
+def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _observe(df: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
