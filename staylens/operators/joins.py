@@ -56,9 +56,9 @@ class HotKeys:
             raise TypeError(f"{self.keys} must have the same types on both sides, to hash alike")
         if not self.hashes:
             return join_null_safe(facts, lookup, self.keys, how)
-        hot_lookup = F.broadcast(lookup.where(self._is_hot))
-        hot = join_null_safe(facts.where(self._is_hot), hot_lookup, self.keys, how)
-        cold = join_null_safe(facts.where(f"NOT {self._is_hot}"), lookup, self.keys, how)
+        hot_lookup = F.broadcast(lookup.where(self.is_hot))
+        hot = join_null_safe(facts.where(self.is_hot), hot_lookup, self.keys, how)
+        cold = join_null_safe(facts.where(f"NOT {self.is_hot}"), lookup, self.keys, how)
         return cold.unionByName(hot)
 
     def with_totals(self, df: DataFrame, **aggregates: str) -> DataFrame:
@@ -67,14 +67,17 @@ class HotKeys:
         windowed = [f"{sql} {group} AS {name}" for name, sql in aggregates.items()]
         if not self.hashes:
             return df.selectExpr("*", *windowed)
-        hot = df.where(self._is_hot)
+        hot = df.where(self.is_hot)
         totals = hot.groupBy(*self.keys).agg(
             *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
         )
-        cold = df.where(f"NOT {self._is_hot}").selectExpr("*", *windowed)
+        cold = df.where(f"NOT {self.is_hot}").selectExpr("*", *windowed)
         return cold.unionByName(join_null_safe(hot, F.broadcast(totals), self.keys))
 
     @property
-    def _is_hot(self) -> str:
+    def is_hot(self) -> str:
+        """SQL that holds for the rows of hot keys."""
+        if not self.hashes:
+            return "false"
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
         return f"(xxhash64({', '.join(self.keys)}) IN ({hashes}))"
