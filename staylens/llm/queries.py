@@ -1,10 +1,29 @@
 """Each operator applied, with its production settings, to a whole table of a corpus folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, personal_data, secret_scan, url_filter
+from staylens.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    licenses,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    tokens,
+    url_filter,
+)
 from staylens.llm.corpus import read_table
+from staylens.llm.spans import covered
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
 
 # Host, path and verdict of the standing URL rules.
 URL_RULES = (
@@ -15,6 +34,58 @@ URL_RULES = (
 )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and keep one of each group."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence family of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = licenses.document_licenses(docs, licenses.train_on_corpus(docs))
+    return found.withColumn("families", F.array_join("families", ","))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what every document loses, and keeps, when repeats of 400 bytes are removed."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document's tokens in sequences of 1024, with a checksum in place of the ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` and their ``ids_crc32``. The folder defaults to ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokens.cut_into_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 75% of their five-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, and say whether to keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_by_source(docs, labels)
+
+
+def quality_by_source(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents that have no URL: their source is the host, their language the path."""
+    return quality.score_quality(docs, labels, host="source", path="lang")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the personal data in every document.
 

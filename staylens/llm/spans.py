@@ -86,11 +86,13 @@ def between(spans: Column, length: Column) -> Column:
     )
 
 
-def redact(docs: DataFrame, spans: DataFrame, marker: str) -> DataFrame:
+def redact(
+    docs: DataFrame, spans: DataFrame, marker: str, length_column: str | None = None
+) -> DataFrame:
     """``docs`` with each run of ``text`` that ``spans`` cover replaced by ``marker``.
 
-    ``spans`` has ``doc_id``, ``start`` and ``end``; its rows may overlap. Other columns and
-    documents without spans, null texts included, stay as they are.
+    ``spans`` has ``doc_id``, ``start`` and ``end``; its rows may overlap. A ``length_column`` gets
+    the new length. Other columns, and documents without spans, stay as they are.
     """
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("doc"))
 
@@ -101,6 +103,9 @@ def redact(docs: DataFrame, spans: DataFrame, marker: str) -> DataFrame:
 
     # Slices of an array are found at once, whereas each substring would walk the text anew.
     redacted = F.transform(F.array(F.split("doc.text", "")), without_spans)[0]
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redacted)
     joined = rows.join(merged_spans(spans), "doc_id", "left")
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    joined = joined.select("doc", F.when(F.col("spans").isNotNull(), redacted).alias("redacted"))
+    doc = F.col("doc").withField("text", F.coalesce("redacted", "doc.text"))
+    if length_column:
+        doc = doc.withField(length_column, F.coalesce(F.length("redacted"), doc[length_column]))
+    return joined.select(doc.alias("doc")).select("doc.*")

@@ -39,19 +39,39 @@ def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             yield batch.slice(start, end - start)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The indexes at which a run of equal values begins."""
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a non-null string or binary column, end to end, and the offsets between rows."""
+    _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def opens_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; true for the first."""
     changed = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changed[1:])
-    return np.flatnonzero(changed)
+    return changed
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end index of each run of equal values."""
-    starts = run_starts(values).tolist()
+    starts = np.flatnonzero(opens_run(values)).tolist()
     return zip(starts, [*starts[1:], len(values)])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers, by the fastest sort that their range allows."""
+    if (keys[1:] >= keys[:-1]).all():
+        return np.arange(len(keys))
+    keys = keys - keys.min()
+    key_bits, index_bits = int(keys.max()).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    if key_bits + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as the rows of a matrix."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
