@@ -24,6 +24,11 @@ from staylens.workspace import LoopState, measured_store, stored
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 ROW_BITS = 33
 
+# Pieces open sequences class by class, by how many of them fit into one. To save steps, all from
+# this many on form one class, as do all that need less than this share of further sequences.
+SMALL_PIECES_PER_SEQUENCE = 8
+FINAL_SHARE = 0.02
+
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to every piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
@@ -69,15 +74,24 @@ class _Census:
         """The sizes of waiting pieces, ascending."""
         return np.flatnonzero(self.pieces)
 
-    def sequences_lacking(self) -> int:
-        """A lower bound: the pieces from each size up need enough places, and enough room."""
+    def sequences_to_open(self, opened: int) -> int:
+        """Enough for the largest pieces, or for all if few sequences are at stake.
+
+        Smaller pieces do better to wait for the gaps that the largest leave.
+        """
+        per_sequence = np.minimum((len(self.gaps) - 1) // self.sizes, SMALL_PIECES_PER_SEQUENCE)
+        lacking = np.array([self._lacking(size) for size in self.sizes])
+        if lacking.max() > FINAL_SHARE * opened:
+            lacking = lacking[per_sequence == per_sequence[-1]]
+        return int(lacking.max())
+
+    def _lacking(self, size: int) -> int:
+        """A lower bound: the pieces from this size up need enough places, and enough room."""
         every_size = np.arange(len(self.gaps))
-        capacity, lacking = every_size[-1], 0
-        for size in self.sizes:
-            unplaced = self.pieces[size:].sum() - self.gaps @ (every_size // size)
-            overflow = (self.pieces[size:] - self.gaps[size:]) @ every_size[size:]
-            lacking = max(lacking, -(-unplaced // (capacity // size)), -(-overflow // capacity))
-        return int(lacking)
+        capacity = every_size[-1]
+        unplaced = self.pieces[size:].sum() - self.gaps @ (every_size // size)
+        overflow = (self.pieces[size:] - self.gaps[size:]) @ every_size[size:]
+        return max(0, -(-unplaced // (capacity // size)), -(-overflow // capacity))
 
 
 def _best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -87,7 +101,7 @@ def _best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     sorted_rows, opened = LoopState(spark, "packing-order"), 0
     placed = [no_rows(spark, "sequence_id long, step int, id long, size long")]
     while (census := _Census.of(state, capacity)).pieces.any():
-        lacking, (smallest, largest) = census.sequences_lacking(), census.sizes[[0, -1]]
+        lacking, (smallest, largest) = census.sequences_to_open(opened), census.sizes[[0, -1]]
         empty = spark.range(opened, opened + lacking).selectExpr("true", "id", f"{capacity}L")
         opened += lacking
         # A gap in which several of the largest pieces fit takes part that often, if so many wait.
