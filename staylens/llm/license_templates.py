@@ -80,13 +80,22 @@ TEMPLATES = {
     ),
 }
 
+# Interchangeable ways to begin and end a notice that names its licence.
+OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "This work is licensed under",
+    "This project is licensed under",
+    "Distributed under the terms of",
+    "The content is available under",
+)
+CLOSINGS = ("", "version 2", "version 3", "or any later version", "see the license file")
+
 # Made-up notices of licences outside these families; each {} is filled with arbitrary words.
 OTHER_NOTICES = (
-    "Licensed under the {} License, Version 2.0.",
     "Licensed under the {} License.",
-    "Released under the {} License.",
-    "This work is licensed under the {} Public License.",
-    "Distributed under the terms of the {} licence.",
+    "Licensed under the {} Public License.",
+    "Licensed under a {} licence.",
     "Use is subject to the {} end user license agreement.",
     "SPDX-License-Identifier: {}",
 )

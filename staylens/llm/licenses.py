@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.corpus import bounded_sample, texts_of
-from staylens.llm.license_templates import NEAR_MISSES, OTHER_NOTICES, TEMPLATES
+from staylens.llm.license_templates import CLOSINGS, NEAR_MISSES, OPENINGS, OTHER_NOTICES, TEMPLATES
 from staylens.llm.logistic import fit_logistic, log_loss, softmax
 from staylens.llm.workers import by_text_size, opens_run, raw_bytes, ship_library
 
@@ -94,7 +94,7 @@ class LicenseClassifier:
     ):
         wordings = list(chain(*templates.values()))
         self.classes = np.array([PROSE, UNKNOWN, *templates])
-        self._grams = Grams([*wordings, *OTHER_NOTICES, *NEAR_MISSES])
+        self._grams = Grams([*wordings, *OPENINGS, *CLOSINGS, *OTHER_NOTICES, *NEAR_MISSES])
         self._templates = {family: list(map(_word_pairs, of)) for family, of in templates.items()}
         prose = [
             paragraph
@@ -142,7 +142,7 @@ def _word_pairs(text: str) -> set[tuple[bytes, bytes]]:
 
 
 def _examples(wordings: Sequence[Sequence[str]], prose: Sequence[str]) -> Iterator[tuple[str, int]]:
-    """Prose as class 0, and from class 1 on, notices with lost words, alone or amid prose."""
+    """Prose and scraps of notices as class 0; from class 1 on, notices with some words lost."""
     draw = random.Random(0)
     prose = [*prose, *NEAR_MISSES * 20]
     prose_words = [word for paragraph in draw.choices(prose, k=200) for word in paragraph.split()]
@@ -151,11 +151,22 @@ def _examples(wordings: Sequence[Sequence[str]], prose: Sequence[str]) -> Iterat
     def amid_prose(text: str) -> str:
         return " ".join([draw.choice(prose), text]) if draw.random() < 0.5 else text
 
+    def scrap() -> str:
+        start = draw.randrange(len(notice_words))
+        return " ".join(notice_words[start : start + draw.randint(1, 2)])
+
+    def reworded(wording: str) -> str:
+        for opening in OPENINGS:
+            if wording.startswith(opening):
+                name = wording.removeprefix(opening)
+                return f"{draw.choice(OPENINGS)}{name} {draw.choice(CLOSINGS)}"
+        return wording
+
     yield from ((paragraph, 0) for paragraph in prose)
-    for _ in range(5 * EXAMPLES_PER_CLASS):
-        yield amid_prose(" x ".join(draw.choices(notice_words, k=draw.randint(0, 3)))), 0
+    for _ in range(10 * EXAMPLES_PER_CLASS):
+        yield amid_prose(" x ".join(scrap() for _ in range(draw.randint(0, 3)))), 0
     for number, of_class in enumerate(wordings, start=1):
-        for wording in draw.choices(of_class, k=EXAMPLES_PER_CLASS):
+        for wording in map(reworded, draw.choices(of_class, k=EXAMPLES_PER_CLASS)):
             words = wording.replace("{}", " ".join(["x", *draw.choices(prose_words)])).split()
             damage = draw.choice([0, 0.1]) if len(words) > 5 else 0
             yield amid_prose(" ".join("x" if draw.random() < damage else w for w in words)), number
