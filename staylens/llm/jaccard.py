@@ -80,7 +80,7 @@ class Similarity:
 
     @staticmethod
     def _surplus(size: int) -> int:
-        return 2 + size // 32
+        return 4 + size // 16
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -276,17 +276,24 @@ def _name_blocks(bucket: pa.Table) -> pa.Table:
 
 
 def _block_members(postings: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Representatives with enough shared prefix shingles, in blocks that have several of them."""
+    """Representatives with enough shared prefix shingles, in blocks that have several of them.
+
+    Each stays away from its weakest blocks, which it is in by chance, up to less than half of the
+    shingles that it needs. Two sets that link then still have a block in common.
+    """
     band_width = math.log(100 / similarity.percent) + 1e-6
     members = (
         postings.groupBy("doc_id", "block")
         .count()
-        .groupBy("doc_id")
-        .agg(F.expr("sum(count) AS shared"), F.expr("collect_list(block) AS blocks"))
-        .join(documents.where("doc_id = representative"), "doc_id")
-        .where("shared >= needed")
+        .join(documents.where("doc_id = representative").drop("representative"), "doc_id")
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY doc_id ORDER BY count, block) AS so_far",
+            "sum(count) OVER (PARTITION BY doc_id) AS shared",
+        )
+        .where("shared >= needed AND 2 * so_far >= needed")
         .selectExpr(
-            "explode(blocks) AS block",
+            "block",
             "doc_id",
             "n_shingles",
             f"floor(ln(n_shingles) / {band_width}) AS band",
