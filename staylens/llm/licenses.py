@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staylens.llm.corpus import bounded_sample, texts_of
 from staylens.llm.license_templates import CLOSINGS, NEAR_MISSES, OPENINGS, OTHER_NOTICES, TEMPLATES
 from staylens.llm.logistic import fit_logistic, log_loss, softmax
-from staylens.llm.workers import by_text_size, opens_run, raw_bytes, ship_library
+from staylens.llm.workers import by_text_size, from_raw_bytes, opens_run, raw_bytes, ship_library
 
 PROSE, UNKNOWN = "none", "unknown"
 BATCH_BYTES = 1 << 20
@@ -81,8 +81,7 @@ class Grams:
 
 def _split_words(paragraphs: Sequence[str]) -> pa.ListArray:
     data, offsets = raw_bytes(pa.array(paragraphs, pa.large_string()))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_WORD_BYTES))]
-    plain = pa.Array.from_buffers(pa.large_string(), len(paragraphs), buffers)
+    plain = from_raw_bytes(data.tobytes().translate(_WORD_BYTES), offsets).view(pa.large_string())
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
 
 

@@ -1,8 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a sequence."""
 
 import os
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -13,23 +12,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from staylens.llm.corpus import texts_of
-from staylens.llm.workers import by_text_size, raw_bytes, ship_library
+from staylens.llm.workers import by_text_size, from_raw_bytes, raw_bytes, ship_library
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 1 << 20
-MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_CHARS = 32
+BATCH_BYTES = 8 << 20
+MAX_REMEMBERED_BYTES = 12 << 20
 WORDS_PER_CALL = 256
-_WORD_GAP = re.compile(r" (?=\S)")
-_PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "piece": pa.int32(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "ids": pa.binary(),
-    }
-)
+
+# The first bytes, in UTF-8, of control characters and of all kinds of white space.
+_SPACE_STARTS = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -50,76 +41,90 @@ def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, width = _encoder(definition.value), ID_TYPE.itemsize
-    ending = np.array(end_id, ID_TYPE).tobytes()
     for batch in by_text_size(batches, BATCH_BYTES):
-        rows = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-            ids += ending
-            for piece, end in enumerate(range(len(ids) // width, 0, -capacity)[::-1]):
-                start = max(end - capacity, 0)
-                rows.append((doc_id, piece, start, end - start, ids[start * width : end * width]))
-        yield pa.record_batch(list(zip(*rows)), _PIECES)
+        packed, offsets = raw_bytes(encoder.encode(batch["text"]))
+        ids = np.insert(packed.view(ID_TYPE), offsets[1:] // width, end_id)
+        sizes = np.diff(offsets) // width + 1
+        counts = -(-sizes // capacity)
+        docs = np.repeat(np.arange(len(batch)), counts)
+        pieces = np.arange(len(docs)) - (np.cumsum(counts) - counts)[docs]
+        ends = sizes[docs] - capacity * (counts[docs] - 1 - pieces)
+        lengths = np.minimum(ends, capacity)
+        cuts = np.append(0, np.cumsum(lengths)) * width
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(docs),
+                "piece": pieces.astype(np.int32),
+                "start": ends - lengths,
+                "length": lengths,
+                "ids": from_raw_bytes(ids, cuts).cast(pa.binary()),
+            }
+        )
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words that it has seen.
+    """A tokenizer that remembers the ids of the words that it has seen, up to a bound.
 
     A plain byte-level tokenizer starts afresh at every space that a visible character follows, so
-    a text's ids are those of its words, each with its space. Other tokenizers, and texts that
-    spell out an added token, are encoded whole.
+    a text's ids are those of its words, each with its space. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
         self._by_word = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and not any(" " in t.content or t.lstrip or t.rstrip for t in added.values())
         )
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        no_word_starts = _SPACE_STARTS + bytes(t.content.encode()[0] for t in added.values())
+        self._starts_word = ~np.isin(np.arange(256), list(no_word_starts))
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        words = [self._split(text) for text in texts]
-        openings = self._encode_whole([of_text.pop(0) for of_text in words])
-        known = self._known
-        new = list(set().union(*words).difference(known))
-        known.update(zip(new, self._encode_words(new)))
-        encoded = [
-            opening.tobytes() + b"".join(map(known.__getitem__, rest))
-            for opening, rest in zip(openings, words)
-        ]
-        for word in new:
-            if len(known) > MAX_REMEMBERED_WORDS or len(word) > MAX_REMEMBERED_CHARS:
-                del known[word]
-        return encoded
-
-    def _split(self, text: str) -> list[str]:
-        if self._by_word and not any(token in text for token in self._added):
-            return _WORD_GAP.split(text)
-        return [text]
-
-    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        if not self._by_word:
+            return pa.array([self._plain(text).tobytes() for text in texts.to_pylist()], pa.binary())
+        data, offsets = raw_bytes(texts)
+        is_cut = self._word_gaps(data, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        numbered = pa.concat_arrays([self._words, from_raw_bytes(data, cuts)]).dictionary_encode()
+        known, words = len(self._words), numbered.dictionary
+        ids = pa.concat_arrays([self._ids, self._encode_words(words[known:])])
+        kept = np.searchsorted(raw_bytes(words)[1][1:], MAX_REMEMBERED_BYTES)
+        self._words, self._ids = words[:kept], ids[:kept]
+        packed, word_offsets = raw_bytes(ids.take(numbered.indices[known:]))
+        return from_raw_bytes(packed, word_offsets[np.searchsorted(cuts, offsets)])
+
+    def _word_gaps(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each place, the end included, has a space that a word follows in its own text."""
+        is_gap = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_gap[spaces] = self._starts_word[data[spaces + 1]]
+        is_gap[offsets - 1] = False
+        return is_gap
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, and tell their ids apart by the bytes they stand for."""
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            (ids,) = self._encode_whole([" " + " ".join(some)])
-            word_ends = raw_bytes(pa.array(some, pa.string()))[1] + np.arange(len(some) + 1)
-            cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-            packed, cuts = ids.tobytes(), (cuts * ID_TYPE.itemsize).tolist()
-            yield from map(packed.__getitem__, map(slice, cuts, cuts[1:]))
+        data, offsets = raw_bytes(words)
+        opens_call = ~self._word_gaps(data, offsets)[offsets]
+        opens_call[::WORDS_PER_CALL] = True
+        texts = from_raw_bytes(data, offsets[opens_call]).cast(pa.large_string()).to_pylist()
+        ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._plain, texts)])
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+        return from_raw_bytes(ids, cuts * ID_TYPE.itemsize)
+
+    def _plain(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)

@@ -46,6 +46,12 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_raw_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The binary column that these offsets cut out of the bytes, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; true for the first."""
     changed = np.ones(len(values), bool)

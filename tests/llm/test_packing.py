@@ -8,6 +8,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,8 @@ def both_encoders(request):
 def test_remembered_words_give_the_ids_of_the_whole_text(both_encoders, texts):
     encoder, plain = both_encoders
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    packed = encoder.encode(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == expected
 
 
 def expected_pieces(texts):
