@@ -45,6 +45,12 @@ def parse_day(text: ColumnOrName) -> Column:
     return _extract(text, "(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})", "date")
 
 
+def parse_as(text: ColumnOrName, kind: str) -> Column:
+    """A value of a declared type. In the feeds, every 64-bit integer is an id."""
+    parse = {"bigint": parse_key, "date": parse_day}.get(kind)
+    return parse(text) if parse else (F.col(text) if isinstance(text, str) else text).try_cast(kind)
+
+
 def _extract(text: ColumnOrName, pattern: str, kind: str) -> Column:
     """The first group of a pattern that must match the whole text, cast to ``kind``."""
     # A failing cast throws and catches inside Spark, so mismatches are made null before it.

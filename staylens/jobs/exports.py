@@ -6,9 +6,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import parse_day, parse_key
-from staylens.functions.sql_text import listed
+from staylens.functions.parsing import parse_as, parse_day, parse_key
 from staylens.jobs.concurrency import run_together
+from staylens.operators.inference import narrowest_type
 from staylens.operators.rows import compute_once, last_per_group
 from staylens.plans.tables import Tables
 from staylens.sources.deliveries import field, split_records
@@ -29,25 +29,13 @@ KEY_COLUMNS = ("id", "listing_id")
 DATE_COLUMNS = ("stay_date", "review_date")
 VERDICTS = ("repeated_header", "wrong_width", "bad_key", "bad_date", "accepted")
 
-# Column types from narrow to wide, with the kinds of value that each can hold.
-_TYPE_HOLDS = {
-    "int": ["int"],
-    "bigint": ["int", "bigint"],
-    "double": ["int", "bigint", "double"],
-    "date": ["date"],
-}
-
-_PARSERS = {"bigint": parse_key, "date": parse_day}
 _IS_DATA = "fields <> header AND size(fields) = size(header)"
 
 
 def _typed_columns(feed: str) -> list[Column]:
     """A record's values by its own file's header; unreadable ids and dates become null."""
-    columns = []
-    for name in DELIVERED_COLUMNS[feed]:
-        parse = _PARSERS.get(SCHEMAS[feed][name])
-        columns.append((parse(field(name)) if parse else field(name)).alias(name))
-    return columns
+    types = SCHEMAS[feed]
+    return [parse_as(field(name), types[name]).alias(name) for name in DELIVERED_COLUMNS[feed]]
 
 
 def check_records(export_files: DataFrame) -> DataFrame:
@@ -68,11 +56,10 @@ def check_records(export_files: DataFrame) -> DataFrame:
     return compute_once(split_records(export_files).where("record_number > 0"), "verdict", verdict)
 
 
-def load_valid_records(export_files: DataFrame, store: TableStore) -> DataFrame:
-    """Replace one typed table per feed and the quarantine; return each file's verdict counts.
+def typed_records(export_files: DataFrame) -> DataFrame:
+    """Checked records with their typed values in a struct named after their feed.
 
-    The quarantine keeps each rejected record's raw text, its place and the reason. Sound records
-    of a feed that has no table are kept there too, as ``unknown_feed``.
+    A record without such a struct has a ``reason``: its verdict, or ``unknown_feed``.
     """
     typed = [
         F.when(
@@ -80,22 +67,29 @@ def load_valid_records(export_files: DataFrame, store: TableStore) -> DataFrame:
         ).alias(feed)
         for feed in DELIVERED_COLUMNS
     ]
-    unplaced = F.expr("verdict <> 'accepted'") | ~F.col("feed").isin(*DELIVERED_COLUMNS)
-    records = checkpoint(
-        check_records(export_files)
-        .withColumn("record", F.when(unplaced, F.col("record")))
-        .select("file_id", "feed", "record_number", "verdict", "record", *typed)
+    reason = F.when(F.expr("verdict <> 'accepted'"), F.col("verdict")).when(
+        ~F.col("feed").isin(*DELIVERED_COLUMNS), "unknown_feed"
+    )
+    place = ["file_id", "feed", "received_at", "record_number"]
+    return check_records(export_files).select(
+        *place, "verdict", reason.alias("reason"), "record", *typed
     )
+
+
+def load_valid_records(export_files: DataFrame, store: TableStore) -> DataFrame:
+    """Replace one typed table per feed and the quarantine; return each file's verdict counts.
+
+    The quarantine keeps each rejected record's raw text, its place and the reason. Sound records
+    of a feed that has no table are kept there too, as ``unknown_feed``.
+    """
+    only_if_rejected = F.expr("if(reason IS NULL, NULL, record)")
+    records = checkpoint(typed_records(export_files).withColumn("record", only_if_rejected))
     outputs = {
         f"delivered_{feed}": records.where(f"{feed} IS NOT NULL").selectExpr(f"{feed}.*", "file_id")
         for feed in DELIVERED_COLUMNS
     }
-    outputs["quarantine"] = records.where("record IS NOT NULL").selectExpr(
-        "file_id",
-        "feed",
-        "record_number",
-        "if(verdict = 'accepted', 'unknown_feed', verdict) AS reason",
-        "record",
+    outputs["quarantine"] = records.where("reason IS NOT NULL").select(
+        "file_id", "feed", "record_number", "reason", "record"
     )
     run_together(records.sparkSession, *(partial(store.replace, *item) for item in outputs.items()))
     return (
@@ -122,19 +116,6 @@ def infer_column_types(export_files: DataFrame) -> DataFrame:
 
     In each file a column gets the narrowest type that fits all its values.
     """
-    number = r"'\\A[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\\z'"
-    kind_of_number = r"""CASE
-        WHEN value RLIKE '[.eE]' OR try_cast(value AS bigint) IS NULL THEN 'double'
-        WHEN try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647 THEN 'int'
-        ELSE 'bigint' END"""
-    kind = (
-        F.when(F.expr(f"value RLIKE {number}"), F.expr(kind_of_number))
-        .when(F.isnotnull(parse_day("value")), "date")
-        .otherwise("string")
-    )
-    narrowest = " ".join(
-        f"WHEN count_if(kind IN {listed(held)}) THEN '{name}'" for name, held in _TYPE_HOLDS.items()
-    )
     # The header takes part with no values, so that a file without records still has columns.
     cells = (
         split_records(export_files)
@@ -143,12 +124,8 @@ def infer_column_types(export_files: DataFrame) -> DataFrame:
         .selectExpr("*", "CASE WHEN record_number > 0 THEN fields[place] END AS value")
     )
     return (
-        compute_once(cells, "kind", kind)
-        .groupBy("feed", "file_id", "place", "column_name")
-        .agg(
-            F.expr("count(value) AS value_count"),
-            F.expr(f"CASE count(value) WHEN 0 THEN 'string' {narrowest} ELSE 'string' END AS kind"),
-        )
+        cells.groupBy("feed", "file_id", "place", "column_name")
+        .agg(F.expr("count(value) AS value_count"), narrowest_type(F.col("value")).alias("kind"))
         .groupBy("feed", "column_name", F.expr("kind AS inferred_type"))
         .agg(
             F.expr("count(DISTINCT file_id) AS file_count"),

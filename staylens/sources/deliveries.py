@@ -8,35 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import listed
+from staylens.functions.tab_separated import field_value, raw_fields, records_of
 from staylens.operators.rows import compute_once
 
 RECORDS_PER_CHUNK = 1000
 
-# All repetition is possessive, so a long field needs neither backtracking nor stack.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?(?:[^\t\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:\t{_FIELD})*+)(?:\r?\n|\z)"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-
 
 def split_records(export_files: DataFrame) -> DataFrame:
     """One row per record of each file's ``file_text``, beside the file's other columns.
 
     Adds ``record_number`` (0 for the header), the raw ``record``, its ``fields`` and the file's
-    ``header``. A record ends at a line break outside quotes, and an unclosed quote runs to the
-    end of the file. Empty lines and a leading byte-order mark are skipped. Empty fields are null
-    and nothing is trimmed.
+    ``header``, by the rule in :mod:`staylens.functions.tab_separated`.
     """
-    text = F.regexp_replace("file_text", "\\A\ufeff", "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     # Reading fields costs far more than moving them, so a long file is dealt out in chunks first.
     chunk = f"named_struct('start', i, 'chunk', slice(records, i + 1, {RECORDS_PER_CHUNK}))"
     chunks = f"transform(sequence(0, array_size(records), {RECORDS_PER_CHUNK}), i -> {chunk})"
     exploded = (
-        compute_once(export_files, "records", records)
+        compute_once(export_files, "records", records_of(F.col("file_text")))
         .withColumn("header", _fields(F.get("records", 0)))
         .selectExpr("* EXCEPT (file_text, records)", f"inline({chunks})")
-        .repartition(export_files.sparkSession.sparkContext.defaultParallelism, "file_id", "start")
+        .hint("rebalance", "file_id", "start")
         .selectExpr("* EXCEPT (chunk)", "posexplode(chunk) AS (offset, record)")
         .selectExpr("* EXCEPT (start, offset)", "start + offset AS record_number")
     )
@@ -49,13 +40,4 @@ def field(name: str) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    tabbed = F.concat(F.lit("\t"), record)
-    with_quotes = F.transform(F.regexp_extract_all(tabbed, F.lit(rf"\t({_FIELD})"), 1), _unquote)
-    values = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, "\t"))
-    return F.transform(values, lambda value: F.when(value != "", value))
-
-
-def _unquote(value: Column) -> Column:
-    inside = F.replace(F.regexp_extract(value, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(value, _QUOTED_FIELD, 2)
-    return F.when(value.startswith('"'), F.concat(inside, after)).otherwise(value)
+    return F.transform(raw_fields(record), field_value)

@@ -7,9 +7,19 @@ from pyspark.sql import SparkSession
 
 from staylens.sources.stores import Database
 
+DATABASES_SETTING = "spark.staylens.databases"
 _CONNECTION_LIMITS = ("writers", "readers")
 
 
+def configured_database(spark: SparkSession, name: str) -> Database:
+    """A database of the file that the session names in ``spark.staylens.databases``.
+
+    Without that setting, a single-process session gets a new embedded database for a trial run.
+    """
+    path = spark.conf.get(DATABASES_SETTING, None)
+    return load_databases(spark, path)[name] if path else Database.embedded(spark)
+
+
 def load_databases(spark: SparkSession, path: str) -> dict[str, Database]:
     """One database per top-level key of the file.
 

@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, IntegralType
 
 from staylens.sources.files import require_replaceable
-from staylens.workspace import fresh_folder, is_single_process
+from staylens.workspace import fresh_folder, is_single_process, scratch_space, stored
 
 _LOAD_ATTEMPTS = 3
 
@@ -79,7 +79,7 @@ class Database:
         table because concurrent inserts only slow it down.
         """
         if not is_single_process(spark):
-            raise RuntimeError("executors cannot reach an embedded database; pass a real one")
+            raise RuntimeError("executors need a real database; set spark.staylens.databases")
         path = urlparse(fresh_folder(spark, "database")).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
         return cls(spark, f"jdbc:derby:{path};create=true", writers=1)
@@ -87,26 +87,32 @@ class Database:
     def replace(self, name: str, df: DataFrame) -> None:
         """Load the table, and load it anew if its row count is wrong.
 
-        An executor that is lost just after its commit has its rows inserted a second time.
+        An executor that is lost just after its commit has its rows inserted a second time. Rows
+        that take more than a scan to produce are stored first, so that they are computed once.
         """
-        expected = df.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self._write(name, df)
-            (stored,) = self._read(f"(SELECT COUNT(*) AS total FROM {name}) counted").first()
-            if stored == expected:
-                return
+        with scratch_space(self.spark) as scratch:
+            is_scan = df._jdf.queryExecution().optimizedPlan().children().isEmpty()
+            rows = df if is_scan else stored(df, "rows", scratch)
+            expected = rows.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                self._write(name, rows)
+                (loaded,) = self._read(f"(SELECT COUNT(*) AS total FROM {name}) counted").first()
+                if loaded == expected:
+                    return
         raise RuntimeError(f"{name} never held {expected} rows after {_LOAD_ATTEMPTS} loads")
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """Read over several connections, by ranges of a date or remainders of an integer.
 
-        Ids come in distant clusters, which equal ranges would leave on one connection.
+        Ids come in distant clusters, which equal ranges would leave on one connection. A column of
+        any other type cannot split the table.
         """
         table = self._read(name)
-        if split_by is None:
+        kind = split_by and table.schema[split_by].dataType
+        if not isinstance(kind, IntegralType | DateType):
             return table
         column = f'"{split_by}"'
-        if not isinstance(table.schema[split_by].dataType, DateType):
+        if isinstance(kind, IntegralType):
             remainder = f"COALESCE(ABS(MOD({column}, {self.readers})), 0)"
             return self._read(name, predicates=[f"{remainder} = {i}" for i in range(self.readers)])
         extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) extremes"
@@ -122,7 +128,8 @@ class Database:
         return self._read(name, **ranges)
 
     def _write(self, name: str, df: DataFrame) -> None:
-        writer = df.write.options(numPartitions=self.writers, batchsize=5000)
+        rows = df.repartition(self.writers) if self.writers > 1 else df
+        writer = rows.write.options(numPartitions=self.writers, batchsize=5000)
         writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
 
     def _read(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -40,6 +42,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new folder within the shared one, which is removed at the end of a ``with`` block."""
+    folder = fresh_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Keep all checkpoints and scratch tables of a ``with`` block only until its end.
+
+    This is for a whole job: it redirects every thread of the application.
+    """
+    parent = shared_folder(spark).rpartition("/")[0]
+    with scratch_space(spark) as folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(parent)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from there."""
     shared_folder(df.sparkSession)
@@ -52,12 +80,13 @@ def measured_checkpoint(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[
     return checkpoint(observed), observation.get
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and continue from there.
+def stored(df: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder, or a scratch space, and continue from there.
 
     Unlike a checkpoint, the result has a known size and its readers can skip columns.
     """
-    return _write_and_reread(df, fresh_folder(df.sparkSession, purpose))
+    path = f"{scratch}/{purpose}" if scratch else fresh_folder(df.sparkSession, purpose)
+    return _write_and_reread(df, path)
 
 
 def measured_store(df: DataFrame, purpose: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -38,3 +38,26 @@ def current_nights(calendar: list[dict], updates: list[dict]) -> list[tuple]:
         key = row["listing_id"], row["stay_date"]
         nights[key] = row["available"] == "t", price(row["price"]), row["update_id"]
     return [(*key, *state) for key, state in nights.items() if None not in key]
+
+
+def read_records(text):
+    """The fields of each record of a tab-separated file, read character by character."""
+    text, records, fields, place = (text or "").removeprefix("\ufeff"), [], [], 0
+    while place <= len(text):
+        start, value = place, []
+        if text.startswith('"', place):
+            place += 1
+            while place < len(text) and (text[place] != '"' or text.startswith('""', place)):
+                value.append(text[place])
+                place += 2 if text[place] == '"' else 1
+            place = min(place + 1, len(text))
+        while place < len(text) and not text.startswith(("\t", "\n", "\r\n"), place):
+            value.append(text[place])
+            place += 1
+        fields.append("".join(value) or None)
+        if not text.startswith("\t", place):
+            if len(fields) > 1 or place > start:
+                records.append(fields)
+            fields = []
+        place += 2 if text.startswith("\r\n", place) else 1
+    return records

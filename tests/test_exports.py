@@ -7,9 +7,10 @@ from datetime import date, datetime
 
 import pytest
 
-from staylens.jobs import exports
+from staylens.jobs import exports, inferred
 from staylens.sources.deliveries import split_records
 from staylens.sources.stores import ParquetStore
+from tests.support.by_hand import read_records
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import frame, write_tables
 
@@ -30,28 +31,6 @@ DAMAGED_FILES = [
 ]
 
 
-def read_records(text):
-    text, records, fields, place = (text or "").removeprefix("\ufeff"), [], [], 0
-    while place <= len(text):
-        start, value = place, []
-        if text.startswith('"', place):
-            place += 1
-            while place < len(text) and (text[place] != '"' or text.startswith('""', place)):
-                value.append(text[place])
-                place += 2 if text[place] == '"' else 1
-            place = min(place + 1, len(text))
-        while place < len(text) and not text.startswith(("\t", "\n", "\r\n"), place):
-            value.append(text[place])
-            place += 1
-        fields.append("".join(value) or None)
-        if not text.startswith("\t", place):
-            if len(fields) > 1 or place > start:
-                records.append(fields)
-            fields = []
-        place += 2 if text.startswith("\r\n", place) else 1
-    return records
-
-
 def as_key(text):
     return int(text) if re.fullmatch("[0-9]+", text or "") and int(text) < 2**63 else None
 
@@ -115,7 +94,7 @@ def test_random_texts_are_split_like_the_plain_reader_splits_them(spark):
     )
 
 
-def test_a_long_file_is_spread_over_tasks_and_keeps_its_numbering(spark):
+def test_a_long_file_is_spread_over_tasks_and_keeps_its_numbering(spark, as_if_large):
     text = "\n".join(map(str, range(20_000)))
     records = split_records(frame(spark, "file_id bigint, file_text string", [(1, text)]))
     rows = records.selectExpr("record_number", "fields", "spark_partition_id()").collect()
@@ -176,3 +155,36 @@ def test_types_are_inferred_file_by_file(spark, data_dir):
         exports.export_schema_inference(spark, data_dir),
         [(*column, count, value_counts[column]) for column, count in file_counts.items()],
     )
+
+
+def test_inferred_types_bend_no_key_date_or_price(spark, tmp_path):
+    header = "listing_id\tstay_date\tavailable\tprice"
+    texts = [
+        ("calendar", f"{header}\n17.5\t1970-01-03\tt\t85.00\n{2**53 + 1}\tsoon\tf\t1250.00\textra\n"),
+        ("calendar", "PRICE\tlisting_id\tfloor\n0.5\t1.0E10\t-2\nPRICE\tlisting_id\tfloor\n7\n"),
+        ("listings", "id\tspace\tproperty_type\tsummary\tnote\n1\ta, b\tFlat\tx\n2\t\tFlat\n"),
+        ("Reviews", "id\n1\n"),
+    ]
+    files = [{"file_id": n, "feed": feed, "file_text": text} for n, (feed, text) in enumerate(texts)]
+    folder = write_tables(tmp_path / "in", export_files=files)
+    for _ in range(2):
+        profile = inferred.ingest_inferred_types(spark, folder, ParquetStore(spark, str(tmp_path)))
+    assert_same_rows(
+        profile.withColumn("total", profile.total.cast("bigint")),
+        [
+            ("calendar", "listing_id", "double", "bigint", 4, 1, 2**53 + 1),
+            ("calendar", "stay_date", "string", "date", 4, 1, 2),
+            ("calendar", "available", "string", "boolean", 4, 4, 1),
+            ("calendar", "price", "double", "int", 4, 2, 133_500),
+            ("calendar", "PRICE", "double", "double", 4, 2, None),
+            ("calendar", "floor", "int", "int", 4, 1, -2),
+            ("listings", "id", "int", "bigint", 1, 1, 1),
+            ("listings", "space", "string", "string", 1, 1, 3),
+            ("listings", "property_type", "string", "string", 1, 1, 4),
+            ("listings", "note", "string", "string", 1, 0, 0),
+        ],
+    )
+
+
+def test_without_files_no_column_is_inferred(spark, empty_dir):
+    assert inferred.ingest_inferred_types(spark, empty_dir).collect() == []
