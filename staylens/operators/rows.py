@@ -31,15 +31,19 @@ def collapse_copies(df: DataFrame, key: str = "id") -> DataFrame:
 def repeat_rows(df: DataFrame, times: str = "copies", key: str = "id") -> DataFrame:
     """Each row as often as its positive ``times`` column says, numbered from 0 in ``copy``.
 
-    A much-repeated row is dealt out in chunks first, so no single task writes all its copies.
+    Rows are repeated where they are. Only one with more copies than a chunk is dealt out first,
+    so that no single task writes them all. Its chunks are small until they are expanded, which is
+    why their number of partitions is stated: adaptive execution would merge them again.
     """
-    start = f"_chunk * {COPIES_PER_CHUNK}"
-    end = f"least({start} + {COPIES_PER_CHUNK}, {times})"
-    return (
-        df.selectExpr("*", f"explode(sequence(0, ({times} - 1) DIV {COPIES_PER_CHUNK})) AS _chunk")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, key, "_chunk")
-        .selectExpr("* EXCEPT (_chunk)", f"explode(sequence({start}, {end} - 1)) AS copy")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (
+        df.where(f"{times} > {COPIES_PER_CHUNK}")
+        .selectExpr("*", f"explode(sequence(0L, {times} - 1, {COPIES_PER_CHUNK})) AS _first")
+        .repartition(partitions, key, "_first")
     )
+    rows = df.where(f"{times} <= {COPIES_PER_CHUNK}").selectExpr("*", "0L AS _first").union(chunks)
+    last = f"least(_first + {COPIES_PER_CHUNK}, {times}) - 1"
+    return rows.selectExpr("* EXCEPT (_first)", f"explode(sequence(_first, {last})) AS copy")
 
 
 def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

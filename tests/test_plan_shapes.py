@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from staylens.operators.rows import repeat_rows
 from staylens.plans import occupancy, rankings, responsiveness, reviews, signals, turnover
 from staylens.plans.tables import Tables
-from tests.support.session import physical_plan
+from staylens.sources.deliveries import split_records
+from tests.support.session import physical_plan, session_settings
 
 
 def final_plan(df):
@@ -57,3 +59,18 @@ def test_leaders_are_cut_to_size_before_the_shuffle(spark, small_dir, as_if_larg
     leaders = rankings.street_leaders(candidates, 3)
     assert re.search("WindowGroupLimit.*Partial", final_plan(leaders))
     assert "Window" not in final_plan(rankings.street_winners(candidates))
+
+
+def test_only_much_repeated_rows_are_shuffled_and_as_widely_as_the_session_says(spark):
+    def exchanges(copies):
+        repeated = repeat_rows(spark.range(9).selectExpr("id", f"{copies} AS copies"))
+        return re.findall(r"Exchange hashpartitioning\(.*?(\d+)\)", final_plan(repeated))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        assert exchanges("id + 1") == []
+        assert exchanges("if(id = 0, 5000, 1)") == ["50"]
+
+
+def test_delivered_files_are_dealt_out_by_their_size(spark, small_dir):
+    plan = final_plan(split_records(Tables(spark, small_dir).raw("export_files")))
+    assert "REBALANCE" in plan and "REPARTITION_BY_NUM" not in plan
