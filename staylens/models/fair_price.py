@@ -5,11 +5,12 @@ regression of the logarithm of the price on a listing's traits.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.text import amenity_list
+from staylens.models.hashing import hashed_counts
 from staylens.models.holdout import split_label
 from staylens.operators.rows import cached
 from staylens.plans.tables import Tables
@@ -40,7 +41,7 @@ def estimate_fair_prices(listings: DataFrame) -> DataFrame:
     training = described.where("split = 'train'").selectExpr("*", "ln(price) AS label")
     encoder = Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="has_trait"),
+            hashed_counts("traits", "has_trait"),
             VectorAssembler(inputCols=["has_trait", "log_guests"], outputCol="features"),
         ]
     ).fit(training)

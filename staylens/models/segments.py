@@ -23,6 +23,7 @@ FEATURES = {
 }
 SEGMENTS = 5
 
+_MAX_STEPS = 500
 _MAX_ATTEMPTS = 20
 
 
@@ -69,9 +70,11 @@ def _cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     if measured["rows"] <= k:
         return points.withColumn("cluster", F.struct(*FEATURES))
     training = with_vectors(fixed_layout(distinct, list(FEATURES), measured["rows"]))
-    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=500)
+    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=_MAX_STEPS)
     for attempt in range(_MAX_ATTEMPTS):
         model = kmeans.setParams(initSteps=2 + attempt, seed=seed + attempt).fit(training)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise RuntimeError(f"k-means did not settle in {_MAX_STEPS} steps")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(with_vectors(points)).drop("features")
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")

@@ -1,16 +1,17 @@
 """Sentiment learned from hand-labelled reviews: a classifier, and a lexicon for rentals."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import double, listed
 from staylens.functions.text import NEGATORS, tokenize
+from staylens.models.hashing import hashed_counts
 from staylens.models.holdout import IS_HELD_OUT, split_label
-from staylens.operators.rows import cached, compute_once, fill_cores
+from staylens.operators.rows import compute_once, fill_cores
 from staylens.operators.sentiment import SENTIMENTS, token_sign
 from staylens.plans.reviews import labelled_reviews
 from staylens.plans.tables import Tables
@@ -19,6 +20,9 @@ from staylens.workspace import checkpoint, fresh_folder, measured_checkpoint
 
 MIN_REVIEWS_PER_WORD = 5
 
+# The classifier's ridge penalty, as a number of reviews that show no effect of any term.
+RIDGE_REVIEWS = 3
+
 # A learned weight is shrunk as if the word also occurred in this many reviews that say nothing.
 WEIGHT_SHRINKAGE = 10
 
@@ -30,7 +34,7 @@ _TERM = r"[\p{L}&&[^\x{3040}-\x{9fff}]]++(?:\x27\p{L}++)?|[\p{L}\p{So}]|[:;]-?[(
 # Group 1 is the up to three words after a negator, which become terms of their own.
 _NEGATED = rf"(?=n)(?:\b(?:{'|'.join(NEGATORS)})|n\x27t)((?:\h++\p{{L}}++){{1,3}})"
 
-# Every text has the empty term, so that even an empty text has a vocabulary to be counted in.
+# Every text has the empty term, so that even an empty text has a vector to be counted in.
 _TERMS_STATEMENT = f"""
     SELECT * EXCEPT (plain, negated), concat(
         array(''),
@@ -43,10 +47,11 @@ _TERMS_STATEMENT = f"""
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """A naive Bayes model from ``comments`` to ``hand_label``, text preparation included.
+    """A logistic regression from ``comments`` to ``hand_label``, text preparation included.
 
-    It is fitted by counting, in two passes at any size, and the same rows give the same model.
-    One empty text per label is added as a prior, so every label keeps a chance.
+    It is fitted by likelihood, so its confidence is close to its accuracy. Reviews weigh by the
+    inverse square root of their label's share, or the rare labels would seldom be predicted. One
+    empty text per label is added as a prior, so every label keeps a chance.
     """
     priors = training.sparkSession.sql(f"SELECT '' AS comments, explode({_LABELS}) AS hand_label")
     examples = (
@@ -55,19 +60,22 @@ def fit_classifier(training: DataFrame) -> PipelineModel:
         .selectExpr("comments", f"double(array_position({_LABELS}, hand_label) - 1) AS label")
     )
     terms = SQLTransformer(statement=_TERMS_STATEMENT)
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=len(SENTIMENTS), binary=True
+    prepared, sizes = measured_checkpoint(
+        terms.transform(examples).drop("comments"),
+        **{name: f"count_if(label = {label})" for label, name in enumerate(SENTIMENTS)},
+    )
+    rows = sum(sizes.values())
+    weight = F.lit([(rows / sizes[name]) ** 0.5 for name in SENTIMENTS])[F.expr("int(label)")]
+    regression = LogisticRegression(
+        regParam=RIDGE_REVIEWS / rows, standardization=False, tol=1e-3, weightCol="weight"
     )
-    with cached(terms.transform(examples).drop("comments")) as prepared:
-        fitted = Pipeline(stages=[counter, NaiveBayes()]).fit(prepared)
+    stages = [*hashed_counts("terms", "features").getStages(), regression]
+    fitted = Pipeline(stages=stages).fit(prepared.withColumn("weight", weight))
     return PipelineModel([terms, *fitted.stages])
 
 
 def classify(texts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``predicted`` label of non-null ``comments`` and its probability, ``confidence``.
-
-    As usual for naive Bayes, the probability runs high: rank by it, but do not take it as is.
-    """
+    """Add the ``predicted`` label of non-null ``comments`` and its probability, ``confidence``."""
     likeliest = "int(array_position(chances, array_max(chances)))"
     scored = compute_once(model.transform(texts), "chances", vector_to_array("probability"))
     return scored.selectExpr(
@@ -129,7 +137,7 @@ def sentiment_classifier(
     tables = Tables(spark, data_dir)
     labels = tables.raw("review_labels").where(f"sentiment IN {listed(SENTIMENTS)}")
     model = fit_classifier(labelled_reviews(tables.reviews, labels).where(f"NOT {IS_HELD_OUT}"))
-    model.save(model_path or fresh_folder(spark, "sentiment-model"))
+    model.write().overwrite().save(model_path or fresh_folder(spark, "sentiment-model"))
     texts = fill_cores(tables.reviews.where("comments IS NOT NULL").select("id", "comments"))
     split = split_label("review_id IS NOT NULL", otherwise="unlabelled")
     return (

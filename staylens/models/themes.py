@@ -1,38 +1,57 @@
-"""Recurring themes in review text, found without a term list, and how guests feel about them."""
+"""Recurring themes in review text, found without a term list, and how guests feel about them.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+A theme is a cluster of words that keep the same company within sentences: "mattress" and "duvet"
+rarely meet, but both are called soft or lumpy. Each word is described by its positive pointwise
+mutual information with its neighbours, and k-means groups these descriptions by cosine (Turney and
+Pantel, "From Frequency to Meaning", JAIR 37, 2010). Every word of every review is counted.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staylens.functions.sql_text import double
+from staylens.functions.sql_text import listed
 from staylens.functions.text import NEGATORS
 from staylens.operators.graded_sentiment import DEGREE_WORDS
-from staylens.operators.rows import fixed_layout, no_rows
+from staylens.operators.ordering import top_per_group
+from staylens.operators.rows import compute_once, fixed_layout, no_rows
 from staylens.operators.sentiment import Lexicon, score_texts
+from staylens.operators.statistics import with_overall
+from staylens.operators.words import WordTable
 from staylens.plans.tables import Tables
-from staylens.workspace import measured_checkpoint
+from staylens.workspace import checkpoint, measured_store, stored
 
 THEMES = 16
 TERMS_PER_THEME = 8
+FITS = 3
+NO_THEME = "(no theme)"
+
+# Neighbours are subject words this close in a sentence. They are hashed into a fixed number of
+# buckets, so that no description grows with the vocabulary.
+NEIGHBOUR_REACH = 3
+NEIGHBOUR_BUCKETS = 1 << 14
+
+# Two words keep company if they meet this many standard deviations more often than by chance.
+MIN_SURPRISE = 2
 
-# The model is this many numbers per theme, whatever the number of reviews.
-VOCABULARY_SIZE = 20_000
-MIN_REVIEWS_PER_TERM = 5
+# A word that is capitalised in more than this share of its uses is taken for a name.
+NAME_SHARE = 0.8
 
-# The fit learns from random batches that add up to one pass, or more if the table is small.
-# Every review with a word of the vocabulary is then assigned to a theme.
-FIT_STEPS = 20
-MIN_REVIEWS_PER_STEP = 1000
+# Words that say when or how often, not what about.
+CALENDAR_WORDS = """
+    monday tuesday wednesday thursday friday saturday sunday january february march april may june
+    july august september october november december spring summer autumn winter minute minutes hour
+    hours day days night nights week weeks weekend month months year years morning afternoon evening
+    yesterday today tomorrow time times every first last next one two three four five six seven
+""".split()
 
-# Three or more letters of any script, but not the first part of a word such as "wasn't".
-_SUBJECT_WORD = r"\p{L}{3,}+(?!['’]t)"
+_SENTENCE = r"[^.!?\n。！？]+"
 
-_SCHEMA = (
-    "theme int, top_terms string, review_count bigint, review_share double, "
-    "mean_polarity double, positive_rate double, negative_rate double, polarity_lift double"
-)
+# A Chinese or Japanese character, or three or more other letters that do not go on as in "wasn't".
+_SUBJECT_WORD = r"[\p{L}&&[^\x{3040}-\x{9fff}]]{3,}+(?!['’]t)|\p{IsHan}"
 
 
 def discover_themes(
@@ -40,65 +59,109 @@ def discover_themes(
 ) -> DataFrame:
     """One row per theme: its top terms, and the number and sentiment of the reviews that it leads.
 
-    Themes come from latent Dirichlet allocation on the subject words of each review. Opinion
-    words are left out of it, or themes would merely restate the sentiment that they are compared
-    with. ``polarity_lift`` is a theme's mean polarity less that of all reviews with a theme.
+    Names, calendar words and opinion words belong to no theme; the last would merely restate the
+    sentiment that the themes are compared with. Every distinct review with a comment counts once,
+    under the theme that it has most words of, or under theme 0 if it has none.
+    ``polarity_lift`` is a theme's mean polarity less that of all these reviews.
     """
-    subjects, measured = measured_checkpoint(_subject_words(reviews, lexicon), rows="count(*)")
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_REVIEWS_PER_TERM,
-    ).fit(subjects)
-    if not counter.vocabulary:
-        return no_rows(reviews.sparkSession, _SCHEMA)
-    documents, overall = measured_checkpoint(
-        counter.transform(fixed_layout(subjects, ["id"], measured["rows"]))
-        .where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-        .select("features", "polarity"),
-        reviews="count(*)",
-        polarity="avg(polarity)",
+    texts = stored(reviews.where("comments IS NOT NULL").select("id", "comments").distinct(), "texts")
+    terms = _cluster_terms(_describe_terms(texts, lexicon), themes, seed)
+    votes = f"transform(sequence(1, {themes}), theme -> size(array_remove(hits.value, theme)))"
+    leading = f"transform(array({votes}), others -> array_position(others, array_min(others)))[0]"
+    themed = WordTable(terms, "term", "theme").evaluate(
+        score_texts(texts, "comments", lexicon),
+        "theme",
+        _subject_words(F.lower("comments")),
+        f"if(size(hits) = 0, 0, int({leading}))",
+    )
+    per_theme = themed.groupBy("theme").agg(
+        F.expr("count(*) AS review_count"),
+        F.expr("avg(polarity) AS mean_polarity"),
+        F.expr("avg(int(polarity > 0)) AS positive_rate"),
+        F.expr("avg(int(polarity < 0)) AS negative_rate"),
+    )
+    named = stored(per_theme.join(_name_themes(terms), "theme", "left"), "themes")
+    totals = {"reviews": "sum(review_count)", "polarity": "sum(review_count * mean_polarity)"}
+    return with_overall(named, **totals).selectExpr(
+        "theme",
+        f"coalesce(top_terms, '{NO_THEME}') AS top_terms",
+        "review_count",
+        "review_count / overall.reviews AS review_share",
+        "mean_polarity",
+        "positive_rate",
+        "negative_rate",
+        "mean_polarity - overall.polarity / overall.reviews AS polarity_lift",
     )
-    share = min(1.0, max(1 / FIT_STEPS, MIN_REVIEWS_PER_STEP / overall["reviews"]))
-    lda = LDA(k=themes, maxIter=FIT_STEPS, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    model = lda.fit(documents)
-    vocabulary = counter.vocabulary
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(TERMS_PER_THEME).collect())
-    ]
+
+
+def _subject_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_SUBJECT_WORD), 0)
+
+
+def _count_neighbours(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``term`` has a neighbour in each ``bucket``, and is ``capitalised``."""
+    degree_words = [word for words in DEGREE_WORDS.values() for word in words]
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    filler = listed([*stop_words, *degree_words, *NEGATORS, *CALENDAR_WORDS])
+    steps = [step for step in range(-NEIGHBOUR_REACH, NEIGHBOUR_REACH + 1) if step]
+    sentences = texts.select(F.explode(F.regexp_extract_all("comments", F.lit(_SENTENCE), 0)))
+    sentences = sentences.select(_subject_words(F.col("col")).alias("all"))
     return (
-        model.transform(documents)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .groupBy(F.expr("int(array_position(mix, array_max(mix))) AS theme"))
-        .agg(
-            F.expr("count(*) AS review_count"),
-            F.expr(f"count(*) / {overall['reviews']} AS review_share"),
-            F.expr("avg(polarity) AS mean_polarity"),
-            F.expr("avg(int(polarity > 0)) AS positive_rate"),
-            F.expr("avg(int(polarity < 0)) AS negative_rate"),
-            F.expr(f"avg(polarity) - {double(overall['polarity'])} AS polarity_lift"),
+        compute_once(sentences, "words", F.expr(f"filter(all, w -> lower(w) NOT IN {filler})"))
+        .selectExpr("words", "posexplode(words) AS (place, word)")
+        .withColumn("step", F.explode(F.lit(steps)))
+        .where("place + step BETWEEN 0 AND size(words) - 1")
+        .groupBy(
+            F.expr("lower(word) AS term"),
+            F.expr(f"pmod(hash(lower(words[place + step])), {NEIGHBOUR_BUCKETS}) AS bucket"),
         )
-        .withColumn("top_terms", F.element_at(F.lit(names), F.col("theme")))
-        .selectExpr("theme", "top_terms", "* EXCEPT (theme, top_terms)")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(word <> lower(word)) AS capitalised"))
     )
 
 
-def _subject_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each distinct review's polarity, and its distinct words other than opinions and filler."""
-    texts = reviews.where("comments IS NOT NULL").select("id", "comments").distinct()
-    tokens = F.regexp_extract_all(F.lower("comments"), F.lit(_SUBJECT_WORD), 0)
-    other_than_opinions = "array_except(tokens, transform(hits, hit -> tokens[hit.position]))"
-    words = lexicon.evaluate(
-        score_texts(texts, "comments", lexicon), "words", tokens, other_than_opinions
+def _describe_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each possible ``term`` of a theme, with its ``features`` and the ``strength`` of its ties."""
+    pairs, measured = measured_store(_count_neighbours(texts), "pairs", n="coalesce(sum(n), 1)")
+    shares = pairs.groupBy("bucket").agg(F.expr(f"sum(n) / {measured['n']} AS share"))
+    described = (
+        pairs.join(F.broadcast(shares), "bucket")
+        .selectExpr("*", *(f"sum({c}) OVER (PARTITION BY term) all_{c}" for c in ("n", "capitalised")))
+        .selectExpr("*", "all_n * share AS by_chance", "ln((n + 1) / (by_chance + 1)) AS tie")
+        .where(f"all_capitalised <= {NAME_SHARE} * all_n")
+        .where(f"n - by_chance > {MIN_SURPRISE} * sqrt(by_chance + 1)")
+        .groupBy("term")
+        .agg(
+            F.expr("sort_array(collect_list(struct(bucket, tie))) AS ties"),
+            F.expr("round(sum(sqrt(n) * tie), 6) AS strength"),
+        )
     )
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"
+    # JSON is the one way to make a sparse vector without leaving the JVM.
+    sparse = f"struct(0 AS type, {NEIGHBOUR_BUCKETS} AS size, ties.bucket indices, ties.tie values)"
+    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType().add("v", VectorUDT()))
+    return (
+        lexicon.evaluate(described, "is_opinion", F.array("term"), "size(hits) > 0")
+        .where("NOT is_opinion AND strength > 0")
+        .select("term", "strength", parsed["v"].alias("features"))
     )
-    filler = [word for words in DEGREE_WORDS.values() for word in words] + list(NEGATORS)
-    remover.setStopWords(remover.getStopWords() + filler)
-    return remover.transform(words).select("id", "polarity", "terms")
+
+
+def _cluster_terms(terms: DataFrame, themes: int, seed: int) -> DataFrame:
+    """``term``, ``strength`` and a ``theme`` from 1. The best of a few k-means fits counts."""
+    terms, measured = measured_store(terms, "terms", rows="count(*)")
+    if not measured["rows"]:
+        return no_rows(terms.sparkSession, "term string, strength double, theme int")
+    training = checkpoint(fixed_layout(terms, ["term"], measured["rows"]))
+    kmeans = KMeans(k=themes, distanceMeasure="cosine", weightCol="strength", initSteps=3)
+    fits = (kmeans.setSeed(seed + attempt).fit(training) for attempt in range(FITS))
+    model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
+    clustered = model.transform(terms).selectExpr("term", "strength", "prediction + 1 AS theme")
+    return stored(clustered, "theme-terms")
+
+
+def _name_themes(terms: DataFrame) -> DataFrame:
+    top = top_per_group(terms, ["theme"], ["strength DESC", "term"], TERMS_PER_THEME)
+    names = "array_join(sort_array(collect_list(struct(position, term))).term, ', ') AS top_terms"
+    return top.groupBy("theme").agg(F.expr(names))
 
 
 def review_themes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The rules follow the usual design of lexicon-based analysers (Taboada et al., Computational
 Linguistics 37(2), 2011): degree words scale an opinion, negation reverses and weakens it, and
-emphasis strengthens it. Every rule looks a fixed distance from its word, so the cost is linear in
-the length of the text.
+emphasis strengthens it. Sentences are marked once, and every other rule looks a fixed distance from
+its word, so the cost is linear in the length of the text.
 """
 
 import re
@@ -38,10 +38,9 @@ CLAUSE_ENDS = (*SENTENCE_ENDS, ",", ";", ":", "and", "but", "although", "however
 # An opinion word loses its meaning in these phrases, and so does a negator.
 NEUTRAL_PHRASES = ("kind of", "not only", "not just")
 
-# Reaches are counted in tokens.
+# The reach is counted in tokens.
 NEGATION_REACH = 4
 NEGATION_FACTOR = -0.75
-EXCLAMATION_REACH = 30
 EXCLAMATION_FACTOR = 1.25
 
 _FACES = [face for faces in EMOTICONS.values() for face in faces]
@@ -59,7 +58,7 @@ def grade_texts(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
 
     Polarity is the mean of the text's opinions, which are its lexicon words and its emoticons.
     A word is scaled by up to two degree words before it, reversed by a negator a few words
-    earlier in the same clause, and strengthened if its sentence soon ends in an exclamation mark.
+    earlier in the same clause, and strengthened if its sentence ends in an exclamation mark.
     Under negation degree works the other way: "not very good" is milder than "not good".
     """
     plain = F.lower(F.replace(text, F.lit("’"), F.lit("'")))
@@ -70,6 +69,7 @@ def grade_texts(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
         f"concat(transform({words}, hit -> {_word_opinion('hit.position', 'hit.value')}), "
         f"transform({faces}, face -> {_look_up('face', EMOTICONS, 0)}))"
     )
+    opinions = f"transform(array({_exclaimed_tokens()}), exclaimed -> {opinions})[0]"
     mean = "aggregate(opinions, 0D, (total, x) -> total + x) / greatest(size(opinions), 1)"
     return (
         lexicon.evaluate(df, "opinions", tokens, opinions)
@@ -86,7 +86,7 @@ def _word_opinion(position: str, weight: str) -> str:
     near, far = (_look_up(f"get(tokens, {position} - {step})", DEGREE_WORDS, 1) for step in (1, 2))
     degree = f"if({near} = 1, 1D, {near} * {far})"
     shift = f"if({_is_negated(position)}, {NEGATION_FACTOR}D / greatest({degree}, 1), {degree})"
-    emphasis = f"if({_is_exclaimed(position)}, {EXCLAMATION_FACTOR}D, 1D)"
+    emphasis = f"if(get(exclaimed, {position}), {EXCLAMATION_FACTOR}D, 1D)"
     return f"greatest(-1D, least(1D, {weight} / 100 * {shift} * {emphasis}))"
 
 
@@ -101,10 +101,13 @@ def _is_negated(position: str) -> str:
     return f"CASE {' '.join(steps)} ELSE false END"
 
 
-def _is_exclaimed(position: str) -> str:
-    ahead = f"slice(tokens, {position} + 2, {EXCLAMATION_REACH})"
-    next_mark = f"get(filter({ahead}, mark -> mark IN {listed(SENTENCE_ENDS)}), 0)"
-    return f"array_contains({ahead}, '!') AND {next_mark} = '!'"
+def _exclaimed_tokens() -> str:
+    """SQL for whether each token's sentence ends in "!"; it stops at the last sentence end."""
+    places = f"transform(tokens, (mark, i) -> if(mark IN {listed(SENTENCE_ENDS)}, i, -1))"
+    sentence = "array_repeat(tokens[end] = '!', end - coalesce(get(ends, n - 1), -1))"
+    marks = f"ends -> flatten(transform(ends, (end, n) -> {sentence}))"
+    marked = f"transform(array(array_remove({places}, -1)), {marks})[0]"
+    return f"if(array_contains(tokens, '!'), {marked}, NULL)"
 
 
 def _starts_neutral_phrase(position: str) -> str:

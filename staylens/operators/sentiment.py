@@ -1,8 +1,9 @@
 """Lexicon-based sentiment, computed entirely with Spark's own expressions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.opinion_words import OPINION_WORDS
 from staylens.functions.text import is_negator, tokenize
 from staylens.operators.rows import fill_cores
 from staylens.operators.words import MAX_INLINE_WORDS, WordTable
@@ -16,6 +17,17 @@ class Lexicon(WordTable):
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         super().__init__(table, "word", "weight", max_inline_words)
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> "Lexicon":
+        """The library's own general English opinion words."""
+        return cls(default_opinion_words(spark))
+
+
+def default_opinion_words(spark: SparkSession) -> DataFrame:
+    """The ``word`` and ``weight`` table behind :meth:`Lexicon.default`."""
+    rows = [(word, weight) for weight, words in OPINION_WORDS.items() for word in words.split()]
+    return spark.sql(f"FROM VALUES {', '.join(map(str, rows))} AS words(word, weight)")
+
 
 def token_sign(position: str) -> str:
     """SQL for -1 if the token at a position of ``tokens`` directly follows a negator, else 1."""

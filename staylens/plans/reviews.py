@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.text import split_sentences, tokenize
 from staylens.operators.graded_sentiment import grade_texts
+from staylens.operators.joins import maybe_among
 from staylens.operators.rows import fill_cores
 from staylens.operators.sentiment import (
     Lexicon,
@@ -43,13 +44,14 @@ def sentiment_by_topic(reviews: DataFrame, words: WordTable) -> DataFrame:
     return (
         words.evaluate(sentences, "said", tokenize("sentence"), reading)
         .selectExpr("id", "listing_id", "number", "said.score", "explode(said.topics) AS topic")
-        .distinct()
+        .groupBy("id", "listing_id", "topic")
+        .agg(F.expr("collect_set(struct(number, score)).score AS scores"))
         .groupBy("listing_id", "topic")
         .agg(
-            F.expr("count(*) AS mention_count"),
-            F.expr("count_if(score > 0) AS positive_count"),
-            F.expr("count_if(score < 0) AS negative_count"),
-            F.expr("count(DISTINCT id) AS review_count"),
+            F.expr("sum(size(scores)) AS mention_count"),
+            F.expr("sum(size(filter(scores, score -> score > 0))) AS positive_count"),
+            F.expr("sum(size(filter(scores, score -> score < 0))) AS negative_count"),
+            F.expr("count(*) AS review_count"),
         )
     )
 
@@ -79,10 +81,13 @@ def sentiment_trend(reviews: DataFrame, lexicon: Lexicon, months: int = 12) -> D
 
 
 def labelled_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``id``, ``comments`` and ``hand_label`` of each distinct review with a comment."""
+    """The ``id``, ``comments`` and ``hand_label`` of each distinct review with a comment.
+
+    A bitmap of the labelled ids, of a fixed size, drops most other reviews before the shuffle.
+    """
     hand_labels = labels.selectExpr("review_id AS id", "sentiment AS hand_label")
     texts = reviews.where("comments IS NOT NULL").select("id", "comments")
-    return texts.dropDuplicates(["id"]).join(hand_labels, "id")
+    return maybe_among(texts, hand_labels, "id").dropDuplicates(["id"]).join(hand_labels, "id")
 
 
 def label_agreement(reviews: DataFrame, labels: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -108,7 +113,7 @@ def complaint_phrases(
     """The three-word phrases around opinion words that recur most in negative reviews.
 
     A phrase is reported if it makes up ``min_share`` of all such phrases. The counts are exact:
-    there are at most three phrases per opinion word, and each task counts its own first.
+    negative reviews are shuffled once to drop their copies, and each task then counts its phrases.
     """
     starts = "array_distinct(flatten(transform(hits.position, p -> array(p - 2, p - 1, p))))"
     inside = f"filter({starts}, start -> start BETWEEN 0 AND size(tokens) - 3)"
@@ -116,8 +121,10 @@ def complaint_phrases(
     phrases = f"CASE WHEN {score_formula()} < 0 THEN transform({inside}, start -> {phrase}) END"
     counts, measured = measured_checkpoint(
         lexicon.evaluate(fill_cores(reviews), "phrases", tokenize("comments"), phrases)
-        .selectExpr("id", "posexplode(phrases) AS (number, phrase)")
-        .distinct()
+        .where("size(phrases) > 0")
+        .select("id", "phrases")
+        .dropDuplicates(["id"])
+        .selectExpr("explode(phrases) AS phrase")
         .groupBy("phrase")
         .agg(F.expr("count(*) AS phrase_count")),
         total="coalesce(sum(phrase_count), 0)",
@@ -133,6 +140,14 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "listing_id", "polarity", "sentiment")
 
 
+def sentiment_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's sentiment by the library's own opinion words, beside any hand label."""
+    tables = Tables(spark, data_dir)
+    scored = score_reviews(tables.reviews, Lexicon.default(spark))
+    labels = tables.optional("review_labels").selectExpr("review_id AS id", "sentiment AS hand_label")
+    return scored.select("id", "listing_id", "polarity", "sentiment").join(labels, "id", "left")
+
+
 def review_polarity_graded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's polarity, heeding intensifiers, distant negation, emphasis and emoticons."""
     tables = Tables(spark, data_dir)
@@ -143,7 +158,7 @@ def review_polarity_graded(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What guests praise or fault at each listing, by topic."""
     tables = Tables(spark, data_dir)
-    words = opinion_and_topic_words(tables.raw("lexicon"), tables.raw("topic_terms"))
+    words = opinion_and_topic_words(tables.opinion_words, tables.raw("topic_terms"))
     return sentiment_by_topic(tables.reviews, words)
 
 

@@ -6,7 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.cleaning import clean_calendar, parse_listings
-from staylens.operators.sentiment import Lexicon
+from staylens.operators.rows import no_rows
+from staylens.operators.sentiment import Lexicon, default_opinion_words
+from staylens.sources import files
 from staylens.sources.schemas import ddl
 
 
@@ -25,6 +27,14 @@ class Tables:
         """A table as it was scraped."""
         return self.spark.read.schema(ddl(name)).parquet(f"{self.folder}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def optional(self, name: str) -> DataFrame:
+        """A table as it was scraped, or an empty one if the folder lacks it."""
+        return self.raw(name) if self.has(name) else no_rows(self.spark, ddl(name))
+
     @cached_property
     def raw_listings(self) -> DataFrame:
         return self.raw("listings")
@@ -41,6 +51,11 @@ class Tables:
     def reviews(self) -> DataFrame:
         return self.raw("reviews")
 
+    @cached_property
+    def opinion_words(self) -> DataFrame:
+        """The folder's ``lexicon`` table, or the library's own words if it has none."""
+        return self.raw("lexicon") if self.has("lexicon") else default_opinion_words(self.spark)
+
     @cached_property
     def lexicon(self) -> Lexicon:
-        return Lexicon(self.raw("lexicon"))
+        return Lexicon(self.opinion_words)

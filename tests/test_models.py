@@ -126,6 +126,15 @@ class TestClassifier:
         again = sentiment.classify(shouted.dropna().distinct(), saved)
         assert_same_rows(again.drop("comments"), [(row.id, *row[2:]) for row in rows])
 
+    @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+    def test_confidence_is_close_to_held_out_accuracy(self, spark, request, folder, tmp_path_factory):
+        data_dir, shared_path = request.getfixturevalue(folder), tmp_path_factory.getbasetemp()
+        predictions = sentiment.sentiment_classifier(spark, data_dir, f"{shared_path}/one-model")
+        rows = predictions.where("split = 'test'").collect()
+        hand = {key: label for key, _, label in sql_rows(data_dir, _LABELLED)}
+        accuracy = np.mean([row.predicted == hand[row.id] for row in rows])
+        assert np.mean([row.confidence for row in rows]) == pytest.approx(accuracy, abs=0.05)
+
     def test_negation_and_other_scripts_are_learned(self, spark):
         texts = {
             "clean room": "positive",
@@ -284,18 +293,23 @@ class TestThemes:
             "dirty": ["shower", "towel", "drain", "mirror", "tiles", "soap", "sink", "mould"],
             "great": ["beach", "harbour", "sunset", "ferry", "dunes", "pier", "coast", "waves"],
         }
+        filler = ["On Monday, Anna and", "Every Friday Boris and", "Clara and, on sunday,"]
         texts = [
-            f"The {' and the '.join(rng.sample(words, 4))} were {opinion}."
+            f"{rng.choice(filler)} the {' and the '.join(rng.sample(words, 4))} were {opinion}."
             for opinion, words in planted.items()
             for _ in range(300)
         ]
         rows = [{"id": n, "comments": text} for n, text in enumerate([*texts, None, "", "the"])]
         lexicon = Lexicon(frame(spark, ddl("lexicon"), lexicon_rows()))
         reviews = frame(spark, ddl("reviews"), rows + rows[:50])
-        found = themes.discover_themes(reviews, lexicon, themes=2).sort("mean_polarity").collect()
+        result = themes.discover_themes(reviews, lexicon, themes=2)
+        assert_same_rows(result.where("theme = 0").select("review_count"), [(2,)])
+        found = result.where("theme > 0").sort("mean_polarity").collect()
         assert [set(row.top_terms.split(", ")) for row in found] == list(map(set, planted.values()))
         assert [(row.review_count, row.positive_rate) for row in found] == [(300, 0.0), (300, 1.0)]
-        assert [row.polarity_lift for row in found] == pytest.approx([-0.75, 0.75])
+        assert [row.polarity_lift for row in found] == pytest.approx(
+            [-0.7 - 30 / 602, 0.8 - 30 / 602]
+        )
 
     def test_themes_do_not_depend_on_row_order(self, spark, odd_dir):
         tables = Tables(spark, odd_dir)
@@ -309,4 +323,5 @@ class TestThemes:
         rows = themes.review_themes(spark, any_dir).collect()
         assert bool(rows) == bool(sql_rows(any_dir, "SELECT 1 FROM reviews LIMIT 1"))
         assert all(row.top_terms and row.positive_rate + row.negative_rate <= 1 for row in rows)
-        assert len({row.theme for row in rows}) == len(rows) <= themes.THEMES
+        assert len({row.theme for row in rows}) == len(rows) <= themes.THEMES + 1
+        assert sum(row.review_count for row in rows) == len(sql_rows(any_dir, _LABELLED))

@@ -7,7 +7,7 @@ from staylens.operators.sentiment import Lexicon, score_reviews, score_texts
 from staylens.plans import reviews, reviews_sql
 from staylens.plans.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.support.tables import LEXICON, frame
+from tests.support.tables import LEXICON, frame, write_table
 
 
 @pytest.fixture(scope="module")
@@ -76,8 +76,8 @@ def test_negation_reaches_across_words_but_not_across_clauses(grade):
 
 
 def test_an_exclamation_mark_strengthens_its_own_sentence(grade):
-    texts = ["good bed!", "bad bed!", "good bed. See you!"]
-    assert grade(*texts) == pytest.approx([0.75, -0.75, 0.6])
+    texts = ["good bed!", "bad bed!", "good bed. See you!", "Hi! good", f"Hi. good{' bed' * 100}!"]
+    assert grade(*texts) == pytest.approx([0.75, -0.75, 0.6, 0.6, 0.75])
 
 
 def test_emoticons_are_opinions_of_their_own(grade):
@@ -93,3 +93,20 @@ def test_grading_agrees_with_hand_labels_better_than_plain_scoring(spark, medium
         return sum(hand.get(row.id, "") == row.sentiment for row in rows)
 
     assert agreements(reviews.review_polarity_graded) > agreements(reviews.review_sentiment)
+
+
+def test_the_default_words_recall_hand_labels(spark, medium_dir):
+    labelled = reviews.sentiment_without_lexicon(spark, medium_dir)
+    assert labelled.count() == Tables(spark, medium_dir).reviews.count()
+    hits = labelled.distinct().selectExpr("hand_label", "int(sentiment = hand_label) AS hit")
+    recall = dict(hits.dropna().groupBy("hand_label").avg("hit").collect())
+    assert recall["positive"] >= 0.65 and recall["negative"] >= 0.5 and recall["neutral"] >= 0.5
+
+
+def test_a_folder_without_a_lexicon_or_labels_gets_the_default_words(spark, tmp_path):
+    texts = {"GOOD": "positive", "bad": "negative", "not good": "negative", " ": "neutral", None: None}
+    rows = [{"id": n, "comments": text} for n, text in enumerate(texts)]
+    write_table(tmp_path / "reviews.parquet", "reviews", rows)
+    for report in (reviews.sentiment_without_lexicon, reviews.review_sentiment):
+        labels = report(spark, str(tmp_path)).select("id", "sentiment")
+        assert_same_rows(labels, enumerate(texts.values()))
