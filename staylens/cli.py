@@ -2,22 +2,28 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
 from staylens.catalog import find_reports
 from staylens.jobs.archive import ReviewArchive
+from staylens.jobs.incremental import IncrementalRefresh
 from staylens.jobs.ingest import DEFAULT_MAX_FILES
 from staylens.jobs.refresh import refresh
+from staylens.jobs.reports import stored_reports
+from staylens.jobs.results import REVIEW_METRICS, MetricTables
 from staylens.jobs.upserts import CalendarTable, ListingsTable
+from staylens.operators.sentiment import Lexicon
 from staylens.plans.tables import Tables
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
 from staylens.sources.schemas import ddl
-from staylens.sources.settings import load_databases
-from staylens.sources.stores import ParquetStore
+from staylens.sources.settings import DATABASES_SETTING, load_databases
+from staylens.sources.stores import ParquetStore, TableStore
 from staylens.streaming.bookings import BookedDaysStream, TurnoverStream
+from staylens.streaming.exports import ExportMergeStream
 from staylens.streaming.hosts import ResponseScoresStream
 from staylens.streaming.job import read_inbox
 from staylens.streaming.reviews import (
@@ -26,6 +32,7 @@ from staylens.streaming.reviews import (
     StreetLeadersStream,
     WeeklySentimentStream,
 )
+from staylens.workspace import released_afterwards
 
 # Each stored table's class, the table that it starts from and the updates that it takes.
 MERGES = {
@@ -42,6 +49,7 @@ STREAMS = {
     "weekly_sentiment": (WeeklySentimentStream, ("raw_listings", "lexicon")),
     "street_leaders": (StreetLeadersStream, ("listings", "calendar", "lexicon")),
     "complaint_bursts": (ComplaintBurstsStream, ("lexicon",)),
+    "export_merge": (ExportMergeStream, ("raw_listings", "calendar", "reviews")),
 }
 
 
@@ -55,35 +63,72 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("staylens").getOrCreate()
 
 
+def _batch_job(run: Callable[[SparkSession, argparse.Namespace], None]) -> Callable:
+    """Give a command a session, and release its intermediate results when it ends."""
+
+    @wraps(run)
+    def command(args: argparse.Namespace) -> None:
+        with released_afterwards(spark := _session()):
+            run(spark, args)
+
+    return command
+
+
+def _layer(spark: SparkSession, args: argparse.Namespace, name: str) -> TableStore:
+    """A configured database, or else a Parquet folder in the output."""
+    path = args.databases or spark.conf.get(DATABASES_SETTING, None)
+    return load_databases(spark, path)[name] if path else ParquetStore(spark, f"{args.output}/{name}")
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the reports."""
     for name, report in sorted(find_reports().items()):
         print(f"{name:34}{inspect.getdoc(report).splitlines()[0]}")
 
 
-def _refresh(args: argparse.Namespace) -> None:
+@_batch_job
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the cleaned folders, staging tables and result tables from the raw files."""
-    spark = _session()
-    if args.databases:
-        stores = load_databases(spark, args.databases)
-    else:
-        layers = ("staging", "results")
-        stores = {layer: ParquetStore(spark, f"{args.output}/{layer}") for layer in layers}
     figures = refresh(
         spark,
         args.raw,
         args.output,
-        stores["staging"],
-        stores["results"],
+        _layer(spark, args, "staging"),
+        _layer(spark, args, "results"),
         max_files=args.max_files or None,
         infer_types=args.infer_types,
+        review_metric=args.review_metric,
+        lexicon=args.lexicon and Lexicon(spark.read.parquet(args.lexicon)),
     )
     figures.show(truncate=False)
 
 
-def _report(args: argparse.Namespace) -> None:
+@_batch_job
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the result tables up to date from one delivery, or start them from whole tables."""
+    tables, results = Tables(spark, args.data), _layer(spark, args, "results")
+    job = IncrementalRefresh(spark, f"{args.output}/state", results, args.buckets)
+    if args.start:
+        job.start(tables.raw_listings, tables.calendar, tables.reviews)
+    else:
+        job.apply(*map(tables.optional, ("listing_updates", "calendar_updates", "reviews")))
+
+
+@_batch_job
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store and show the correlations, grids, top turnover and winners of the stored results."""
+    results = MetricTables(_layer(spark, args, "results"), args.review_metric)
+    reports = MetricTables(ParquetStore(spark, f"{args.output}/reports"), args.review_metric)
+    for name, report in stored_reports(results).items():
+        reports.replace(name, report)
+        print(name)
+        reports.read(name).show()
+
+
+@_batch_job
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one report, store it under its name and show its first rows."""
-    spark, report = _session(), find_reports()[args.name]
+    report = find_reports()[args.name]
     store = ParquetStore(spark, args.output)
     offered = {
         "store": ParquetStore(spark, f"{args.output}/tables"),
@@ -99,7 +144,7 @@ def _report(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge a delivery of scrapes into the stored listings or calendar."""
     spark, (table_class, start, updates) = _session(), MERGES[args.feed]
-    stored = table_class(spark, args.table)
+    stored = table_class(spark, args.table, args.buckets)
     if args.data:
         stored.fill(getattr(Tables(spark, args.data), start))
     stored.merge(spark.read.schema(ddl(updates)).parquet(args.delivery))
@@ -140,7 +185,21 @@ def _parser() -> argparse.ArgumentParser:
     add("output", help="folder for the cleaned tables")
     add("--databases", help="YAML file with 'staging' and 'results'; default: Parquet in output")
     add("--max-files", type=int, default=DEFAULT_MAX_FILES, help="per cleaned table; 0 for any")
-    add("--infer-types", action="store_true", help="infer column types from the files")
+    add("--infer-types", action="store_true", help="infer the types of unknown columns")
+    add("--review-metric", choices=REVIEW_METRICS, default=REVIEW_METRICS[0])
+    add("--lexicon", help="Parquet table of opinion words; default: the library's own")
+
+    add = command("update", _update).add_argument
+    add("data", help="folder with listing_updates, calendar_updates or reviews as <name>.parquet")
+    add("output", help="folder for the job's state")
+    add("--start", action="store_true", help="data holds the starting listings, calendar, reviews")
+    add("--databases", help="YAML file with 'results'; default: Parquet in output")
+    add("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of each new table")
+
+    add = command("summarise", _summarise).add_argument
+    add("output", help="output folder of an earlier refresh or update")
+    add("--databases", help="YAML file with 'results'; default: Parquet in output")
+    add("--review-metric", choices=REVIEW_METRICS, default=REVIEW_METRICS[0])
 
     add = command("report", _report).add_argument
     add("name", choices=sorted(find_reports()), metavar="name", help="see 'staylens list'")
@@ -153,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("table", help="folder of the stored table")
     add("delivery", help="Parquet file or folder of updates")
     add("--data", help="folder with the table to start from, for the first merge")
+    add("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of a new table")
 
     add = command("archive", _archive).add_argument
     add("archive", help="folder of the archive")

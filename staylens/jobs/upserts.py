@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import clean_calendar
 from staylens.operators.nights import (
+    BLOCK,
     IS_NIGHT,
     NIGHT,
     count_nights,
@@ -17,7 +18,7 @@ from staylens.operators.nights import (
     unpack_nights,
     without_nights,
 )
-from staylens.operators.rows import last_per_group, no_rows
+from staylens.operators.rows import last_per_group
 from staylens.plans.changes import (
     NEVER_SCRAPED,
     SCRAPE_ORDER,
@@ -26,17 +27,20 @@ from staylens.plans.changes import (
     scraped_states,
     still_listed,
 )
-from staylens.sources import files
-from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
+from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets, keep_latest
 from staylens.sources.schemas import SCHEMAS
-from staylens.sources.stores import write_parquet
+
+_LATEST_SCRAPE = keep_latest(*SCRAPE_ORDER)
 
 
 def _merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
-    """Store the latest scrape of each key, unless the table has that one or a later one."""
+    """Append the latest scrape of each key, unless the table has that one or a later one.
+
+    Only the keys and times of earlier scrapes are read, and only in the buckets concerned.
+    """
     version = f"struct({', '.join(SCRAPE_ORDER)})"
     stored = (
-        table.read(near=scrapes)
+        table.versions(near=scrapes)
         .where("update_id IS NOT NULL")
         .selectExpr(*(f"{key} AS stored_{key}" for key in table.keys), f"{version} AS stored")
     )
@@ -52,12 +56,13 @@ class ListingsTable:
         types = SCHEMAS["listing_updates"]
         columns = [f"{name} {types[name]}" for name in (*SCRAPED_VALUES, *SCRAPE_ORDER, "delisted")]
         schema = ", ".join(["id bigint", *columns])
-        self._states = KeyedTable(spark, path, schema, ["id"], hash_buckets("id", buckets))
+        parts = hash_buckets("id", buckets)
+        self._states = KeyedTable(spark, path, schema, ["id"], parts, _LATEST_SCRAPE)
 
     def fill(self, raw_listings: DataFrame) -> None:
         """Store the starting listings. A listing that the table already knows stays as it is."""
         starting = initial_states(raw_listings).dropDuplicates(["id"])
-        self._states.upsert(starting.join(self._states.read(), "id", "left_anti"))
+        self._states.upsert(starting.join(self._states.versions(), "id", "left_anti"))
 
     def merge(self, listing_updates: DataFrame) -> None:
         """Apply one delivery of scrapes: insert, update and delist."""
@@ -71,27 +76,30 @@ class ListingsTable:
 class CalendarTable:
     """One current row per listing and night.
 
-    A delivery changes few nights, but in every month, so rewriting what it touches would mean
-    rewriting everything. The starting nights are therefore stored once, in blocks, and never
-    change. Scraped nights are stored beside them by month, and hide them on reading.
+    The starting nights are stored once, in blocks, and never change. Scraped nights are stored
+    beside them, and hide them on reading. Both are bucketed by listing.
     """
 
     _SCHEMA = (
         "listing_id bigint, stay_date date, available boolean, price int, "
         "update_id bigint, scraped_at timestamp_ntz"
     )
+    _BLOCKS = (
+        "listing_id bigint, block_start date, open_slots int, booked_slots int, "
+        "slot_prices array<int>, slot_rows array<bigint>"
+    )
 
-    def __init__(self, spark: SparkSession, path: str):
-        month = "100 * year(stay_date) + month(stay_date)"
-        self._spark = spark
-        self._starting_path = f"{path}/starting"
-        self._scraped = KeyedTable(spark, f"{path}/scraped", self._SCHEMA, NIGHT, month)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        parts = hash_buckets("listing_id", buckets)
+        self._starting = KeyedTable(spark, f"{path}/starting", self._BLOCKS, BLOCK, parts)
+        self._scraped = KeyedTable(
+            spark, f"{path}/scraped", self._SCHEMA, NIGHT, parts, _LATEST_SCRAPE
+        )
 
     def fill(self, calendar: DataFrame) -> None:
         """Store the nights of the cleaned starting calendar, unless that was done before."""
-        if not self._is_filled():
-            write_parquet(pack_nights(calendar), self._starting_path)
-            files.write_text(self._spark, f"{self._starting_path}.done", "")
+        if not self._starting.exists():
+            self._starting.upsert(pack_nights(calendar))
 
     def merge(self, calendar_updates: DataFrame) -> None:
         """Apply one delivery of scraped nights."""
@@ -100,25 +108,17 @@ class CalendarTable:
     def read(self) -> DataFrame:
         """The current nights, each with the ``update_id`` that last set it."""
         scraped = self._scraped.read()
-        unchanged = unpack_nights(without_nights(self._starting_blocks(), pack_states(scraped)))
+        unchanged = unpack_nights(without_nights(self._starting.read(), pack_states(scraped)))
         return scraped.unionByName(
             unchanged.selectExpr(*NIGHT, "NOT booked AS available", "price", *NEVER_SCRAPED)
         ).drop("scraped_at")
 
     def count_nights(self, listing_ids: DataFrame | None = None) -> DataFrame:
         """The current ``night_count`` and ``booked_nights`` of all listings, or the given ones."""
-        starting, scraped = self._starting_blocks(), self._scraped.read()
+        starting, scraped = self._starting.read(listing_ids), self._scraped.versions(listing_ids)
         if listing_ids is not None:
             starting = starting.join(listing_ids, "listing_id", "left_semi")
             scraped = scraped.join(listing_ids, "listing_id", "left_semi")
-        newer = pack_states(scraped)
+        newer = pack_states(last_per_group(scraped, NIGHT, SCRAPE_ORDER))
         unchanged = without_nights(starting.select(newer.columns), newer)
         return count_nights(unchanged.unionByName(newer))
-
-    def _is_filled(self) -> bool:
-        return files.exists(self._spark, f"{self._starting_path}.done")
-
-    def _starting_blocks(self) -> DataFrame:
-        if self._is_filled():
-            return self._spark.read.parquet(self._starting_path)
-        return pack_nights(no_rows(self._spark, self._SCHEMA))

@@ -32,11 +32,6 @@ class WordTable:
                 bucket = self._buckets[entry.hash % len(self._buckets)]
                 bucket[entry.word] = entry.asDict(recursive=True)["value"]
 
-    @property
-    def is_inline(self) -> bool:
-        """Whether texts are matched row by row, which also works on a stream."""
-        return self._buckets is not None
-
     def evaluate(self, df: DataFrame, output: str, tokens: Column, formula: str) -> DataFrame:
         """Add ``output``, the value of a SQL formula over the arrays ``tokens`` and ``hits``.
 
@@ -44,7 +39,7 @@ class WordTable:
         has, in order. It is null where ``tokens`` is.
         """
         df = df.withColumn("_tokens", tokens)
-        df, hits = self._hits_inline(df) if self.is_inline else self._hits_by_join(df)
+        df, hits = self._hits_inline(df) if self._buckets else self._hits_by_join(df)
         # Bound as lambda arguments, the two arrays are built once and never copied into a row.
         with_hits = f"transform(array({hits}), hits -> {formula})[0]"
         df = df.withColumn("_value", F.expr(f"transform(array(_tokens), tokens -> {with_hits})[0]"))

@@ -10,14 +10,14 @@ def response_table(reading: str) -> str:
         FROM typed_listings JOIN {reading}_rates ON listing_id = id""")
 
 
-def _correlate(reading: str) -> str:
+def response_correlation(reading: str) -> str:
     return f"""
         SELECT count(response_score) AS pair_count,
                {correlation("response_score", "Review_rate")} AS correlation
         FROM ({response_table(reading)})"""
 
 
-def _grid(reading: str) -> str:
+def response_grid(reading: str) -> str:
     return f"""
         SELECT '{reading}' AS review_metric, x_bin, y_bin, count(*) AS point_count
         FROM (SELECT {grid_bin("response_score")} AS x_bin, {grid_bin("Review_rate")} AS y_bin
@@ -27,8 +27,8 @@ def _grid(reading: str) -> str:
 
 RESPONSE_REVIEW_POSITIVE = response_table("positive")
 
-RESPONSE_REVIEW_CORR = _correlate("commented")
+RESPONSE_REVIEW_CORR = response_correlation("commented")
 
-RESPONSE_REVIEW_CORR_POSITIVE = _correlate("positive")
+RESPONSE_REVIEW_CORR_POSITIVE = response_correlation("positive")
 
-RESPONSE_REVIEW_DENSITY = f"{_grid('commented')} UNION ALL {_grid('positive')}"
+RESPONSE_REVIEW_DENSITY = f"{response_grid('commented')} UNION ALL {response_grid('positive')}"

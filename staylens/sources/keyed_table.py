@@ -1,17 +1,21 @@
-"""Upserts into partitioned Parquet that are safe to stop at any moment."""
+"""Upserts into partitioned Parquet that cost what their rows cost, and are safe to stop."""
 
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_null_safe
-from staylens.operators.rows import cached, no_rows
+from staylens.operators.rows import cached, last_per_group, no_rows
 from staylens.sources import files
 
 DEFAULT_BUCKETS = 8
+MIN_RUNS_PER_MERGE = 4
+
+# Reduces rows to what is to be kept of each key. It may be applied again to what it returns.
+Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def hash_buckets(column: str, buckets: int) -> str:
@@ -19,20 +23,34 @@ def hash_buckets(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine rows by summing all other columns."""
+    totals = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def keep_latest(*order: str) -> Combine:
+    """Combine rows by keeping the last in this order, whenever it arrived."""
+    return lambda rows, keys: last_per_group(rows, keys, order)
+
+
 @dataclass(frozen=True)
 class _Commit:
+    """``runs`` lists, per partition and oldest first, each live slot and the rows sent to it."""
+
     partition_by: str
     number: int = 0
     batch_id: int = -1
-    live_slots: dict[str, int] = field(default_factory=dict)
+    runs: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A Parquet table in which an upsert rewrites only the partitions that it touches.
+    """A Parquet table in which an upsert appends a run of files, and reading combines the runs.
 
-    Overwriting a partition in place would lose it if the job stopped halfway. So each partition
-    has two folders. An upsert writes the spare ones and then records, in one small file, that
-    they are now the live ones. Until then readers and restarts see the table as it was.
+    Without ``combine``, an upsert's rows replace all earlier rows of their keys. A run is merged
+    with those after it only once they have outgrown it, so a row is rewritten about log n times
+    and a partition has about log n runs. Every write goes to a spare folder and becomes visible
+    through one small file; until then, readers and restarts see the table as it was.
 
     ``partition_by`` is a SQL expression that gives a non-null integer and is the same for all
     rows of a key. It is fixed by the first write. There must be one writer at a time, and a
@@ -40,13 +58,21 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: str,
+        combine: Combine | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._partition_by = partition_by
-        self._empty = no_rows(spark, schema)
+        self._combine = combine
+        self._empty = no_rows(spark, f"{schema}, _commit int")
+        self._columns = self._empty.columns[:-1]
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -54,61 +80,69 @@ class KeyedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only the partitions in which its rows would lie."""
-        commit = self._last_commit()
-        parts = commit.live_slots if near is None else self._partitions(commit, near)
-        return self._read(commit, parts)
+        runs = self._runs_near(near)
+        rows = self._read_runs(runs)
+        is_combined = all(len(of_part) == 1 for of_part in runs.values())
+        return rows.select(self._columns) if is_combined else self._combined(rows)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace all stored rows of every key that occurs in ``changes``.
-
-        The new rows are ``changes`` itself, or what ``combine`` makes of the changes together
-        with the rows that they replace. A ``combine`` that adds things up must not see a change
-        twice: give it an increasing ``batch_id``, and batches already applied are skipped.
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but without a shuffle: superseded rows may still be among these."""
+        return self._read_runs(self._runs_near(near)).select(self._columns)
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``changes``, without reading the table unless runs are due to be merged.
+
+        A ``combine`` that adds things up must not see a change twice: give an increasing
+        ``batch_id``, and batches already applied are skipped.
         """
-        commit = self._last_commit()
-        with cached(changes.select(self._empty.columns)) as changes:
+        last = self._last_commit()
+        changes = changes.select(self._columns)
+        if self._combine:
+            changes = self._combine(changes, self.keys)
+        with cached(changes) as changes:
             # This reads even a skipped batch to its end, which a stream's own state relies on.
-            parts = self._partitions(commit, changes)
-            if not parts or (batch_id is not None and batch_id <= commit.batch_id):
-                return
-            stored = self._read(commit, parts)
-            changed_keys = changes.select(self.keys)
-            if combine is not None:
-                replaced = join_null_safe(stored, changed_keys, self.keys, "left_semi")
-                changes = combine(replaced.unionByName(changes))
-            rows = join_null_safe(stored, changed_keys, self.keys, "left_anti").unionByName(changes)
-            self._write(commit, parts, rows, commit.batch_id if batch_id is None else batch_id)
-
-    def _write(self, commit: _Commit, parts: list[str], rows: DataFrame, batch_id: int) -> None:
-        spare = {part: 1 - commit.live_slots.get(part, 1) for part in parts}
-        in_second_slot = ", ".join(["NULL", *(part for part in parts if spare[part])])
+            sizes = dict(changes.groupBy(F.expr(f"string({last.partition_by})")).count().collect())
+            if sizes and (batch_id is None or batch_id > last.batch_id):
+                self._append(last, changes, sizes, last.batch_id if batch_id is None else batch_id)
+
+    def _append(self, last: _Commit, rows: DataFrame, sizes: dict[str, int], batch_id: int) -> None:
+        number, runs, merged = last.number + 1, dict(last.runs), {}
+        in_use = {slot for part in sizes for slot, _ in runs.get(part, [])}
+        spare = next(slot for slot in count() if slot not in in_use)
+        for part, size in sizes.items():
+            kept, merged[part] = _split_for_merge(runs.get(part, []), size)
+            runs[part] = [*kept, (spare, size + _rows_in(merged[part]))]
+        if any(merged.values()):
+            rows = rows.withColumn("_commit", F.lit(number))
+            rows = self._combined(self._read_runs(merged).unionByName(rows))
         (
-            rows.withColumn("part", F.expr(commit.partition_by))
+            rows.selectExpr("*", f"{number} _commit", f"{last.partition_by} part", f"{spare} slot")
             .hint("rebalance", "part")
-            .withColumn("slot", F.expr(f"if(part IN ({in_second_slot}), 1, 0)"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self.path}/data", mode="overwrite", partitionBy=["part", "slot"])
         )
-        done = _Commit(commit.partition_by, commit.number + 1, batch_id, commit.live_slots | spare)
-        files.write_text(self.spark, self._commit_path(done.number), json.dumps(asdict(done)))
-
-    def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
+        done = _Commit(last.partition_by, number, batch_id, runs)
+        files.write_text(self.spark, self._commit_path(number), json.dumps(asdict(done)))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if self._combine:
+            return self._combine(rows.drop("_commit"), self.keys).select(self._columns)
+        newest = f"_commit = max(_commit) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest"
+        return rows.selectExpr("*", newest).where("_newest").select(self._columns)
+
+    def _runs_near(self, near: DataFrame | None) -> dict[str, list]:
+        last = self._last_commit()
+        if near is None or not last.runs:
+            return last.runs
+        parts = near.selectExpr(f"string({last.partition_by})").distinct().collect()
+        return {part: last.runs[part] for (part,) in parts if part in last.runs}
+
+    def _read_runs(self, runs: dict[str, list]) -> DataFrame:
         folders = [
-            f"{self.path}/data/part={part}/slot={commit.live_slots[part]}"
-            for part in parts
-            if part in commit.live_slots
+            f"{self.path}/data/part={part}/slot={slot}" for part in runs for slot, _ in runs[part]
         ]
-        if not folders:
-            return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(*folders)
-
-    def _partitions(self, commit: _Commit, df: DataFrame) -> list[str]:
-        return [str(part) for (part,) in df.selectExpr(commit.partition_by).distinct().collect()]
+        reader = self.spark.read.schema(self._empty.schema)
+        return reader.parquet(*folders) if folders else self._empty
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commit-{number % 2}.json"
@@ -117,3 +151,15 @@ class KeyedTable:
         texts = [files.read_text(self.spark, self._commit_path(number)) for number in (0, 1)]
         commits = [_Commit(**json.loads(text)) for text in texts if text]
         return max(commits, key=lambda commit: commit.number, default=_Commit(self._partition_by))
+
+
+def _split_for_merge(runs: list, new_rows: int) -> tuple[list, list]:
+    """The runs to keep as they are, and those from the oldest that later ones have outgrown."""
+    for first in range(len(runs) + 2 - MIN_RUNS_PER_MERGE):
+        if runs[first][1] <= _rows_in(runs[first + 1 :]) + new_rows:
+            return runs[:first], runs[first:]
+    return runs, []
+
+
+def _rows_in(runs: Iterable[tuple[int, int]]) -> int:
+    return sum(rows for _, rows in runs)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylens.jobs.upserts import CalendarTable
 from staylens.operators.cleaning import clean_calendar
 from staylens.operators.nights import IS_NIGHT
-from staylens.plans.signals import join_signal, score_bookings
+from staylens.operators.rows import cached
+from staylens.plans.signals import score_bookings
 from staylens.sources.keyed_table import DEFAULT_BUCKETS
-from staylens.sources.stores import ParquetStore
 from staylens.streaming.job import StreamJob
 
 
@@ -52,8 +52,8 @@ class TurnoverStream(StreamJob):
     """Each listing's nights, booked nights and turnover, as nights are booked and freed.
 
     The calendar and the prices are stored when the folder is first used, and are not read again.
-    A batch merges its nights and recounts the listings that it names, so applying it twice does
-    no harm.
+    A batch merges its nights and recounts the listings that it names, from their buckets alone,
+    so applying it twice does no harm.
     """
 
     source = "calendar_updates"
@@ -67,30 +67,30 @@ class TurnoverStream(StreamJob):
         buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, folder, buckets)
-        self._nights = CalendarTable(spark, f"{folder}/nights")
+        self._nights = CalendarTable(spark, f"{folder}/nights", buckets)
         self._totals = self._table(
             "totals",
             "id bigint, night_count bigint, booked_nights bigint, total_turnover bigint",
             ["id"],
         )
-        static, is_new = ParquetStore(spark, folder), not self._totals.exists()
-        if is_new:
-            static.replace("prices", listings.select("id", "price").distinct())
-        self._prices = static.read("prices")
-        if is_new:
+        self._prices = self._table("prices", "listing_id bigint, price int", ["listing_id"])
+        if not self._totals.exists():
+            self._prices.upsert(listings.selectExpr("id AS listing_id", "price").distinct())
             self._nights.fill(calendar)
-            self._store(self._nights.count_nights())
+            self._recount(None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_NIGHT).drop("received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._nights.merge(batch)
-        self._store(self._nights.count_nights(batch.select("listing_id").distinct()))
+        with cached(batch.select("listing_id").distinct()) as listing_ids:
+            self._recount(listing_ids)
 
     def current(self) -> DataFrame:
         return self._totals.read()
 
-    def _store(self, counts: DataFrame) -> None:
-        totals = join_signal(self._prices, counts)
+    def _recount(self, listing_ids: DataFrame | None) -> None:
+        counts, prices = self._nights.count_nights(listing_ids), self._prices.read(listing_ids)
+        totals = counts.join(prices, "listing_id").withColumnRenamed("listing_id", "id")
         self._totals.upsert(totals.selectExpr("*", "price * booked_nights AS total_turnover"))

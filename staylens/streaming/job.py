@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
+from staylens.sources.keyed_table import DEFAULT_BUCKETS, Combine, KeyedTable, hash_buckets
 from staylens.sources.schemas import ddl
 
+DEDUPLICATION_LANES = 256
+
 
 def read_inbox(spark: SparkSession, table: str, inbox: str, **options: str | int) -> DataFrame:
     """The Parquet files that arrive under ``inbox``, as a stream with the table's declared schema.
@@ -26,29 +28,13 @@ def read_inbox(spark: SparkSession, table: str, inbox: str, **options: str | int
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's row once, in the batch in which it first arrives. The rows are kept as state.
+    """Each key's row once, in the batch in which it first arrives. Only keys are kept as state.
 
-    Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
-    flood of one row overloads no task. ``now()`` is the batch's own time, also when it is rerun.
+    Copies are first dropped within lanes, so that a flood of one row is spread over many tasks,
+    and at most one copy per lane reaches the task that has the last word.
     """
-    values = [F.expr(f"first({name}) AS {name}") for name in stream.columns if name != key]
-    return (
-        stream.selectExpr("*", "now() AS batch_time")
-        .groupBy(key)
-        .agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def add_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
-    """Add one batch's counts to the stored ones, exactly once."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = (f"sum({name}) AS {name}" for name in rows.columns if name not in table.keys)
-        return rows.groupBy(*table.keys).agg(*map(F.expr, totals))
-
-    table.upsert(counts, add_up, batch_id)
+    in_lanes = stream.withColumn("lane", F.spark_partition_id() % DEDUPLICATION_LANES)
+    return in_lanes.dropDuplicates([key, "lane"]).drop("lane").dropDuplicates([key])
 
 
 class StreamJob(ABC):
@@ -56,7 +42,7 @@ class StreamJob(ABC):
 
     ``folder`` holds the job's tables and its checkpoint, which belong together. A job that is
     made again on the same folder resumes where the last one stopped. ``buckets`` is the number of
-    parts of each table; a batch rewrites only those that it touches.
+    parts of each table; a batch appends its changes, and reads only the parts that it touches.
     """
 
     source: ClassVar[str]
@@ -102,6 +88,8 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update")
         return {"result": writer.foreachBatch(self.apply)}
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], combine: Combine | None = None
+    ) -> KeyedTable:
         buckets = hash_buckets(keys[0], self._buckets)
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, buckets)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, buckets, combine)

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import HotKeys
+from staylens.operators.rows import cached
 from staylens.operators.sentiment import SENTIMENTS, Lexicon, score_reviews, score_texts
 from staylens.plans.market import listing_cities
 from staylens.plans.rankings import bookable_listings, street_leaders
 from staylens.plans.signals import count_booked_days, count_reviews, join_signal, with_both_rates
-from staylens.sources.keyed_table import DEFAULT_BUCKETS
-from staylens.streaming.job import StreamJob, add_counts, first_arrivals
+from staylens.sources.keyed_table import DEFAULT_BUCKETS, add_up
+from staylens.streaming.job import StreamJob, first_arrivals
 from staylens.workspace import checkpoint
 
 LEADERS_PER_STREET = 3
@@ -22,18 +23,19 @@ BURST_MIN_REVIEWS = 3
 _REVIEW_COUNTS = (
     "listing_id bigint, review_count bigint, commented_count bigint, positive_count bigint"
 )
+_BOOKABLE = "id bigint, street string, bud_price double, lux_price double, booked_score double"
 
 
 class _DistinctReviewsJob(StreamJob):
     """A job that sees each review once, however far apart its copies arrive.
 
-    Reviews are scored as they are read, so that no text is shuffled. Only a lexicon too large for
-    that has to wait for the batch, where it can be joined.
+    The state holds review ids alone, and reviews are scored batch by batch. So a job resumes with
+    any lexicon, of any size; earlier reviews keep the scores that they were counted with.
     """
 
     source = "reviews"
 
-    # Which scored reviews the job uses, and so has to remember.
+    # Which reviews the job uses, and so has to remember.
     wanted: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int):
@@ -41,21 +43,16 @@ class _DistinctReviewsJob(StreamJob):
         self._lexicon = lexicon
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self._lexicon.is_inline:
-            return first_arrivals(self._score(stream), "id")
-        return stream.dropDuplicates(["id"])
+        reviews = stream.where(self.wanted).select("id", "listing_id", "review_date", "comments")
+        return first_arrivals(reviews, "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._add(batch if self._lexicon.is_inline else self._score(batch), batch_id)
+        self._add(score_texts(batch, "comments", self._lexicon), batch_id)
 
     @abstractmethod
     def _add(self, scored: DataFrame, batch_id: int) -> None:
         """Store one batch of new, scored reviews."""
 
-    def _score(self, reviews: DataFrame) -> DataFrame:
-        scored = score_texts(reviews, "comments", self._lexicon).where(self.wanted)
-        return scored.select("id", "listing_id", "review_date", "score")
-
 
 class ReviewRatesStream(_DistinctReviewsJob):
     """Each listing's review counts and rates. A review counts once, however often it arrives."""
@@ -66,7 +63,7 @@ class ReviewRatesStream(_DistinctReviewsJob):
         self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int = DEFAULT_BUCKETS
     ):
         super().__init__(spark, folder, lexicon, buckets)
-        self._counts = self._table("counts", _REVIEW_COUNTS, ["listing_id"])
+        self._counts = self._table("counts", _REVIEW_COUNTS, ["listing_id"], add_up)
 
     def _add(self, scored: DataFrame, batch_id: int) -> None:
         counts = scored.groupBy("listing_id").agg(
@@ -74,7 +71,7 @@ class ReviewRatesStream(_DistinctReviewsJob):
             F.expr("count(score) AS commented_count"),
             F.expr("count_if(score > 0) AS positive_count"),
         )
-        add_counts(self._counts, counts, batch_id)
+        self._counts.upsert(counts, batch_id)
 
     def current(self) -> DataFrame:
         return with_both_rates(self._counts.read())
@@ -98,7 +95,7 @@ class WeeklySentimentStream(StreamJob):
         self._lexicon = lexicon
         counts = ", ".join(f"{kind}_count bigint" for kind in ("review", *SENTIMENTS))
         self._weeks = self._table(
-            "weeks", f"city string, week_start date, {counts}", ["week_start", "city"]
+            "weeks", f"city string, week_start date, {counts}", ["week_start", "city"], add_up
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,7 +104,8 @@ class WeeklySentimentStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting per listing first keeps a much-reviewed listing from skewing the join.
+        # Counting per listing first keeps a much-reviewed listing from skewing the join. The table
+        # then sums to city and week within each task, before anything is shuffled on those keys.
         listing_weeks = (
             score_reviews(batch, self._lexicon)
             .groupBy("listing_id", "week_start")
@@ -116,7 +114,7 @@ class WeeklySentimentStream(StreamJob):
                 *(F.expr(f"count_if(sentiment = '{kind}') AS {kind}_count") for kind in SENTIMENTS),
             )
         )
-        add_counts(self._weeks, self._cities.join(listing_weeks, "listing_id"), batch_id)
+        self._weeks.upsert(self._cities.join(listing_weeks, "listing_id"), batch_id)
 
     def current(self) -> DataFrame:
         return self._weeks.read()
@@ -126,7 +124,8 @@ class StreetLeadersStream(StreamJob):
     """Each street's best budget and luxury listings, rated by their share of positive reviews.
 
     A batch ranks anew every street on which it has a review, from the counts of all listings
-    there, so a leader that falls gives way even to a listing with no new reviews.
+    there, so a leader that falls gives way even to a listing with no new reviews. Counts are
+    bucketed by street. The listings and the calendar are read when the folder is first used.
     """
 
     source = "reviews"
@@ -141,13 +140,17 @@ class StreetLeadersStream(StreamJob):
         buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, folder, buckets)
-        bookable = bookable_listings(listings, count_booked_days(calendar))
-        self._bookable = checkpoint(
-            bookable.select("id", "street", "bud_price", "lux_price", "booked_score")
-        )
-        self._long_streets = HotKeys.find(self._bookable, ["street"])
+        self._bookable = self._table("bookable", _BOOKABLE, ["id"])
+        if not self._bookable.exists():
+            self._bookable.upsert(bookable_listings(listings, count_booked_days(calendar)))
+        self._long_streets = HotKeys.find(self._bookable.read(), ["street"])
         self._lexicon = lexicon
-        self._counts = self._table("counts", _REVIEW_COUNTS, ["listing_id"])
+        self._counts = self._table(
+            "counts",
+            f"{_BOOKABLE}, review_count bigint, positive_count bigint",
+            ["street", "id", "bud_price", "lux_price", "booked_score"],
+            add_up,
+        )
         self._leaders = self._table(
             "leaders",
             "audience string, street string, position int, id bigint, Overal_score double",
@@ -158,11 +161,13 @@ class StreetLeadersStream(StreamJob):
         return stream.select("listing_id", "comments")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        add_counts(self._counts, count_reviews(batch, self._lexicon), batch_id)
-        reviewed = join_signal(self._bookable, batch.select("listing_id").distinct())
-        rivals = self._long_streets.join(self._bookable, reviewed.select("street").distinct())
-        rates = self._counts.read().selectExpr("*", "positive_count / review_count AS Review_rate")
-        self._leaders.upsert(street_leaders(join_signal(rivals, rates), LEADERS_PER_STREET))
+        bookable = self._bookable.read(near=batch.selectExpr("listing_id AS id"))
+        with cached(join_signal(bookable, count_reviews(batch, self._lexicon))) as reviewed:
+            self._counts.upsert(reviewed, batch_id)
+            streets = reviewed.select("street").distinct()
+            rivals = self._long_streets.join(self._counts.read(near=streets), streets)
+            rated = rivals.selectExpr("*", "positive_count / review_count AS Review_rate")
+            self._leaders.upsert(street_leaders(rated, LEADERS_PER_STREET))
 
     def current(self) -> DataFrame:
         return self._leaders.read()
@@ -174,7 +179,7 @@ class ComplaintBurstsStream(_DistinctReviewsJob):
     Runs too short for an alert are stored as well, since a late review may extend or join them.
     """
 
-    wanted = "listing_id IS NOT NULL AND review_date IS NOT NULL AND score < 0"
+    wanted = "listing_id IS NOT NULL AND review_date IS NOT NULL"
 
     def __init__(
         self, spark: SparkSession, folder: str, lexicon: Lexicon, buckets: int = DEFAULT_BUCKETS
@@ -185,28 +190,30 @@ class ComplaintBurstsStream(_DistinctReviewsJob):
             "listing_id bigint, first_date date, last_date date, "
             "review_count bigint, worst_score bigint",
             ["listing_id"],
+            _join_runs,
         )
 
     def _add(self, scored: DataFrame, batch_id: int) -> None:
         one_day_runs = (
-            scored.groupBy("listing_id", F.expr("review_date AS first_date"))
+            scored.where("score < 0")
+            .groupBy("listing_id", F.expr("review_date AS first_date"))
             .agg(F.expr("count(*) AS review_count"), F.expr("min(score) AS worst_score"))
             .selectExpr("*", "first_date AS last_date")
         )
-        self._runs.upsert(one_day_runs, _join_runs, batch_id)
+        self._runs.upsert(one_day_runs, batch_id)
 
     def current(self) -> DataFrame:
         return self._runs.read().where(f"review_count >= {BURST_MIN_REVIEWS}")
 
 
-def _join_runs(runs: DataFrame) -> DataFrame:
-    """Merge the runs of each listing that overlap or lie close. There are at most two a day."""
-    by_date = "PARTITION BY listing_id ORDER BY first_date"
+def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the runs of each listing that overlap or lie close. There are at most a few a day."""
+    by_date = f"PARTITION BY {', '.join(keys)} ORDER BY first_date"
     reached = f"max(last_date) OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         runs.selectExpr("*", f"datediff(first_date, {reached}) > {BURST_GAP_DAYS} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({by_date}) AS run")
-        .groupBy("listing_id", "run")
+        .groupBy(*keys, "run")
         .agg(
             F.expr("min(first_date) AS first_date"),
             F.expr("max(last_date) AS last_date"),

@@ -6,10 +6,11 @@ from staylens.cli import main
 from staylens.jobs import results_sql
 from staylens.jobs.archive import ReviewArchive
 from staylens.jobs.upserts import ListingsTable
+from staylens.plans import rankings_sql, responsiveness_sql, turnover_sql
 from staylens.plans.changes_sql import UPDATED_LISTINGS
 from staylens.sources.stores import Database
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import odd_rows, write_raw_files, write_table
+from tests.support.tables import odd_rows, write_raw_files, write_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,11 +36,35 @@ def test_staging_goes_to_the_configured_database(spark, odd_dir, tmp_path):
     assert database.read("reviews").count() == len(odd_rows(seed=1)["reviews"])
 
 
-def test_refresh_runs_without_a_database(spark, tmp_path, capsys):
-    raw_dir = write_raw_files(tmp_path / "raw", odd_rows(seed=6))
-    main(["refresh", raw_dir, f"{tmp_path}/out", "--max-files", "0", "--infer-types"])
-    assert "vis_rr_turnover" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/out/results/luxury_results").count() > 0
+def test_three_raw_files_become_results_and_reports_without_a_database(spark, tmp_path, capsys):
+    rows, output = odd_rows(seed=6), f"{tmp_path}/out"
+    as_read = {
+        table: [{name: value for name, value in row.items() if value != ""} for row in rows[table]]
+        for table in rows
+    }
+    data_dir, positive = write_tables(tmp_path / "tables", **as_read), ["--review-metric", "positive"]
+    options = ["--max-files", "0", "--infer-types", "--lexicon", f"{data_dir}/lexicon.parquet"]
+    main(["refresh", write_raw_files(tmp_path / "raw", rows), output, *options, *positive])
+    assert "vis_rr_turnover_positive" in capsys.readouterr().out
+    main(["summarise", output, *positive])
+    response_grid = responsiveness_sql.response_grid("positive")
+    for name, sql in {
+        "results/luxury_results": rankings_sql.LUXURY_RANKING_POSITIVE,
+        "reports/response_review_corr": responsiveness_sql.RESPONSE_REVIEW_CORR_POSITIVE,
+        "reports/response_review_density": f"SELECT * EXCLUDE review_metric FROM ({response_grid})",
+        "reports/turnover_response_corr": turnover_sql.TURNOVER_RESPONSE_CORR,
+        "reports/turnover_response_density": turnover_sql.TURNOVER_RESPONSE_DENSITY,
+        "reports/top_turnover_listings": turnover_sql.TOP_TURNOVER_LISTINGS,
+    }.items():
+        assert_matches_sql(spark.read.parquet(f"{output}/{name}_positive"), data_dir, sql)
+
+
+def test_update_starts_from_whole_tables_and_takes_a_delivery_of_one_feed(spark, tmp_path):
+    home = {"id": 1, "space": "x", "property_type": "Flat"}
+    main(["update", write_tables(tmp_path / "start", listings=[home]), f"{tmp_path}/out", "--start"])
+    write_table(tmp_path / "later" / "reviews.parquet", "reviews", [{"id": 1, "listing_id": 1}])
+    main(["update", f"{tmp_path}/later", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/results/response_review").collect() == [(1, None, 0)]
 
 
 def test_merge_can_be_run_twice(spark, odd_dir, tmp_path):

@@ -1,17 +1,21 @@
 """Ingestion and the scheduled refresh."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from staylens.jobs import results, results_sql
+from staylens.jobs.incremental import IncrementalRefresh, listing_standings
 from staylens.jobs.ingest import ingest
 from staylens.jobs.refresh import refresh
+from staylens.jobs.staging import stage_database
 from staylens.operators.cleaning import clean_listings
 from staylens.plans.tables import Tables
 from staylens.sources.schemas import FEEDS, ddl
+from staylens.sources.settings import DATABASES_SETTING
 from staylens.sources.stores import Database, ParquetStore
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.tables import frame, odd_rows, write_raw_files, write_tables
 
 RESULT_DEFINITIONS = {
@@ -42,6 +46,19 @@ def test_listings_are_cleaned_and_unknown_columns_pass_through(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_known_columns_keep_their_values_and_types_with_inference(spark, tmp_path, infer_types):
+    def load(feed, text):
+        (tmp_path / feed).write_text(text)
+        return ingest(spark, feed, f"{tmp_path}/{feed}", f"{tmp_path}/out", infer_types=infer_types)
+
+    header = "listing_id\tstay_date\tavailable\tprice\n"
+    nights = load("calendar", f"{header}17.5\t2024-01-01\tt\t85.00\n{2**53 + 1}\tbad\tf\t1250.00\n")
+    assert_same_rows(nights, [(None, date(2024, 1, 1), True, 8500), (2**53 + 1, None, False, 125000)])
+    reviews = load("reviews", "id\treceived_at\n1\t2024-01-01T10:00:00\n")
+    assert reviews.dtypes == [("id", "bigint"), ("received_at", "timestamp_ntz")]
+
+
 def test_cleaned_listings_can_be_all_text(spark):
     row = {"id": 7, "space": "a, b", "property_type": "Flat", "price": "$1,250.00"}
     cleaned = clean_listings(frame(spark, ddl("listings"), [row]), all_text=True)
@@ -56,7 +73,8 @@ def test_a_refresh_replaces_everything_that_an_earlier_one_stored(spark, tmp_pat
     for seed in (2, 3):
         rows = odd_rows(seed)
         raw_dir = write_raw_files(tmp_path / f"raw-{seed}", rows)
-        figures = refresh(spark, raw_dir, f"{tmp_path}/out", staging, published).collect()
+        figures = refresh(spark, raw_dir, f"{tmp_path}/out", staging, published, infer_types=True)
+        figures = figures.collect()
 
     as_read = {
         feed: [{name: value for name, value in row.items() if value != ""} for row in rows[feed]]
@@ -67,6 +85,10 @@ def test_a_refresh_replaces_everything_that_an_earlier_one_stored(spark, tmp_pat
         assert_matches_sql(published.read(name), data_dir, sql)
     by_table = {row[:2]: row[2:] for row in figures}
     assert len(by_table) == 10
+    totals = "Overal_score", "Overal_score", "Review_rate", "total_turnover"
+    for (name, sql), total in zip(RESULT_DEFINITIONS.items(), totals):
+        controls = f"SELECT count(*), count(DISTINCT id), sum({total})::DOUBLE FROM ({sql})"
+        assert_same_rows([by_table["result", name]], sql_rows(data_dir, controls))
     for name in ("listing", "calendar", "reviews"):
         assert by_table["cleaned", name] == by_table["staging", name]
     assert by_table["cleaned", "calendar"][0] == len(rows["calendar"])
@@ -89,3 +111,57 @@ def test_a_restart_repairs_a_run_that_stopped_inside_a_write(spark, odd_dir, tmp
     results.publish_results(tables.listings, tables.calendar, tables.reviews, store)
     for name, sql in RESULT_DEFINITIONS.items():
         assert_matches_sql(store.read(name), odd_dir, sql)
+
+
+def test_the_session_names_the_database_and_its_number_of_writers(spark, tmp_path, monkeypatch):
+    database, session, writers = Database.embedded(spark), spark.newSession(), {}
+    (tmp_path / "databases.yaml").write_text(f"staging: {{url: '{database.url}', writers: 3}}")
+    session.conf.set(DATABASES_SETTING, str(tmp_path / "databases.yaml"))
+    write, context = Database._write, spark.sparkContext
+
+    def write_and_count_tasks(target, name, df):
+        context.setJobGroup(f"load-{name}", name)
+        write(target, name, df)
+        tracker = context.statusTracker()
+        job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(f"load-{name}")))
+        writers[name] = tracker.getStageInfo(max(job.stageIds)).numTasks
+
+    monkeypatch.setattr(Database, "_write", write_and_count_tasks)
+    stage_database(session, write_tables(tmp_path / "in", **(rows := odd_rows(seed=1)))).collect()
+    assert database.read("calendar").count() == len(rows["calendar"])
+    assert writers == {"listing": 3, "calendar": 3, "reviews": 3}
+
+
+def test_deliveries_update_all_results_and_can_shrink_the_scales(spark, tmp_path):
+    home = {"street": "Elm", "space": "x", "property_type": "Flat"}
+    first, second, seen = date(2024, 1, 1), date(2024, 1, 2), datetime(2024, 2, 1)
+    start = write_tables(
+        tmp_path / "start",
+        listings=[home | {"id": key, "price": str(100 * key)} for key in (1, 2, 2, 3, 5)],
+        calendar=[{"listing_id": key, "stay_date": first} for key in (1, 1, 2, 5)],
+        reviews=[{"id": key, "listing_id": key, "comments": ""} for key in (1, 2, 5)],
+    )
+    later = write_tables(
+        tmp_path / "later",
+        listing_updates=[{"update_id": 1, "listing_id": 5, "delisted": True, "scraped_at": seen}],
+        calendar_updates=[
+            {"update_id": 1, "listing_id": 1, "stay_date": first, "available": "t", "scraped_at": seen},
+            {"update_id": 2, "listing_id": 2, "stay_date": second, "scraped_at": seen},
+        ],
+        reviews=[{"id": 6, "listing_id": 1}, {"id": 7, "listing_id": 3}] * 2,
+    )
+    store, tables = ParquetStore(spark, f"{tmp_path}/results"), Tables(spark, start)
+    job = IncrementalRefresh(spark, f"{tmp_path}/state", store, buckets=2)
+    job.start(tables.raw_listings, tables.calendar, tables.reviews)
+    luxury = listing_standings(store).select("id", "luxury_score")
+    assert_same_rows(luxury, [(1, 1.5), (2, 1.75), (5, 2.5)])
+    for _ in range(2):
+        job.apply(*map(Tables(spark, later).raw, ("listing_updates", "calendar_updates", "reviews")))
+        assert_same_rows(
+            listing_standings(store),
+            [
+                (1, None, 0.5, "Elm", 10.5, 1, 0.5, 2, 0),
+                (2, None, 1.0, "Elm", 7.0, 2, 2.5, 1, 400),
+                (3, None, 0.0, None, None, None, None, None, None),
+            ],
+        )

@@ -1,18 +1,20 @@
 """Files, databases and keyed tables. Texts and credentials are made up for the tests."""
 
+import random
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.sources import files, tsv
-from staylens.sources.keyed_table import KeyedTable
+from staylens.sources import files
+from staylens.sources.keyed_table import KeyedTable, add_up
 from staylens.sources.settings import load_databases
 from staylens.sources.stores import Database, write_parquet
 from staylens.sources.tsv import read_tsv, write_tsv
-from staylens.streaming.job import add_counts
-from staylens.workspace import shared_folder
+from staylens.workspace import checkpoint, released_afterwards, shared_folder, stored
+from tests.support.by_hand import read_records
 from tests.support.compare import assert_same_rows
 from tests.support.session import session_settings
 from tests.support.tables import frame
@@ -47,21 +49,29 @@ def test_line_breaks_inside_a_crlf_file_are_kept(spark, tmp_path):
     assert_same_rows(read_tsv(spark, str(tmp_path), {}), [("x\r\ny", "x\ny"), ("last", None)])
 
 
-@pytest.mark.parametrize(
-    "line, row, is_split",
-    [
-        ('"say\t""hi"""\t5" nail', ('say\t"hi"', '5" nail'), True),
-        ('"two\nlines"\tx', ("two\nlines", "x"), False),
-        ("\t", (None, None), False),
-    ],
-)
-def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, monkeypatch, line, row, is_split):
-    monkeypatch.setattr(tsv, "LARGE_FILE_BYTES", 1000)
-    (tmp_path / "feed.tsv").write_text("a\tb\n" + "plain\trow\n" * 999 + line + "\n")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        df = read_tsv(spark, str(tmp_path), {})
-        assert_same_rows(df, [("plain", "row")] * 999 + [row])
-        assert (df.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.mark.parametrize("split_bytes", [9, 1 << 20])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_give_the_same_rows_at_any_size(spark, tmp_path, header_end, split_bytes):
+    (tmp_path / "feed.tsv").write_bytes(f"price\topen{header_end}100\tt\r\n2\tf\n\t\n3\tt".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_tsv(spark, str(tmp_path), {"price": "int"})
+        assert_same_rows(rows, [(100, "t"), (2, "f"), (None, None), (3, "t")])
+
+
+@pytest.mark.parametrize("split_bytes", [97, 2000])
+def test_records_that_span_lines_and_byte_ranges_are_read_by_many_tasks(
+    spark, tmp_path, as_if_large, split_bytes
+):
+    draw = random.Random(0)
+    jumble = "".join(draw.choices(['"', '"', '""', "\t", "\n", "\n", "\r\n", "\rx", "é"], k=3000))
+    text = 'a\tb\n"' + "long\n" * 600 + f'"\t5" nail\n{jumble}x'
+    (tmp_path / "tangled.tsv").write_bytes(text.encode())
+    (tmp_path / "plain.tsv").write_text('a\tb\n"say\t""hi"""\t\n')
+    expected = [('say\t"hi"', None), *([*record, None][:2] for record in read_records(text)[1:])]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_tsv(spark, str(tmp_path), {}).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in rows], expected)
+    assert len({row.task for row in rows}) > 2
 
 
 def test_files_with_different_headers_are_refused(spark, tmp_path):
@@ -89,7 +99,7 @@ def test_only_tables_are_ever_replaced(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("split_by", [None, "id", "day"])
+@pytest.mark.parametrize("split_by", [None, "id", "day", "text"])
 def test_database_tables_come_back_whole_and_typed(spark, as_if_large, split_by):
     moment = datetime(2024, 9, 29, 2, 30, 0, 123456)
     rows = [
@@ -100,11 +110,11 @@ def test_database_tables_come_back_whole_and_typed(spark, as_if_large, split_by)
     df, database = frame(spark, schema, rows), Database.embedded(spark)
     database.replace("things", df.limit(3))
     database.replace("things", df)
-    stored = database.read("things", split_by)
-    assert stored.dtypes == df.dtypes
-    assert_same_rows(stored, rows)
-    readers = stored.select(F.spark_partition_id()).distinct().count()
-    assert readers == (database.readers if split_by else 1)
+    loaded = database.read("things", split_by)
+    assert loaded.dtypes == df.dtypes
+    assert_same_rows(loaded, rows)
+    readers = loaded.select(F.spark_partition_id()).distinct().count()
+    assert readers == (database.readers if split_by in ("id", "day") else 1)
 
 
 def test_rows_inserted_twice_by_a_retried_task_are_loaded_anew(spark, monkeypatch):
@@ -148,15 +158,25 @@ def test_the_folder_that_the_session_names_is_the_one_used(spark, tmp_path):
     assert folder.startswith(f"file:{tmp_path}/") and shared_folder(session) == folder
 
 
+def test_a_job_releases_its_own_intermediate_results_and_no_others(spark):
+    earlier = stored(spark.range(3), "earlier")
+    with released_afterwards(spark):
+        assert checkpoint(stored(earlier, "own")).count() == 3
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        assert len(list(folder.iterdir())) == 2
+    assert not folder.exists() and checkpoint(earlier).count() == 3
+
+
 class TestKeyedTable:
     SCHEMA = "key bigint, total bigint"
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "coalesce(key % 3, 0)")
+        parts = "coalesce(key % 3, 0)"
+        return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], parts, add_up)
 
     def add(self, table, batch_id, *rows):
-        add_counts(table, frame(table.spark, self.SCHEMA, rows), batch_id)
+        table.upsert(frame(table.spark, self.SCHEMA, rows), batch_id)
 
     def test_a_batch_is_added_once(self, table):
         assert not table.exists() and table.read().count() == 0
@@ -168,11 +188,23 @@ class TestKeyedTable:
     def test_storage_stays_bounded_and_untouched_parts_keep_their_files(self, table, tmp_path):
         self.add(table, 0, (1, 1), (2, 1))
         untouched = set(tmp_path.glob("data/part=2/**/*.parquet"))
-        for batch_id in range(1, 5):
+        for batch_id in range(1, 12):
             self.add(table, batch_id, (1, 1))
         assert set(tmp_path.glob("data/part=2/**/*.parquet")) == untouched
-        assert len(list(tmp_path.glob("data/part=1/**/*.parquet"))) == 2
-        assert_same_rows(table.read(), [(1, 5), (2, 1)])
+        assert len(list(tmp_path.glob("data/part=1/**/*.parquet"))) <= 5
+        assert_same_rows(table.read(), [(1, 12), (2, 1)])
+
+    def test_small_batches_rewrite_no_stored_file_and_reads_skip_other_parts(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key % 3")
+        table.upsert(spark.range(30_000).selectExpr("id AS key", "0L AS total"))
+        before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+        for total in range(1, 6):
+            table.upsert(spark.range(100).selectExpr("id AS key", f"{total}L AS total"))
+        assert all(path.stat().st_mtime_ns == written for path, written in before.items())
+        assert table.versions().count() == 30_000 + 2 * 100
+        assert table.read().selectExpr("count(*)", "sum(total)").first() == (30_000, 500)
+        nearby = table.read(near=spark.sql("SELECT 4L AS key"))
+        assert all("part=1" in path for path in nearby.inputFiles())
 
     def test_a_stop_before_the_commit_leaves_no_trace(self, table, monkeypatch):
         self.add(table, 0, (1, 1), (2, 1))
@@ -185,6 +217,6 @@ class TestKeyedTable:
 
     def test_the_first_partitioning_is_kept(self, table):
         self.add(table, 0, (5, 1))
-        reopened = KeyedTable(table.spark, table.path, self.SCHEMA, ["key"], "key % 4")
+        reopened = KeyedTable(table.spark, table.path, self.SCHEMA, ["key"], "key % 4", add_up)
         self.add(reopened, 1, (5, 1))
         assert_same_rows(reopened.read(), [(5, 2)])

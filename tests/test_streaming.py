@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -13,6 +13,7 @@ from staylens.operators.sentiment import Lexicon
 from staylens.plans import rankings_sql, signals_sql
 from staylens.plans.tables import Tables
 from staylens.streaming.bookings import BookedDaysStream, TurnoverStream
+from staylens.streaming.exports import ExportMergeStream
 from staylens.streaming.hosts import ResponseScoresStream
 from staylens.streaming.job import read_inbox
 from staylens.streaming.reviews import (
@@ -67,6 +68,8 @@ def interrupted(spark, tmp_path, as_if_large):
 def test_booked_days(spark, tables, interrupted):
     job = interrupted(BookedDaysStream)
     assert_matches_sql(job.current().drop("row_count"), tables.folder, signals_sql.BOOKING_SCORES)
+    rows = Counter(row["listing_id"] for row in ROWS["calendar"] if row["listing_id"] is not None)
+    assert_same_rows(job.current().select("listing_id", "row_count"), rows.items())
     assert_same_rows(spark.read.parquet(job.cleaned_folder), tables.calendar.collect())
 
 
@@ -192,3 +195,65 @@ def test_a_late_complaint_joins_two_runs(spark, tables, tmp_path):
     assert_same_rows(job.current(), [(1, date(2024, 1, 29), date(2024, 1, 31), 3, -60)])
     deliver(job, tmp_path / "inbox", complaints(15, 30))
     assert_same_rows(job.current(), [(1, date(2024, 1, 1), date(2024, 1, 31), 5, -60)])
+
+
+@pytest.mark.parametrize(
+    "job_class, expected",
+    [
+        (ReviewRatesStream, (1, 3, 3, 0, 1.0, 0.0)),
+        (ComplaintBurstsStream, (1, date(2024, 1, 1), date(2024, 1, 3), 3, -60)),
+    ],
+)
+def test_review_streams_resume_after_the_lexicon_has_grown(spark, tables, tmp_path, job_class, expected):
+    rows = [
+        {"id": day, "listing_id": 1, "review_date": date(2024, 1, day), "comments": "bad"}
+        for day in (1, 2, 3)
+    ]
+    padding = spark.range(25_000).selectExpr("'unused' || id", "0")
+    deliver(job_class(spark, f"{tmp_path}/job", tables.lexicon), tmp_path / "inbox", rows[:2])
+    resumed = job_class(spark, f"{tmp_path}/job", Lexicon(tables.raw("lexicon").union(padding)))
+    deliver(resumed, tmp_path / "inbox", rows[1:])
+    assert_same_rows(resumed.current(), [expected])
+
+
+def test_delivered_files_are_merged_whatever_their_order(spark, tmp_path, interrupted, monkeypatch):
+    home = {"street": "Elm, A", "space": "x", "property_type": "Flat", "price": "$50.00"}
+    night = {"listing_id": 1, "stay_date": date(2024, 1, 1), "available": "f"}
+    static = write_tables(
+        tmp_path / "static",
+        listings=[home | {"id": key} for key in (1, 1, 2, 3)],
+        calendar=[night, night | {"stay_date": date(2024, 1, 2)}],
+        reviews=[{"id": 7, "listing_id": 1, "comments": "ok"}, {"id": 8, "listing_id": 1}] * 2,
+    )
+    listings = "id\tspace\tproperty_type\tprice\thost_response_time\thost_response_rate\n"
+    calendar = "listing_id\tstay_date\tavailable\n"
+    delivered = [
+        (9, "listings", f"{listings}2\tx\tFlat\t$1\t\t\n2\tx\tFlat\t$2\twithin a day\t50%\n"),
+        (8, "listings", f"{listings}3\t\tFlat\t$3\t\t\nx\tx\tFlat\t$4\t\t\n"),
+        (1, "listings", f"{listings}2\tx\tFlat\t$5\t\t\n3\tx\tFlat\t$6\t\t\n4\tx\tFlat\t\t\t\n"),
+        (5, "calendar", f"{calendar}1\t2024-01-01\tf\n1\t\tt\n4\t2024-05-05\tT\n"),
+        (5, "calendar", f"{calendar}1\t2024-01-01\tf\n1\t2024-01-01\tt\n"),
+        (5, "reviews", "listing_id\tid\tcomments\n2\t7\t\n2\t9\tfine\n2\t10\n"),
+        (5, "other", "id\n1\n"),
+    ]
+    files = [
+        {"file_id": n, "received_at": datetime(2024, 7, day), "feed": feed, "file_text": text}
+        for n, (day, feed, text) in enumerate(delivered)
+    ]
+    monkeypatch.setitem(ROWS, "export_files", files)
+    town = Tables(spark, static)
+    job = interrupted(
+        ExportMergeStream, raw_listings=town.raw_listings, calendar=town.calendar, reviews=town.reviews
+    )
+    assert_same_rows(
+        job.current(),
+        [
+            (1, "Elm A", 5000, None, None, 2, 1, 1, 0),
+            (2, None, 2, 100, 0, 0, 0, 2, 1),
+            (4, None, None, None, 2, 1, 1, 0, 0),
+        ],
+    )
+    assert_same_rows(
+        job.quarantine.read().select("file_id", "record_number", "reason"),
+        [(1, 2, "bad_key"), (3, 2, "incomplete_key"), (5, 3, "wrong_width"), (6, 1, "unknown_feed")],
+    )

@@ -1,9 +1,13 @@
 """The core results on a made-up town that is small enough to work out by hand."""
 
+from datetime import date
+
 import pytest
 
 from staylens.jobs import results
-from staylens.plans import quality, rankings, responsiveness
+from staylens.plans import corrected, market, quality, rankings, responsiveness, turnover
+from staylens.plans.tables import Tables
+from staylens.sources.stores import ParquetStore
 from tests.support.compare import assert_same_rows
 from tests.support.tables import lexicon_rows, write_tables
 
@@ -17,6 +21,7 @@ LISTINGS = [
     (6, "No space", "Oak St", "House", None, "within a day", "10%", "$9,000.00"),
     (7, "No type", "Oak St", None, "x", "within a day", "10%", "$10.00"),
 ]
+HOSTS = {1: 10, 2: 20, 3: 10, 4: 10, 5: 30}
 AVAILABILITY = {1: "fftt", 2: [*"fff", None], 3: "fttt", 4: "fttt", 5: "tttt"}
 COMMENTS = [
     (1, "great stay"),
@@ -35,11 +40,14 @@ COMMENTS = [
 def town(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("town"),
-        listings=[dict(zip(COLUMNS, row)) for row in LISTINGS],
+        listings=[
+            dict(zip(COLUMNS, row), host_id=HOSTS.get(row[0]), city="Aston", neighbourhood="Mill")
+            for row in LISTINGS
+        ],
         calendar=[
-            {"listing_id": key, "available": flag}
+            {"listing_id": key, "stay_date": date(2024, 1, day), "available": flag}
             for key, flags in AVAILABILITY.items()
-            for flag in flags
+            for day, flag in enumerate(flags, 1)
         ],
         reviews=[
             {"id": number, "listing_id": key, "comments": text}
@@ -97,3 +105,64 @@ def test_every_unranked_listing_is_explained(spark, town):
             (99, "not_listed", 0, 1),
         ],
     )
+
+
+def test_stored_results_are_summed_up_per_listing(spark, town, tmp_path):
+    tables, store = Tables(spark, town), ParquetStore(spark, str(tmp_path))
+    twin_twice = tables.listings.union(tables.listings.where("id = 4"))
+    results.publish_results(twin_twice, tables.calendar, tables.reviews, store)
+    assert_same_rows(
+        results.results_by_listing(store),
+        [
+            (1, 400, 1.0, 1, 2, 20000, 4),
+            (2, 100, 0.75, 2, 1, 440000, 4),
+            (3, None, 1.0, 1, 1, 35000, 4),
+            (4, 270, 1.0, 2, 2, 35000, 2 + 2 + 2 + 4),
+        ],
+    )
+
+
+def test_three_hosts_fall_into_the_first_fourth_and_seventh_decile(spark, town):
+    assert_same_rows(
+        turnover.host_turnover_deciles(spark, town),
+        [
+            (1, 1, 440000, 440000, 100.0, 100.0, 0.0),
+            (4, 1, 90000, 90000, 335.0, 335.0, 0.0),
+            (7, 1, 0, 0, 20.0, 20.0, 0.0),
+        ],
+    )
+
+
+def test_the_rollup_counts_a_host_on_two_streets_once(spark, town):
+    whole_town = 5, 3, 35000.0, 8, 530000
+    assert_same_rows(
+        market.street_market_rollup(spark, town),
+        [
+            ("all", None, None, None, *whole_town),
+            ("city", "Aston", None, None, *whole_town),
+            ("neighbourhood", "Aston", "Mill", None, *whole_town),
+            ("street", "Aston", "Mill", "Elm St Aston", 2, 2, 60000.0, 6, 460000),
+            ("street", "Aston", "Mill", "Oak St", 3, 2, 35000.0, 2, 70000),
+        ],
+    )
+
+
+def test_corrected_leaders_give_a_relisted_home_one_place(spark, town):
+    tables = Tables(spark, town)
+    twins_share_a_photo = tables.raw_listings.selectExpr(
+        "* EXCEPT (picture_url)", "if(id IN (3, 4), 'twin.jpg', NULL) AS picture_url"
+    )
+    leaders = corrected.corrected_leaders(
+        twins_share_a_photo, tables.calendar, tables.reviews, tables.lexicon
+    )
+    assert_same_rows(
+        leaders.select("audience", "street_key", "position", "id", "Overal_score"),
+        [
+            ("budget", "elm street aston", 1, 1, 11.0),
+            ("budget", "elm street aston", 2, 2, 6.25),
+            ("budget", "oak street", 1, 3, 10.0),
+            ("luxury", "elm street aston", 1, 2, 1.75),
+            ("luxury", "elm street aston", 2, 1, 1.0),
+            ("luxury", "oak street", 1, 3, 1.375),
+        ],
+    )
