@@ -48,19 +48,23 @@ class HotKeys:
     hashes: Sequence[int] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], rows: int | None = None) -> "HotKeys":
+    def find(
+        cls, df: DataFrame, keys: Sequence[str], rows: int | None = None, least: int | None = None
+    ) -> "HotKeys":
         """The keys that fill more than half a shuffle partition. Pass ``rows`` if it is known.
 
         There cannot be more of them than twice the number of partitions, which bounds both this
-        list and everything that is broadcast for it.
+        list and everything that is broadcast for it. Keys with few rows are never hot; ``least``
+        lowers that floor for rows that are costly to process.
         """
-        if rows is not None and rows <= MIN_HOT_ROWS:
+        least = min(least or MIN_HOT_ROWS, MIN_HOT_ROWS)
+        if rows is not None and rows <= least:
             return cls(keys)
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = df.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS key_hash")).count()
         total = counts.selectExpr("sum(count)").scalar() if rows is None else F.lit(rows)
         hot = counts.withColumn("total", total).where(
-            f"count > greatest(total / {2 * partitions}, {MIN_HOT_ROWS})"
+            f"count > greatest(total / {2 * partitions}, {least})"
         )
         return cls(keys, [row.key_hash for row in hot.collect()])
 
