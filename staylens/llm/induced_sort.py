@@ -206,17 +206,19 @@ def _compare_unknown(level: _Level, block: np.ndarray, previous_byte: int) -> in
 def _common_prefixes(
     text: np.ndarray, one: np.ndarray, other: np.ndarray, cap: np.ndarray | int
 ) -> np.ndarray:
-    limits = np.minimum(cap, len(text) - np.maximum(one, other))
+    room = len(text) - np.maximum(one, other)
+    limits = np.minimum(cap, room)
     alive, done = np.flatnonzero(limits), 0
     while len(alive):
-        steps = np.arange(done, done + min(max(done, 4), 32))[:, None]
-        differs = text.take(one[alive] + steps, mode="clip") != text.take(
-            other[alive] + steps, mode="clip"
-        )
-        ended = differs.any(axis=0)
-        stopped = alive[ended]
-        limits[stopped] = np.minimum(limits[stopped], done + differs[:, ended].argmax(axis=0))
-        done += len(steps)
+        width = min(8 if done == 0 else 4 * done, 256, room[alive].min() - done)
+        # Seen as single items, whole stretches are fetched with one copy each.
+        stretches = np.ndarray(len(text) - width + 1, f"V{width * text.itemsize}", text, 0, text.strides)
+        ours, theirs = (stretches[side[alive] + done].view(text.dtype) for side in (one, other))
+        differs = (ours != theirs).reshape(-1, width)
+        first = differs.argmax(axis=1)
+        ended = (first > 0) | differs[:, 0]
+        limits[alive[ended]] = np.minimum(limits[alive[ended]], done + first[ended])
+        done += width
         alive = alive[limits[alive] > done]
     return limits
 

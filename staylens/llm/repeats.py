@@ -30,6 +30,7 @@ from staylens.workspace import fresh_folder, measured_store, stored
 
 STRIDE_WINDOWS = 1 << 16
 SEGMENT_WINDOWS = 1 << 10
+MIN_CROWD = 256
 HASH_BASE = 0x9E3779B97F4A7C15
 _SEGMENTS = "doc_id long, start long, length long, anchor long, digest long, recurs boolean"
 _MARKS = "variant long, first long, last long"
@@ -96,12 +97,15 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         "variants",
         rows="count(*)",
     )
-    crowded = HotKeys.find(variants, ["anchor"], measured["rows"])
+    crowded = HotKeys.find(variants, ["anchor"], measured["rows"], MIN_CROWD)
     search_shards = partial(_search_shards, search, fresh_folder(texts.sparkSession, "spill"))
+    # An anchor's only segment may go to any shard. Beside its neighbours, it can share their bytes.
+    is_alone = "count(*) OVER (PARTITION BY anchor) = 1"
+    filed_under = F.expr(f"if({is_alone}, xxhash64(doc_id, start DIV {8 * SEGMENT_WINDOWS}), anchor)")
     marks = (
-        _with_bytes(variants.where(f"NOT {crowded.is_hot}"), texts)
+        _with_bytes(variants.where(f"NOT {crowded.is_hot}").withColumn("anchor", filed_under), texts)
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(search_shards, _MARKS)
     )
     if crowded.hashes:
@@ -130,10 +134,10 @@ def _search_crowd(variants: DataFrame, search: RepeatSearch) -> DataFrame:
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``text`` of each distinct segment from one document that has it."""
     wanted = F.expr("collect_list(struct(variant, anchor, copied, start, length)) AS wanted")
-    piece = "struct(w.variant, w.anchor, w.copied, substring(data, w.start + 1, w.length) AS text)"
+    piece = "struct(w.variant, w.anchor, w.copied, w.start, substring(data, w.start + 1, w.length) AS text)"
     pieces = f"transform(array(binary(text)), data -> transform(wanted, w -> {piece}))[0]"
     joined = texts.join(variants.groupBy("doc_id").agg(wanted), "doc_id")
-    return joined.selectExpr(f"inline({pieces})")
+    return joined.selectExpr("doc_id", f"inline({pieces})")
 
 
 def _cut_segments(
@@ -234,16 +238,16 @@ def _search_shard(
 
     def contents() -> Iterator[np.ndarray]:
         for batch in batches:
-            data, offsets = raw_bytes(batch["text"])
-            listed.append(np.stack([batch["variant"], batch["copied"], np.diff(offsets)]))
+            data, windows, lengths = _overlaid(batch, min_bytes)
+            listed.append(np.stack([batch["variant"], batch["copied"], windows, lengths]))
             yield data
 
     data = area.column(contents(), np.uint8)
-    variants, copied, lengths = np.concatenate(listed, axis=1)
+    variants, copied, windows, lengths = np.concatenate(listed, axis=1)
     starts = np.cumsum(lengths) - lengths
     # How often the window at each place occurs in copies: 1, 2 for more, 0 past a segment's last.
     counts = np.stack([copied + 1, np.zeros_like(copied)], axis=1).astype(np.uint8)
-    places = np.stack([lengths - min_bytes + 1, np.full_like(lengths, min_bytes - 1)], axis=1)
+    places = np.stack([windows, lengths - windows], axis=1)
     weights = area.column(map(np.repeat, counts, places), np.uint8)
     in_order = SpillQueue(area, np.arange(area.block_rows, len(data), area.block_rows))
     for found in _repeated_windows(data, weights, min_bytes, area):
@@ -257,6 +261,17 @@ def _search_shard(
         )
 
 
+def _overlaid(batch: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments end to end, less the tails that the next one repeats; their windows and lengths."""
+    data, offsets = raw_bytes(batch["text"])
+    docs, starts, lengths = batch["doc_id"].to_numpy(), batch["start"].to_numpy(), np.diff(offsets)
+    windows = lengths - min_bytes + 1
+    continued = np.flatnonzero((np.diff(docs) == 0) & (np.diff(starts) == windows[:-1]))
+    lengths[continued] = windows[continued]
+    parts = np.stack([lengths, np.diff(offsets) - lengths], axis=1).ravel()
+    return data[np.repeat(np.arange(len(parts)) % 2 == 0, parts)], windows, lengths
+
+
 def _repeated_windows(
     data: np.ndarray, weights: np.ndarray, min_bytes: int, area: SpillArea
 ) -> Iterator[np.ndarray]:
