@@ -155,13 +155,12 @@ def _occurrences(postings: DataFrame, prefixes: DataFrame, window_words: int) ->
         f"place - min(place) OVER ({in_stretch}) AS ahead",
         f"collect_list(shingle) OVER ({around}) AS nearby",
     )
+    first_nearby = f"greatest(least(ahead, {reach}) - lead, 0) + 1"
     return (
         stretches.join(prefixes, "shingle")
         .where("length >= size(shingles)")
         .where("ahead >= lead AND length - ahead >= size(shingles) - lead")
-        .where(
-            f"slice(nearby, greatest(least(ahead, {reach}) - lead, 0) + 1, size(shingles)) = shingles"
-        )
+        .where(f"slice(nearby, {first_nearby}, size(shingles)) = shingles")
         .selectExpr(
             "doc_id",
             "passage",

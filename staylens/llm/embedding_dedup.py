@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staylens.llm.corpus import bounded_sample, one_row_per_id
@@ -43,7 +43,9 @@ class VectorSearch:
     sample_rows: int = 50_000
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: VectorSearch = VectorSearch()
+) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors linked directly, copies included. ``component_id`` is the
@@ -62,19 +64,24 @@ def near_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorS
         "distinct-vectors",
         rows="count(*)",
     )
-    findings = stored(_verify_cells(_assign_cells(distinct, measured["rows"], search), search), "links")
-    roots = connected_components(findings, "vec_id", "root").withColumnRenamed("node", "vec_id")
-    outcomes = (
-        distinct.join(findings.groupBy("vec_id").agg(F.expr("sum(links) links")), "vec_id", "left")
-        .join(roots, "vec_id", "left")
+    indexed = _assign_cells(distinct, measured["rows"], search)
+    findings = stored(_verify_cells(indexed, search), "links")
+    counts = findings.groupBy("vec_id").agg(F.expr("sum(links) AS links"))
+    linked = (
+        distinct.join(counts, "vec_id", "left")
+        .join(connected_components(findings, "vec_id", "root"), F.expr("vec_id = node"), "left")
         .selectExpr(
-            "fingerprint", "coalesce(links, 0) + copies - 1 AS links", "coalesce(root, vec_id) AS root"
+            "fingerprint",
+            "coalesce(links, 0) + copies - 1 AS links",
+            "coalesce(root, vec_id) AS root",
         )
+        .where("links > 0")
     )
-    return (
-        vectors.join(stored(outcomes.where("links > 0"), "outcomes"), "fingerprint", "left")
-        .selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
-        .selectExpr("*", "vec_id = component_id AS kept")
+    return vectors.join(stored(linked, "linked-vectors"), "fingerprint", "left").selectExpr(
+        "vec_id",
+        "coalesce(links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
+        "coalesce(root, vec_id) = vec_id AS kept",
     )
 
 
@@ -115,7 +122,8 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     usable = f"{no_null_or_nan} AND {largest} > 0 AND {largest} < double('Infinity')"
     vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     return one_row_per_id(vectors, "vec_id", "embedding").selectExpr(
-        "*", f"if({usable}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS fingerprint"
+        "*",
+        f"if({usable}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS fingerprint",
     )
 
 
@@ -126,7 +134,8 @@ def _assign_cells(vectors: DataFrame, rows: int, search: VectorSearch) -> DataFr
     if not rows:
         return with_cells
     length = vectors.select(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    sample = bounded_sample(vectors.where(F.size("embedding") == length), "vec_id", search.sample_rows)
+    usual = vectors.where(F.size("embedding") == length)
+    sample = bounded_sample(usual, "vec_id", search.sample_rows)
     units = unit_rows(as_matrix(sample.toArrow()["embedding"]))
     index = MultiIndex.fit(units, math.ceil(math.sqrt(rows / search.cell_rows)))
     probes = index.probes_for(units[:BLOCK_ROWS], search.min_cosine, search.recall)
@@ -166,13 +175,14 @@ def _verify_cells(vectors: DataFrame, search: VectorSearch) -> DataFrame:
     return _tiles(seats).applyInArrow(lambda tile: _verify_tile(tile, search.min_cosine), _FINDINGS)
 
 
-def _tiles(seats: DataFrame):
+def _tiles(seats: DataFrame) -> GroupedData:
     """Groups in which each chunk of a cell's residents meets each chunk of its visitors."""
-    return seats.selectExpr(
+    dealt = seats.selectExpr(
         "* EXCEPT (resident_chunks, visitor_chunks)",
         "pmod(xxhash64(vec_id), if(resides, resident_chunks, visitor_chunks)) AS own",
         "explode(sequence(0, if(resides, visitor_chunks, resident_chunks) - 1)) AS facing",
-    ).selectExpr(
+    )
+    return dealt.selectExpr(
         "* EXCEPT (own, facing)",
         "size(embedding) AS length",
         "if(resides, own, facing) AS resident_chunk",

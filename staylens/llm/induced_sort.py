@@ -92,8 +92,8 @@ def _reduce(level: _Level, valleys: np.ndarray) -> _Level:
 
 def _differs(symbols: np.ndarray, valleys: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     """Whether each valley's stretch, but the first, differs from that of the one listed before."""
-    starts = valleys[indexes]
-    ends = np.where(indexes + 1 < len(valleys), valleys.take(indexes + 1, mode="clip"), len(symbols))
+    starts, ends = valleys[indexes], valleys.take(indexes + 1, mode="clip")
+    ends[indexes + 1 == len(valleys)] = len(symbols)
     lengths = ends - starts + 1
     comparable = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
     return _common_prefixes(symbols, starts[1:], starts[:-1], comparable) < lengths[1:]
@@ -132,7 +132,8 @@ def _sweep(level: _Level, seeds: Iterable[Block], upward: bool) -> Iterator[np.n
 def _bucket_bounds(level: _Level, upward: bool) -> np.ndarray:
     """Cuts about a block apart, at which a frequent symbol gets buckets of its own."""
     length, oversampling = len(level.symbols), 16
-    drawn = np.random.default_rng(0).integers(length, size=oversampling * length // level.area.block_rows)
+    draws = oversampling * length // level.area.block_rows
+    drawn = np.random.default_rng(0).integers(length, size=draws)
     cuts = np.sort(level.priorities(drawn, upward))[oversampling::oversampling]
     return np.unique(np.concatenate([cuts, cuts + 1, cuts + 2]))
 
@@ -212,7 +213,8 @@ def _common_prefixes(
     while len(alive):
         width = min(8 if done == 0 else 4 * done, 256, room[alive].min() - done)
         # Seen as single items, whole stretches are fetched with one copy each.
-        stretches = np.ndarray(len(text) - width + 1, f"V{width * text.itemsize}", text, 0, text.strides)
+        item = np.dtype((np.void, width * text.itemsize))
+        stretches = np.ndarray(len(text) - width + 1, item, text, strides=text.strides)
         ours, theirs = (stretches[side[alive] + done].view(text.dtype) for side in (one, other))
         differs = (ours != theirs).reshape(-1, width)
         first = differs.argmax(axis=1)

@@ -139,7 +139,8 @@ class _Join:
     def links(self, members: DataFrame, wanted_tiles: str, spanning: bool) -> DataFrame:
         """The links in the tiles for which a condition on two chunks holds."""
         similarity = self._similarity
-        own, other = "struct(band, settled, chunk)", "struct(other.band, other.settled, other_chunk AS chunk)"
+        own = "struct(band, settled, chunk)"
+        other = "struct(other.band, other.settled, other_chunk AS chunk)"
         seats = (
             _with_chunks(members)
             .where(wanted_tiles)

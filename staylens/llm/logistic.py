@@ -33,7 +33,7 @@ def fit_logistic(features: np.ndarray, classes: np.ndarray, penalty: float) -> n
     (loss, gradient), history = evaluate(weights), deque(maxlen=10)
     for _ in range(MAX_STEPS):
         step = -_inverse_curvature_times(gradient, history)
-        while (trial := evaluate(weights + step))[0] > loss + 1e-4 * np.vdot(gradient, step) + 1e-12:
+        while (trial := evaluate(weights + step))[0] > loss + 1e-4 * np.vdot(gradient, step):
             step /= 2
         if np.vdot(step, trial[1] - gradient) > 0:
             history.append((step, trial[1] - gradient))

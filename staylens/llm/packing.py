@@ -51,8 +51,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     short = rows.where(f"given.length < {capacity}")
     places = _best_fit(short.selectExpr("given.doc_id AS id", "given.length AS size"), capacity)
-    shared = short.join(places, F.expr("given.doc_id = id")).select("given.*", "sequence_id", "offset")
-    return shared.union(rows.where(f"given.length = {capacity}").selectExpr("given.*", "own_id", "0L"))
+    placed = short.join(places, F.expr("given.doc_id = id"))
+    full = rows.where(f"given.length = {capacity}").selectExpr("given.*", "own_id", "0L")
+    return placed.select("given.*", "sequence_id", "offset").union(full)
 
 
 @dataclass(frozen=True)

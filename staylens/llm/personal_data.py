@@ -154,7 +154,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap)
         for kind in KINDS
     )
     z = bootstrap.z
-    wilson = f"(hits + {z * z / 2} - {z} * sqrt(hits * (1 - hits / n) + {z * z / 4})) / (n + {z * z})"
+    margin = f"{z} * sqrt(hits * (1 - hits / n) + {z * z / 4})"
+    wilson = f"(hits + {z * z / 2} - {margin}) / (n + {z * z})"
     return (
         edges.join(known, "instance", "left")
         .groupBy("pattern")

@@ -64,13 +64,15 @@ def score_quality(
     A null host or path is a site like any other. Null text is empty; long texts count whole.
     """
     ship_library(docs.sparkSession)
-    named = docs.select("doc_id", host, path, text_or_empty()).toDF("doc_id", "host", "path", "text")
+    named = docs.select("doc_id", host, path, text_or_empty())
+    named = named.toDF("doc_id", "host", "path", "text")
     named = named.selectExpr("bigint(doc_id)", "string(host)", "string(path)", "text")
     named = one_row_per_id(named, "doc_id", "text", "host", "path")
     columns = "doc_id long, host string, path string, features array<float>"
     measured = stored(named.mapInArrow(_measure_texts, columns), "text-features")
     evidence, labelled_odds = _fit_classifier(measured, labels, model)
-    judged = measured.withColumns({"evidence": evidence, "belief": _sigmoid(evidence + labelled_odds)})
+    belief = _sigmoid(evidence + labelled_odds)
+    judged = measured.withColumns({"evidence": evidence, "belief": belief})
     prior = F.least(F.greatest("path_prior", F.lit(1e-9)), F.lit(1 - 1e-9))
     quality = F.round(_sigmoid(F.col("evidence") + F.log(prior / (1 - prior))), 9)
     return _with_priors(judged).select(
@@ -144,7 +146,8 @@ def _with_priors(judged: DataFrame) -> DataFrame:
         good = f"host_good - {good_left_out} + {host_weight} * {corpus}"
         return f"(({good}) / (host_n - {n_left_out} + {host_weight}))"
 
-    sites = stored(join_null_safe(paths, hosts.toDF("host", "host_n", "host_good"), ["host"]), "sites")
+    sites = join_null_safe(paths, hosts.toDF("host", "host_n", "host_good"), ["host"])
+    sites = stored(sites, "sites")
     path_weight = _prior_weight(sites.where("n < host_n"), host_prior("good", "n"))
     path_prior = f"(good - belief + {path_weight} * host_prior) / (n - 1 + {path_weight})"
     return (

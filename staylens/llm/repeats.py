@@ -101,9 +101,10 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     search_shards = partial(_search_shards, search, fresh_folder(texts.sparkSession, "spill"))
     # An anchor's only segment may go to any shard. Beside its neighbours, it can share their bytes.
     is_alone = "count(*) OVER (PARTITION BY anchor) = 1"
-    filed_under = F.expr(f"if({is_alone}, xxhash64(doc_id, start DIV {8 * SEGMENT_WINDOWS}), anchor)")
+    filed_under = f"if({is_alone}, xxhash64(doc_id, start DIV {8 * SEGMENT_WINDOWS}), anchor)"
+    filed = variants.where(f"NOT {crowded.is_hot}").withColumn("anchor", F.expr(filed_under))
     marks = (
-        _with_bytes(variants.where(f"NOT {crowded.is_hot}").withColumn("anchor", filed_under), texts)
+        _with_bytes(filed, texts)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(search_shards, _MARKS)
@@ -124,7 +125,8 @@ def _search_crowd(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     """
     slack = (search.min_bytes - search.anchor_bytes) // 8
     texts = variants.selectExpr("variant AS doc_id", "text")
-    among_others = _repeated_stretches(texts, replace(search, anchor_bytes=search.min_bytes - slack))
+    finer = replace(search, anchor_bytes=search.min_bytes - slack)
+    among_others = _repeated_stretches(texts, finer)
     copied = variants.where("copied").selectExpr("variant", "0L", "bigint(length(text))")
     return among_others.union(copied).selectExpr(
         "doc_id AS variant", "start AS first", f"end - {search.min_bytes} AS last"
@@ -134,7 +136,8 @@ def _search_crowd(variants: DataFrame, search: RepeatSearch) -> DataFrame:
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``text`` of each distinct segment from one document that has it."""
     wanted = F.expr("collect_list(struct(variant, anchor, copied, start, length)) AS wanted")
-    piece = "struct(w.variant, w.anchor, w.copied, w.start, substring(data, w.start + 1, w.length) AS text)"
+    text = "substring(data, w.start + 1, w.length) AS text"
+    piece = f"struct(w.variant, w.anchor, w.copied, w.start, {text})"
     pieces = f"transform(array(binary(text)), data -> transform(wanted, w -> {piece}))[0]"
     joined = texts.join(variants.groupBy("doc_id").agg(wanted), "doc_id")
     return joined.selectExpr("doc_id", f"inline({pieces})")
@@ -158,7 +161,8 @@ def _cut_segments(
             inside = starts + first < window_ends[docs]
             starts, ends, docs = starts[inside], ends[inside], docs[inside]
             stops, view = ends + search.min_bytes - 1, memoryview(stride)
-            digests = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+            ranges = zip(starts.tolist(), stops.tolist())
+            digests = [xxh3_64_intdigest(view[start:stop]) for start, stop in ranges]
             yield pa.record_batch(
                 {
                     "doc_id": ids[docs],

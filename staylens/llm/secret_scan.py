@@ -43,7 +43,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(?=[pst]|ap)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[a-z0-9+/_.=-]++""",
+        r"(?i)(?=[pst]|ap)(?:password|passwd|secret|token|api_?key)"
+        r"""["']? *+[:=] *+["']?[a-z0-9+/_.=-]++""",
         check=r"""^[^:=]*+[:=] *+["']?+.{8}""",
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}+", cue="AKIA"),
@@ -74,7 +75,8 @@ class BlobLedger:
     """
 
     SCHEMA = (
-        "blob binary, rules array<string>, findings array<struct<rule string, start long, end long>>"
+        "blob binary, rules array<string>, "
+        "findings array<struct<rule string, start long, end long>>"
     )
 
     def __init__(self, spark: SparkSession, path: str):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from staylens.functions.sql_text import quoted
 
 CONTEXT_CHARS = 64
-_NO_MATCHES = "CAST(array() AS array<struct<kind string, matches array<string>, gaps array<string>>>)"
 
 
 def scan_for(kind: str, pattern: str, worthwhile: Column) -> Column:
@@ -20,13 +19,12 @@ def scan_for(kind: str, pattern: str, worthwhile: Column) -> Column:
     It finds the leftmost non-overlapping matches of ``pattern``, which must not match empty text.
     """
     matches = F.array(F.regexp_extract_all("text", F.lit(pattern), 0))
+    gaps = F.split("text", pattern).alias("gaps")
     with_gaps = F.transform(
         F.filter(matches, lambda found: F.size(found) > 0),
-        lambda found: F.struct(
-            F.lit(kind).alias("kind"), found.alias("matches"), F.split("text", pattern).alias("gaps")
-        ),
+        lambda found: F.struct(F.lit(kind).alias("kind"), found.alias("matches"), gaps),
     )
-    return F.when(worthwhile, with_gaps).otherwise(F.expr(_NO_MATCHES))
+    return F.when(worthwhile, with_gaps).otherwise(F.array())
 
 
 def locate(texts: DataFrame, key: str, scans: Sequence[Column]) -> DataFrame:

@@ -91,7 +91,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if not self._by_word:
-            return pa.array([self._plain(text).tobytes() for text in texts.to_pylist()], pa.binary())
+            whole = map(self._plain, texts.to_pylist())
+            return pa.array([ids.tobytes() for ids in whole], pa.binary())
         data, offsets = raw_bytes(texts)
         is_cut = self._word_gaps(data, offsets)
         is_cut[offsets] = True

@@ -66,7 +66,7 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative integers, by the fastest sort that their range allows."""
+    """A stable ``argsort`` of non-negative integers, by the fastest sort for their range."""
     if (keys[1:] >= keys[:-1]).all():
         return np.arange(len(keys))
     keys = keys - keys.min()

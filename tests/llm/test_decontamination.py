@@ -62,7 +62,9 @@ def test_odd_items_and_repetitive_texts_match_a_plain_search(
     texts = [*BLANK_TEXTS, "solo", "NO_ID", prose(1, 60_000) + " " + prose(0, 12)]
     texts += [jumble(draw.randrange(40)) for _ in range(150)]
     folder = corpus_folder(tmp_path, documents=with_odd_ids(texts), benchmark=items)
-    assert_same_rows(queries.benchmark_overlap(spark, folder), expected_rows(enumerate(texts), items))
+    assert_same_rows(
+        queries.benchmark_overlap(spark, folder), expected_rows(enumerate(texts), items)
+    )
 
 
 def test_spans_and_items_are_reported_and_nine_words_are_not_enough(spark):
@@ -73,4 +75,5 @@ def test_spans_and_items_are_reported_and_nine_words_are_not_enough(spark):
         decontamination.find_contamination(docs, benchmark),
         [(0, 14, 11, [(2, 13)], [7]), (1, 9, 0, [], [])],
     )
-    assert decontamination.find_contamination(docs, benchmark.limit(0)).where("n_hit = 0").count() == 2
+    without_items = decontamination.find_contamination(docs, benchmark.limit(0))
+    assert without_items.where("n_hit = 0").count() == 2

@@ -48,7 +48,9 @@ def test_crowded_cells_count_every_link_once(spark, as_if_large, monkeypatch):
     vectors = np.r_[random.standard_normal((100, 12)), crowd, crowd[:3].repeat(20, axis=0)]
     links = true_links(vectors)
     roots = components(range(len(vectors)), np.argwhere(links).tolist())
-    result = near_duplicate_vectors(embeddings(spark, vectors), VectorSearch(recall=1, cell_rows=20))
+    result = near_duplicate_vectors(
+        embeddings(spark, vectors), VectorSearch(recall=1, cell_rows=20)
+    )
     assert_same_rows(result, [(n, int(links[n].sum()), roots[n], roots[n] == n) for n in roots])
 
 

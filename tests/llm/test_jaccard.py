@@ -64,7 +64,9 @@ def test_crowded_blocks_lose_no_link(spark, as_if_large, monkeypatch):
 
 
 @pytest.mark.parametrize("words, percent, common_shingles", [(5, 75, 1 << 20), (2, 50, 3)])
-def test_every_pair_of_different_sets_is_listed(spark, monkeypatch, words, percent, common_shingles):
+def test_every_pair_of_different_sets_is_listed(
+    spark, monkeypatch, words, percent, common_shingles
+):
     monkeypatch.setattr(jaccard, "CHUNK_DOCUMENTS", 30)
     monkeypatch.setattr(jaccard, "MAX_COMMON_SHINGLES", common_shingles)
     sets = [frozenset(shingles(text, words)) for text in families()]

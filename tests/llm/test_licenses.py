@@ -53,21 +53,22 @@ def test_unseen_wordings(classifier, paragraph, family):
 
 
 def test_notices_are_located_and_confirmed_in_odd_documents(spark, classifier):
-    wrapped = "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this"
+    wrapped = "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of"
     texts = [
         *BLANK_TEXTS,
-        f"Ünë 😀.\n{wrapped} software\n\nAll rights reserved.",
+        f"Ünë 😀.\n{wrapped} this software\n\nAll rights reserved.",
         "Licensed under the Frobnicator License.",
         prose(0, 100_000) + ".\nReleased under the MIT License.",
     ]
     docs = documents(spark, texts)
     first = licenses.find_notices(docs, classifier).orderBy("doc_id", "start").first()
-    assert texts[3][first.start : first.end] == f"{wrapped} software" and first.confirmed
+    assert texts[3][first.start : first.end] == f"{wrapped} this software" and first.confirmed
     by_document = licenses.document_licenses(docs, classifier)
     assert_same_rows(
         by_document.select("families", "n_notices"),
         [([], 0)] * 3 + [(["MIT", "proprietary"], 2), ([], 1), (["MIT"], 1)],
     )
     assert_same_rows(
-        by_document.where("doc_id <> 3").select("license"), [("none",)] * 3 + [("unknown",), ("MIT",)]
+        by_document.where("doc_id <> 3").select("license"),
+        [("none",)] * 3 + [("unknown",), ("MIT",)],
     )

@@ -18,7 +18,8 @@ def test_logistic_regression_recovers_planted_weights():
     random = np.random.default_rng(0)
     features, planted = random.standard_normal((20_000, 2)), np.array([[0, 1.5], [0, -0.5]])
     classes = (random.random(20_000) < softmax(features @ planted)[:, 1]).astype(int)
-    assert np.diff(fit_logistic(features, classes, 1e-6)) == pytest.approx(np.diff(planted), abs=0.06)
+    fitted = fit_logistic(features, classes, 1e-6)
+    assert np.diff(fitted) == pytest.approx(np.diff(planted), abs=0.06)
 
 
 def test_held_out_labels_are_predicted(spark, large_dir):
@@ -47,7 +48,8 @@ def test_large_sites_set_their_own_prior_and_sparse_ones_stay_near_their_parent(
     by_site = {sites[row.doc_id]: row for row in scores}
     assert by_site["good", "a", True].host_prior > 0.95
     assert by_site["farm", "a", False].host_prior < 0.1 < by_site["new", "a", False].host_prior
-    assert by_site[None, None, True].path_prior < 0.4 < 0.85 < by_site[None, "blog", True].path_prior
+    assert by_site[None, None, True].path_prior < 0.4
+    assert by_site[None, "blog", True].path_prior > 0.85
     lone = by_site["farm", "rare", True]
     assert lone.path_prior == pytest.approx(lone.host_prior)
     odds = np.exp(lone.evidence) * lone.path_prior / (1 - lone.path_prior)

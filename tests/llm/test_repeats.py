@@ -12,7 +12,14 @@ from staylens.llm import queries
 from staylens.llm.induced_sort import sort_suffixes
 from staylens.llm.repeats import RepeatSearch, remove_repeats
 from staylens.llm.spill import SpillArea, SpillQueue
-from tests.llm.support import BLANK_TEXTS, documents, hex_digest, prose, sample_texts, without_repeats
+from tests.llm.support import (
+    BLANK_TEXTS,
+    documents,
+    hex_digest,
+    prose,
+    sample_texts,
+    without_repeats,
+)
 from tests.support.compare import assert_same_rows
 
 

@@ -19,7 +19,11 @@ from tests.llm.support import (
 from tests.support.compare import assert_same_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMATS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+FORMATS = {
+    "assign": (ASSIGN, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 
 
 def expected_row(doc_id, text):
@@ -59,7 +63,11 @@ def test_known_formats_add_spans_but_leave_the_base_digest(spark, tmp_path):
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     path = str(tmp_path / "ledger")
-    history = [("a.env", 1, "token=12345678"), ("a.env", 2, "clean"), ("b.env", 1, "token=12345678")]
+    history = [
+        ("a.env", 1, "token=12345678"),
+        ("a.env", 2, "clean"),
+        ("b.env", 1, "token=12345678"),
+    ]
 
     def scan(rows, rules):
         versions = spark.createDataFrame(rows, "path string, revision int, text string")

@@ -32,20 +32,23 @@ def test_sample_pages_match_trying_every_rule(spark, medium_dir):
 
 
 def test_odd_urls(spark, tmp_path):
+    long_host, long_path = "a." * 50_000 + "net", "/b" * 50_000
     cases = {
         None: ("", "", None, "allow"),
         "example.net/": ("", "", None, "allow"),
-        "http://WWW.Example.NET/en/É?q=/x#y": ("www.example.net", "/en/É", "example.net/en/", "allow"),
+        "http://W.Example.NET/en/É?q=/x#y": ("w.example.net", "/en/É", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://internet/": ("internet", "/", None, "allow"),
         "http://a.com/?to=http://b.net/": ("a.com", "/", None, "allow"),
         "http://a.net?x": ("a.net", "", None, "block"),
         "http://me@a.net.:80/x": ("me@a.net.:80", "/x", None, "block"),
-        f"x://{'a.' * 50_000}net{'/b' * 50_000}": ("a." * 50_000 + "net", "/b" * 50_000, "net/", "block"),
+        f"x://{long_host}{long_path}": (long_host, long_path, "net/", "block"),
     }
     folder = corpus_folder(tmp_path, pages=with_odd_ids(list(cases)))
-    assert_same_rows(queries.url_verdicts(spark, folder).drop("page_id", "decided_by"), cases.values())
+    assert_same_rows(
+        queries.url_verdicts(spark, folder).drop("page_id", "decided_by"), cases.values()
+    )
 
 
 def test_colliding_prefixes_and_tied_rules(spark, as_if_large, monkeypatch):
@@ -58,11 +61,14 @@ def test_colliding_prefixes_and_tied_rules(spark, as_if_large, monkeypatch):
 
     rules = [(*place(), draw.choice(url_filter.VERDICTS)) for _ in range(300)]
     urls = ["http://" + "".join(place()) for _ in range(400)]
+    odd_rules = [rules[0], (None, "/", "block"), ("a", "/", None)]
     judged = url_filter.judge_urls(
         spark.createDataFrame(table("pages", with_odd_ids(urls))),
-        spark.createDataFrame([*rules, rules[0], (None, "/", "block"), ("a", "/", None)], RULE_COLUMNS),
+        spark.createDataFrame(rules + odd_rules, RULE_COLUMNS),
+    )
+    assert_same_rows(
+        judged.drop("decided_by"), [expected_row(*url, rules) for url in enumerate(urls)]
     )
-    assert_same_rows(judged.drop("decided_by"), [expected_row(*url, rules) for url in enumerate(urls)])
 
 
 def test_without_rules_the_default_holds_and_unknown_verdicts_are_refused(spark):
