@@ -77,7 +77,8 @@ def _batch_job(run: Callable[[SparkSession, argparse.Namespace], None]) -> Calla
 def _layer(spark: SparkSession, args: argparse.Namespace, name: str) -> TableStore:
     """A configured database, or else a Parquet folder in the output."""
     path = args.databases or spark.conf.get(DATABASES_SETTING, None)
-    return load_databases(spark, path)[name] if path else ParquetStore(spark, f"{args.output}/{name}")
+    folder = ParquetStore(spark, f"{args.output}/{name}")
+    return load_databases(spark, path)[name] if path else folder
 
 
 def _list(args: argparse.Namespace) -> None:

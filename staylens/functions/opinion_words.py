@@ -14,7 +14,8 @@ OPINION_WORDS = {
     -30: """cold complaint confusing dark dated difficult issue issues lacking late loud missing
         pricey problem problems shabby slow tiny tired unclear weak worn""",
     -50: """annoying cramped damp dusty expensive ignored leaking lumpy mediocre mess messy musty
-        noise noisy sadly smelled stained sticky unfortunately unhappy unpleasant unreliable wrong""",
+        noise noisy sadly smelled stained sticky unfortunately unhappy unpleasant unreliable
+        wrong""",
     -70: """avoid bad broken dirty disappointed disappointing misleading mold moldy mould mouldy
         overpriced poor poorly rude smelly uncomfortable unfriendly unhelpful unresponsive unsafe
         useless worse""",

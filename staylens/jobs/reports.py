@@ -1,7 +1,7 @@
 """Reports on the result tables that a refresh has stored. They need no other input."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ def stored_reports(tables: TableStore) -> dict[str, DataFrame]:
         tables.read(name, "id").selectExpr("*", "1L AS copies")
         for name in (RESPONSE_TABLE, TURNOVER_TABLE)
     )
+    winner = "street", "position", "id", "Overal_score"
     budget_best, luxury_best = (
-        tables.read(name, "id").where("position = 1").select("street", "position", "id", "Overal_score")
+        tables.read(name, "id").where("position = 1").select(*winner)
         for name in (BUDGET_TABLE, LUXURY_TABLE)
     )
     turnover_axes = "total_turnover", "response_score"
@@ -56,7 +57,7 @@ def report_table(results: TableStore, review_metrics: Sequence[str]) -> DataFram
         for name, report in stored_reports(MetricTables(results, metric)).items()
     ]
     layout = no_rows(parts[0].sparkSession, _COLUMNS)
-    return reduce(lambda table, part: table.unionByName(part, allowMissingColumns=True), parts, layout)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, layout)
 
 
 def _grid(rows: DataFrame, x: str, y: str) -> DataFrame:

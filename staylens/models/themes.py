@@ -64,7 +64,7 @@ def discover_themes(
     under the theme that it has most words of, or under theme 0 if it has none.
     ``polarity_lift`` is a theme's mean polarity less that of all these reviews.
     """
-    texts = stored(reviews.where("comments IS NOT NULL").select("id", "comments").distinct(), "texts")
+    texts = stored(reviews.select("id", "comments").dropna().distinct(), "texts")
     terms = _cluster_terms(_describe_terms(texts, lexicon), themes, seed)
     votes = f"transform(sequence(1, {themes}), theme -> size(array_remove(hits.value, theme)))"
     leading = f"transform(array({votes}), others -> array_position(others, array_min(others)))[0]"
@@ -99,7 +99,7 @@ def _subject_words(text: Column) -> Column:
 
 
 def _count_neighbours(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``term`` has a neighbour in each ``bucket``, and is ``capitalised``."""
+    """How often (``n``) each ``term`` has a neighbour in a ``bucket``, and is ``capitalised``."""
     degree_words = [word for words in DEGREE_WORDS.values() for word in words]
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     filler = listed([*stop_words, *degree_words, *NEGATORS, *CALENDAR_WORDS])
@@ -125,7 +125,11 @@ def _describe_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     shares = pairs.groupBy("bucket").agg(F.expr(f"sum(n) / {measured['n']} AS share"))
     described = (
         pairs.join(F.broadcast(shares), "bucket")
-        .selectExpr("*", *(f"sum({c}) OVER (PARTITION BY term) all_{c}" for c in ("n", "capitalised")))
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY term) AS all_n",
+            "sum(capitalised) OVER (PARTITION BY term) AS all_capitalised",
+        )
         .selectExpr("*", "all_n * share AS by_chance", "ln((n + 1) / (by_chance + 1)) AS tie")
         .where(f"all_capitalised <= {NAME_SHARE} * all_n")
         .where(f"n - by_chance > {MIN_SURPRISE} * sqrt(by_chance + 1)")
@@ -137,7 +141,8 @@ def _describe_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
     # JSON is the one way to make a sparse vector without leaving the JVM.
     sparse = f"struct(0 AS type, {NEIGHBOUR_BUCKETS} AS size, ties.bucket indices, ties.tie values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType().add("v", VectorUDT()))
+    as_json = F.expr(f"to_json(struct({sparse} AS v))")
+    parsed = F.from_json(as_json, StructType().add("v", VectorUDT()))
     return (
         lexicon.evaluate(described, "is_opinion", F.array("term"), "size(hits) > 0")
         .where("NOT is_opinion AND strength > 0")

@@ -144,7 +144,7 @@ def sentiment_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's sentiment by the library's own opinion words, beside any hand label."""
     tables = Tables(spark, data_dir)
     scored = score_reviews(tables.reviews, Lexicon.default(spark))
-    labels = tables.optional("review_labels").selectExpr("review_id AS id", "sentiment AS hand_label")
+    labels = tables.optional("review_labels").toDF("id", "hand_label")
     return scored.select("id", "listing_id", "polarity", "sentiment").join(labels, "id", "left")
 
 

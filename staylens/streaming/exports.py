@@ -57,7 +57,8 @@ class ExportMergeStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         keyed = " OR ".join(
-            " AND ".join(f"{feed}.{key} IS NOT NULL" for key in keys) for feed, keys in _KEYS.items()
+            " AND ".join(f"{feed}.{key} IS NOT NULL" for key in keys)
+            for feed, keys in _KEYS.items()
         )
         reason = f"coalesce(reason, if({keyed}, NULL, 'incomplete_key'))"
         return (

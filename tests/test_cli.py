@@ -42,7 +42,10 @@ def test_three_raw_files_become_results_and_reports_without_a_database(spark, tm
         table: [{name: value for name, value in row.items() if value != ""} for row in rows[table]]
         for table in rows
     }
-    data_dir, positive = write_tables(tmp_path / "tables", **as_read), ["--review-metric", "positive"]
+    data_dir, positive = write_tables(tmp_path / "tables", **as_read), [
+        "--review-metric",
+        "positive",
+    ]
     options = ["--max-files", "0", "--infer-types", "--lexicon", f"{data_dir}/lexicon.parquet"]
     main(["refresh", write_raw_files(tmp_path / "raw", rows), output, *options, *positive])
     assert "vis_rr_turnover_positive" in capsys.readouterr().out
@@ -61,7 +64,9 @@ def test_three_raw_files_become_results_and_reports_without_a_database(spark, tm
 
 def test_update_starts_from_whole_tables_and_takes_a_delivery_of_one_feed(spark, tmp_path):
     home = {"id": 1, "space": "x", "property_type": "Flat"}
-    main(["update", write_tables(tmp_path / "start", listings=[home]), f"{tmp_path}/out", "--start"])
+    main(
+        ["update", write_tables(tmp_path / "start", listings=[home]), f"{tmp_path}/out", "--start"]
+    )
     write_table(tmp_path / "later" / "reviews.parquet", "reviews", [{"id": 1, "listing_id": 1}])
     main(["update", f"{tmp_path}/later", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out/results/response_review").collect() == [(1, None, 0)]

@@ -160,12 +160,17 @@ def test_types_are_inferred_file_by_file(spark, data_dir):
 def test_inferred_types_bend_no_key_date_or_price(spark, tmp_path):
     header = "listing_id\tstay_date\tavailable\tprice"
     texts = [
-        ("calendar", f"{header}\n17.5\t1970-01-03\tt\t85.00\n{2**53 + 1}\tsoon\tf\t1250.00\textra\n"),
+        (
+            "calendar",
+            f"{header}\n17.5\t1970-01-03\tt\t85.00\n{2**53 + 1}\tsoon\tf\t1250.00\textra\n",
+        ),
         ("calendar", "PRICE\tlisting_id\tfloor\n0.5\t1.0E10\t-2\nPRICE\tlisting_id\tfloor\n7\n"),
         ("listings", "id\tspace\tproperty_type\tsummary\tnote\n1\ta, b\tFlat\tx\n2\t\tFlat\n"),
         ("Reviews", "id\n1\n"),
     ]
-    files = [{"file_id": n, "feed": feed, "file_text": text} for n, (feed, text) in enumerate(texts)]
+    files = [
+        {"file_id": n, "feed": feed, "file_text": text} for n, (feed, text) in enumerate(texts)
+    ]
     folder = write_tables(tmp_path / "in", export_files=files)
     for _ in range(2):
         profile = inferred.ingest_inferred_types(spark, folder, ParquetStore(spark, str(tmp_path)))

@@ -127,7 +127,9 @@ class TestClassifier:
         assert_same_rows(again.drop("comments"), [(row.id, *row[2:]) for row in rows])
 
     @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
-    def test_confidence_is_close_to_held_out_accuracy(self, spark, request, folder, tmp_path_factory):
+    def test_confidence_is_close_to_held_out_accuracy(
+        self, spark, request, folder, tmp_path_factory
+    ):
         data_dir, shared_path = request.getfixturevalue(folder), tmp_path_factory.getbasetemp()
         predictions = sentiment.sentiment_classifier(spark, data_dir, f"{shared_path}/one-model")
         rows = predictions.where("split = 'test'").collect()

@@ -54,7 +54,9 @@ def test_known_columns_keep_their_values_and_types_with_inference(spark, tmp_pat
 
     header = "listing_id\tstay_date\tavailable\tprice\n"
     nights = load("calendar", f"{header}17.5\t2024-01-01\tt\t85.00\n{2**53 + 1}\tbad\tf\t1250.00\n")
-    assert_same_rows(nights, [(None, date(2024, 1, 1), True, 8500), (2**53 + 1, None, False, 125000)])
+    assert_same_rows(
+        nights, [(None, date(2024, 1, 1), True, 8500), (2**53 + 1, None, False, 125000)]
+    )
     reviews = load("reviews", "id\treceived_at\n1\t2024-01-01T10:00:00\n")
     assert reviews.dtypes == [("id", "bigint"), ("received_at", "timestamp_ntz")]
 
@@ -145,7 +147,13 @@ def test_deliveries_update_all_results_and_can_shrink_the_scales(spark, tmp_path
         tmp_path / "later",
         listing_updates=[{"update_id": 1, "listing_id": 5, "delisted": True, "scraped_at": seen}],
         calendar_updates=[
-            {"update_id": 1, "listing_id": 1, "stay_date": first, "available": "t", "scraped_at": seen},
+            {
+                "update_id": 1,
+                "listing_id": 1,
+                "stay_date": first,
+                "available": "t",
+                "scraped_at": seen,
+            },
             {"update_id": 2, "listing_id": 2, "stay_date": second, "scraped_at": seen},
         ],
         reviews=[{"id": 6, "listing_id": 1}, {"id": 7, "listing_id": 3}] * 2,
@@ -156,7 +164,9 @@ def test_deliveries_update_all_results_and_can_shrink_the_scales(spark, tmp_path
     luxury = listing_standings(store).select("id", "luxury_score")
     assert_same_rows(luxury, [(1, 1.5), (2, 1.75), (5, 2.5)])
     for _ in range(2):
-        job.apply(*map(Tables(spark, later).raw, ("listing_updates", "calendar_updates", "reviews")))
+        job.apply(
+            *map(Tables(spark, later).raw, ("listing_updates", "calendar_updates", "reviews"))
+        )
         assert_same_rows(
             listing_standings(store),
             [

@@ -104,7 +104,13 @@ def test_the_default_words_recall_hand_labels(spark, medium_dir):
 
 
 def test_a_folder_without_a_lexicon_or_labels_gets_the_default_words(spark, tmp_path):
-    texts = {"GOOD": "positive", "bad": "negative", "not good": "negative", " ": "neutral", None: None}
+    texts = {
+        "GOOD": "positive",
+        "bad": "negative",
+        "not good": "negative",
+        " ": "neutral",
+        None: None,
+    }
     rows = [{"id": n, "comments": text} for n, text in enumerate(texts)]
     write_table(tmp_path / "reviews.parquet", "reviews", rows)
     for report in (reviews.sentiment_without_lexicon, reviews.review_sentiment):

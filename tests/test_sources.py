@@ -69,7 +69,9 @@ def test_records_that_span_lines_and_byte_ranges_are_read_by_many_tasks(
     (tmp_path / "plain.tsv").write_text('a\tb\n"say\t""hi"""\t\n')
     expected = [('say\t"hi"', None), *([*record, None][:2] for record in read_records(text)[1:])]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        rows = read_tsv(spark, str(tmp_path), {}).withColumn("task", F.spark_partition_id()).collect()
+        rows = read_tsv(spark, str(tmp_path), {}).withColumn(
+            "task", F.spark_partition_id()
+        ).collect()
     assert_same_rows([row[:2] for row in rows], expected)
     assert len({row.task for row in rows}) > 2
 

@@ -68,7 +68,8 @@ def interrupted(spark, tmp_path, as_if_large):
 def test_booked_days(spark, tables, interrupted):
     job = interrupted(BookedDaysStream)
     assert_matches_sql(job.current().drop("row_count"), tables.folder, signals_sql.BOOKING_SCORES)
-    rows = Counter(row["listing_id"] for row in ROWS["calendar"] if row["listing_id"] is not None)
+    rows = Counter(row.get("listing_id") for row in ROWS["calendar"])
+    del rows[None]
     assert_same_rows(job.current().select("listing_id", "row_count"), rows.items())
     assert_same_rows(spark.read.parquet(job.cleaned_folder), tables.calendar.collect())
 
@@ -204,7 +205,9 @@ def test_a_late_complaint_joins_two_runs(spark, tables, tmp_path):
         (ComplaintBurstsStream, (1, date(2024, 1, 1), date(2024, 1, 3), 3, -60)),
     ],
 )
-def test_review_streams_resume_after_the_lexicon_has_grown(spark, tables, tmp_path, job_class, expected):
+def test_review_streams_resume_after_the_lexicon_has_grown(
+    spark, tables, tmp_path, job_class, expected
+):
     rows = [
         {"id": day, "listing_id": 1, "review_date": date(2024, 1, day), "comments": "bad"}
         for day in (1, 2, 3)
@@ -242,9 +245,8 @@ def test_delivered_files_are_merged_whatever_their_order(spark, tmp_path, interr
     ]
     monkeypatch.setitem(ROWS, "export_files", files)
     town = Tables(spark, static)
-    job = interrupted(
-        ExportMergeStream, raw_listings=town.raw_listings, calendar=town.calendar, reviews=town.reviews
-    )
+    starting = {name: getattr(town, name) for name in ("raw_listings", "calendar", "reviews")}
+    job = interrupted(ExportMergeStream, **starting)
     assert_same_rows(
         job.current(),
         [
@@ -255,5 +257,10 @@ def test_delivered_files_are_merged_whatever_their_order(spark, tmp_path, interr
     )
     assert_same_rows(
         job.quarantine.read().select("file_id", "record_number", "reason"),
-        [(1, 2, "bad_key"), (3, 2, "incomplete_key"), (5, 3, "wrong_width"), (6, 1, "unknown_feed")],
+        [
+            (1, 2, "bad_key"),
+            (3, 2, "incomplete_key"),
+            (5, 3, "wrong_width"),
+            (6, 1, "unknown_feed"),
+        ],
     )
