@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import ColumnOrName, quoted
+from staylens.workspace import measured_store
+
+MAX_BROADCAST_ROWS = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,13 @@ def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     draw = F.abs(F.xxhash64(key) / 2.0**63)
     share = 2 * (size + 50) / max(df.count(), 1)
     return df.where(draw <= share).orderBy(draw, key).limit(size)
+
+
+def lookup_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Store a few fixed-width columns as the right side of a join whose keys may be skewed.
+
+    It is broadcast if a count allows that. Otherwise both sides are shuffled afresh, which lets
+    adaptive execution split a hot key; it cannot do so in a join that follows an aggregation.
+    """
+    table, measured = measured_store(df, purpose, rows="count(*)")
+    return F.broadcast(table) if measured["rows"] <= MAX_BROADCAST_ROWS else table

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from staylens.llm.corpus import texts_of
+from staylens.llm.corpus import lookup_table, texts_of
 from staylens.llm.workers import by_text_size, opens_run, ship_library, stable_order
 from staylens.operators.components import connected_components
 from staylens.workspace import stored
@@ -132,7 +132,8 @@ class _Join:
         self.documents = stored(_with_representatives(census.where("shingle IS NULL")), "sets")
         postings = _shared_prefixes(texts, similarity, _common_shingles(census))
         self.members = _block_members(postings, self.documents, similarity)
-        wanted = texts.join(self.members.select("doc_id"), "doc_id", "left_semi")
+        ids = lookup_table(self.members.select("doc_id").distinct(), "member-ids")
+        wanted = texts.join(ids, "doc_id", "left_semi")
         sets = wanted.mapInArrow(partial(_list_sets, similarity), "doc_id long, shingles binary")
         self._sets = stored(sets, "shingles")
 
@@ -198,8 +199,13 @@ def _group_postings(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarra
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
-    least = sets.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(doc_id) AS least"))
-    return sets.join(least, "digest", "left").selectExpr(
+    copied = (
+        sets.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.expr("min(doc_id) AS least"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+    )
+    return sets.join(lookup_table(copied, "copied-sets"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "needed", "coalesce(least, doc_id) AS representative"
     )
 
@@ -302,7 +308,7 @@ def _block_members(postings: DataFrame, documents: DataFrame, similarity: Simila
         )
     )
     members = stored(members, "block-members")
-    shared = members.groupBy("block").count().where("count > 1")
+    shared = lookup_table(members.groupBy("block").count().where("count > 1"), "shared-blocks")
     return stored(members.join(shared, "block", "left_semi"), "block-members")
 
 
