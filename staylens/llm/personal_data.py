@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import texts_of
+from staylens.llm.corpus import lookup_table, texts_of
 from staylens.llm.spans import locate, scan_for
 from staylens.operators.rows import compute_once
 from staylens.workspace import measured_store, stored
@@ -139,7 +139,8 @@ def _learn_values(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -
     edges = stored(edges, "contexts")
     known = stored(_best_reading(seeds), "known-values")
     for _ in range(bootstrap.passes):
-        offers = edges.join(_trusted_patterns(edges, known, bootstrap), "pattern")
+        trusted = lookup_table(_trusted_patterns(edges, known, bootstrap), "trusted-patterns")
+        offers = edges.join(trusted, "pattern")
         unseen = _best_reading(offers).join(known, "instance", "left_anti")
         unseen, measured = measured_store(unseen, "known-values", values="count(*)")
         if not measured["values"]:
