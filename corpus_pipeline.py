@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import decontamination, jaccard, packing, queries, secret_scan, spans
-from staylens.llm.corpus import one_row_per_id, read_table
+from staylens.llm.corpus import lookup_table, one_row_per_id, read_table
 from staylens.workspace import stored
 
 SECRET_MARKER = "[SECRET]"
@@ -70,7 +70,7 @@ def _distinct(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = stored(rejected.select("doc_id"), "rejected").alias("rejected")
+    ids = lookup_table(rejected.select("doc_id"), "rejected").alias("rejected")
     same_id = F.col("docs.doc_id") == F.col("rejected.doc_id")
     return _distinct(docs).alias("docs").join(ids, same_id, "left_anti")
 
