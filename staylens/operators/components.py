@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from staylens.operators.joins import HotKeys
 from staylens.workspace import LoopState
 
+MIN_HUB_LINKS = 128
+
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Map every linked ``node`` to the ``root`` of its component, which is its lowest node.
@@ -24,7 +26,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         if not measured["moved"]:
             return edges.drop("moved")
         ends = edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
-        hubs = HotKeys.find(ends, ["node"], 2 * measured["edges"])
+        hubs = HotKeys.find(ends, ["node"], 2 * measured["edges"], MIN_HUB_LINKS)
         edges = _link_lower_neighbours(_link_higher_neighbours(ends, hubs), hubs)
 
 
