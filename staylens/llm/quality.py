@@ -26,14 +26,15 @@ BATCH_BYTES = 4 << 20
 WORDS_PER_STRETCH = 100
 
 # Kinds of bytes whose shares are features: capitals, digits, sentence marks, exclamations, line
-# breaks and symbols.
+# breaks, symbols and markup.
 BYTE_KINDS = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"0123456789",
     b".,;:",
     b"!?",
     b"\n",
-    b"#$%&*+<=>@[\\]^_`{|}~",
+    b"#$%&*+=@^_~",
+    b"<>[\\]`{|}",
 )
 
 
@@ -92,7 +93,7 @@ def _measure_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         features = []
         for text in batch["text"].cast(pa.large_binary()).to_pylist():
             counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ kinds
-            features.append([*np.sqrt(counts / (len(text) + 50)), *_word_features(text)])
+            features.append([*counts / (len(text) + 50), *_word_features(text)])
         features = as_lists(np.array(features, np.float32))
         yield batch.drop_columns("text").append_column("features", features)
 
