@@ -15,8 +15,8 @@ from staylens.llm.corpus import texts_of
 from staylens.llm.workers import by_text_size, from_raw_bytes, raw_bytes, ship_library
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 8 << 20
-MAX_REMEMBERED_BYTES = 12 << 20
+BATCH_BYTES = 2 << 20
+MAX_REMEMBERED_BYTES = 2 << 20
 WORDS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of control characters and of all kinds of white space.

@@ -32,11 +32,16 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds about ``size`` bytes of ``text``."""
+    """Cut batches between rows, so that each holds about ``size`` bytes of ``text``.
+
+    Spark keeps its Python workers between tasks, so Arrow is asked to give back what it has freed.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy()
         for start, end in runs((np.cumsum(lengths) - lengths) // size):
             yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
