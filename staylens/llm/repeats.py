@@ -31,6 +31,7 @@ from staylens.workspace import fresh_folder, measured_store, stored
 STRIDE_WINDOWS = 1 << 16
 SEGMENT_WINDOWS = 1 << 10
 MIN_CROWD = 256
+SEPARATOR = 0xFF
 HASH_BASE = 0x9E3779B97F4A7C15
 _SEGMENTS = "doc_id long, start long, length long, anchor long, digest long, recurs boolean"
 _MARKS = "variant long, first long, last long"
@@ -98,7 +99,9 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         "variants",
         rows="count(*)",
     )
-    crowded = HotKeys.find(variants, ["anchor"], measured["rows"], MIN_CROWD)
+    crowded = HotKeys(["anchor"])
+    if search.anchor_bytes < search.min_bytes:
+        crowded = HotKeys.find(variants, ["anchor"], measured["rows"], MIN_CROWD)
     search_shards = partial(_search_shards, search, fresh_folder(texts.sparkSession, "spill"))
     # An anchor's only segment may go to any shard. Beside its neighbours, it can share their bytes.
     is_alone = "count(*) OVER (PARTITION BY anchor) = 1"
@@ -122,7 +125,8 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _search_crowd(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     """Split up the segments around a very common passage by searching them with longer anchors.
 
-    This ends at the latest when an anchor is a whole window, for then copies merge.
+    This ends at the latest when an anchor is a whole window, for then its segments are copies, which
+    merge, or runs of one byte, of which there are at most :data:`SEGMENT_WINDOWS`.
     """
     slack = (search.min_bytes - search.anchor_bytes) // 8
     texts = variants.selectExpr("variant AS doc_id", "text")
@@ -267,14 +271,19 @@ def _search_shard(
 
 
 def _overlaid(batch: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segments end to end, less the tails that the next one repeats; their windows and lengths."""
+    """Segments end to end, with the number of windows and the length that each has there.
+
+    One that the next continues loses the tail that they share. Any other gains a separator, so that
+    runs of one byte, which are induced a step at a time, stay as short as a few segments.
+    """
     data, offsets = raw_bytes(batch["text"])
-    docs, starts, lengths = batch["doc_id"].to_numpy(), batch["start"].to_numpy(), np.diff(offsets)
-    windows = lengths - min_bytes + 1
-    continued = np.flatnonzero((np.diff(docs) == 0) & (np.diff(starts) == windows[:-1]))
-    lengths[continued] = windows[continued]
-    parts = np.stack([lengths, np.diff(offsets) - lengths], axis=1).ravel()
-    return data[np.repeat(np.arange(len(parts)) % 2 == 0, parts)], windows, lengths
+    docs, starts, sizes = batch["doc_id"].to_numpy(), batch["start"].to_numpy(), np.diff(offsets)
+    windows = sizes - min_bytes + 1
+    is_last = np.append((np.diff(docs) != 0) | (np.diff(starts) != windows[:-1]), True)
+    lengths = np.where(is_last, sizes, windows)
+    parts = np.stack([lengths, sizes - lengths], axis=1).ravel()
+    kept = data[np.repeat(np.arange(len(parts)) % 2 == 0, parts)]
+    return np.insert(kept, np.cumsum(lengths)[is_last], SEPARATOR), windows, lengths + is_last
 
 
 def _repeated_windows(

@@ -98,3 +98,7 @@ def test_small_shards_little_memory_and_crowded_anchors_change_nothing(spark, re
     texts = [f"{one}a common passage{other}" for one, other in zip(noise[::2], noise[1::2])]
     search = RepeatSearch(min_bytes=24, anchor_bytes=8, shard_bytes=8_000, memory_rows=2_048)
     assert_removes_repeats(spark, texts + texts[:9] + noise[:50], search)
+
+
+def test_a_crowd_that_no_anchor_can_split_is_still_searched(spark):
+    assert_removes_repeats(spark, ["a" * size for size in range(395, 700)], RepeatSearch())
