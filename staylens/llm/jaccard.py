@@ -29,10 +29,11 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from staylens.llm.corpus import lookup_table, texts_of
 from staylens.llm.workers import by_text_size, opens_run, ship_library, stable_order
 from staylens.operators.components import connected_components
-from staylens.workspace import stored
+from staylens.workspace import measured_store, stored
 
 BATCH_BYTES = 4 << 20
 MAX_COMMON_SHINGLES = 1 << 20
+BUCKET_SHINGLES = 1 << 21
 CHUNK_SHINGLES = 1 << 19
 CHUNK_DOCUMENTS = 1 << 11
 BITS_PER_SHINGLE = 8
@@ -128,9 +129,13 @@ class _Join:
         ship_library(docs.sparkSession)
         texts, self._similarity = texts_of(docs), similarity
         columns = "doc_id long, n_shingles long, needed long, digest binary, shingle long, n long"
-        census = stored(texts.mapInArrow(partial(_take_census, similarity), columns), "census")
+        census, total = measured_store(
+            texts.mapInArrow(partial(_take_census, similarity), columns),
+            "census",
+            shingles="coalesce(sum(n_shingles), 0)",
+        )
         self.documents = stored(_with_representatives(census.where("shingle IS NULL")), "sets")
-        postings = _shared_prefixes(texts, similarity, _common_shingles(census))
+        postings = _shared_prefixes(texts, similarity, _common_shingles(census), total["shingles"])
         self.members = _block_members(postings, self.documents, similarity)
         ids = lookup_table(self.members.select("doc_id").distinct(), "member-ids")
         wanted = texts.join(ids, "doc_id", "left_semi")
@@ -229,9 +234,12 @@ def _common_shingles(census: DataFrame) -> Broadcast:
     return census.sparkSession.sparkContext.broadcast(columns)
 
 
-def _shared_prefixes(texts: DataFrame, similarity: Similarity, common: Broadcast) -> DataFrame:
+def _shared_prefixes(
+    texts: DataFrame, similarity: Similarity, common: Broadcast, shingles: int
+) -> DataFrame:
     """``doc_id`` and ``block`` for each prefix shingle that another document may offer too."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * partitions, shingles // BUCKET_SHINGLES)
     columns = "bucket long, keys array<long>, owners array<long>"
     return (
         texts.mapInArrow(partial(_post_prefixes, similarity, common, buckets), columns)
