@@ -138,7 +138,7 @@ def _assign_cells(vectors: DataFrame, rows: int, search: VectorSearch) -> DataFr
     sample = bounded_sample(usual, "vec_id", search.sample_rows)
     units = unit_rows(as_matrix(sample.toArrow()["embedding"]))
     index = MultiIndex.fit(units, math.ceil(math.sqrt(rows / search.cell_rows)))
-    probes = index.probes_for(units[:BLOCK_ROWS], search.min_cosine, search.recall)
+    probes = index.probes_for(units, search.min_cosine, search.recall)
     probe = partial(_probe, vectors.sparkSession.sparkContext.broadcast(index), probes)
     return stored(vectors.mapInArrow(probe, with_cells.schema.toNullable()), "indexed-vectors")
 

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 KMEANS_STEPS = 12
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 1_024
+MIN_ROWS_PER_WORD = 16
+TRIAL_ROWS = 2_048
 
 
 @dataclass(frozen=True)
@@ -22,10 +24,10 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, units: np.ndarray, words: int) -> "MultiIndex":
-        """Run k-means on each half of a sample."""
-        random = np.random.default_rng(0)
+        """Run k-means on each half of a sample, for as many of ``words`` as it can support."""
+        random, words = np.random.default_rng(0), min(words, -(-len(units) // MIN_ROWS_PER_WORD))
         halves = np.array_split(units, 2, axis=1)
-        return cls(*(_kmeans(half, min(words, len(units)), random) for half in halves))
+        return cls(*(_kmeans(half, words, random) for half in halves))
 
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """Every vector's nearest cell, then its second nearest, and so on through the grid.
@@ -50,12 +52,15 @@ class MultiIndex:
     def probes_for(self, units: np.ndarray, cosine: float, recall: float) -> int:
         """How many cells each vector must visit to meet this share of its partners.
 
-        Each sample vector is turned by exactly the widest angle that still links, which is the
-        hardest case. A pair meets when either visits the other's nearest cell.
+        Sample vectors are turned by exactly the widest angle that still links, and in directions in
+        which the sample varies, which is the hardest case. A pair meets when either visits the
+        other's nearest cell.
         """
         if units.shape[1] < 2:
             return 1
-        noise = np.random.default_rng(0).standard_normal(units.shape)
+        random, units = np.random.default_rng(0), units[:TRIAL_ROWS]
+        noise = random.permutation(units) - random.permutation(units)
+        noise += 1e-6 * random.standard_normal(units.shape)
         sideways = unit_rows(noise - units * (noise * units).sum(axis=1, keepdims=True))
         turned = cosine * units + np.sqrt(1 - cosine**2) * sideways
         homes, met, probes = None, np.zeros(len(units), bool), 0
