@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH = "short-lived"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -42,10 +43,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The shared folder, outside any block whose files are released afterwards."""
+    return shared_folder(spark).partition(f"/{_SCRATCH}-")[0]
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[str]:
     """A new folder within the shared one, which is removed at the end of a ``with`` block."""
-    folder = fresh_folder(spark, "scratch")
+    folder = fresh_folder(spark, _SCRATCH)
     try:
         yield folder
     finally:
