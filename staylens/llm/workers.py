@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from staylens.sources.files import write_bytes
-from staylens.workspace import fresh_folder
+from staylens.workspace import lasting_folder
 
 ARCHIVE_NAME = "staylens-code.zip"
 
@@ -26,7 +26,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = f"{fresh_folder(spark, 'code')}/{ARCHIVE_NAME}"
+    path = f"{lasting_folder(spark)}/{ARCHIVE_NAME}"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 
