@@ -19,7 +19,7 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files.",
         "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "MIT License",
         "SPDX-License-Identifier: MIT",
     ),
     "ISC": (

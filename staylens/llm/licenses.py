@@ -159,7 +159,9 @@ def _examples(wordings: Sequence[Sequence[str]], prose: Sequence[str]) -> Iterat
             if wording.startswith(opening):
                 name = wording.removeprefix(opening)
                 return f"{draw.choice(OPENINGS)}{name} {draw.choice(CLOSINGS)}"
-        return wording
+        words = wording.split()
+        start, end = (draw.randint(0, len(words) // 6) for _ in range(2))
+        return " ".join(words[start : len(words) - end])
 
     yield from ((paragraph, 0) for paragraph in prose)
     for _ in range(10 * EXAMPLES_PER_CLASS):
