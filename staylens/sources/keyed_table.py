@@ -96,7 +96,8 @@ class KeyedTable:
         ``batch_id``, and batches already applied are skipped.
         """
         last = self._last_commit()
-        changes = changes.select(self._columns)
+        # The union moves a batch out of its stream's session, where adaptive execution may be off.
+        changes = self._empty.select(self._columns).union(changes.select(self._columns))
         if self._combine:
             changes = self._combine(changes, self.keys)
         with cached(changes) as changes:

@@ -14,7 +14,6 @@ from staylens.plans.rankings import bookable_listings, street_leaders
 from staylens.plans.signals import count_booked_days, count_reviews, join_signal, with_both_rates
 from staylens.sources.keyed_table import DEFAULT_BUCKETS, add_up
 from staylens.streaming.job import StreamJob, first_arrivals
-from staylens.workspace import checkpoint
 
 LEADERS_PER_STREET = 3
 BURST_GAP_DAYS = 14
@@ -78,7 +77,10 @@ class ReviewRatesStream(_DistinctReviewsJob):
 
 
 class WeeklySentimentStream(StreamJob):
-    """Positive, neutral and negative review rows per city and week; weeks start on Monday."""
+    """Positive, neutral and negative review rows per city and week; weeks start on Monday.
+
+    The listings' cities are read when the folder is first used.
+    """
 
     source = "reviews"
 
@@ -91,7 +93,9 @@ class WeeklySentimentStream(StreamJob):
         buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, folder, buckets)
-        self._cities = checkpoint(listing_cities(raw_listings))
+        self._cities = self._table("cities", "listing_id bigint, city string", ["listing_id"])
+        if not self._cities.exists():
+            self._cities.upsert(listing_cities(raw_listings))
         self._lexicon = lexicon
         counts = ", ".join(f"{kind}_count bigint" for kind in ("review", *SENTIMENTS))
         self._weeks = self._table(
@@ -114,7 +118,8 @@ class WeeklySentimentStream(StreamJob):
                 *(F.expr(f"count_if(sentiment = '{kind}') AS {kind}_count") for kind in SENTIMENTS),
             )
         )
-        self._weeks.upsert(self._cities.join(listing_weeks, "listing_id"), batch_id)
+        cities = self._cities.read(near=batch)
+        self._weeks.upsert(cities.join(listing_weeks, "listing_id"), batch_id)
 
     def current(self) -> DataFrame:
         return self._weeks.read()

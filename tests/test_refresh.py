@@ -124,6 +124,7 @@ def test_the_session_names_the_database_and_its_number_of_writers(spark, tmp_pat
     def write_and_count_tasks(target, name, df):
         context.setJobGroup(f"load-{name}", name)
         write(target, name, df)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker = context.statusTracker()
         job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(f"load-{name}")))
         writers[name] = tracker.getStageInfo(max(job.stageIds)).numTasks
