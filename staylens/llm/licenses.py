@@ -29,7 +29,7 @@ BATCH_BYTES = 1 << 20
 EXAMPLES_PER_CLASS = 200
 MAX_EXAMPLE_CHARS = 4_000
 MIN_TEMPLATE_SHARE = 0.7
-DOUBTFUL_SHARE = 0.05
+DOUBTFUL_SHARE = 0.02
 
 # A line break after a full stop or before a blank line. Other breaks only wrap a paragraph.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))"
@@ -151,8 +151,10 @@ def _examples(wordings: Sequence[Sequence[str]], prose: Sequence[str]) -> Iterat
         return " ".join([draw.choice(prose), text]) if draw.random() < 0.5 else text
 
     def scrap() -> str:
+        """One word of a notice, or two that do not make a notice by themselves."""
         start = draw.randrange(len(notice_words))
-        return " ".join(notice_words[start : start + draw.randint(1, 2)])
+        words = " ".join(notice_words[start : start + draw.randint(1, 2)])
+        return notice_words[start] if re.search("(?i)ed under| licen[sc]e", words) else words
 
     def reworded(wording: str) -> str:
         for opening in OPENINGS:
