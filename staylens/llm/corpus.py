@@ -56,11 +56,12 @@ def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     return df.where(draw <= share).orderBy(draw, key).limit(size)
 
 
-def lookup_table(df: DataFrame, purpose: str) -> DataFrame:
+def lookup_table(df: DataFrame, purpose: str, entries: str = "1") -> DataFrame:
     """Store a few fixed-width columns as the right side of a join whose keys may be skewed.
 
     It is broadcast if a count allows that. Otherwise both sides are shuffled afresh, which lets
     adaptive execution split a hot key; it cannot do so in a join that follows an aggregation.
+    For rows that hold arrays, ``entries`` is SQL for how many rows each counts as.
     """
-    table, measured = measured_store(df, purpose, rows="count(*)")
+    table, measured = measured_store(df, purpose, rows=f"coalesce(sum({entries}), 0)")
     return F.broadcast(table) if measured["rows"] <= MAX_BROADCAST_ROWS else table

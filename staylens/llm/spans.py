@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import quoted
+from staylens.llm.corpus import lookup_table
 
 CONTEXT_CHARS = 64
 
@@ -101,7 +102,7 @@ def redact(
 
     # Slices of an array are found at once, whereas each substring would walk the text anew.
     redacted = F.transform(F.array(F.split("doc.text", "")), without_spans)[0]
-    joined = rows.join(merged_spans(spans), "doc_id", "left")
+    joined = rows.join(lookup_table(merged_spans(spans), "spans", "size(spans)"), "doc_id", "left")
     joined = joined.select("doc", F.when(F.col("spans").isNotNull(), redacted).alias("redacted"))
     doc = F.col("doc").withField("text", F.coalesce("redacted", "doc.text"))
     if length_column:
