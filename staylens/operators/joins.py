@@ -55,9 +55,9 @@ class HotKeys:
 
         There cannot be more of them than twice the number of partitions, which bounds both this
         list and everything that is broadcast for it. Keys with few rows are never hot; ``least``
-        lowers that floor for rows that are costly to process.
+        replaces that floor.
         """
-        least = min(least or MIN_HOT_ROWS, MIN_HOT_ROWS)
+        least = least or MIN_HOT_ROWS
         if rows is not None and rows <= least:
             return cls(keys)
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from staylens.operators import joins, rows
+from staylens.operators import components, joins, rows
 from tests.support.session import session_settings
 from tests.support.tables import odd_rows, write_tables
 
@@ -30,6 +30,7 @@ def spark():
 def as_if_large(spark, monkeypatch):
     """Send tiny tables down the paths meant for large ones, in a session with unusual settings."""
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(components, "MIN_HUB_LINKS", 2)
     monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 3)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
