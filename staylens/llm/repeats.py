@@ -30,7 +30,6 @@ from staylens.workspace import fresh_folder, measured_store, stored
 
 STRIDE_WINDOWS = 1 << 16
 SEGMENT_WINDOWS = 1 << 10
-MIN_CROWD = 256
 SEPARATOR = 0xFF
 HASH_BASE = 0x9E3779B97F4A7C15
 _SEGMENTS = "doc_id long, start long, length long, anchor long, digest long, recurs boolean"
@@ -101,7 +100,8 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     crowded = HotKeys(["anchor"])
     if search.anchor_bytes < search.min_bytes:
-        crowded = HotKeys.find(variants, ["anchor"], measured["rows"], MIN_CROWD)
+        a_whole_shard = search.shard_bytes // search.min_bytes
+        crowded = HotKeys.find(variants, ["anchor"], measured["rows"], a_whole_shard)
     search_shards = partial(_search_shards, search, fresh_folder(texts.sparkSession, "spill"))
     # An anchor's only segment may go to any shard. Beside its neighbours, it can share their bytes.
     is_alone = "count(*) OVER (PARTITION BY anchor) = 1"
@@ -125,16 +125,18 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _search_crowd(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     """Split up the segments around a very common passage by searching them with longer anchors.
 
-    This ends at the latest when an anchor is a whole window, for then its segments are copies, which
-    merge, or runs of one byte, of which there are at most :data:`SEGMENT_WINDOWS`.
+    This ends at the latest when an anchor is a whole window, for then its segments are copies,
+    which merge, or runs of one byte, of which there are at most :data:`SEGMENT_WINDOWS`.
     """
     slack = (search.min_bytes - search.anchor_bytes) // 8
     texts = variants.selectExpr("variant AS doc_id", "text")
     finer = replace(search, anchor_bytes=search.min_bytes - slack)
     among_others = _repeated_stretches(texts, finer)
     copied = variants.where("copied").selectExpr("variant", "0L", "bigint(length(text))")
-    return among_others.union(copied).selectExpr(
-        "doc_id AS variant", "start AS first", f"end - {search.min_bytes} AS last"
+    return (
+        merged_spans(among_others.union(copied))
+        .selectExpr("doc_id AS variant", "inline(spans)")
+        .selectExpr("variant", "start AS first", f"end - {search.min_bytes} AS last")
     )
 
 

@@ -2,13 +2,14 @@
 
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staylens.llm import queries
+from staylens.llm import queries, repeats
 from staylens.llm.induced_sort import sort_suffixes
 from staylens.llm.repeats import RepeatSearch, remove_repeats
 from staylens.llm.spill import SpillArea, SpillQueue
@@ -21,6 +22,7 @@ from tests.llm.support import (
     without_repeats,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.session import session_settings
 
 
 def assert_sorts_suffixes(data, cap, area):
@@ -90,15 +92,18 @@ def test_borders_overlaps_and_long_texts(spark):
 
 
 @pytest.mark.parametrize("crowded", [False, True])
-def test_small_shards_little_memory_and_crowded_anchors_change_nothing(spark, request, crowded):
-    if crowded:
-        request.getfixturevalue("as_if_large")
+def test_little_memory_and_crowded_anchors_change_nothing(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "_search_crowd", Mock(wraps=repeats._search_crowd))
     draw = random.Random(2)
     noise = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(600)]
     texts = [f"{one}a common passage{other}" for one, other in zip(noise[::2], noise[1::2])]
-    search = RepeatSearch(min_bytes=24, anchor_bytes=8, shard_bytes=8_000, memory_rows=2_048)
-    assert_removes_repeats(spark, texts + texts[:9] + noise[:50], search)
+    shard_bytes = 240 if crowded else 8_000
+    search = RepeatSearch(min_bytes=24, anchor_bytes=8, shard_bytes=shard_bytes, memory_rows=2_048)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert_removes_repeats(spark, texts + texts[:9] + noise[:50], search)
+    assert repeats._search_crowd.called == crowded
 
 
 def test_a_crowd_that_no_anchor_can_split_is_still_searched(spark):
-    assert_removes_repeats(spark, ["a" * size for size in range(395, 700)], RepeatSearch())
+    texts = ["a" * size for size in range(395, 700)]
+    assert_removes_repeats(spark, texts, RepeatSearch(shard_bytes=40_000))
