@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from staylens.llm.corpus import lookup_table, texts_of
+from staylens.llm.corpus import texts_of
 from staylens.llm.induced_sort import sort_suffixes
 from staylens.llm.spans import between, merged_spans
 from staylens.llm.spill import SpillArea, SpillQueue
@@ -89,7 +89,7 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     segments = stored(texts.mapInArrow(partial(_cut_segments, search), _SEGMENTS), "segments")
     is_shared = F.expr("count(*) > 1 OR bool_or(recurs) AS shared")
     anchors = segments.groupBy("anchor").agg(is_shared).where("shared").select("anchor")
-    suspects = segments.join(lookup_table(anchors, "shared-anchors"), "anchor", "left_semi")
+    suspects = segments.join(stored(anchors, "shared-anchors"), "anchor", "left_semi")
     suspects = stored(suspects, "suspects")
     variants, measured = measured_store(
         suspects.groupBy("anchor", "digest", "length")
