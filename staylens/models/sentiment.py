@@ -67,7 +67,7 @@ def fit_classifier(training: DataFrame) -> PipelineModel:
     rows = sum(sizes.values())
     weight = F.lit([(rows / sizes[name]) ** 0.5 for name in SENTIMENTS])[F.expr("int(label)")]
     regression = LogisticRegression(
-        regParam=RIDGE_REVIEWS / rows, standardization=False, tol=1e-3, weightCol="weight"
+        regParam=RIDGE_REVIEWS / rows, standardization=False, tol=1e-2, weightCol="weight"
     )
     stages = [*hashed_counts("terms", "features").getStages(), regression]
     fitted = Pipeline(stages=stages).fit(prepared.withColumn("weight", weight))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.sql_text import listed
-from staylens.functions.tab_separated import field_value, raw_fields, records_of
+from staylens.functions.tab_separated import fields_of, records_of
 from staylens.operators.rows import compute_once
 
 RECORDS_PER_CHUNK = 1000
@@ -40,4 +40,4 @@ def field(name: str) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(raw_fields(record), field_value)
+    return F.transform(fields_of(record), lambda value: F.when(value != "", value))
