@@ -32,6 +32,9 @@ def find_contamination(
     Null and empty texts have no words, on either side; long texts count whole. A repeated item id
     is listed once, and items without an id hit words but are not listed. Equally rare shingles go
     by their place in the window, which never affects the result.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     windows = stored(_windows(benchmark, window_words, shingle_words), "benchmark-windows")
     shapes = windows.select("passage", "width", "shingles").distinct()

@@ -54,6 +54,9 @@ def near_duplicate_vectors(
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Vectors of different lengths never link.
+
+    Rows without an id are left out, and of rows that share one, the greatest vector counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ship_library(embeddings.sparkSession)
     vectors = _fingerprinted(embeddings)

@@ -95,6 +95,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Pairs that are already known to be connected are not compared. In a crowded block, only
     neighbouring chunks meet at first; the largest group that emerges then need not meet itself, so
     a huge family of near copies costs time in proportion to its size.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     join = _Join(docs, similarity)
     nearby = join.links(join.members, "abs(chunk - other_chunk) <= 1", spanning=True)

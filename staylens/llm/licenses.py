@@ -189,6 +189,9 @@ def find_notices(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
 
     The columns are ``doc_id``, ``start`` and ``end`` in code points, ``family``, ``probability``,
     ``template_share`` and ``confirmed``. Null and empty texts have no notices.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     columns = "doc_id long, start long, end long, family string, probability double"

@@ -36,7 +36,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` is as :func:`staylens.llm.tokens.cut_into_pieces` makes it: it has ``doc_id`` and a
     ``length`` from 1 to ``capacity``, and at most one piece of a document is shorter than that.
     Other columns pass through, unless they bear one of the two new names. Full pieces fill a
-    sequence each and get negative ids. Ties between pieces or gaps go by id.
+    sequence each and get negative ids. Ties go by id, and an empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows, measured = measured_store(
@@ -56,6 +56,21 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select("given.*", "sequence_id", "offset").union(full)
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """Per ``sequence_id``, its ``ids`` and, in order, its pieces' ``doc_ids`` and ``offsets``."""
+    pieces = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(pieces)
+        .selectExpr(
+            "sequence_id",
+            "aggregate(pieces, X'', (joined, piece) -> concat(joined, piece.ids)) AS ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.offset AS offsets",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class _Census:
     """How many pieces wait and how many gaps are open, by size from 0 to the capacity."""

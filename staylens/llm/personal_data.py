@@ -59,6 +59,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Null and empty texts have no findings, and long texts are scanned whole. Copies of a text are
     each reported but teach only once. Kinds that tie for a value go by the later name.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     mentions = stored(_mentions(texts_of(docs)), "mentions")
     seeds = mentions.where("seed").selectExpr("*", "1D AS confidence")

@@ -63,6 +63,9 @@ def score_quality(
 
     ``host_prior`` and ``path_prior`` leave the document itself out, so that its text counts once.
     A null host or path is a site like any other. Null text is empty; long texts count whole.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     named = docs.select("doc_id", host, path, text_or_empty())

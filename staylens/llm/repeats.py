@@ -63,6 +63,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A cut may fall inside a character, which is why ``kept`` is binary.
 
     Null and empty texts keep nothing and lose nothing. Long texts are searched whole.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     texts = texts_of(docs)

@@ -127,7 +127,7 @@ def find_secrets(
 
     Findings of different kinds may overlap. Null and empty texts have none, and long texts are
     scanned whole. Rows with equal keys are one version, that with the greatest text; rows in which
-    every key is null are left out.
+    every key is null are left out. Other columns are ignored, and an empty table gives no rows.
     """
     spark = versions.sparkSession
     ledger = BlobLedger(spark, ledger_path or fresh_folder(spark, "ledger"))

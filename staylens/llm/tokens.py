@@ -30,6 +30,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     text is that id alone. Only a document longer than ``capacity`` is cut, and only its first
     piece can be shorter than that. ``ids`` holds little-endian unsigned 32-bit integers. The
     tokenizer file is read where this is called, and sent to the executors.
+
+    Rows without an id are left out, and of rows that share one, the greatest text counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())

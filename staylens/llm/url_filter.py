@@ -28,6 +28,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A URL that is null or lacks ``://`` has an empty host and path. A rule without a host or a
     verdict is ignored, one without a path fits every path, and repeated rules count once.
+
+    Rows without an id are left out, and of rows that share one, the greatest URL counts. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     rules, measured = measured_store(
         _hashed_rules(rules),

@@ -1,4 +1,4 @@
-"""The licence classifier on wordings that it has not been trained on."""
+"""The licence classifier on wordings that it has not been trained on. They are made up."""
 
 import pytest
 

@@ -90,3 +90,12 @@ def test_steps_pack_about_as_tightly_as_sequential_best_fit(spark, as_if_large,
 def test_pieces_that_cannot_fit_are_refused(spark, length):
     with pytest.raises(ValueError, match="length"):
         packing.pack_pieces(spark.sql(f"SELECT 1L AS doc_id, {length} AS length"), 100)
+
+
+def test_sequences_join_their_pieces_in_order(spark):
+    rows = [(0, 1, 7, b"\xff\0\0\0"), (0, 0, 9, b"\2\0\0\0"), (-1, 0, 7, b"\1\0\0\0")]
+    packed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, ids binary")
+    assert sorted(packing.assemble_sequences(packed).collect()) == [
+        (-1, b"\1\0\0\0", [7], [0]),
+        (0, b"\2\0\0\0\xff\0\0\0", [9, 7], [0, 1]),
+    ]
