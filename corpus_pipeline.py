@@ -4,7 +4,9 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All
 but the last return documents with the columns that they were given. Rows without a ``doc_id`` go,
-rows that share one become the one with the greatest text, and an empty input stays empty.
+rows that share one become the one with the greatest text, and an empty input stays empty. Null
+text counts as empty but is passed on as null, and long texts are read whole. A null language or
+source is a value like any other. Extra columns affect nothing, whatever their names.
 """
 
 import sys
