@@ -43,7 +43,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A-Z and leave all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
