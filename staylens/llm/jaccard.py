@@ -367,6 +367,8 @@ def _mark_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _join_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """The links between a tile's rows and columns; if ``spanning``, just enough to connect them."""
+    # A retried task must choose the same spanning links, in whatever order its rows arrive.
+    tile = tile.sort_by("doc_id")
     ids, is_row, is_column = (tile[name].to_numpy() for name in ("doc_id", "is_row", "is_column"))
     sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
     sizes, bitmaps = np.array(list(map(len, sets))), _bitmaps(sets)
