@@ -21,7 +21,7 @@ from staylens.workspace import checkpoint, fresh_folder, measured_checkpoint
 MIN_REVIEWS_PER_WORD = 5
 
 # The classifier's ridge penalty, as a number of reviews that show no effect of any term.
-RIDGE_REVIEWS = 3
+RIDGE_REVIEWS = 2
 
 # A learned weight is shrunk as if the word also occurred in this many reviews that say nothing.
 WEIGHT_SHRINKAGE = 10
