@@ -22,17 +22,18 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
-def maybe_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def maybe_among(df: DataFrame, wanted: DataFrame, key: str, spared: str = "false") -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, and some others, without moving any row.
 
     This is a blocked Bloom filter of at most :data:`FILTER_WORDS` 64-bit words. With very many
-    wanted keys it fills up and lets more rows through, so follow it with a real join.
+    wanted keys it fills up and lets more rows through, so follow it with a real join. Rows for
+    which the SQL condition ``spared`` holds always pass.
     """
     word = f"pmod(xxhash64({key}), {FILTER_WORDS}) AS _word"
     bits = " | ".join(f"shiftleft(1L, hash({key}, {probe}))" for probe in range(3))
     words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    marked = df.selectExpr("*", word).join(F.broadcast(words), "_word")
-    return marked.where(f"(({bits}) & ~_bits) = 0").select(df.columns)
+    marked = df.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    return marked.where(f"(({bits}) & ~_bits) = 0 OR ({spared})").select(df.columns)
 
 
 @dataclass(frozen=True)

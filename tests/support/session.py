@@ -22,3 +22,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark runs for ``df``."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame, column: str) -> int:
+    """Run ``df``, and count the rows with that column which its shuffles carried."""
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        children = node.children()
+        below = sum(count(children.apply(i)) for i in range(children.size()))
+        if name == "Exchange" and column in node.schema().fieldNames():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
