@@ -100,20 +100,20 @@ def asking_price_percentiles(raw_listings: DataFrame, calendar: DataFrame) -> Da
 def guests_by_month(raw_listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Estimated distinct guests per city, in each month and in all months up to it.
 
-    Each month is reduced to one HyperLogLog sketch, and the running figure merges those sketches.
+    A listing's month is reduced to one HyperLogLog sketch before the join, which takes the skew
+    out in a single scan. The figures of a city merge those sketches.
     """
-    visits = reviews.select("listing_id", "reviewer_id", "review_date").where(
-        "listing_id IS NOT NULL AND reviewer_id IS NOT NULL AND review_date IS NOT NULL"
-    )
     so_far = "hll_union_agg(guests) OVER (PARTITION BY city ORDER BY review_month)"
     return (
-        HotKeys.find(visits, ["listing_id"])
-        .join(visits, listing_cities(raw_listings))
-        .groupBy("city", F.expr("trunc(review_date, 'month') AS review_month"))
+        reviews.where("reviewer_id IS NOT NULL AND review_date IS NOT NULL")
+        .groupBy("listing_id", F.expr("trunc(review_date, 'month') AS review_month"))
         .agg(
             F.expr("count(*) AS review_rows"),
             F.expr(f"hll_sketch_agg(reviewer_id, {SKETCH_BITS}) AS guests"),
         )
+        .join(listing_cities(raw_listings), "listing_id")
+        .groupBy("city", "review_month")
+        .agg(F.expr("sum(review_rows) AS review_rows"), F.expr("hll_union_agg(guests) AS guests"))
         .selectExpr(
             "* EXCEPT (guests)",
             "hll_sketch_estimate(guests) AS month_guests",

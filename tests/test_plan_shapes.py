@@ -5,7 +5,7 @@ import re
 import pytest
 
 from staylens.operators.rows import repeat_rows
-from staylens.plans import occupancy, rankings, responsiveness, reviews, signals, turnover
+from staylens.plans import market, occupancy, rankings, responsiveness, reviews, signals, turnover
 from staylens.plans.tables import Tables
 from staylens.sources.deliveries import split_records
 from tests.support.session import physical_plan, session_settings
@@ -54,6 +54,11 @@ def test_unused_text_and_prices_are_never_read(spark, small_dir):
     assert nights == [{"listing_id", "stay_date", "available"}]
 
 
+def test_guests_are_counted_in_one_scan_even_with_a_hot_listing(spark, odd_dir, as_if_large):
+    read = scans(final_plan(market.approx_distinct_guests(spark, odd_dir)))
+    assert sum("reviewer_id" in columns for columns in read) == 1
+
+
 def test_leaders_are_cut_to_size_before_the_shuffle(spark, small_dir, as_if_large):
     candidates = rankings.load_candidates(Tables(spark, small_dir))
     leaders = rankings.street_leaders(candidates, 3)
