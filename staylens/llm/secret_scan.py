@@ -13,12 +13,16 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import one_row_per_id, text_or_empty
+from staylens.llm.corpus import lookup_table, one_row_per_id, text_or_empty
 from staylens.llm.spans import locate, scan_for
+from staylens.operators.joins import maybe_among
 from staylens.operators.rows import no_rows
 from staylens.sources.files import exists
 from staylens.workspace import fresh_folder, stored
 
+# Paths vary in length, so against the broadcast limit a row counts once per this many bytes.
+BYTES_PER_ENTRY = 64
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -138,19 +142,45 @@ def find_secrets(
     blobs = places.groupBy("blob").agg(F.expr("min(place) AS place"))
     pending = stored(ledger.unseen(blobs, rules), "unseen-blobs")
     if not pending.isEmpty():
-        ledger.record(pending.join(_scan(texts.join(pending, "place"), rules), "blob", "left"))
+        found = _scan(_with_due_rules(texts, places, pending), rules)
+        ledger.record(pending.join(found, "place", "left"))
     return places.join(ledger.findings(rules), "blob").select("place.*", "kind", "start", "end")
 
 
-def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``findings`` of each blob that has any, under the rule versions that its row lists."""
+def _with_due_rules(texts: DataFrame, places: DataFrame, pending: DataFrame) -> DataFrame:
+    """The texts at which a ``pending`` blob is scanned, with the ``rules`` that are due there.
+
+    Most texts need the same: every rule in a first run, one after a change of rules, and otherwise
+    none. Only the exceptions are joined, so the texts need not move while those are few.
+    """
+    due = places.join(pending, "place", "left").selectExpr(
+        "place", "coalesce(rules, array()) AS rules"
+    )
+    usual = due.groupBy("rules").count().orderBy(F.desc("count"), "rules").first().rules
+    usual_rules = F.lit(usual).cast("array<string>")
+    exceptions = lookup_table(
+        due.where(F.col("rules") != usual_rules),
+        "due-rules",
+        entries=f"ceil(octet_length(to_json(struct(place, rules))) / {BYTES_PER_ENTRY})",
+    )
+    if not usual:
+        texts = maybe_among(texts, pending, "place")
+    return (
+        texts.join(exceptions, "place", "left")
+        .withColumn("rules", F.coalesce("rules", usual_rules))
+        .where("size(rules) > 0")
+    )
+
+
+def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``findings`` at each place that has any, under the rule versions that its row lists."""
 
     def is_due(rule: Rule) -> Column:
         return F.array_contains("rules", rule.version) & F.col("text").contains(rule.cue)
 
-    found = locate(blobs, "blob", [scan_for(r.version, r.pattern, is_due(r)) for r in rules])
+    found = locate(texts, "place", [scan_for(r.version, r.pattern, is_due(r)) for r in rules])
     for rule in rules:
         if rule.check:
             found = found.where((F.col("kind") != rule.version) | F.col("value").rlike(rule.check))
     findings = F.expr("collect_list(struct(kind AS rule, start, end)) AS findings")
-    return found.groupBy("blob").agg(findings)
+    return found.groupBy("place").agg(findings)

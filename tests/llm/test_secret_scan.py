@@ -6,7 +6,9 @@ All credentials here are made up for the tests.
 import random
 import re
 
-from staylens.llm import queries, spans
+import pytest
+
+from staylens.llm import corpus, queries, spans
 from staylens.llm.secret_scan import BASE_RULES, BlobLedger, Rule, find_secrets
 from tests.llm.support import (
     BLANK_TEXTS,
@@ -17,6 +19,7 @@ from tests.llm.support import (
     with_odd_ids,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.session import shuffled_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FORMATS = {
@@ -61,7 +64,11 @@ def test_known_formats_add_spans_but_leave_the_base_digest(spark, tmp_path):
     assert_same_rows(report.select("base_sha256", "spans"), [(hex_digest(""), s) for s in expected])
 
 
-def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(
+    spark, tmp_path, as_if_large, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_rows)
     path = str(tmp_path / "ledger")
     history = [
         ("a.env", 1, "token=12345678"),
@@ -93,6 +100,26 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert pairs == 3 * 5
 
 
+def test_texts_move_only_if_many_are_exceptions_and_known_ones_stay_even_then(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    shuffled, record = [], BlobLedger.record
+
+    def measure_and_record(ledger, entries):
+        shuffled.append(shuffled_rows(entries, "text"))
+        record(ledger, entries)
+
+    def scan(files):
+        text = "'token=made-up-' || greatest(id, 4) AS text"
+        versions = spark.range(files).selectExpr("id AS doc_id", text)
+        return find_secrets(versions, ledger_path=str(tmp_path / "ledger")).count()
+
+    monkeypatch.setattr(BlobLedger, "record", measure_and_record)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 20)
+    assert [scan(files) for files in (200, 202, 252)] == [200, 202, 252]
+    assert shuffled == [0, 0, 50]
+
+
 def test_redaction_merges_overlapping_findings_and_keeps_all_else(spark):
     texts = [None, "clean", f"😀 token={'ab' * 20} and AKIA{'B' * 16}"]
     docs = documents(spark, texts).dropna(subset="doc_id").distinct()
