@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from staylens.sources.files import require_replaceable
-from staylens.workspace import fresh_folder, is_single_process, scratch_space, stored
+from staylens.sources.files import exists, require_replaceable
+from staylens.workspace import checkpoint, fresh_folder, is_single_process, scratch_space, stored
 
 _LOAD_ATTEMPTS = 3
 
@@ -51,7 +51,12 @@ class ParquetStore:
         return cls(spark, fresh_folder(spark, purpose))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        write_parquet(df, f"{self.folder}/{name}")
+        """Compute the new rows before touching a table that exists.
+
+        It so survives a computation that fails, and is gone only while finished rows are copied.
+        """
+        path = f"{self.folder}/{name}"
+        write_parquet(checkpoint(df) if exists(self.spark, path) else df, path)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.sources import files
 from staylens.sources.keyed_table import KeyedTable, add_up
 from staylens.sources.settings import load_databases
-from staylens.sources.stores import Database, write_parquet
+from staylens.sources.stores import Database, ParquetStore, write_parquet
 from staylens.sources.tsv import read_tsv, write_tsv
 from staylens.workspace import checkpoint, released_afterwards, shared_folder, stored
 from tests.support.by_hand import read_records
@@ -222,3 +222,12 @@ class TestKeyedTable:
         reopened = KeyedTable(table.spark, table.path, self.SCHEMA, ["key"], "key % 4", add_up)
         self.add(reopened, 1, (5, 1))
         assert_same_rows(reopened.read(), [(5, 2)])
+
+
+def test_a_stored_table_stays_until_its_replacement_is_computed(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("numbers", spark.range(3).where("id < 2 OR raise_error('stopped') IS NULL"))
+    store.replace("numbers", store.read("numbers").selectExpr("id + 1 AS id"))
+    assert sorted(store.read("numbers").collect()) == [(1,), (2,), (3,)]
