@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT [--work-dir WORK]
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All
 but the last return documents with the columns that they were given. Rows without a ``doc_id`` go,
@@ -9,14 +9,15 @@ text counts as empty but is passed on as null, and long texts are read whole. A
 source is a value like any other. Extra columns affect nothing, whatever their names.
 """
 
-import sys
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import decontamination, jaccard, packing, queries, secret_scan, spans
 from staylens.llm.corpus import lookup_table, one_row_per_id, read_table
-from staylens.workspace import stored
+from staylens.llm.progress import Progress
+from staylens.workspace import fresh_folder
 
 SECRET_MARKER = "[SECRET]"
 
@@ -59,14 +60,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, storing each result in ``work_dir``.
+
+    That is a new part of the shared folder by default. Given the ``work_dir`` of a run that
+    stopped, this continues after its last finished stage; the tables must not have changed.
+    """
+    progress = Progress(spark, work_dir or fresh_folder(spark, "pipeline"), sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if not progress.is_finished(name):
+            progress.finish(name, stage(spark, docs, sf_dir))
+        docs = progress.result(name)
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, write its result, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="keep each stage here, and skip those already finished")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    work_dir = args.work_dir or fresh_folder(spark, "pipeline")
+    run(spark, args.tables, work_dir).write.parquet(args.output)
+    progress = Progress(spark, work_dir, args.tables)
+    for name, _ in STAGES:
+        print(f"{name}: {progress.result(name).count()} rows")
+
+
 def _distinct(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, "doc_id", "text", "source", "lang")
 
@@ -78,5 +101,4 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    tables, output = sys.argv[1:]
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), tables).write.parquet(output)
+    main()
