@@ -36,6 +36,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(packed.collect()) == sorted(pieces.collect())
 
 
+def test_a_restart_repeats_only_the_stage_that_stopped(spark, tmp_path, monkeypatch, capsys):
+    started, conditions = [], ["doc_id > 0", "raise_error('stopped') IS NULL", "doc_id > 1"]
+
+    def stage(spark, docs, sf_dir):
+        started.append(docs.count())
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder = corpus_folder(tmp_path, documents=list(enumerate("abc")))
+    command = [folder, f"{tmp_path}/out", "--work-dir", f"{tmp_path}/work"]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    assert started == [3, 2, 2]
+    assert spark.read.parquet(f"{tmp_path}/out").select("text").collect() == [("c",)]
+    assert capsys.readouterr().out.splitlines() == ["first: 2 rows", "second: 1 rows"]
+    with pytest.raises(ValueError, match="holds the work on"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", f"{tmp_path}/work")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_blank_and_very_long_texts_pass_every_stage(spark, tmp_path, name, stage):
     docs = documents(spark, [*BLANK_TEXTS, *BLANK_TEXTS, prose(0, 60_000)])
