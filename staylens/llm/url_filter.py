@@ -2,13 +2,15 @@
 
 A URL is expanded into every pair of a suffix of its host and a prefix of its path that a rule
 could have. The pairs meet the rules in an equi-join on the first four bytes of their SHA-256, and
-the full digests then tell real matches from chance ones.
+the full digests then tell real matches from chance ones. Bloom filters of the rules' hosts and
+hash prefixes drop hopeless pairs in the scan, so a long list of rules adds little to the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.corpus import ascii_lower, one_row_per_id
+from staylens.operators.joins import maybe_among
 from staylens.workspace import measured_store
 
 VERDICTS = ("allow", "block")
@@ -45,8 +47,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     precedence = "as_written, length(rule) AS rule_chars, length(host) AS host_chars, verdict, rule"
     # As an equality, the full digest would become a join key and be shuffled with every pair.
     confirmed = F.startswith(_digest("host_suffix", "path_prefix"), "digest")
+    suffixes = _host_suffixes(urls, measured["labels"])
+    listed = maybe_among(suffixes, rules.selectExpr("host AS host_suffix"), "host_suffix")
     winners = (
-        _expressions(urls, measured["labels"], measured["lengths"] or "0")
+        maybe_among(_with_path_prefixes(listed, measured["lengths"] or "0"), rules, "prefix")
         .join(rules, "prefix")
         .where(confirmed)
         .groupBy("page_id")
@@ -86,8 +90,8 @@ def _split_urls(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
 
 
-def _expressions(urls: DataFrame, most_labels: int, path_lengths: str) -> DataFrame:
-    """The pairs of each URL that have no more host labels than a rule, and a rule's path length."""
+def _host_suffixes(urls: DataFrame, most_labels: int) -> DataFrame:
+    """Each URL, as written and in plain form, once per suffix that is no longer than a rule's."""
     as_written = "struct(host, path)"
     plain_host = r"regexp_replace(substring_index(host, '@', -1), '(?<![.])[.]*+(:[0-9]*+)?$', '')"
     plain = f"struct({plain_host} AS host, if(path = '', '/', path) AS path)"
@@ -96,14 +100,21 @@ def _expressions(urls: DataFrame, most_labels: int, path_lengths: str) -> DataFr
         urls.selectExpr(
             "page_id", f"posexplode(array_distinct(array({as_written}, {plain}))) AS (number, form)"
         )
-        .selectExpr("*", f"explode(array({path_lengths})) AS chars")
-        .where("chars <= length(form.path)")
         .selectExpr("*", f"explode({labels}) AS labels")
         .selectExpr(
             "page_id",
             "number = 0 AS as_written",
             "substring_index(form.host, '.', -labels) AS host_suffix",
-            "left(form.path, chars) AS path_prefix",
+            "form.path",
         )
+    )
+
+
+def _with_path_prefixes(suffixes: DataFrame, path_lengths: str) -> DataFrame:
+    """Each suffix with every prefix of its path that is as long as a rule's, and their hash."""
+    return (
+        suffixes.selectExpr("*", f"explode(array({path_lengths})) AS chars")
+        .where("chars <= length(path)")
+        .selectExpr("page_id", "as_written", "host_suffix", "left(path, chars) AS path_prefix")
         .withColumn("prefix", F.substring(_digest("host_suffix", "path_prefix"), 1, PREFIX_BYTES))
     )

@@ -9,6 +9,7 @@ import pytest
 from staylens.llm import queries, url_filter
 from tests.llm.support import ascii_lower, corpus_folder, table, with_odd_ids
 from tests.support.compare import assert_same_rows
+from tests.support.session import shuffled_rows
 
 RULE_COLUMNS = "host string, path string, verdict string"
 
@@ -71,6 +72,17 @@ def test_colliding_prefixes_and_tied_rules(spark, as_if_large, monkeypatch):
     )
 
 
+def test_pairs_that_no_rule_can_fit_stay_out_of_the_shuffle(spark, as_if_large):
+    rules = [(f"site{n}.example.com", "/" + "x" * (n % 40), "block") for n in range(0, 1000, 7)]
+    urls = [f"http://www.site{n}.example.com/{'x' * 40}" for n in range(1000)]
+    judged = url_filter.judge_urls(
+        spark.createDataFrame(table("pages", enumerate(urls))),
+        spark.createDataFrame(rules, RULE_COLUMNS),
+    )
+    assert len(rules) <= shuffled_rows(judged, "path_prefix") < 2 * len(rules)
+    assert judged.where("verdict = 'block'").count() == len(rules)
+
+
 def test_without_rules_the_default_holds_and_unknown_verdicts_are_refused(spark):
     pages = spark.createDataFrame(table("pages", [(1, "http://a.net/")]))
     rules = spark.createDataFrame([("net", "/", "deny")], RULE_COLUMNS)
