@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.corpus import ascii_lower, text_or_empty, texts_of
 from staylens.llm.spans import covered, merged_spans
+from staylens.operators.joins import maybe_among
 from staylens.operators.rows import compute_once
 from staylens.workspace import measured_store, stored
 
@@ -86,7 +87,8 @@ def _postings(texts: DataFrame, shapes: DataFrame) -> DataFrame:
     """The places where documents have a shingle of the benchmark.
 
     One row of every document also has ``opens_document`` set, with or without a ``shingle``, which
-    saves a second pass for the word counts.
+    saves a second pass for the word counts. If the benchmark is too large to broadcast, a Bloom
+    filter of its shingles keeps most others out of the shuffle.
     """
     vocabulary, measured = measured_store(
         shapes.selectExpr("width", "explode(shingles) AS shingle").distinct(),
@@ -95,10 +97,8 @@ def _postings(texts: DataFrame, shapes: DataFrame) -> DataFrame:
         widths="coalesce(bit_or(shiftleft(1L, width)), 2)",
     )
     vocabulary = vocabulary.select("shingle")
-    if measured["bytes"] <= MAX_BROADCAST_BYTES:
-        vocabulary = F.broadcast(vocabulary)
     widths = [width for width in range(64) if measured["widths"] >> width & 1]
-    return (
+    places = (
         _with_words(texts)
         .withColumn("width", F.explode(F.lit(widths)))
         .selectExpr("*", "explode(sequence(0, greatest(size(words) - width, 0))) AS place")
@@ -109,9 +109,16 @@ def _postings(texts: DataFrame, shapes: DataFrame) -> DataFrame:
             "place",
             _shingle_at_place(widths).alias("found"),
         )
-        .join(vocabulary, F.expr("found = shingle"), "left")
-        .selectExpr("* EXCEPT (found)", f"place = 0 AND width = {widths[0]} AS opens_document")
+        .withColumn("opens_document", F.expr(f"place = 0 AND width = {widths[0]}"))
+    )
+    if measured["bytes"] <= MAX_BROADCAST_BYTES:
+        vocabulary = F.broadcast(vocabulary)
+    else:
+        places = maybe_among(places, vocabulary.toDF("found"), "found", spared="opens_document")
+    return (
+        places.join(vocabulary, F.expr("found = shingle"), "left")
         .where("shingle IS NOT NULL OR opens_document")
+        .drop("found")
     )
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from staylens.llm import decontamination, queries
+from staylens.workspace import stored
 from tests.llm.support import (
     BLANK_TEXTS,
     ascii_lower,
@@ -19,6 +20,7 @@ from tests.llm.support import (
     with_odd_ids,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.session import shuffled_rows
 
 
 def words_of(text):
@@ -67,6 +69,24 @@ def test_odd_items_and_repetitive_texts_match_a_plain_search(
     )
 
 
+def test_a_benchmark_too_large_to_broadcast_leaves_other_shingles_in_place(
+    spark, as_if_large, monkeypatch
+):
+    shuffled = []
+
+    def measure_and_store(df, purpose):
+        shuffled.append(shuffled_rows(df, "found"))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "stored", measure_and_store)
+    docs = documents(spark, [prose(1, 5_000), f"{prose(2, 5_000)} {prose(0, 12)}"])
+    benchmark = spark.createDataFrame(table("benchmark", [(7, prose(0, 12))]))
+    found = decontamination.find_contamination(docs, benchmark)
+    assert_same_rows(found.select("n_words", "n_hit"), [(5_000, 0), (5_012, 12)])
+    assert 8 <= sum(shuffled) < 50
+
+
 def test_spans_and_items_are_reported_and_nine_words_are_not_enough(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = documents(spark, [f"x y {item} z", item.removesuffix(" ten eleven")])
