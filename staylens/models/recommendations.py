@@ -8,6 +8,8 @@ grow with the number of stays and not with its square.
 A listing's score is its best offer from any of the guest's circles: its share of the circle's
 votes times the guest's tie to that circle. A guest who has seen s listings can therefore only get
 their k best from the first k + s of each circle, and reading that far gives the exact answer.
+Those k + s also hold k unseen listings for certain, so the score at that depth in any one circle is
+a cutoff for all of the guest's circles: offers below it are dropped before they are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from staylens.operators.ordering import (
 )
 from staylens.operators.sentiment import Lexicon, score_distinct_reviews
 from staylens.plans.tables import Tables
-from staylens.workspace import checkpoint, measured_checkpoint
+from staylens.workspace import checkpoint, measured_checkpoint, measured_store
 
 RECOMMENDATIONS_PER_GUEST = 10
 
@@ -37,6 +39,8 @@ TIE_TO_EVERYONE = 0.05
 
 _CIRCLE = ("kind", "circle")
 _PAGE_SIZE = 16
+_CLOSE_MARKS = 8
+_STAYS_PER_LANE = 64
 
 
 def guest_stays(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -80,22 +84,37 @@ def recommend(
             guest_reviews=sum_all("reviews"),
         )
     )
-    offers = _read_shelves(_memberships(journeys.where("guest_reviews > 1")), _shelves(journeys), k)
+    returning = journeys.where("guest_reviews > 1")
+    return _best_unseen(_read_shelves(_memberships(returning), _shelves(journeys), k), returning, k)
+
+
+def _best_unseen(offers: DataFrame, journeys: DataFrame, k: int) -> DataFrame:
+    """Each guest's ``k`` best offers of listings that they have not stayed at.
+
+    A guest's offers meet in one lane, which passes on only its ``k`` best. A guest with many stays
+    has many lanes, each with a share of the listings, and so overloads no task.
+    """
+    partitions = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visited = journeys.select("reviewer_id", "seen", "listing_id")
+    lane = f"pmod(xxhash64(listing_id), 1 + seen DIV {_STAYS_PER_LANE}) AS lane"
     reasons = ", ".join(f"'{reason}'" for reason in REASONS)
     by_kind = ", ".join(f"max(score) FILTER (WHERE kind = {kind})" for kind in range(len(REASONS)))
     unseen = (
-        offers.unionByName(stays.select("reviewer_id", "listing_id"), allowMissingColumns=True)
-        .groupBy("reviewer_id", "listing_id")
+        offers.unionByName(visited, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (seen)", lane)
+        .repartition(partitions, "reviewer_id", "lane")
+        .groupBy("reviewer_id", "lane", "listing_id")
         .agg(F.expr(f"array({by_kind}) AS scores"), F.expr("count_if(kind IS NULL) AS stays"))
         .where("stays = 0")
         .selectExpr("*", "array_max(scores) AS score")
+        .selectExpr("* EXCEPT (scores)", "int(array_position(scores, score)) AS reason")
     )
     return top_per_group(unseen, ["reviewer_id"], ["score DESC", "listing_id"], k).selectExpr(
         "reviewer_id",
         "position",
         "listing_id",
-        "score",
-        f"element_at(array({reasons}), int(array_position(scores, score))) AS reason",
+        "double(score) AS score",
+        f"element_at(array({reasons}), reason) AS reason",
     )
 
 
@@ -149,24 +168,65 @@ def _memberships(journeys: DataFrame) -> DataFrame:
     )
 
 
-def _read_shelves(memberships: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
-    """The offers of each circle to each member, as far down as that member can need them."""
-    memberships, measured = measured_checkpoint(memberships, rows="count(*)")
-    lengths = shelves.where("page = 0").select(*_CIRCLE, "length")
-    wanted = (
+def _score(share: str) -> str:
+    # Scores keep single precision, so that the order in which votes were summed breaks no tie.
+    return f"float(tie * {share})"
+
+
+def _outlines(shelves: DataFrame, k: int) -> DataFrame:
+    """Each circle's ``length``, its ``top_share`` and, as ``marks``, a few of its later shares.
+
+    A member who has seen at most ``spare`` listings finds ``k`` unseen ones with a mark's share or
+    more. After the first few marks their distance doubles, so a long circle has a short outline.
+    """
+    mark = "struct(spare, share)"
+    return (
+        shelves.selectExpr(*_CIRCLE, "length", "inline(entries)")
+        .selectExpr("*", f"place + 1 - {k} AS spare")
+        .where(f"place = 0 OR spare BETWEEN 1 AND {_CLOSE_MARKS} OR bit_count(spare) = 1")
+        .groupBy(*_CIRCLE, "length")
+        .agg(
+            F.expr("max(share) AS top_share"),
+            F.expr(f"sort_array(collect_list({mark}) FILTER (WHERE spare > 0)) AS marks"),
+        )
+    )
+
+
+def _promising(memberships: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The memberships whose best offer reaches the guest's ``cutoff``, with their ``depth``."""
+    memberships, measured = measured_store(memberships, "memberships", rows="count(*)")
+    assured_share = "get(filter(marks, mark -> mark.spare >= seen), 0).share"
+    bounded = (
         HotKeys.find(memberships, _CIRCLE, measured["rows"])
-        .join(memberships, lengths)
-        .selectExpr("* EXCEPT (length)", f"least(length, seen + {k}) AS depth")
-        .selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {_PAGE_SIZE})) AS page")
+        .join(memberships, _outlines(shelves, k))
+        .selectExpr(
+            *memberships.columns,
+            f"least(length, seen + {k}) AS depth",
+            f"{_score('top_share')} AS best",
+            f"{_score(f'coalesce({assured_share}, 0)')} AS assured",
+        )
     )
-    wanted, measured = measured_checkpoint(wanted, rows="count(*)")
-    # Scores keep single precision, so that the order in which votes were summed breaks no tie.
+    bounded, measured = measured_store(bounded, "bounds", rows="count(*)")
+    return (
+        HotKeys.find(bounded, ["reviewer_id"], measured["rows"])
+        .with_totals(bounded, cutoff="max(assured)")
+        .where("best >= cutoff")
+        .drop("best", "assured")
+    )
+
+
+def _read_shelves(memberships: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The offers of each circle to each member, as far down as that member can need them."""
+    pages = f"explode(sequence(0, (depth - 1) DIV {_PAGE_SIZE})) AS page"
+    wanted = _promising(memberships, shelves, k).selectExpr("*", pages)
+    wanted, measured = measured_store(wanted, "wanted-pages", rows="count(*)")
     return (
         HotKeys.find(wanted, [*_CIRCLE, "page"], measured["rows"])
         .join(wanted, shelves)
-        .selectExpr("reviewer_id", "kind", "tie", "depth", "inline(entries)")
-        .where("place < depth")
-        .selectExpr("reviewer_id", "listing_id", "kind", "double(float(tie * share)) AS score")
+        .selectExpr("reviewer_id", "seen", "kind", "tie", "depth", "cutoff", "inline(entries)")
+        .selectExpr("*", f"{_score('share')} AS score")
+        .where("place < depth AND score >= cutoff")
+        .select("reviewer_id", "seen", "listing_id", "kind", "score")
     )
 
 

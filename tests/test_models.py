@@ -28,6 +28,7 @@ from staylens.plans.tables_sql import define
 from staylens.sources.schemas import ddl
 from staylens.sources.stores import ParquetStore
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.session import session_settings, shuffled_rows
 from tests.support.tables import frame, lexicon_rows
 
 _LABELLED = """
@@ -284,6 +285,30 @@ class TestRecommendations:
         assert not offered & known
         assert len(offered & held_out) > 2 * by_popularity
 
+    @staticmethod
+    def random_stays(spark, stays_per_guest):
+        rng = random.Random(0)
+        stays = [
+            (guest, listing, 1, day, rng.uniform(0.5, 2))
+            for guest, count in enumerate(stays_per_guest)
+            for day, listing in enumerate(rng.sample(range(400), count))
+        ]
+        schema = "reviewer_id long, listing_id long, reviews long, first_date long, liking double"
+        listings = [{"id": key, "city": f"Town {key % 20}"} for key in range(400)]
+        return spark.createDataFrame(stays, schema), frame(spark, ddl("listings"), listings)
+
+    def test_offers_that_cannot_win_are_not_shuffled(self, spark):
+        guests = 1_000
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            offered = recommendations.recommend(*self.random_stays(spark, [6] * guests))
+            assert shuffled_rows(offered, "reviewer_id") < 120 * guests
+
+    def test_a_short_list_is_the_start_of_the_full_one_even_after_many_stays(self, spark):
+        inputs = self.random_stays(spark, [2, 5, 9, 17] * 40 + [130, 398])
+        full = recommendations.recommend(*inputs, k=400).where("position <= 3").collect()
+        assert len(full) > 480
+        assert_same_rows(recommendations.recommend(*inputs, k=3), full)
+
     def test_no_reviews_no_recommendations(self, spark, empty_dir):
         assert recommendations.guest_recommendations(spark, empty_dir).count() == 0
 
