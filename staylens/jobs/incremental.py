@@ -13,6 +13,7 @@ from staylens.jobs.results import (
 )
 from staylens.jobs.upserts import CalendarTable, ListingsTable
 from staylens.operators.cleaning import parse_listings
+from staylens.operators.joins import maybe_among
 from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from staylens.sources.stores import TableStore
 from staylens.workspace import stored
@@ -22,9 +23,9 @@ class IncrementalRefresh:
     """Holds in ``folder`` all that is needed to bring ``results`` up to date.
 
     A delivery is merged into the stored listings, nights and review ids, and the listings that it
-    names are recounted. No step adds to a total, so deliveries may be split, reordered or replayed,
-    and a run that stopped is repaired by running it again. One price or booking can move a whole
-    scale, so the results are then ranked anew, but from one stored row per listing.
+    touches are recounted. No step adds to a total, so deliveries may be split, reordered or
+    replayed, and a run that stopped is repaired by running it again. One price or booking can move
+    a whole scale, so the results are then ranked anew, but from one stored row per listing.
     """
 
     def __init__(
@@ -64,7 +65,10 @@ class IncrementalRefresh:
 
         def merge_nights() -> None:
             self._nights.merge(calendar_updates)
-            self._recount_nights(_listings_in(calendar_updates))
+            counted = max(self._booked.last_batch_id(), 0)
+            if counted < self._nights.revision():
+                changed = _listings_in(self._nights.scraped_since(counted))
+                self._recount_nights(changed, self._nights.revision())
 
         run_together(
             self._spark,
@@ -74,16 +78,18 @@ class IncrementalRefresh:
         )
         self._publish()
 
-    def _recount_nights(self, listing_ids: DataFrame | None) -> None:
+    def _recount_nights(self, listing_ids: DataFrame | None, revision: int | None = None) -> None:
+        """Store booked days, together with the ``revision`` of the nights that they account for."""
         counts = self._nights.count_nights(listing_ids)
-        self._booked.upsert(counts.withColumnRenamed("booked_nights", "booked_days"))
+        self._booked.upsert(counts.withColumnRenamed("booked_nights", "booked_days"), revision)
 
     def _add_reviews(self, reviews: DataFrame) -> None:
         reviews = reviews.where("listing_id IS NOT NULL")
         marks = reviews.selectExpr("listing_id", "id", "comments IS NOT NULL AS commented")
         self._reviews.upsert(marks.distinct())
         named = _listings_in(reviews)
-        theirs = self._reviews.versions(near=named).join(named, "listing_id", "left_semi")
+        # A listing that slips through the filter brings all its reviews, and keeps its rate.
+        theirs = maybe_among(self._reviews.versions(near=named), named, "listing_id")
         rate = F.expr("count_if(commented) / count(*) AS Review_rate")
         # Grouping by the review first keeps a much-reviewed listing spread over the tasks.
         once = theirs.dropDuplicates(["id"])
@@ -92,7 +98,7 @@ class IncrementalRefresh:
     def _publish(self) -> None:
         listings, booked, rates = run_together(
             self._spark,
-            lambda: stored(parse_listings(self._listings.read()), "listings"),
+            lambda: stored(parse_listings(self._listings.read_brief()), "listings"),
             lambda: stored(self._booked.read(), "booked"),
             lambda: stored(self._rates.read(), "rates"),
         )

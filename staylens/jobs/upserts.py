@@ -13,12 +13,14 @@ from staylens.operators.nights import (
     IS_NIGHT,
     NIGHT,
     count_nights,
+    latest_slots,
     pack_nights,
     pack_states,
+    single_night_blocks,
     unpack_nights,
     without_nights,
 )
-from staylens.operators.rows import last_per_group
+from staylens.operators.ordering import top_per_group
 from staylens.plans.changes import (
     NEVER_SCRAPED,
     SCRAPE_ORDER,
@@ -27,10 +29,13 @@ from staylens.plans.changes import (
     scraped_states,
     still_listed,
 )
-from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets, keep_latest
+from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from staylens.sources.schemas import SCHEMAS
 
-_LATEST_SCRAPE = keep_latest(*SCRAPE_ORDER)
+
+def _latest_scrape(rows: DataFrame, keys: list[str]) -> DataFrame:
+    newest_first = [f"{name} DESC" for name in SCRAPE_ORDER]
+    return top_per_group(rows, keys, newest_first, 1).drop("position")
 
 
 def _merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
@@ -45,8 +50,9 @@ def _merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
         .selectExpr(*(f"{key} AS stored_{key}" for key in table.keys), f"{version} AS stored")
     )
     superseded = [*(f"{key} = stored_{key}" for key in table.keys), f"{version} <= stored"]
-    latest = last_per_group(scrapes, table.keys, SCRAPE_ORDER)
-    table.upsert(latest.join(stored, F.expr(" AND ".join(superseded)), "left_anti"))
+    latest = _latest_scrape(scrapes, table.keys)
+    newer = latest.join(stored, F.expr(" AND ".join(superseded)), "left_anti")
+    table.upsert(newer, is_combined=True)
 
 
 class ListingsTable:
@@ -57,7 +63,7 @@ class ListingsTable:
         columns = [f"{name} {types[name]}" for name in (*SCRAPED_VALUES, *SCRAPE_ORDER, "delisted")]
         schema = ", ".join(["id bigint", *columns])
         parts = hash_buckets("id", buckets)
-        self._states = KeyedTable(spark, path, schema, ["id"], parts, _LATEST_SCRAPE)
+        self._states = KeyedTable(spark, path, schema, ["id"], parts, _latest_scrape)
 
     def fill(self, raw_listings: DataFrame) -> None:
         """Store the starting listings. A listing that the table already knows stays as it is."""
@@ -72,6 +78,12 @@ class ListingsTable:
         """The current listings, each with the ``update_id`` that last set it."""
         return still_listed(self._states.read())
 
+    def read_brief(self) -> DataFrame:
+        """Like :meth:`read`, but the long ``space`` text is left empty, and so is not shuffled."""
+        states = self._states.versions().withColumn("space", F.expr("left(space, 0)"))
+        has_versions = self._states.revision() > 1
+        return still_listed(_latest_scrape(states, ["id"]) if has_versions else states)
+
 
 class CalendarTable:
     """One current row per listing and night.
@@ -86,14 +98,14 @@ class CalendarTable:
     )
     _BLOCKS = (
         "listing_id bigint, block_start date, open_slots int, booked_slots int, "
-        "slot_prices array<int>, slot_rows array<bigint>"
+        "slot_prices array<int>"
     )
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         parts = hash_buckets("listing_id", buckets)
         self._starting = KeyedTable(spark, f"{path}/starting", self._BLOCKS, BLOCK, parts)
         self._scraped = KeyedTable(
-            spark, f"{path}/scraped", self._SCHEMA, NIGHT, parts, _LATEST_SCRAPE
+            spark, f"{path}/scraped", self._SCHEMA, NIGHT, parts, _latest_scrape
         )
 
     def fill(self, calendar: DataFrame) -> None:
@@ -115,10 +127,19 @@ class CalendarTable:
 
     def count_nights(self, listing_ids: DataFrame | None = None) -> DataFrame:
         """The current ``night_count`` and ``booked_nights`` of all listings, or the given ones."""
-        starting, scraped = self._starting.read(listing_ids), self._scraped.versions(listing_ids)
+        blocks = self._starting.read(listing_ids).drop("slot_prices")
+        has_scrapes = self._scraped.exists()
+        if has_scrapes:
+            scraped = single_night_blocks(self._scraped.versions(listing_ids), *SCRAPE_ORDER)
+            blocks = blocks.unionByName(scraped, allowMissingColumns=True)
         if listing_ids is not None:
-            starting = starting.join(listing_ids, "listing_id", "left_semi")
-            scraped = scraped.join(listing_ids, "listing_id", "left_semi")
-        newer = pack_states(last_per_group(scraped, NIGHT, SCRAPE_ORDER))
-        unchanged = without_nights(starting.select(newer.columns), newer)
-        return count_nights(unchanged.unionByName(newer))
+            blocks = blocks.join(listing_ids, "listing_id", "left_semi")
+        return count_nights(latest_slots(blocks, SCRAPE_ORDER) if has_scrapes else blocks)
+
+    def revision(self) -> int:
+        """How many merges have changed the table."""
+        return self._scraped.revision()
+
+    def scraped_since(self, revision: int) -> DataFrame:
+        """The scraped nights that merges after that revision stored, and maybe some older ones."""
+        return self._scraped.written_since(revision)

@@ -6,6 +6,8 @@ which each task fills before the shuffle, and unpacked afterwards. Spark drops t
 block that a query does not use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,9 @@ def unpack_nights(blocks: DataFrame) -> DataFrame:
     """One row per night of the blocks from :func:`pack_nights`.
 
     A night is ``booked`` if any of its rows says so, and ``seen_open`` if any says it is open.
-    ``price`` is the lowest in its rows and ``row_count`` their number.
+    ``price`` is the lowest in its rows and ``row_count`` their number, if the blocks kept that.
     """
+    row_count = ["slot_rows[slot] AS row_count"] if "slot_rows" in blocks.columns else []
     return (
         blocks.selectExpr("*", f"explode(sequence(0, {NIGHTS_PER_BLOCK - 1})) AS slot")
         .where("getbit(open_slots | booked_slots, slot) = 1")
@@ -63,7 +66,7 @@ def unpack_nights(blocks: DataFrame) -> DataFrame:
             "getbit(booked_slots, slot) = 1 AS booked",
             "getbit(open_slots, slot) = 1 AS seen_open",
             "slot_prices[slot] AS price",
-            "slot_rows[slot] AS row_count",
+            *row_count,
         )
     )
 
@@ -79,10 +82,34 @@ def nights_by_listing(calendar: DataFrame) -> DataFrame:
 def without_nights(blocks: DataFrame, other_blocks: DataFrame) -> DataFrame:
     """The blocks, less every night that the other blocks have."""
     taken = other_blocks.selectExpr(*BLOCK, "open_slots | booked_slots AS taken")
+    return _without_taken(blocks.join(taken, list(BLOCK), "left"))
+
+
+def single_night_blocks(nights: DataFrame, *extras: str) -> DataFrame:
+    """Each row as a block of its own, without a shuffle. ``extras`` are columns to keep."""
+    return nights.selectExpr("*", *_PLACE_IN_BLOCK).selectExpr(
+        *BLOCK,
+        "shiftleft(int(available), slot) AS open_slots",
+        "shiftleft(int(NOT available), slot) AS booked_slots",
+        *extras,
+    )
+
+
+def latest_slots(blocks: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Blocks that overlap, with each night left only in the last by ``order``; nulls are first."""
+    newest_first = ", ".join(f"{name} DESC" for name in order)
+    taken = (
+        f"bit_or(open_slots | booked_slots) OVER (PARTITION BY {', '.join(BLOCK)} "
+        f"ORDER BY {newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS taken"
+    )
+    return _without_taken(blocks.selectExpr("*", taken))
+
+
+def _without_taken(blocks: DataFrame) -> DataFrame:
     cleared = {
         slots: F.expr(f"{slots} & ~coalesce(taken, 0)") for slots in ("open_slots", "booked_slots")
     }
-    return blocks.join(taken, list(BLOCK), "left").withColumns(cleared).drop("taken")
+    return blocks.withColumns(cleared).drop("taken")
 
 
 def count_nights(blocks: DataFrame) -> DataFrame:

@@ -76,7 +76,15 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._last_commit().number > 0
+        return self.revision() > 0
+
+    def revision(self) -> int:
+        """How many writes have been completed."""
+        return self._last_commit().number
+
+    def last_batch_id(self) -> int:
+        """The ``batch_id`` of the last batch that was applied, or -1."""
+        return self._last_commit().batch_id
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only the partitions in which its rows would lie."""
@@ -89,16 +97,24 @@ class KeyedTable:
         """Like :meth:`read`, but without a shuffle: superseded rows may still be among these."""
         return self._read_runs(self._runs_near(near)).select(self._columns)
 
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+    def written_since(self, revision: int) -> DataFrame:
+        """The :meth:`versions` stored after that revision, with older ones merged among them."""
+        rows = self._read_runs(self._last_commit().runs)
+        return rows.where(f"_commit > {revision}").select(self._columns)
+
+    def upsert(
+        self, changes: DataFrame, batch_id: int | None = None, is_combined: bool = False
+    ) -> None:
         """Store ``changes``, without reading the table unless runs are due to be merged.
 
         A ``combine`` that adds things up must not see a change twice: give an increasing
-        ``batch_id``, and batches already applied are skipped.
+        ``batch_id``, and batches already applied are skipped. ``is_combined`` says that
+        ``combine`` would leave the changes as they are, which saves applying it.
         """
         last = self._last_commit()
         # The union moves a batch out of its stream's session, where adaptive execution may be off.
         changes = self._empty.select(self._columns).union(changes.select(self._columns))
-        if self._combine:
+        if self._combine and not is_combined:
             changes = self._combine(changes, self.keys)
         with cached(changes) as changes:
             # This reads even a skipped batch to its end, which a stream's own state relies on.

@@ -1,5 +1,6 @@
 """Merges and the review archive, with deliveries that are shuffled, replayed and cut short."""
 
+from collections import Counter
 from datetime import date, datetime
 
 from staylens.jobs.archive import ReviewArchive
@@ -9,6 +10,7 @@ from staylens.plans.changes_sql import UPDATED_LISTINGS
 from staylens.sources.schemas import ddl
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.session import physical_plan
 from tests.support.tables import frame, odd_rows, write_table, write_tables
 
 ROWS = odd_rows(seed=4)
@@ -42,6 +44,17 @@ def test_nights_end_up_the_same_in_any_order(spark, as_if_large, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
+def test_nights_are_counted_in_one_pass_over_the_stored_rows(spark, as_if_large, tmp_path):
+    table = CalendarTable(spark, str(tmp_path), buckets=2)
+    table.fill(clean_calendar(frame(spark, ddl("calendar"), ROWS["calendar"])))
+    merge_in_disorder(spark, table, "calendar_updates")
+    nights = list(by_hand.current_nights(ROWS["calendar"], ROWS["calendar_updates"]))
+    totals = Counter(night[0] for night in nights)
+    booked = Counter(night[0] for night in nights if not night[2])
+    assert_same_rows(table.count_nights(), [(key, totals[key], booked[key]) for key in totals])
+    assert physical_plan(table.count_nights()).count("FileScan") == 2
+
+
 def test_only_a_newer_scrape_revives_a_delisted_listing(spark, tmp_path):
     table = ListingsTable(spark, str(tmp_path))
 

@@ -10,6 +10,7 @@ from staylens.jobs.incremental import IncrementalRefresh, listing_standings
 from staylens.jobs.ingest import ingest
 from staylens.jobs.refresh import refresh
 from staylens.jobs.staging import stage_database
+from staylens.jobs.upserts import CalendarTable
 from staylens.operators.cleaning import clean_listings
 from staylens.plans.tables import Tables
 from staylens.sources.schemas import FEEDS, ddl
@@ -176,3 +177,25 @@ def test_deliveries_update_all_results_and_can_shrink_the_scales(spark, tmp_path
                 (3, None, 0.0, None, None, None, None, None, None),
             ],
         )
+
+
+def test_nights_are_recounted_after_a_stop_but_not_for_a_replay(spark, tmp_path, monkeypatch):
+    night = {"listing_id": 1, "stay_date": date(2024, 1, 1)}
+    folder = write_tables(
+        tmp_path / "in",
+        listings=[{"id": 1, "space": "", "property_type": "Flat", "price": "100"}],
+        calendar=[night | {"available": "t"}],
+        reviews=[{"id": 1, "listing_id": 1}],
+        calendar_updates=[night | {"update_id": 1, "scraped_at": datetime(2024, 2, 1)}],
+    )
+    store, tables = ParquetStore(spark, f"{tmp_path}/results"), Tables(spark, folder)
+    delivery = [tables.raw(name) for name in ("listing_updates", "calendar_updates", "reviews")]
+    job = IncrementalRefresh(spark, f"{tmp_path}/state", store, buckets=2)
+    job.start(tables.raw_listings, tables.calendar, tables.reviews)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CalendarTable, "count_nights", lambda *_: 1 / 0)
+        job.apply(*delivery)
+    for _ in range(2):
+        job.apply(*delivery)
+        assert_same_rows(listing_standings(store).select("id", "total_turnover"), [(1, 100)])
+        monkeypatch.setattr(CalendarTable, "count_nights", lambda *_: 1 / 0)
