@@ -6,9 +6,11 @@ length. Equal windows have equal anchors, and neighbouring windows mostly do, so
 together as one *segment*. Spark drops the segments whose anchor occurs only once, merges copies of
 the others, and deals them out by anchor. Each shard's suffixes are then sorted in external memory,
 and neighbours with a long common prefix are the repeats.
+
+Passages that documents share can also be counted in words, which shows those too short to remove.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import groupby
@@ -24,10 +26,11 @@ from staylens.llm.corpus import texts_of
 from staylens.llm.induced_sort import sort_suffixes
 from staylens.llm.spans import between, merged_spans
 from staylens.llm.spill import SpillArea, SpillQueue
-from staylens.llm.workers import opens_run, raw_bytes, ship_library
+from staylens.llm.workers import by_text_size, opens_run, raw_bytes, ship_library
 from staylens.operators.joins import HotKeys
 from staylens.workspace import fresh_folder, measured_store, stored
 
+BATCH_BYTES = 1 << 20
 STRIDE_WINDOWS = 1 << 16
 SEGMENT_WINDOWS = 1 << 10
 SEPARATOR = 0xFF
@@ -87,6 +90,96 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
 
 
+def count_shared_windows(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """One row per document that shares ``min_words`` consecutive words with another document.
+
+    Beside ``doc_id``, ``n_shared_windows`` counts the places at which such words start. Words lie
+    between ASCII white space, keep their case, and are compared by 64-bit hashes. A repeat within
+    one document does not count. Odd rows are treated as in :func:`remove_repeats`.
+
+    Windows are compared one by one only under anchors whose segments differ. Those that prove to
+    be one document's own are subtracted, so that no common window has to be joined back.
+    """
+    ship_library(docs.sparkSession)
+    texts = texts_of(docs)
+    segments = texts.mapInArrow(partial(_cut_word_segments, min_words), _SEGMENTS).selectExpr(
+        "doc_id", "start", f"length - {min_words - 1} AS windows", "anchor", "digest"
+    )
+    segments = stored(segments, "word-segments")
+    is_shared = F.expr("min(doc_id) < max(doc_id) AS shared")
+    differ = F.expr("min(digest) < max(digest) AS differ")
+    anchors = segments.groupBy("anchor").agg(is_shared, differ).where("shared").drop("shared")
+    suspects = segments.join(stored(anchors, "shared-word-anchors"), "anchor")
+    suspects = stored(suspects.drop("anchor", "digest"), "word-suspects")
+    wanted = F.expr("collect_list(struct(start, windows)) AS wanted")
+    starts = "flatten(transform(wanted, w -> sequence(w.start, w.start + w.windows - 1))) AS starts"
+    unshared = (
+        texts.join(suspects.where("differ").groupBy("doc_id").agg(wanted), "doc_id")
+        .selectExpr("doc_id", "text", starts)
+        .mapInArrow(partial(_hash_word_windows, min_words), "doc_id long, digest long")
+        .groupBy("digest")
+        .agg(is_shared, F.expr("min(doc_id) AS owner"), F.expr("count(*) AS windows"))
+        .where("NOT shared")
+    )
+    return (
+        suspects.select("doc_id", "windows")
+        .union(unshared.selectExpr("owner", "-windows"))
+        .groupBy("doc_id")
+        .agg(F.expr("sum(windows) AS n_shared_windows"))
+        .where("n_shared_windows > 0")
+    )
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the texts, end to end, and the offsets between rows.
+
+    Words of up to 16 bytes are hashed all at once, from their size and first and last eight bytes.
+    """
+    data, offsets = raw_bytes(texts)
+    # Spaces part the texts, and let eight bytes be read from the start of the last word.
+    data = np.insert(data, np.append(offsets, [len(data)] * 8), ord(" "))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+    sizes, eights = (ends - starts).view(np.uint64), np.ndarray(len(data) - 7, "<u8", data, 0, 1)
+    hashes = _mixed(eights[starts] << 64 - 8 * np.minimum(sizes, 8)) + sizes
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = _mixed(_mixed(hashes[longer]) + eights[ends[longer] - 8])
+    longest, view = longer[sizes[longer] > 16], memoryview(data)
+    ranges = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.array([xxh3_64_intdigest(view[a:b]) for a, b in ranges], np.uint64)
+    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> 32) * np.uint64(HASH_BASE)
+    return values ^ values >> 29
+
+
+def _cut_word_segments(
+    min_words: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The segments of all texts, with words in the place of bytes."""
+    search = RepeatSearch(min_words, max(min_words // 3, 1))
+    return _cut_segments(search, by_text_size(batches, BATCH_BYTES), _word_hashes)
+
+
+def _hash_word_windows(
+    min_words: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A ``digest`` of the window at each of a text's ``starts``."""
+    for batch in by_text_size(batches, BATCH_BYTES):
+        words, offsets = _word_hashes(batch["text"])
+        docs = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths().to_numpy())
+        starts, view = offsets[docs] + batch["starts"].flatten().to_numpy(), memoryview(words)
+        digests = [xxh3_64_intdigest(view[start : start + min_words]) for start in starts.tolist()]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].to_numpy()[docs],
+                "digest": np.array(digests, np.uint64).view(np.int64),
+            }
+        )
+
+
 def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of stretches that together cover all repeated windows."""
     segments = stored(texts.mapInArrow(partial(_cut_segments, search), _SEGMENTS), "segments")
@@ -154,12 +247,14 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_segments(
-    search: RepeatSearch, batches: Iterable[pa.RecordBatch]
+    search: RepeatSearch,
+    batches: Iterable[pa.RecordBatch],
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = raw_bytes,
 ) -> Iterator[pa.RecordBatch]:
     """The segments of all texts. ``recurs`` says that the anchor occurs twice within one."""
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
-        data, offsets = raw_bytes(batch["text"])
+        data, offsets = symbols(batch["text"])
         window_ends = np.maximum(offsets[1:] - search.min_bytes + 1, offsets[:-1])
         borders = np.union1d(offsets, window_ends)
         for first in range(0, len(data) - search.min_bytes + 1, STRIDE_WINDOWS):

@@ -125,3 +125,13 @@ def without_repeats(texts: Mapping[int, str | None], size: int) -> dict[int, tup
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         result[key] = len(data), list(zip(edges[::2], edges[1::2])), kept
     return result
+
+
+def shared_windows(texts: Mapping[int, str | None], size: int) -> dict[int, int]:
+    """Per text, the places at which ``size`` words start that another text has too."""
+    windows = {}
+    for key, text in texts.items():
+        words = tuple(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+        windows[key] = [hash(words[i : i + size]) for i in range(len(words) - size + 1)]
+    holders = Counter(window for own in windows.values() for window in set(own))
+    return {key: sum(holders[window] > 1 for window in own) for key, own in windows.items()}

@@ -5,6 +5,7 @@ import random
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,10 +16,13 @@ from staylens.llm.repeats import RepeatSearch, remove_repeats
 from staylens.llm.spill import SpillArea, SpillQueue
 from tests.llm.support import (
     BLANK_TEXTS,
+    corpus_folder,
     documents,
+    edited,
     hex_digest,
     prose,
     sample_texts,
+    shared_windows,
     without_repeats,
 )
 from tests.support.compare import assert_same_rows
@@ -74,6 +78,8 @@ def test_sample_documents_match_counting_every_window(spark, medium_dir):
         (doc_id, size, size - len(kept), len(spans), hex_digest(kept))
         for doc_id, (size, spans, kept) in without_repeats(sample_texts(medium_dir), 400).items()
     ]
+    shared = shared_windows(sample_texts(medium_dir), 51)
+    expected = [(key, *rest, shared[key], shared[key] > 0) for key, *rest in expected]
     assert_same_rows(queries.repeated_passages(spark, medium_dir), expected)
 
 
@@ -107,3 +113,48 @@ def test_little_memory_and_crowded_anchors_change_nothing(spark, monkeypatch, cr
 def test_a_crowd_that_no_anchor_can_split_is_still_searched(spark):
     texts = ["a" * size for size in range(395, 700)]
     assert_removes_repeats(spark, texts, RepeatSearch(shard_bytes=40_000))
+
+
+def test_a_shared_passage_too_short_to_remove_is_reported_and_kept(spark, tmp_path):
+    def passage(letter, words):
+        return " ".join(f"{letter}{number}" for number in range(words))
+
+    texts = [
+        *(f"{mark} {passage('a', 51)} {mark}" for mark in "12"),
+        *(f"{mark} {passage('b', 50)} {mark}" for mark in "34"),
+        f"{passage('c', 51)} 5 {passage('c', 51)}",
+        None,
+    ]
+    folder = corpus_folder(tmp_path, documents=list(enumerate(texts)))
+    expected = [
+        (key, len(text or ""), 0, 0, hex_digest(text or ""), int(key < 2), key < 2)
+        for key, text in enumerate(texts)
+    ]
+    assert_same_rows(queries.repeated_passages(spark, folder), expected)
+
+
+@pytest.mark.parametrize("min_words", [2, 9, 51])
+def test_shared_windows_match_counting_every_window(spark, as_if_large, min_words):
+    draw, common = random.Random(3), prose("common", 70)
+    texts = [
+        *BLANK_TEXTS,
+        *(f"{prose(seed, seed)} {common} {prose(-seed, 30)}" for seed in range(40)),
+        *(edited(prose("copied", 400), seed, seed // 2) for seed in range(12)),
+        *(" ".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(40)),
+        *(common.replace(" ", "\t\r\n"), common.replace(" ", "\xa0"), common.upper()),
+        *("to " * 3_000, "to " * 51, "so " * 3_000),
+        *(prose("long", 70_000), f"{common} {prose('long', 66_000)}"),
+    ]
+    expected = shared_windows(dict(enumerate(texts)), min_words)
+    found = repeats.count_shared_windows(documents(spark, texts), min_words)
+    assert_same_rows(found, [(key, count) for key, count in expected.items() if count])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"abé\0\b\t\r\x0e ", "a" * 7])).map("".join)))
+def test_words_hash_alike_exactly_when_they_are_equal(texts):
+    rows = [text.encode().split() for text in texts]
+    words = [word for row in rows for word in row]
+    hashes, offsets = repeats._word_hashes(pa.array(texts, pa.string()))
+    assert offsets.tolist() == np.cumsum([0, *map(len, rows)]).tolist()
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
