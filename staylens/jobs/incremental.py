refresh_incremental: go over each delivery once

Symptom: Each delivered feed was scanned twice, and every upsert cached and counted its rows before it wrote them, the whole starting calendar included.
Evidence: On 0.08 GB, 40,741,286 rows read, 141 Parquet scans, 36 cache scans, 211 exchanges and 371 stages; the second scans only looked up the touched buckets and listings.
Fix: Reduce a delivery once and use that for both lookup and merge; keyed tables count rows while writing them, and cache changes only for a due merge or a skipped batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 1449 s, shuffle 4.07 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4355 -> 4340 s, shuffle 26.15 -> 26.18 GB, spill 0.04 -> 0.00 GB, read 44.07 -> 28.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 745 -> 708 MB; with hot keys, at 1 GB of input CPU 1550 -> 1458 s, shuffle 3.95 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -14,6 +14,7 @@ from staylens.jobs.results import (
 from staylens.jobs.upserts import CalendarTable, ListingsTable
 from staylens.operators.cleaning import parse_listings
 from staylens.operators.joins import maybe_among
+from staylens.operators.rows import cached
 from staylens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from staylens.sources.stores import TableStore
 from staylens.workspace import stored
@@ -86,14 +87,14 @@ class IncrementalRefresh:
     def _add_reviews(self, reviews: DataFrame) -> None:
         reviews = reviews.where("listing_id IS NOT NULL")
         marks = reviews.selectExpr("listing_id", "id", "comments IS NOT NULL AS commented")
-        self._reviews.upsert(marks.distinct())
-        named = _listings_in(reviews)
-        # A listing that slips through the filter brings all its reviews, and keeps its rate.
-        theirs = maybe_among(self._reviews.versions(near=named), named, "listing_id")
         rate = F.expr("count_if(commented) / count(*) AS Review_rate")
-        # Grouping by the review first keeps a much-reviewed listing spread over the tasks.
-        once = theirs.dropDuplicates(["id"])
-        self._rates.upsert(once.groupBy("listing_id").agg(rate))
+        with cached(marks.distinct()) as delivered:
+            # A listing that slips through the filter brings all its reviews, and keeps its rate.
+            earlier = maybe_among(self._reviews.versions(near=delivered), delivered, "listing_id")
+            self._reviews.upsert(delivered)
+            # Grouping by the review first keeps a much-reviewed listing spread over the tasks.
+            once = earlier.unionByName(delivered).dropDuplicates(["id"])
+            self._rates.upsert(once.groupBy("listing_id").agg(rate))
 
     def _publish(self) -> None:
         listings, booked, rates = run_together(

@@ -21,6 +21,7 @@ from staylens.operators.nights import (
     without_nights,
 )
 from staylens.operators.ordering import top_per_group
+from staylens.operators.rows import cached
 from staylens.plans.changes import (
     NEVER_SCRAPED,
     SCRAPE_ORDER,
@@ -41,18 +42,22 @@ def _latest_scrape(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _merge_latest(table: KeyedTable, scrapes: DataFrame) -> None:
     """Append the latest scrape of each key, unless the table has that one or a later one.
 
-    Only the keys and times of earlier scrapes are read, and only in the buckets concerned.
+    ``scrapes`` is read once. Of earlier scrapes only the keys and times are read, and only in the
+    buckets concerned.
     """
+    if not table.exists():
+        table.upsert(scrapes)
+        return
     version = f"struct({', '.join(SCRAPE_ORDER)})"
-    stored = (
-        table.versions(near=scrapes)
-        .where("update_id IS NOT NULL")
-        .selectExpr(*(f"{key} AS stored_{key}" for key in table.keys), f"{version} AS stored")
-    )
     superseded = [*(f"{key} = stored_{key}" for key in table.keys), f"{version} <= stored"]
-    latest = _latest_scrape(scrapes, table.keys)
-    newer = latest.join(stored, F.expr(" AND ".join(superseded)), "left_anti")
-    table.upsert(newer, is_combined=True)
+    with cached(_latest_scrape(scrapes, table.keys)) as latest:
+        stored = (
+            table.versions(near=latest)
+            .where("update_id IS NOT NULL")
+            .selectExpr(*(f"{key} AS stored_{key}" for key in table.keys), f"{version} AS stored")
+        )
+        newer = latest.join(stored, F.expr(" AND ".join(superseded)), "left_anti")
+        table.upsert(newer, is_combined=True)
 
 
 class ListingsTable:
@@ -115,7 +120,8 @@ class CalendarTable:
 
     def merge(self, calendar_updates: DataFrame) -> None:
         """Apply one delivery of scraped nights."""
-        _merge_latest(self._scraped, clean_calendar(calendar_updates).where(IS_NIGHT))
+        nights = clean_calendar(calendar_updates).where(IS_NIGHT)
+        _merge_latest(self._scraped, nights.select(*NIGHT, "available", "price", *SCRAPE_ORDER))
 
     def read(self) -> DataFrame:
         """The current nights, each with the ``update_id`` that last set it."""

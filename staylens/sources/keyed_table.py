@@ -1,11 +1,12 @@
 """Upserts into partitioned Parquet that cost what their rows cost, and are safe to stop."""
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.rows import cached, last_per_group, no_rows
@@ -14,6 +15,9 @@ from staylens.sources import files
 DEFAULT_BUCKETS = 8
 MIN_RUNS_PER_MERGE = 4
 
+# An observation cannot group, but a histogram that never runs out of bins counts exactly.
+_ROWS_PER_PART = f"histogram_numeric(part, {2**31 - 1}) AS bins"
+
 # Reduces rows to what is to be kept of each key. It may be applied again to what it returns.
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -36,7 +40,7 @@ def keep_latest(*order: str) -> Combine:
 
 @dataclass(frozen=True)
 class _Commit:
-    """``runs`` lists, per partition and oldest first, each live slot and the rows sent to it."""
+    """``runs`` lists, per partition and oldest first, each live slot and its number of rows."""
 
     partition_by: str
     number: int = 0
@@ -110,36 +114,57 @@ class KeyedTable:
         A ``combine`` that adds things up must not see a change twice: give an increasing
         ``batch_id``, and batches already applied are skipped. ``is_combined`` says that
         ``combine`` would leave the changes as they are, which saves applying it.
+
+        The changes go straight to their files. Only when a merge is due are they cached and
+        counted first, so that the merge leaves the partitions alone that they do not touch.
         """
         last = self._last_commit()
         # The union moves a batch out of its stream's session, where adaptive execution may be off.
         changes = self._empty.select(self._columns).union(changes.select(self._columns))
         if self._combine and not is_combined:
             changes = self._combine(changes, self.keys)
+        is_new = batch_id is None or batch_id > last.batch_id
+        batch_id = last.batch_id if batch_id is None else batch_id
+        is_merge_due = any(_split_for_merge(of_part, 0)[1] for of_part in last.runs.values())
+        if is_new and not is_merge_due:
+            self._append(last, changes, {}, batch_id)
+            return
         with cached(changes) as changes:
             # This reads even a skipped batch to its end, which a stream's own state relies on.
             sizes = dict(changes.groupBy(F.expr(f"string({last.partition_by})")).count().collect())
-            if sizes and (batch_id is None or batch_id > last.batch_id):
-                self._append(last, changes, sizes, last.batch_id if batch_id is None else batch_id)
+            if sizes and is_new:
+                self._append(last, changes, sizes, batch_id)
 
     def _append(self, last: _Commit, rows: DataFrame, sizes: dict[str, int], batch_id: int) -> None:
+        """Commit ``rows``, if any. Partitions whose ``sizes`` are given merge outgrown runs too."""
         number, runs, merged = last.number + 1, dict(last.runs), {}
-        in_use = {slot for part in sizes for slot, _ in runs.get(part, [])}
-        spare = next(slot for slot in count() if slot not in in_use)
         for part, size in sizes.items():
-            kept, merged[part] = _split_for_merge(runs.get(part, []), size)
-            runs[part] = [*kept, (spare, size + _rows_in(merged[part]))]
+            runs[part], merged[part] = _split_for_merge(runs.get(part, []), size)
         if any(merged.values()):
             rows = rows.withColumn("_commit", F.lit(number))
             rows = self._combined(self._read_runs(merged).unionByName(rows))
+        spare = {part: _spare_slot(of_part) for part, of_part in last.runs.items()}
+        rows = rows.selectExpr("*", f"{number} _commit", f"{last.partition_by} part")
+        written = self._write(rows.withColumn("slot", _slot_column(spare)))
+        for part, size in written.items():
+            runs[part] = [*runs.get(part, []), (spare.get(part, 0), size)]
+        if written:
+            done = _Commit(last.partition_by, number, batch_id, runs)
+            files.write_text(self.spark, self._commit_path(number), json.dumps(asdict(done)))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write each row to its ``part`` and ``slot``, and count the rows per part on the way."""
+        observation = Observation()
         (
-            rows.selectExpr("*", f"{number} _commit", f"{last.partition_by} part", f"{spare} slot")
-            .hint("rebalance", "part")
+            rows.hint("rebalance", "part")
+            .observe(observation, F.expr(_ROWS_PER_PART))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self.path}/data", mode="overwrite", partitionBy=["part", "slot"])
         )
-        done = _Commit(last.partition_by, number, batch_id, runs)
-        files.write_text(self.spark, self._commit_path(number), json.dumps(asdict(done)))
+        sizes = Counter()
+        for part, size in observation.get["bins"] or []:
+            sizes[str(part)] += int(size)
+        return sizes
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if self._combine:
@@ -170,6 +195,20 @@ class KeyedTable:
         return max(commits, key=lambda commit: commit.number, default=_Commit(self._partition_by))
 
 
+def _spare_slot(runs: list) -> int:
+    in_use = {slot for slot, _ in runs}
+    return next(slot for slot in count() if slot not in in_use)
+
+
+def _slot_column(slots: dict[str, int]) -> Column:
+    """The slot given for each row's ``part``, or 0."""
+    column = F.lit(0)
+    for slot in set(slots.values()) - {0}:
+        parts = ", ".join(part for part in slots if slots[part] == slot)
+        column = F.when(F.expr(f"part IN ({parts})"), slot).otherwise(column)
+    return column
+
+
 def _split_for_merge(runs: list, new_rows: int) -> tuple[list, list]:
     """The runs to keep as they are, and those from the oldest that later ones have outgrown."""
     for first in range(len(runs) + 2 - MIN_RUNS_PER_MERGE):

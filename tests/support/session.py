@@ -3,7 +3,9 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @contextmanager
@@ -41,3 +43,14 @@ def shuffled_rows(df: DataFrame, column: str) -> int:
 
     df.collect()
     return count(df._jdf.queryExecution().executedPlan())
+
+
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return df.where(F.udf(count, "boolean").asNondeterministic()()), reads

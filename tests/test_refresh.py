@@ -17,6 +17,7 @@ from staylens.sources.schemas import FEEDS, ddl
 from staylens.sources.settings import DATABASES_SETTING
 from staylens.sources.stores import Database, ParquetStore
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support.session import counting_reads
 from tests.support.tables import frame, odd_rows, write_raw_files, write_tables
 
 RESULT_DEFINITIONS = {
@@ -199,3 +200,31 @@ def test_nights_are_recounted_after_a_stop_but_not_for_a_replay(spark, tmp_path,
         job.apply(*delivery)
         assert_same_rows(listing_standings(store).select("id", "total_turnover"), [(1, 100)])
         monkeypatch.setattr(CalendarTable, "count_nights", lambda *_: 1 / 0)
+
+
+def test_a_delivery_is_read_once_with_null_keys_repeats_and_empty_texts(spark, tmp_path):
+    home = {"space": "", "property_type": "Flat", "price": "100", "delisted": False}
+    night = {"listing_id": 1, "stay_date": date(2024, 1, 1)}
+    scrapes = [
+        home | night | {"update_id": day, "listing_id": key, "scraped_at": datetime(2024, 2, day)}
+        for day, key in ((1, 1), (1, 1), (2, None))
+    ]
+    feeds = {
+        "listing_updates": [scrape | {"price": "300"} for scrape in scrapes],
+        "calendar_updates": [*scrapes, scrapes[0] | {"update_id": 3, "stay_date": None}],
+        "reviews": [{"id": 1, "listing_id": 1, "comments": ""}, {"id": 2, "listing_id": 1}] * 2
+        + [{"id": 3, "comments": ""}],
+    }
+    starting = {"listings": [home | {"id": 1}], "calendar": [night | {"available": "t"}]}
+    tables = Tables(spark, write_tables(tmp_path / "in", **starting, **feeds))
+    store = ParquetStore(spark, f"{tmp_path}/results")
+    job = IncrementalRefresh(spark, f"{tmp_path}/state", store, buckets=2)
+    job.start(tables.raw_listings, tables.calendar, tables.reviews.where("id = 1"))
+    job.apply(*(tables.raw(name).limit(0) for name in feeds))
+    # The third delivery also makes the stored reviews merge their runs.
+    for _ in range(3):
+        delivery, reads = zip(*(counting_reads(tables.raw(name)) for name in feeds))
+        job.apply(*delivery)
+        standings = listing_standings(store).select("id", "Review_rate", "total_turnover")
+        assert_same_rows(standings, [(1, 0.5, 300)])
+        assert [count.value for count in reads] == [len(rows) for rows in feeds.values()]

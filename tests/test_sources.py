@@ -1,5 +1,6 @@
 """Files, databases and keyed tables. Texts and credentials are made up for the tests."""
 
+import json
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -8,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.sources import files
+from staylens.sources import files, keyed_table
 from staylens.sources.keyed_table import KeyedTable, add_up
 from staylens.sources.settings import load_databases
 from staylens.sources.stores import Database, ParquetStore, write_parquet
@@ -217,6 +218,21 @@ class TestKeyedTable:
         self.add(table, 1, (1, 100), (3, 100))
         assert_same_rows(table.read(), [(1, 101), (2, 1), (3, 100)])
 
+    def test_appends_are_counted_exactly_without_a_cache(self, spark, table, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "cached", lambda _: pytest.fail("changes were cached"))
+        mostly_one_part = spark.range(9_000).selectExpr("if(id < 30, id, 3 * id) key", "1L total")
+        with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+            table.upsert(mostly_one_part)
+        self.add(table, None)
+        self.add(table, None, (None, 1), (None, 1), (1, 1))
+        assert table.revision() == 2
+        assert json.loads((tmp_path / "commit-0.json").read_text())["runs"] == {
+            "0": [[0, 8_980], [1, 1]],
+            "1": [[0, 10], [1, 1]],
+            "2": [[0, 10]],
+        }
+        assert_same_rows(table.read().where("total > 1"), [(None, 2), (1, 2)])
+
     def test_the_first_partitioning_is_kept(self, table):
         self.add(table, 0, (5, 1))
         reopened = KeyedTable(table.spark, table.path, self.SCHEMA, ["key"], "key % 4", add_up)
