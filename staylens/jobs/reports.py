@@ -61,5 +61,8 @@ def report_table(results: TableStore, review_metrics: Sequence[str]) -> DataFram
 
 
 def _grid(rows: DataFrame, x: str, y: str) -> DataFrame:
-    binned = equal_width_bins(rows.select(x, y).dropna(), GRID_BINS, x_bin=x, y_bin=y)
+    # These are the points of the correlation too, so Spark finds its means and the grid's
+    # extremes in one scan.
+    points = rows.selectExpr(f"double({x}) AS x", f"double({y}) AS y", "copies").dropna()
+    binned = equal_width_bins(points, GRID_BINS, x_bin="x", y_bin="y")
     return binned.groupBy("x_bin", "y_bin").agg(F.expr("count(*) AS point_count"))

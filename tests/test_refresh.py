@@ -1,5 +1,6 @@
 """Ingestion and the scheduled refresh."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,9 +10,11 @@ from staylens.jobs import results, results_sql
 from staylens.jobs.incremental import IncrementalRefresh, listing_standings
 from staylens.jobs.ingest import ingest
 from staylens.jobs.refresh import refresh
+from staylens.jobs.reports import report_table
 from staylens.jobs.staging import stage_database
 from staylens.jobs.upserts import CalendarTable
 from staylens.operators.cleaning import clean_listings
+from staylens.plans import rankings_sql, responsiveness_sql
 from staylens.plans.tables import Tables
 from staylens.sources.schemas import FEEDS, ddl
 from staylens.sources.settings import DATABASES_SETTING
@@ -228,3 +231,28 @@ def test_a_delivery_is_read_once_with_null_keys_repeats_and_empty_texts(spark, t
         standings = listing_standings(store).select("id", "Review_rate", "total_turnover")
         assert_same_rows(standings, [(1, 0.5, 300)])
         assert [count.value for count in reads] == [len(rows) for rows in feeds.values()]
+
+
+def test_both_review_metrics_share_their_joins_on_odd_rows(spark, as_if_large, odd_dir, tmp_path):
+    tables, store = Tables(spark, odd_dir), ParquetStore(spark, str(tmp_path))
+
+    def listings_read(metrics):
+        listings, reads = counting_reads(tables.listings)
+        feeds = listings, tables.calendar, tables.reviews
+        results.publish_results(*feeds, store, metrics, tables.lexicon)
+        return reads.value
+
+    assert listings_read(["commented"]) == listings_read(results.REVIEW_METRICS)
+    positive = {
+        results.BUDGET_TABLE: rankings_sql.BUDGET_RANKING_POSITIVE,
+        results.LUXURY_TABLE: rankings_sql.LUXURY_RANKING_POSITIVE,
+        results.RESPONSE_TABLE: responsiveness_sql.RESPONSE_REVIEW_POSITIVE,
+    }
+    for name, sql in RESULT_DEFINITIONS.items():
+        assert_matches_sql(store.read(name), odd_dir, sql)
+        assert_matches_sql(store.read(f"{name}_positive"), odd_dir, positive.get(name, sql))
+
+    # Each table's correlation and grid take their whole-table figures from the same subquery.
+    plan = report_table(store, ["positive"])._jdf.queryExecution().optimizedPlan().toString()
+    subqueries = set(re.findall(r"Aggregate \[struct\(.*", plan))
+    assert len(subqueries) == 2, plan
