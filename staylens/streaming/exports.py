stream_export_merge: reduce and clean each feed in one pass

Symptom: Listings were read twice, a batch's records were reduced per file and then again per key, and whole review texts were shuffled only to be counted.
Evidence: On 0.07 GB, 54 Parquet scans, 30 cache scans, 93 exchanges, 118 stages, 465 MB shuffled and 22,229,907 rows read; the final read alone shuffled 135 MB.
Fix: Pick each key's last record in one aggregation, clean complete and incomplete listings in one scan, and empty the comments before choosing each review's current version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 1029 s, shuffle 4.96 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 1.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 303 -> 369 MB; at 6 GB of input CPU 4120 -> 3680 s, shuffle 30.47 -> 23.90 GB, spill 0.00 -> 0.00 GB, read 41.82 -> 11.00 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 1167 -> 1018 s, shuffle 5.03 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 1.88 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 303 -> 369 MB.

@@ -17,6 +17,7 @@ from staylens.workspace import scratch_space, stored
 
 _KEYS = {"listings": ("id",), "calendar": NIGHT, "reviews": ("id",)}
 _FILE_ORDER = ("received_at", "file_id")
+_RECORD_ORDER = (*_FILE_ORDER, "record_number")
 _NEVER_DELIVERED = ("CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS file_id")
 
 
@@ -71,17 +72,17 @@ class ExportMergeStream(StreamJob):
         with scratch_space(self.spark) as scratch:
             records = stored(batch, "records", scratch)
 
-            def last_in_file(feed: str) -> DataFrame:
+            def latest(feed: str) -> DataFrame:
                 sound = records.where(f"reason IS NULL AND feed = '{feed}'")
-                rows = sound.select(f"{feed}.*", *_FILE_ORDER, "record_number")
-                return last_per_group(rows, [*_KEYS[feed], "file_id"], ["record_number"])
+                rows = sound.select(f"{feed}.*", *_RECORD_ORDER)
+                return last_per_group(rows, _KEYS[feed], _RECORD_ORDER)
 
             as_scrapes = {"received_at": "scraped_at", "file_id": "update_id"}
             run_together(
                 self.spark,
-                lambda: self._listings.upsert(_listing_rows(last_in_file("listings"))),
-                lambda: self.nights.merge(last_in_file("calendar").withColumnsRenamed(as_scrapes)),
-                lambda: self.reviews.upsert(last_in_file("reviews")),
+                lambda: self._listings.upsert(_listing_rows(latest("listings")), is_combined=True),
+                lambda: self.nights.merge(latest("calendar").withColumnsRenamed(as_scrapes)),
+                lambda: self.reviews.upsert(latest("reviews"), is_combined=True),
                 lambda: self.quarantine.upsert(records.where("reason IS NOT NULL")),
             )
 
@@ -94,10 +95,17 @@ class ExportMergeStream(StreamJob):
             "id", "street", "price", response_score().alias("response_score"), "file_id"
         )
         counted = join_signal(listings, self.nights.count_nights(), "left")
-        marks = self.reviews.read().select("listing_id", "comments")
-        counted = join_signal(counted, count_reviews(marks), "left")
+        counted = join_signal(counted, count_reviews(self._review_marks()), "left")
         return counted.fillna(0, counted.columns[len(listings.columns) :])
 
+    def _review_marks(self) -> DataFrame:
+        """The current reviews with their ``comments`` left empty, so that no text is shuffled."""
+        marks = self.reviews.versions().selectExpr(
+            "id", "listing_id", "left(comments, 0) AS comments", *_FILE_ORDER
+        )
+        has_versions = self.reviews.revision() > 1
+        return last_per_group(marks, ["id"], _FILE_ORDER) if has_versions else marks
+
     def _starting_from(self, name: str, rows: DataFrame) -> KeyedTable:
         schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         table = self._table(name, schema, ["id"], keep_latest(*_FILE_ORDER))
@@ -108,5 +116,9 @@ class ExportMergeStream(StreamJob):
 
 def _listing_rows(raw: DataFrame) -> DataFrame:
     """Cleaned listings. An incomplete one leaves an empty row, which hides its earlier records."""
-    incomplete = raw.where(f"NOT ({COMPLETE_LISTING})").select("id", *_FILE_ORDER)
-    return clean_listings(raw).unionByName(incomplete, allowMissingColumns=True)
+    # Filling the gaps takes incomplete rows through the cleaning too, so ``raw`` is read once.
+    marked = raw.withColumn("is_complete", F.expr(COMPLETE_LISTING))
+    cleaned = clean_listings(marked.fillna("", ["space", "property_type"]))
+    values = [name for name in cleaned.columns if name not in ("id", *_FILE_ORDER)]
+    emptied = {name: F.expr(f"if(is_complete, {name}, NULL)") for name in values}
+    return cleaned.withColumns(emptied).drop("is_complete")

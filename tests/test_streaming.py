@@ -12,6 +12,7 @@ from staylens.functions.hosts import RESPONSE_GRADES
 from staylens.operators.sentiment import Lexicon
 from staylens.plans import rankings_sql, signals_sql
 from staylens.plans.tables import Tables
+from staylens.sources.schemas import ddl
 from staylens.streaming.bookings import BookedDaysStream, TurnoverStream
 from staylens.streaming.exports import ExportMergeStream
 from staylens.streaming.hosts import ResponseScoresStream
@@ -24,8 +25,8 @@ from staylens.streaming.reviews import (
 )
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.session import session_settings
-from tests.support.tables import lexicon_rows, odd_rows, write_table, write_tables
+from tests.support.session import counting_reads, physical_plan, session_settings
+from tests.support.tables import frame, lexicon_rows, odd_rows, write_table, write_tables
 
 ROWS = odd_rows(seed=5)
 
@@ -264,3 +265,38 @@ def test_delivered_files_are_merged_whatever_their_order(spark, tmp_path, interr
             (6, 1, "unknown_feed"),
         ],
     )
+
+
+def test_a_merge_reads_listings_once_and_counts_reviews_without_their_text(spark, tmp_path):
+    # The files are made up for the test: they repeat keys and lack keys, values or any record.
+    home = {"space": "", "property_type": "Flat", "price": "$5"}
+    static = write_tables(
+        tmp_path / "static",
+        listings=[home | {"id": 1}, home | {"id": 1}, home | {"id": 2}, {"id": 3, "space": "x"}],
+        reviews=[{"id": key, "listing_id": 1, "comments": ""} for key in (7, 7, 8)] + [{"id": 9}],
+    )
+    town, reviews = Tables(spark, static), "id\tlisting_id\tcomments\n"
+    listings, reads = counting_reads(town.raw_listings)
+    job = ExportMergeStream(spark, f"{tmp_path}/job", listings, town.calendar, town.reviews, 2)
+    assert reads.value == 4
+    counts = job.current().select("id", "review_count", "commented_count")
+    assert_same_rows(counts, [(1, 2, 2), (2, 0, 0)])
+
+    calendar = "listing_id\tstay_date\tavailable\n"
+    delivered = [
+        (2, "reviews", f"{reviews}8\t1\tfine\n8\t1\t\n"),
+        (1, "reviews", f"{reviews}\t1\tx\n8\t2\tx\n8\t2\tx\n"),
+        (1, "calendar", f"{calendar}1\t\tt\n1\t2024-01-01\tt\n"),
+        (1, "calendar", f"{calendar}1\t2024-01-01\t\n"),
+        (1, "listings", "id\tspace\tproperty_type\n2\tx\tFlat\n2\tx\t\n"),
+        (1, "listings", None),
+    ]
+    files = [
+        {"file_id": n, "received_at": datetime(2024, 7, day), "feed": feed, "file_text": text}
+        for n, (day, feed, text) in enumerate(delivered)
+    ]
+    job.apply(job.prepare(frame(spark, ddl("export_files"), files)), 0)
+    assert_same_rows(job.current(), [(1, None, 5, None, None, 1, 1, 2, 1)])
+    rejected = job.quarantine.read().select("file_id", "reason")
+    assert_same_rows(rejected, [(1, "bad_key"), (2, "incomplete_key")])
+    assert re.search(r"substring\(comments#\d+, 1, 0\)", physical_plan(job.current()))
